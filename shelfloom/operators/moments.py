@@ -69,9 +69,11 @@ def pool(parts: DataFrame, group: Sequence[str] = (), totals: Sequence[str] = ()
         *(f"try_divide(sum(n * {axis}), sum(n)) AS mean_{axis}" for axis in "xy"),
         *(f"sum(s{a}{b}) AS s{a}{b}" for a, b in _PRODUCTS),
     ]
+    # Means are off in their last digit, which must not give a constant a variance.
     about_common_means = {
         f"s{a}{b}": F.expr(
-            f"aggregate(sizes, s{a}{b}, (s, p) -> s + p.n * (p.{a} - mean_{a}) * (p.{b} - mean_{b}))"
+            f"""if(min_{a} = max_{a} OR min_{b} = max_{b}, 0, aggregate(
+                sizes, s{a}{b}, (s, p) -> s + p.n * (p.{a} - mean_{a}) * (p.{b} - mean_{b})))"""
         )
         for a, b in _PRODUCTS
     }
@@ -86,10 +88,9 @@ def pool(parts: DataFrame, group: Sequence[str] = (), totals: Sequence[str] = ()
 
 
 def correlation() -> Column:
-    """Pearson's r of a pair summary; null with fewer than two pairs or a constant side."""
-    varies = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
+    """Pearson's r of a pooled summary; null with fewer than two pairs or a constant side."""
     r = F.try_divide("sxy", F.sqrt("sxx") * F.sqrt("syy"))
-    return F.when(varies, r / F.greatest(F.abs(r), F.lit(1.0)))
+    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
 def pairwise_moments(rows: DataFrame, vector: Column) -> DataFrame:

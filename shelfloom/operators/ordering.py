@@ -47,7 +47,8 @@ def running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
-    return sliced.select("*", part).join(shifts, "_part").withColumns(shifted).drop("_part")
+    joined = sliced.select("*", part).join(shifts, "_part")
+    return joined.withColumns(shifted).drop("_part", "_slice")
 
 
 def _up_to_current(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
