@@ -14,22 +14,29 @@ from shelfloom.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Graph:
-    """Unique `nodes` (id, value) and distinct `edges` (src, dst) between different nodes."""
+    """Unique `nodes` (id, value), and distinct `edges` (src, dst, value) between different nodes.
+
+    An edge carries its target's value. The algorithms read both frames several times, so they
+    should be stored tables.
+    """
 
     nodes: DataFrame
     edges: DataFrame
 
+    @classmethod
+    def build(cls, nodes: DataFrame, pairs: DataFrame) -> "Graph":
+        """Store a graph. Repeated (src, dst) pairs, self links and unknown targets give no edge."""
+        nodes = materialize(nodes).rows
+        targets = nodes.withColumnRenamed("id", "dst")
+        edges = lookup(pairs.where(F.col("src") != F.col("dst")), targets, "dst", "inner")
+        return cls(nodes, materialize(edges.select("src", "dst", "value").distinct()).rows)
 
-def price_graph(products: DataFrame, relation: str = ALSO_VIEWED) -> Graph:
-    """Listed products, valued at their mean finite price, and the links among them.
 
-    The lists of all rows of an asin are pooled. Repeats, self links and unknown ids give no edge.
-    """
-    nodes = materialize(
+def price_graph(products: DataFrame, relation: str = ALSO_VIEWED) -> Graph:
+    """Listed products, valued at their mean finite price, with the links of all their rows."""
+    nodes = (
         products.where(F.isnotnull("asin"))
         .groupBy(F.col("asin").alias("id"))
         .agg(F.avg(finite(F.col("price"))).alias("value"))
-    ).rows
-    outgoing = links(products, relation).where(F.col("src") != F.col("dst"))
-    known = lookup(outgoing, nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
-    return Graph(nodes, known.select("src", "dst").distinct())
+    )
+    return Graph.build(nodes, links(products, relation))

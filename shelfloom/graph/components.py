@@ -26,41 +26,39 @@ EDGES_PER_CHUNK = 1_000_000
 
 def connected_components(graph: Graph, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """(id, component, component_size), ignoring direction. A component is named by its lowest id."""
-    passes = []
-    edges = materialize(graph.edges)
-    while edges.n_rows:
-        leaders = materialize(_choose_leaders(edges.rows, len(passes), edges_per_chunk)).rows
-        contracted = materialize(_contract(edges.rows, leaders))
-        edges.discard()
-        edges = contracted
-        passes.append(leaders)
-
-    labels = graph.nodes.select("id", F.col("id").alias("leader"))
-    if passes:
-        # Going from the last and smallest pass to the first keeps the total work linear.
-        final = passes.pop()
-        for leaders in reversed(passes):
-            final = materialize(_follow(leaders, "leader", final)).rows
-        labels = _follow(labels, "leader", final)
+    passes, edges, contracted = [], graph.edges.select("src", "dst"), None
+    while contracted is None or contracted.n_rows:
+        passes.append(materialize(_choose_leaders(edges, len(passes), edges_per_chunk)).rows)
+        spent, contracted = contracted, materialize(_contract(edges, passes[-1]))
+        edges = contracted.rows
+        if spent:
+            spent.discard()
+
+    # Going from the last and smallest pass to the first keeps the total work linear.
+    labels = passes.pop()
+    for earlier in [*reversed(passes), graph.nodes.select("id", F.col("id").alias("leader"))]:
+        labels = materialize(_follow(earlier, "leader", labels)).rows
     components = labels.groupBy("leader").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
     return lookup(labels, components, "leader").drop("leader")
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(
+    rows: DataFrame, column: str, leaders: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Replace the ids in a column by their leaders. An id without one stays."""
     return (
-        lookup(rows, leaders.toDF(column, "_leader"), column)
+        lookup(rows, leaders.toDF(column, "_leader"), column, like=like)
         .withColumn(column, F.coalesce("_leader", column))
         .select(*rows.columns)
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = _follow(_follow(edges, "src", leaders), "dst", leaders).where("src != dst")
+    merged = _follow(_follow(edges, "src", leaders), "dst", leaders, like=edges)
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return merged.select(*ends).distinct()
+    return merged.where("src != dst").select(*ends).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:

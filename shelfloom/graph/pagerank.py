@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.graph.catalog_graph import Graph
 from shelfloom.operators.joins import lookup
-from shelfloom.sources.scratch import ScratchTable, materialize
+from shelfloom.sources.scratch import materialize
 
 # Steps between two stored results: longer chains save writes but take longer to plan and to redo.
 STEPS_PER_JOB = 5
@@ -31,27 +31,14 @@ def pagerank(
     In each step a node shares its score equally among its targets, or among all nodes if it has
     none. A node's new score is `damping` times what it receives, plus an equal part of the rest.
     """
-    adjacency = _adjacency(graph.edges, targets_per_row)
-    has_split_nodes = (adjacency.metrics["max_degree"] or 0) > targets_per_row
-
-    def advance(walk: DataFrame) -> DataFrame:
-        at_source = walk.select(F.col("id").alias("src"), "mass")
-        # With one row per source nothing is skewed, and a plain join reuses the walk's layout.
-        if has_split_nodes:
-            joined = lookup(adjacency.rows, at_source, "src", "inner")
-        else:
-            joined = adjacency.rows.join(at_source, "src")
-        share = (F.col("mass") * damping / F.col("out_degree")).alias("mass")
-        received = joined.select(F.explode("targets").alias("id"), share)
-        return received.groupBy("id").agg(F.sum("mass").alias("mass"))
-
+    adjacency = _Adjacency(graph.edges, targets_per_row)
     walk = graph.nodes.select("id", F.lit(1.0).alias("mass"), F.lit(0).alias("length"))
     walks, totals = [walk], [float(graph.nodes.count())]
     for first in range(1, steps + 1, STEPS_PER_JOB):
         lengths = range(first, min(first + STEPS_PER_JOB, steps + 1))
         chain = []
         for length in lengths:
-            walk = advance(walk)
+            walk = adjacency.advance(walk, damping)
             chain.append(walk.withColumn("length", F.lit(length)))
         stored = materialize(
             reduce(DataFrame.union, chain),
@@ -75,20 +62,44 @@ def pagerank(
     )
 
 
-def _adjacency(edges: DataFrame, targets_per_row: int) -> ScratchTable:
-    """(src, out_degree, targets), with about `targets_per_row` targets in a row at most."""
-    stored = materialize(edges)
-    degrees = stored.rows.groupBy("src").agg(F.count("*").alias("out_degree"))
-    piece = F.pmod(F.xxhash64("dst"), F.ceil(F.col("out_degree") / targets_per_row))
-    adjacency = materialize(
-        lookup(stored.rows, degrees, "src", "inner")
-        .groupBy("src", "out_degree", piece.alias("piece"))
-        .agg(F.collect_list("dst").alias("targets"))
-        .drop("piece"),
-        max_degree=F.max("out_degree"),
-    )
-    stored.discard()
-    return adjacency
+class _Adjacency:
+    """The edges as stored rows (src, piece, out_degree, targets).
+
+    A step joins one score to each row and adds up the shares within each task before it shuffles
+    them. So a node with many sources costs nothing extra, and one with many targets is spread
+    over tasks by its pieces, of about `targets_per_row` targets each.
+    """
+
+    def __init__(self, edges: DataFrame, targets_per_row: int):
+        degrees = materialize(
+            edges.groupBy("src")
+            .agg(F.count("*").alias("out_degree"))
+            .withColumn("n_pieces", F.ceil(F.col("out_degree") / targets_per_row)),
+            n_split=F.count_if(F.col("n_pieces") > 1),
+        )
+        self._split_nodes = None
+        if degrees.metrics["n_split"]:
+            self._split_nodes = degrees.rows.where("n_pieces > 1").select("src", "n_pieces")
+        self.rows = materialize(
+            lookup(edges, degrees.rows, "src", "inner")
+            .groupBy("src", F.pmod(F.hash("dst"), "n_pieces").alias("piece"), "out_degree")
+            .agg(F.collect_list("dst").alias("targets"))
+        ).rows
+
+    def advance(self, walk: DataFrame, damping: float) -> DataFrame:
+        """Take a walk, which is a mass per node, one step further."""
+        sources = walk.withColumnRenamed("id", "src")
+        if self._split_nodes is None:
+            joined = self.rows.join(sources, "src")
+        else:
+            pieces = F.explode(F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1))
+            sources = sources.join(self._split_nodes, "src", "left").withColumn("piece", pieces)
+            joined = self.rows.join(sources, ["src", "piece"])
+        share = (F.col("mass") * damping / F.col("out_degree")).alias("mass")
+        # The next step's join would add this filter to its own copy of the walk. Stating it here
+        # keeps the copies equal, so that Spark computes the walk once for all of them.
+        received = joined.select(F.explode("targets").alias("id"), share).where(F.isnotnull("id"))
+        return received.groupBy("id").agg(F.sum("mass").alias("mass"))
 
 
 def _walk_weights(totals: list[float]) -> list[float]:

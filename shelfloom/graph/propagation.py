@@ -30,7 +30,7 @@ def propagate_values(graph: Graph, max_tail_edges: int = MAX_TAIL_EDGES) -> Data
     """
     value = F.col("value")
     unfilled = graph.nodes.where(value.isNull()).select(F.col("id").alias("src"))
-    open_edges = _offer(lookup(graph.edges, unfilled, "src", "left_semi"), graph.nodes)
+    open_edges = _store(lookup(graph.edges, unfilled, "src", "left_semi"))
     waves = [graph.nodes.where(value.isNotNull()).withColumn("wave", F.lit(0))]
 
     while open_edges.metrics["n_offers"]:
@@ -44,18 +44,22 @@ def propagate_values(graph: Graph, max_tail_edges: int = MAX_TAIL_EDGES) -> Data
             .groupBy(F.col("src").alias("id"))
             .agg(F.avg(value).alias("value"), F.lit(wave).alias("wave"))
         ).rows
-        waiting = open_edges.rows.where(value.isNull()).select("src", "dst")
-        waiting = lookup(waiting, filled.select(F.col("id").alias("src")), "src", "left_anti")
-        spent, open_edges = open_edges, _offer(waiting, filled)
+        spent, open_edges = open_edges, _store(_still_open(open_edges.rows, filled))
         spent.discard()
         waves.append(filled)
     return graph.nodes.select("id").join(reduce(DataFrame.unionByName, waves), "id", "left")
 
 
-def _offer(edges: DataFrame, nodes: DataFrame) -> ScratchTable:
-    """Store the edges with the value, if any, that their target has to offer."""
-    targets = nodes.select(F.col("id").alias("dst"), "value")
-    return materialize(lookup(edges, targets, "dst"), n_offers=F.count("value"))
+def _store(open_edges: DataFrame) -> ScratchTable:
+    """Store the edges of unfilled nodes, counting those whose target has a value to offer."""
+    return materialize(open_edges, n_offers=F.count("value"))
+
+
+def _still_open(open_edges: DataFrame, filled: DataFrame) -> DataFrame:
+    """The edges whose source a wave did not fill, with the values that it gave their targets."""
+    edges = open_edges.where(F.isnull("value")).select("src", "dst")
+    waiting = lookup(edges, filled.selectExpr("id AS src"), "src", "left_anti")
+    return lookup(waiting, filled.selectExpr("id AS dst", "value"), "dst", like=edges)
 
 
 def _finish_tail(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

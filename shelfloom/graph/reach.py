@@ -27,9 +27,9 @@ def two_step_reach(graph: Graph, hub_paths: int = HUB_PATHS) -> DataFrame:
     `n_reached` counts the other nodes that are one or two steps away, and `mean_value` averages
     those of them that have a value, each once.
     """
-    edges = materialize(lookup(graph.edges, graph.nodes.withColumnRenamed("id", "dst"), "dst")).rows
+    nodes, edges = graph.nodes, graph.edges
     hubs = _find_hubs(edges, hub_paths)
-    parts = _listed_paths(edges, edges) if hubs is None else _around_hubs(graph.nodes, edges, hubs)
+    parts = _listed_paths(edges, edges) if hubs is None else _around_hubs(nodes, edges, hubs)
     totals = parts.groupBy(F.col("src").alias("id")).agg(
         F.sum("n_one_step").alias("n_one_step"),
         F.sum("n_reached").alias("n_reached"),
@@ -89,9 +89,8 @@ def _around_hubs(nodes: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFra
     ordinary = edges.join(F.broadcast(hubs.select(F.col("id").alias("dst"))), "dst", "left_anti")
     marked = lookup(edges, masked.select(F.col("id").alias("dst"), "behind"), "dst")
     sources = masked.select(F.col("id").alias("src"), "enters")
-    uncovered = lookup(_listed_paths(ordinary, marked), sources, "src").withColumns(
-        _amounts(~is_covered)
-    )
+    listed = lookup(_listed_paths(ordinary, marked), sources, "src", like=edges)
+    uncovered = listed.withColumns(_amounts(~is_covered))
     # A node that lies behind one of its own hubs must not count itself.
     covered = lookup(masked, _behind_hubs(masked), "enters", "inner").select(
         F.col("id").alias("src"),

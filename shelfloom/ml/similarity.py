@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.functions.vectors import is_nonzero
-from shelfloom.operators.arrow_batches import rechunk, to_lists, to_matrix
+from shelfloom.operators.arrow_batches import pack, rechunk, to_lists, to_matrix, unpack
 from shelfloom.operators.ordering import top_per_group
 from shelfloom.sources.scratch import materialize
 
 # Exact search: a task compares about this many queries with about this many candidates.
 BLOCK_SIZE = 20_000
-_QUERIES_PER_PRODUCT = 256
 
 # Approximate search: the length of the stretches of a sorted order that are searched in full.
-STRETCH_LENGTH = 1024
+STRETCH_LENGTH = 4096
 _SIGNATURE_BITS = 128
-_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 1_000_000
+
+# The scores of this many queries are held at a time, which keeps them in the processor's cache.
+_QUERIES_PER_PRODUCT = 48
 
 
 def _directed(vectors: DataFrame) -> DataFrame:
@@ -40,6 +42,25 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's `k` highest scores, ties to the left. Spoils `scores`.
+
+    For a small `k`, repeated `argmax` is several times faster than `argpartition`.
+    """
+    rows = np.arange(len(scores))
+    columns, values = np.empty((len(scores), k), dtype=int), np.empty((len(scores), k))
+    for place in range(k):
+        best = columns[:, place] = scores.argmax(axis=1)
+        values[:, place] = scores[rows, best]
+        scores[rows, best] = -np.inf
+    return columns, values
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(pairs, ["id"], [F.desc("similarity"), "neighbor"], k)
+    return best.select("id", "position", "neighbor", "similarity")
+
+
 def exact_neighbors(
     vectors: DataFrame, query_ids: DataFrame, k: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -74,38 +95,30 @@ def exact_neighbors(
             partial(_search_block, k), f"id {id_type}, neighbor {id_type}, similarity double"
         )
     )
-    ranked = top_per_group(best_of_blocks, ["id"], [F.desc("similarity"), "neighbor"], k)
-    return ranked.select("id", "position", "neighbor", "similarity")
+    return _ranked(best_of_blocks, k)
 
 
 def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """The best k + 1 candidates of each query, less the query itself."""
     candidates = candidates.sort_by("neighbor")
-    found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-    if queries.num_rows and candidates.num_rows:
+    shape = queries.num_rows, min(k + 1, candidates.num_rows)
+    best, cosines = np.empty(shape, dtype=int), np.empty(shape)
+    if best.size:
         asked, offered = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
         # Equal vectors share one product, so that they tie exactly and their ids decide.
         directions, direction_of = np.unique(offered, axis=0, return_inverse=True)
         for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
-            cosines = (asked[start : start + _QUERIES_PER_PRODUCT] @ directions.T)[:, direction_of]
-            rows, columns = np.nonzero(_is_among_best(cosines, min(k + 1, len(offered))))
-            found.append((start + rows, columns, cosines[rows, columns]))
-    rows, columns, similarities = map(np.concatenate, zip(*found))
+            part = slice(start, start + _QUERIES_PER_PRODUCT)
+            scores = (asked[part] @ directions.T).take(direction_of, axis=1)
+            best[part], cosines[part] = _take_best(scores, shape[1])
     pairs = pa.table(
         {
-            "id": queries["id"].take(rows),
-            "neighbor": candidates["neighbor"].take(columns),
-            "similarity": np.clip(similarities, -1.0, 1.0),
+            "id": queries["id"].take(np.arange(shape[0]).repeat(shape[1])),
+            "neighbor": candidates["neighbor"].take(best.ravel()),
+            "similarity": cosines.ravel().clip(-1.0, 1.0),
         }
     )
-    return pairs.filter(pc.field("id") != pc.field("neighbor"))
-
-
-def _is_among_best(scores: np.ndarray, n: int) -> np.ndarray:
-    """Marks the `n` highest scores in each row, ties to the left."""
-    cut = np.partition(scores, -n, axis=1)[:, [-n]]
-    above, tied = scores > cut, scores == cut
-    return above | (tied & (tied.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+    return pairs.filter(pc.not_equal(pairs["id"], pairs["neighbor"]))
 
 
 def approximate_neighbors(
@@ -124,60 +137,50 @@ def approximate_neighbors(
     a crowd of equal vectors makes any task larger. More orders find more of the true neighbours;
     by default their number grows with the logarithm of the input.
     """
-    stored = materialize(vectors.select("id", "vector"))
+    stored = materialize(vectors.select("id", "vector"), n=F.count_if(is_nonzero("vector")))
     stretch_length = max(stretch_length, 8 * k)
-    n_stretches = max(1.0, stored.n_rows / stretch_length)
-    n_orders = n_orders or (1 if n_stretches == 1 else max(4, math.ceil(math.log2(n_stretches))))
+    n_stretches = max(1.0, stored.metrics["n"] / stretch_length)
+    n_orders = n_orders or 1 + math.ceil(math.log(n_stretches, 4))
     n_tasks = max(
-        math.ceil(n_orders * stored.n_rows / _ROWS_PER_TASK),
+        math.ceil(n_orders * stored.metrics["n"] / _ROWS_PER_TASK),
         min(vectors.sparkSession.sparkContext.defaultParallelism, int(n_orders * n_stretches)),
     )
 
     id_type = vectors.schema["id"].dataType.simpleString()
     keyed = _directed(stored.rows).mapInArrow(
-        partial(_add_sort_keys, n_orders, seed), f"id {id_type}, vector array<double>, key binary"
+        partial(_add_sort_keys, n_orders, seed), f"key binary, id {id_type}, unit binary"
     )
     finds = (
         keyed.repartitionByRange(n_tasks, "key", "id")
         .sortWithinPartitions("key", "id")
-        .select("id", "vector")
+        .drop("key")
         .mapInArrow(
             partial(_search_stretches, k, stretch_length),
-            f"id {id_type}, found array<struct<similarity:double,neighbor:{id_type}>>",
+            f"id {id_type}, neighbors array<{id_type}>, similarities array<double>",
         )
     )
-    # Each id has one list of k finds per order.
-    best_first = F.sort_array(F.flatten(F.collect_list("found")), asc=False)
-    merged = finds.groupBy("id").agg(best_first.alias("found"))
-    merged = merged.select("id", "found.neighbor", "found.similarity")
-    best = F.transform(
-        F.slice(F.array_distinct("neighbor"), 1, k),
-        lambda neighbor, index: F.struct(
-            (index + 1).alias("position"),
-            neighbor.alias("neighbor"),
-            F.get("similarity", (F.array_position("neighbor", neighbor) - 1).cast("int")).alias(
-                "similarity"
-            ),
-        ),
+    # The finds travel as one row per id and order, and are merged without another shuffle.
+    merged = (
+        finds.repartition("id")
+        .select("id", "similarities", F.posexplode("neighbors").alias("place", "neighbor"))
+        .groupBy("id", "neighbor")
+        .agg(F.max(F.get("similarities", "place")).alias("similarity"))
     )
-    return merged.select("id", F.inline(best))
+    return _ranked(merged, k)
 
 
 def _add_sort_keys(
     n_orders: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each row once per order, with a key made of the order's number and the row's signature."""
+    """Each unit vector once per order, with a key of the order's number and its signature."""
     for batch in filter(len, batches):
-        matrix = to_matrix(batch["vector"])
+        unit = _unit_rows(batch["vector"])
         for order in range(n_orders):
-            sides = matrix @ _random_planes(matrix.shape[1], [seed, order]) > 0
+            sides = unit @ _random_planes(unit.shape[1], [seed, order]) > 0
             # Read as a Gray code, signatures that are next to each other differ in one plane.
             signature = np.packbits(np.logical_xor.accumulate(sides, axis=1), axis=1)
             keys = np.insert(signature, 0, order, axis=1)
-            column = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)]
-            )
-            yield batch.append_column("key", column.cast(pa.binary()))
+            yield pa.record_batch({"key": pack(keys), "id": batch["id"], "unit": pack(unit)})
 
 
 def _random_planes(size: int, seed: list[int]) -> np.ndarray:
@@ -193,17 +196,26 @@ def _search_stretches(
     for stretch in rechunk(batches, stretch_length):
         # Where one order ends and the next begins, an id may appear twice.
         _, firsts = np.unique(stretch["id"].dictionary_encode().indices, return_index=True)
-        ids, unit = stretch["id"].take(firsts), _unit_rows(stretch["vector"])[firsts]
+        ids, unit = stretch["id"].take(firsts), unpack(stretch["unit"], np.float64)[firsts]
         n_best = min(k, len(ids) - 1)
         if not n_best:
             continue
+        best = _closest_others(unit.astype(np.float32), n_best)
         # Single precision is enough to choose by. The chosen are then measured in full.
-        rough = unit.astype(np.float32)
-        distances = -rough @ rough.T
-        np.fill_diagonal(distances, np.inf)
-        best = np.argpartition(distances, n_best - 1, axis=1)[:, :n_best]
-        cosines = np.clip(np.einsum("id,ikd->ik", unit, unit[best]), -1.0, 1.0)
-        found = pa.StructArray.from_arrays(
-            [cosines.ravel(), ids.take(best.ravel())], ["similarity", "neighbor"]
+        cosines = np.einsum("id,ikd->ik", unit, unit[best]).clip(-1.0, 1.0)
+        yield pa.record_batch(
+            {
+                "id": ids,
+                "neighbors": to_lists(ids.take(best.ravel()), n_best),
+                "similarities": to_lists(cosines, n_best),
+            }
         )
-        yield pa.record_batch({"id": ids, "found": to_lists(found, n_best)})
+
+
+def _closest_others(unit: np.ndarray, k: int) -> np.ndarray:
+    columns, parts = np.ascontiguousarray(unit.T), []
+    for start in range(0, len(unit), _QUERIES_PER_PRODUCT):
+        scores = unit[start : start + _QUERIES_PER_PRODUCT] @ columns
+        np.fill_diagonal(scores[:, start:], -np.inf)
+        parts.append(_take_best(scores, k)[0])
+    return np.vstack(parts)

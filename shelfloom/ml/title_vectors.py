@@ -78,7 +78,7 @@ def _embed_by_join(rows: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     keyed = rows.withColumn("_digest", F.unhex(F.sha2("title", 256)))
     tokens = _weighted_tokens(keyed.select("_digest", "title").distinct(), "_digest")
     embedded = (
-        lookup(tokens, vectors, "word", "inner")
+        lookup(tokens, vectors, "word", "inner", like=_weighted_tokens(keyed, "_digest"))
         .groupBy("_digest")
         .agg(vector_sum(F.col("vector"), size, F.col("weight")).alias("titleVector"))
     )
@@ -102,7 +102,7 @@ def title_centroids(
     )
     total = vector_sum(F.col("vector"), size, F.col("weight"))
     return (
-        lookup(weights, word_vectors.select("word", "vector"), "word")
+        weights.join(word_vectors.select("word", "vector"), "word", "left")
         .groupBy(group)
         .agg(F.sum("n_titles").alias("n_titles"), total.alias("total"))
         .select(group, "n_titles", F.posexplode("total").alias("dimension", "total"))

@@ -19,6 +19,18 @@ def to_lists(values: pa.Array | np.ndarray, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
 
 
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row of a matrix as one binary value, which Spark moves far faster than a list."""
+    rows = np.ascontiguousarray(matrix)
+    row_type = pa.binary(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(row_type, len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
+
+
+def unpack(rows: pa.Array, dtype: type) -> np.ndarray:
+    """The matrix that `pack` was given."""
+    return np.frombuffer(b"".join(rows.to_numpy(False)), dtype).reshape(len(rows), -1)
+
+
 def rechunk(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in chunks of `size`. A remainder of under half that joins the last chunk."""
     waiting, n_waiting = [], 0

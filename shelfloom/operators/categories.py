@@ -33,7 +33,7 @@ def scorecard(products: DataFrame, reviews: DataFrame) -> DataFrame:
         "n_ratings": n_ratings,
         "rating_sum": n_ratings * F.col("rating.mean"),
     }
-    parts = lookup(prices, ratings, "asin").select(
+    parts = prices.join(ratings, "asin", "left").select(
         "category", *paired("price", "rating"), *(c.alias(name) for name, c in totals.items())
     )
     return pool(parts, ["category"], list(totals)).select(
@@ -72,7 +72,7 @@ def audience_estimates(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     memberships = products.select("asin", top_category().alias("category")).dropna().distinct()
     main = memberships.groupBy("asin").agg(F.min("category").alias("main_category"))
-    memberships = lookup(memberships, main, "asin", "inner").select(
+    memberships = memberships.join(main, "asin").select(
         "asin", "category", (F.col("category") == F.col("main_category")).alias("is_main")
     )
     sketches = materialize(

@@ -81,7 +81,7 @@ def link_integrity(products: DataFrame) -> DataFrame:
     target = F.when(F.col("rises"), F.col("high")).otherwise(F.col("low"))
     listed = listed_ids(products, "dst").withColumn("listed", F.lit(True))
     return (
-        lookup(pairs.withColumn("dst", target), listed, "dst")
+        lookup(pairs.withColumn("dst", target), listed, "dst", like=all_links(products))
         .groupBy("relation")
         .agg(
             F.sum("n").alias("n_links"),

@@ -1,45 +1,53 @@
 """An equi-join that stays balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from typing import Any
 
-# A key is salted if it holds at least this share of the rows, so at most 1,000 keys ever are.
-HOT_KEY_SHARE = 0.001
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_ROUTE = "_route"
+from shelfloom.sources.sizes import input_bytes, is_small
 
+# The most keys that are salted. Any further key holds under a thousandth of the rows, and is left
+# to adaptive execution.
+MAX_HOT_KEYS = 1000
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `table` onto `rows` by a shared column, splitting hot keys of `rows` over many tasks.
+# Hot keys are looked for in a sample that stands for about this much stored input.
+_SAMPLE_BYTES = 8 << 20
 
-    `how` is "left", "inner", "left_semi" or "left_anti". Nothing is forced into a broadcast: Spark
-    picks one only when it finds a side small enough.
+_SALT = "_salt"
 
-    Adaptive execution can split an oversized partition only if both sides come straight from the
-    join's own shuffle and no later step counts on its layout. A plain join onto an aggregate by
-    the same key fails that test, and leaves the hot key in one task. Joining on a routing column
-    as well gives the join a shuffle of its own, so the split always applies. In a session without
-    adaptive skew handling, the routing column is a salt instead.
-    """
-    if _splits_skew_at_run_time(rows):
-        # Ids share long prefixes, so a hash in front also makes the merge sort cheaper.
-        row_route = table_route = F.xxhash64(key)
-    else:
-        row_route, table_route = _salts(rows, key)
-    routed = rows.withColumn(_ROUTE, row_route)
-    return routed.join(table.withColumn(_ROUTE, table_route), [_ROUTE, key], how).drop(_ROUTE)
 
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """Join `table` onto `rows` by a shared column, spreading hot keys of `rows` over all tasks.
 
-def _splits_skew_at_run_time(rows: DataFrame) -> bool:
-    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)
+    `how` is "left", "inner", "left_semi" or "left_anti". The rows of a hot or null key are salted,
+    and a hot key's matches are copied to every salt. The result never depends on which keys count
+    as hot. Finding them costs a scan of the key column, so where `rows` is dear to compute, name a
+    cheaper frame whose keys are distributed `like` its own.
 
+    Adaptive execution alone is not enough here. It cannot split a join onto an aggregate by the
+    same key, and it judges by compressed size, which hides a key whose rows all look alike.
+    Nothing is forced into a broadcast: Spark picks one only when it finds a side small enough.
+    """
+    like = rows if like is None else like
+    if is_small(table) or is_small(like):
+        return rows.join(table, key, how)
 
-def _salts(rows: DataFrame, key: str) -> tuple[Column, Column]:
-    """Spread the rows of hot and null keys over all salts, and copy their matches to each."""
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (frequent,) = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()
-    is_hot = F.col(key).isin(frequent)
+    is_hot = F.col(key).isin(hot_keys(like, key, 1 / (2 * n_salts)))
     # The input partition separates even identical rows, and is the same when a task is retried.
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % n_salts).otherwise(0)
-    return salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % n_salts).otherwise(0)
+    copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    copied = table.withColumn(_SALT, F.explode(copies))
+    return rows.withColumn(_SALT, salt).join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def hot_keys(rows: DataFrame, key: str, min_share: float) -> Sequence[Any]:
+    """The non-null keys that hold more than `min_share` of a sample of the rows."""
+    sample = rows.select(key).sample(min(1.0, _SAMPLE_BYTES / max(input_bytes(rows), 1)), seed=0)
+    # The rollup adds the sample's size, which sorts first.
+    counts = sample.rollup(key).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
+    return [value for value, n in counts if value is not None and n > min_share * counts[0][1]]

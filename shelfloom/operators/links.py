@@ -84,7 +84,7 @@ def neighbor_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
             F.count("meanRating").alias("n_rated"),
             F.avg("meanRating").alias("meanNeighborRating"),
         )
-        .transform(lookup, ratings, "asin")
+        .join(ratings, "asin", "left")
     )
 
 

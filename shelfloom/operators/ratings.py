@@ -50,7 +50,7 @@ def best_sellers(products: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
     ).dropna()
     best = ranks.groupBy("bestSalesCategory", "asin").agg(F.min("rank").alias("bestSalesRank"))
     leaders = top_per_group(best, ["bestSalesCategory"], ["bestSalesRank", "asin"], k)
-    return with_ratings(leaders, reviews).select(
+    return leaders.join(product_ratings(reviews), "asin", "left").select(
         "bestSalesCategory", "position", "asin", "bestSalesRank", "meanRating", "countRating"
     )
 

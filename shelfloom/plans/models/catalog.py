@@ -7,7 +7,7 @@ from shelfloom.functions.numeric import DEFAULT_SEED, rmse
 from shelfloom.ml import trees
 from shelfloom.ml.catalog_model import CatalogFeaturizer, model_inputs
 from shelfloom.ml.examples import is_held_out
-from shelfloom.operators.ratings import with_ratings
+from shelfloom.operators.ratings import product_ratings
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import read_table, read_tables
@@ -30,11 +30,11 @@ def catalog_rating_model(
 
     inputs = materialize(model_inputs(products))
     features = CatalogFeaturizer.fit(inputs.rows, model_dir, seed).transform(inputs.rows)
-    labelled = with_ratings(features, reviews).selectExpr("asin", "features", "meanRating AS overall")
+    labels = product_ratings(reviews).selectExpr("asin", "meanRating AS overall")
     split = F.when(label.isNull(), "unrated").when(is_held_out("asin", seed=seed), "test")
     examples = output.save_table(
         "catalog_examples",
-        labelled.withColumn("split", split.otherwise("train")),
+        features.join(labels, "asin", "left").withColumn("split", split.otherwise("train")),
         train_mean=F.avg(F.when(F.col("split") == "train", label)),
     )
     inputs.discard()

@@ -1,7 +1,6 @@
 """The few file operations that DataFrames lack.
 
-They go through Hadoop's file system API, so they work on every path that Spark can read. This
-is the only module that talks to the JVM directly.
+They go through Hadoop's file system API, so they work on every path that Spark can read.
 """
 
 import uuid

@@ -33,7 +33,7 @@ def _summaries(reviews: DataFrame, prices: DataFrame) -> DataFrame:
         F.count("*").alias("n_reviews"), moments(rating()).alias("rating")
     )
     n_dangling = F.when(F.isnull("price"), F.col("n_reviews")).otherwise(0)
-    return lookup(ratings, prices, "asin").select(
+    return ratings.join(prices, "asin", "left").select(
         "month_start", "n_reviews", n_dangling.alias("n_dangling"), *paired("price", "rating")
     )
 

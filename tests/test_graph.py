@@ -16,7 +16,7 @@ from tests.support.tables import assert_same_rows
 
 
 def make_graph(spark, values, edges):
-    return Graph(
+    return Graph.build(
         small_table(spark, [{"id": n, "value": v} for n, v in values.items()], "id string, value double"),
         small_table(spark, [{"src": s, "dst": d} for s, d in edges], "src string, dst string"),
     )

@@ -12,12 +12,10 @@ from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
 from tests.support.tables import assert_same_rows, records, settings
 
-# Size limits small enough that a few thousand rows behave like a large table.
+# Without broadcasts or merged partitions, a few thousand rows behave like a large table.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.shuffle.partitions": 48,
 }
 N_ROWS = 30_000

@@ -119,7 +119,8 @@ def test_a_crowd_of_equal_vectors_does_not_hurt_the_approximate_search(spark):
     matrix = np.random.default_rng(1).normal(size=(4500, 16))
     matrix[::3] = matrix[0]
     vectors = {f"p{i}": vector for i, vector in enumerate(matrix)}
-    assert hit_rate(approximate_neighbors(vector_table(spark, vectors), 10).collect(), vectors) > 0.85
+    found = approximate_neighbors(vector_table(spark, vectors), 10, n_orders=4, stretch_length=1024)
+    assert hit_rate(found.collect(), vectors) > 0.85
 
 
 @pytest.mark.parametrize("vectors", [{}, {"only": [1.0, 0.0], "zero": [0.0, 0.0]}])
