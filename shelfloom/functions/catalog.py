@@ -11,6 +11,7 @@ PATH_SEPARATOR = " > "
 
 # What a product id looks like inside free text.
 PRODUCT_ID_PATTERN = "[A-Z0-9]{10}"
+ID_LENGTH = 10
 
 
 def empty_to_null(text: Column) -> Column:

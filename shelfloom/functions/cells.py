@@ -34,6 +34,11 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
+def header_column(name: str) -> Column:
+    """A column by its literal name, which in a CSV header may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def present(cell: Column) -> Column:
     """The text unchanged, or null if it is a missing mark."""
     return F.when(~cell.isin(*MISSING_MARKS), cell)

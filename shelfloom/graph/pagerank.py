@@ -32,74 +32,83 @@ def pagerank(
     none. A node's new score is `damping` times what it receives, plus an equal part of the rest.
     """
     adjacency = _Adjacency(graph.edges, targets_per_row)
-    walk = graph.nodes.select("id", F.lit(1.0).alias("mass"), F.lit(0).alias("length"))
-    walks, totals = [walk], [float(graph.nodes.count())]
-    for first in range(1, steps + 1, STEPS_PER_JOB):
-        lengths = range(first, min(first + STEPS_PER_JOB, steps + 1))
-        chain = []
-        for length in lengths:
-            walk = adjacency.advance(walk, damping)
-            chain.append(walk.withColumn("length", F.lit(length)))
-        stored = materialize(
-            reduce(DataFrame.union, chain),
-            **{f"total_{n}": F.sum(F.when(F.col("length") == n, F.col("mass"))) for n in lengths},
-        )
-        totals += [stored.metrics[f"total_{n}"] or 0.0 for n in lengths]
-        walks.append(stored.rows)
-        walk = stored.rows.where(F.col("length") == lengths[-1])
+    walks = graph.nodes.select("id", F.lit(1.0).alias(_mass(0)))
+    stored_walks, totals = [walks], [float(graph.nodes.count())]
+    for done in range(0, steps, STEPS_PER_JOB):
+        walks = walks.select("id", _mass(done))
+        for length in range(done, min(done + STEPS_PER_JOB, steps)):
+            walks = adjacency.extend(walks, _mass(length + 1), damping).drop(_mass(done))
+        stored = materialize(walks, **{name: F.sum(name) for name in walks.columns[1:]})
+        walks = stored.rows
+        totals += [stored.metrics[name] or 0.0 for name in walks.columns[1:]]
+        stored_walks.append(walks)
+
+    weights = {_mass(length): weight for length, weight in enumerate(_walk_weights(totals))}
+
+    def weighted(part: DataFrame) -> DataFrame:
+        score = sum(F.col(name) * weights[name] for name in part.columns[1:])
+        return part.select("id", score, F.lit(0), F.lit(0))
 
-    weight = F.get(F.lit(_walk_weights(totals)), "length")
     parts = [
-        reduce(DataFrame.union, walks).select("id", (F.col("mass") * weight).alias("score")),
-        adjacency.rows.select(F.explode("targets").alias("id"), F.lit(1).alias("in_degree")),
-        adjacency.rows.select(F.col("src").alias("id"), F.size("targets").alias("out_degree")),
+        *map(weighted, stored_walks),
+        adjacency.rows.selectExpr("explode(targets)", "0D", "1", "0"),
+        adjacency.rows.selectExpr("id", "0D", "0", "size(targets)"),
     ]
-    return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        .groupBy("id")
-        .agg(*(F.sum(name).alias(name) for name in ("score", "in_degree", "out_degree")))
-        .fillna(0, ["in_degree", "out_degree"])
-    )
+    sums = ("score", "in_degree", "out_degree")
+    combined = reduce(DataFrame.union, parts).toDF("id", *sums)
+    return combined.groupBy("id").agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _mass(length: int) -> str:
+    """The column that holds what the walk of a given length leaves at each node."""
+    return f"mass_{length}"
 
 
 class _Adjacency:
-    """The edges as stored rows (src, piece, out_degree, targets).
+    """The edges as stored rows (id, piece, out_degree, targets).
 
-    A step joins one score to each row and adds up the shares within each task before it shuffles
+    A step joins one mass to each row and adds up the shares within each task before it shuffles
     them. So a node with many sources costs nothing extra, and one with many targets is spread
     over tasks by its pieces, of about `targets_per_row` targets each.
     """
 
     def __init__(self, edges: DataFrame, targets_per_row: int):
-        degrees = materialize(
-            edges.groupBy("src")
-            .agg(F.count("*").alias("out_degree"))
-            .withColumn("n_pieces", F.ceil(F.col("out_degree") / targets_per_row)),
-            n_split=F.count_if(F.col("n_pieces") > 1),
+        edges = edges.select(F.col("src").alias("id"), "dst")
+        self._split = materialize(
+            edges.groupBy("id")
+            .agg(F.count("*").alias("degree"))
+            .withColumn("n_pieces", F.ceil(F.col("degree") / targets_per_row))
+            .where("n_pieces > 1")
         )
-        self._split_nodes = None
-        if degrees.metrics["n_split"]:
-            self._split_nodes = degrees.rows.where("n_pieces > 1").select("src", "n_pieces")
+        piece = F.pmod(F.hash("dst"), F.coalesce("n_pieces", F.lit(1))).alias("piece")
         self.rows = materialize(
-            lookup(edges, degrees.rows, "src", "inner")
-            .groupBy("src", F.pmod(F.hash("dst"), "n_pieces").alias("piece"), "out_degree")
+            lookup(edges, self._split.rows, "id")
+            .groupBy("id", piece, "degree")
             .agg(F.collect_list("dst").alias("targets"))
+            .selectExpr("id", "piece", "coalesce(degree, size(targets)) AS out_degree", "targets")
         ).rows
 
-    def advance(self, walk: DataFrame, damping: float) -> DataFrame:
-        """Take a walk, which is a mass per node, one step further."""
-        sources = walk.withColumnRenamed("id", "src")
-        if self._split_nodes is None:
-            joined = self.rows.join(sources, "src")
+    def extend(self, walks: DataFrame, name: str, damping: float) -> DataFrame:
+        """Add the column `name`, which is the last column of `walks` taken one step further.
+
+        A node also sends its earlier columns to itself, so that `walks` is read only once.
+        """
+        earlier = walks.columns[1:]
+        if self._split.n_rows:
+            pieces = F.expr("explode(sequence(0, coalesce(n_pieces, 1) - 1))")
+            copies = walks.join(self._split.rows, "id", "left").withColumn("piece", pieces)
+            joined = copies.join(self.rows, ["id", "piece"], "left")
         else:
-            pieces = F.explode(F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1))
-            sources = sources.join(self._split_nodes, "src", "left").withColumn("piece", pieces)
-            joined = self.rows.join(sources, ["src", "piece"])
-        share = (F.col("mass") * damping / F.col("out_degree")).alias("mass")
-        # The next step's join would add this filter to its own copy of the walk. Stating it here
-        # keeps the copies equal, so that Spark computes the walk once for all of them.
-        received = joined.select(F.explode("targets").alias("id"), share).where(F.isnotnull("id"))
-        return received.groupBy("id").agg(F.sum("mass").alias("mass"))
+            joined = walks.join(self.rows, "id", "left")
+        messages = joined.selectExpr(
+            "posexplode(concat(array(id), coalesce(targets, array()))) AS (place, id)",
+            "coalesce(piece, 0) = 0 AS is_first_piece",
+            f"{earlier[-1]} * {damping}D / out_degree AS share",
+            *earlier,
+        )
+        sums = [f"sum(if(place = 0 AND is_first_piece, {c}, 0)) AS {c}" for c in earlier]
+        sums.append(f"sum(if(place = 0, 0, share)) AS {name}")
+        return messages.groupBy("id").agg(*map(F.expr, sums))
 
 
 def _walk_weights(totals: list[float]) -> list[float]:

@@ -41,11 +41,11 @@ def two_step_reach(graph: Graph, hub_paths: int = HUB_PATHS) -> DataFrame:
 def _find_hubs(edges: DataFrame, hub_paths: int) -> DataFrame | None:
     """(id, bit) for the nodes with the most paths through them; None if there is no hub."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "id"))
-    paths = F.sum("is_target") * F.sum(1 - F.col("is_target"))
+    paths = F.sum("is_target") * F.sum(1.0 - F.col("is_target"))
     busy = ends.groupBy("id").agg(paths.alias("paths")).where(F.col("paths") > hub_paths)
     busiest = busy.orderBy(F.desc("paths"), "id").limit(MAX_HUBS).collect()
     records = [{"id": row["id"], "bit": 1 << place} for place, row in enumerate(busiest)]
-    schema = busy.withColumnRenamed("paths", "bit").schema
+    schema = busy.select("id").schema.add("bit", "long")
     return small_table(edges.sparkSession, records, schema) if records else None
 
 

@@ -68,9 +68,10 @@ def _mean_vectors(titles: pa.Array, places: dict[str, int], matrix: np.ndarray)
 
 def _weighted_tokens(rows: DataFrame, key: str) -> DataFrame:
     """(key, weight, position, word) per token, where the weights of a title add up to 1."""
-    tokenised = rows.select(key, title_tokens().alias("tokens"))
+    tokenised = rows.where(F.isnotnull("title")).select(key, title_tokens().alias("tokens"))
     weighted = tokenised.withColumn("weight", 1 / F.array_size("tokens"))
-    return weighted.select(key, "weight", F.posexplode("tokens").alias("position", "word"))
+    # Every title has a token. A plain explode would have Spark tokenise twice more to make sure.
+    return weighted.select(key, "weight", F.posexplode_outer("tokens").alias("position", "word"))
 
 
 def _embed_by_join(rows: DataFrame, vectors: DataFrame, size: int) -> DataFrame:

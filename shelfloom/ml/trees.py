@@ -11,7 +11,7 @@ from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.ml.examples import has_sound_features, label
 from shelfloom.operators.ordering import running_totals
 from shelfloom.operators.reshaping import one_row_each
-from shelfloom.sources import files
+from shelfloom.sources.outputs import write_model
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
 
@@ -78,14 +78,13 @@ def score_examples(tree: DecisionTreeRegressionModel, examples: DataFrame) -> Da
     )
 
 
-def save_tree(tree: DecisionTreeRegressionModel, path: str) -> None:
-    """Save or replace a tree in Spark ML's own format."""
-    tree.write().overwrite().save(path)
-
-
-def is_tree_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a save to the path ran to its end. The nodes are the last part to be written."""
-    return files.exists(spark, f"{path}/data/_SUCCESS")
+def fit_and_save_tree(
+    examples: DataFrame, path: str, depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED
+) -> DecisionTreeRegressionModel:
+    """`fit_tree`, with the tree saved at the path in place of any earlier one."""
+    tree = fit_tree(examples, depth, seed)
+    write_model(examples.sparkSession, path, tree)
+    return tree
 
 
 def load_tree(path: str) -> DecisionTreeRegressionModel:

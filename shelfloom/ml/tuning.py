@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.ml.examples import fold
-from shelfloom.ml.trees import fit_tree, predict, read_nodes, save_tree
+from shelfloom.ml.trees import fit_and_save_tree, predict, read_nodes
 from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
 from shelfloom.sources.scratch import scratch_folder
@@ -53,11 +53,9 @@ def sweep_depths(
     if train.isEmpty():
         return dict.fromkeys(held_out, DepthErrors(0, {}))
     spark = train.sparkSession
-    tree = fit_tree(train, max(depths), seed)
-
     # Spark ML shows the predictions of inner nodes only in the saved form of a tree.
     folder = scratch_folder(spark)
-    save_tree(tree, f"{folder.path}/tree")
+    tree = fit_and_save_tree(train, f"{folder.path}/tree", max(depths), seed)
     nodes = read_nodes(spark, f"{folder.path}/tree")
     folder.remove()
     predictions = {node.node_id: node.prediction for node in nodes}

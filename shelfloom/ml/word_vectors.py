@@ -13,6 +13,7 @@ from shelfloom.functions.vectors import is_nonzero, vector_sum
 from shelfloom.ml.title_vectors import VECTOR_SIZE, with_title_vectors
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.ordering import number_rows
+from shelfloom.sources.outputs import write_model
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import StoredTable
 
@@ -43,12 +44,11 @@ def vocabulary_with_titles(titles: DataFrame, min_count: int = MIN_COUNT) -> Dat
 
     Each title's tokens are followed by its distinct tokens, so that both counts are plain sums.
     """
-    tokens = F.col("tokens")
-    occurrences = titles.select(title_tokens().alias("tokens")).select(
-        F.array_size(tokens).alias("n_tokens"), F.concat(tokens, F.array_distinct(tokens)).alias("both")
-    )
+    both = F.concat("tokens", F.array_distinct("tokens"))
     return (
-        occurrences.select("n_tokens", F.posexplode("both").alias("position", "word"))
+        titles.select(title_tokens().alias("tokens"))
+        .withColumn("n_tokens", F.array_size("tokens"))
+        .select("n_tokens", F.posexplode(both).alias("position", "word"))
         .groupBy("word")
         .agg(
             F.count_if(F.col("position") < F.col("n_tokens")).alias("n_occurrences"),
@@ -87,7 +87,7 @@ def learn_word_vectors(
     )
     model = trainer.fit(titles.dropna(subset="title").select(title_tokens().alias("tokens")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        write_model(titles.sparkSession, model_path, model)
         model = Word2VecModel.load(model_path)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     if trained_count > min_count:

@@ -1,6 +1,5 @@
 """Deciding which catalog changes apply, and cutting deliveries into batches by arrival."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +42,12 @@ def arrival_mark(received_at: datetime) -> int:
     return (received_at - datetime.min) // _MICROSECOND
 
 
+def last_arrival(rows: DataFrame) -> int | None:
+    """The `arrival_mark` of the latest row, if there is any."""
+    (latest,) = rows.agg(F.max("received_at")).first()
+    return None if latest is None else arrival_mark(latest)
+
+
 def received_after(rows: DataFrame, mark: int) -> DataFrame:
     """The rows that arrived after an `arrival_mark`; all of them for a negative mark."""
     if mark < 0:
@@ -57,14 +62,15 @@ def period_start(months: int) -> Column:
     return F.make_date(F.year("received_at"), month - (month - 1) % months, F.lit(1))
 
 
-def arrival_batches(rows: DataFrame, months: int) -> Iterator[tuple[int, DataFrame]]:
-    """Yield the rows of each calendar period of `received_at`, oldest first, with a batch number.
+def arrival_batches(rows: DataFrame, months: int) -> list[tuple[int, DataFrame]]:
+    """The rows of each calendar period of `received_at`, oldest first, with a batch number.
 
     The number is the mark of the batch's latest arrival. A table that remembers it knows exactly
     which rows it has seen, even if the period was not over yet. The input is scanned once.
     """
     staged = materialize(rows.withColumn("_period", period_start(months)), partition_by=["_period"])
     periods = staged.rows.groupBy("_period").agg(F.max("received_at")).collect()
-    for period, latest in sorted(periods):
-        yield arrival_mark(latest), staged.rows.where(F.col("_period") == period).drop("_period")
-    staged.discard()
+    return [
+        (arrival_mark(latest), staged.rows.where(F.col("_period") == period).drop("_period"))
+        for period, latest in sorted(periods)
+    ]

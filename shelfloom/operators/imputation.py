@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.catalog import single_precision, title_or_unknown, top_category
-from shelfloom.functions.numeric import QUANTILE_ACCURACY, finite
+from shelfloom.functions.numeric import QUANTILE_ACCURACY, finite, rmse
 from shelfloom.operators.joins import lookup
+from shelfloom.operators.links import neighbor_prices
 from shelfloom.operators.quantiles import lower_quantile, sorted_values
 from shelfloom.operators.ratings import with_ratings
 from shelfloom.sources.scratch import materialize
@@ -60,35 +61,74 @@ def impute_ratings_by_category(products: DataFrame, reviews: DataFrame) -> DataF
     own = F.col("meanRating")
     categorised = products.select("asin", top_category().alias("category"))
     rated = materialize(with_ratings(categorised, reviews).drop("countRating"), mean=F.avg(own))
-    means = rated.rows.groupBy("category").agg(F.avg(own).alias("category_mean"))
+    means = materialize(rated.rows.groupBy("category").agg(F.avg(own).alias("category_mean")))
     choices = own, F.col("category_mean"), F.lit(rated.metrics["mean"])
-    return lookup(rated.rows, means, "category").select(
+    return lookup(rated.rows, means.rows, "category").select(
         "asin", "category", F.coalesce(*choices).alias("imputedRating"), _source(*choices)
     )
 
 
+def _with_category_fills(rows: DataFrame, priced: DataFrame) -> DataFrame:
+    """Add the mean and exact lower median of `priced` for each row's category and for all."""
+    # No top category is the empty text, which leaves that name free for the whole catalog.
+    scopes = priced.select("price", F.explode(F.array("category", F.lit(""))).alias("category"))
+    is_catalog = F.col("category") == ""
+    fills = materialize(
+        sorted_values(scopes.dropna(), F.col("price"), ["category"])
+        .groupBy("category")
+        .agg(F.max("group_mean").alias("category_mean"), lower_quantile(0.5).alias("category_median")),
+        catalog_mean=F.max(F.when(is_catalog, F.col("category_mean"))),
+        catalog_median=F.max(F.when(is_catalog, F.col("category_median"))),
+    )
+    catalog_wide = {name: F.lit(fill).cast("double") for name, fill in fills.metrics.items()}
+    return lookup(rows, fills.rows, "category").withColumns(catalog_wide)
+
+
+def _priced(products: DataFrame) -> DataFrame:
+    price = finite(F.col("price")).alias("price")
+    return products.select("asin", top_category().alias("category"), price)
+
+
 def impute_prices_by_category(products: DataFrame) -> DataFrame:
     """Every row with its own price, or else the mean and exact median of its top category.
 
     A row without a category, or in one without prices, is filled from the whole catalog. Of two
     middle prices, the median is the lower.
     """
-    own = F.col("price")
-    priced = products.select("asin", top_category().alias("category"), finite(own).alias("price"))
-    # No top category is the empty text, which leaves that name free for the whole catalog.
-    scopes = priced.select(own, F.explode(F.array("category", F.lit(""))).alias("category"))
-    fill = F.struct(F.max("group_mean").alias("mean"), lower_quantile(0.5).alias("median"))
-    fills = materialize(
-        sorted_values(scopes.dropna(), own, ["category"]).groupBy("category").agg(fill.alias("fill")),
-        mean=F.max(F.when(F.col("category") == "", F.col("fill.mean"))),
-        median=F.max(F.when(F.col("category") == "", F.col("fill.median"))),
-    )
-    means = own, F.col("fill.mean"), F.lit(fills.metrics["mean"])
-    medians = own, F.col("fill.median"), F.lit(fills.metrics["median"])
-    return lookup(priced, fills.rows, "category").select(
+    priced = _priced(products)
+    means = [F.col(name) for name in ("price", "category_mean", "catalog_mean")]
+    return _with_category_fills(priced, priced).select(
         "asin",
         "category",
         F.coalesce(*means).alias("meanImputedPrice"),
-        F.coalesce(*medians).alias("medianImputedPrice"),
+        F.coalesce("price", "category_median", "catalog_median").alias("medianImputedPrice"),
         _source(*means),
     )
+
+
+def fill_errors(products: DataFrame, is_hidden: Column) -> DataFrame:
+    """(method, n_tested, n_fallback, rmse, mean_abs_error) for each way to fill a price.
+
+    The prices of the `is_hidden` rows are filled from the other rows alone and compared with the
+    true ones. Where a method has no answer, it falls back on the catalog-wide figure.
+    """
+    hidden, visible = products.where(is_hidden), products.where(~is_hidden)
+    tested = lookup(_priced(hidden).dropna(subset="price"), neighbor_prices(hidden, visible), "asin")
+    methods = {
+        "catalog_mean": ("catalog_mean", "catalog_mean"),
+        "catalog_median": ("catalog_median", "catalog_median"),
+        "category_mean": ("category_mean", "catalog_mean"),
+        "category_median": ("category_median", "catalog_median"),
+        "neighbor_mean": ("meanPriceAlsoViewed", "catalog_mean"),
+    }
+    errors = [
+        F.struct(
+            F.lit(method).alias("method"),
+            F.count("*").alias("n_tested"),
+            F.count_if(F.isnull(fill)).alias("n_fallback"),
+            rmse(F.col("price"), F.coalesce(fill, fallback)).alias("rmse"),
+            F.avg(F.abs(F.col("price") - F.coalesce(fill, fallback))).alias("mean_abs_error"),
+        )
+        for method, (fill, fallback) in methods.items()
+    ]
+    return _with_category_fills(tested, _priced(visible)).select(F.inline(F.array(*errors)))

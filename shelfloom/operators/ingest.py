@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfloom.functions.cells import is_missing, number, present, whole_number
+from shelfloom.functions.cells import header_column, is_missing, number, present, whole_number
 from shelfloom.functions.csv_lines import raw_fields, unquote
 from shelfloom.functions.literals import literal_value
 
@@ -89,8 +89,7 @@ def infer_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> D
     are ids whose leading zeros a numeric type would lose.
     """
     names = cells.columns
-    by_position = cells.toDF(*(f"c{i}" for i in range(len(names))))
-    kinds = by_position.select(*(_kind(F.col(c)).alias(c) for c in by_position.columns))
+    kinds = cells.select(*(_kind(header_column(n)).alias(f"kind_{i}") for i, n in enumerate(names)))
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -107,6 +106,14 @@ def infer_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> D
     return kinds.select(F.inline(F.array(*counts))).withColumn("inferred_type", inferred)
 
 
+def with_inferred_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> DataFrame:
+    """A table of text cells as the types that `infer_types` picks, which fit every cell."""
+    types = infer_types(cells, always_text).select("column_name", "inferred_type").collect()
+    return cells.select(
+        *(typed_cell(header_column(name), T.DataType.fromDDL(ddl)).alias(name) for name, ddl in types)
+    )
+
+
 def _kind(cell: Column) -> Column:
     return (
         F.when(is_missing(cell), "missing")

@@ -1,19 +1,24 @@
 """Checks of keys and of the links between tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.functions.catalog import ID_LENGTH
+from shelfloom.functions.cells import is_missing, present
 from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.links import all_links, listed_ids
 from shelfloom.operators.ratings import product_ratings
+from shelfloom.operators.reshaping import stack
 
 DANGLING, UNREFERENCED = "dangling", "unreferenced"
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str = "asin") -> DataFrame:
-    """The child rows whose key no parent has. A null key matches nothing."""
-    return lookup(children, parents.select(key).distinct(), key, "left_anti")
+def orphans(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Of a table with one row per asin, the rows that name no product. A null matches nothing."""
+    return counts.join(listed_ids(products), "asin", "left_anti")
 
 
 def unreconciled_ids(rows: DataFrame, own_id: Column, linked_ids: Column) -> DataFrame:
@@ -79,15 +84,72 @@ def link_integrity(products: DataFrame) -> DataFrame:
     )
     mutual = F.col("rises") & F.col("falls")
     target = F.when(F.col("rises"), F.col("high")).otherwise(F.col("low"))
-    listed = listed_ids(products, "dst").withColumn("listed", F.lit(True))
+    per_target = pairs.groupBy("relation", target.alias("dst")).agg(
+        F.sum("n").alias("n_links"),
+        (F.count("*") + F.count_if(mutual)).alias("n_distinct"),
+        F.count_if(F.col("low") == F.col("high")).alias("n_self"),
+        (2 * F.count_if(mutual)).alias("n_mutual"),
+    )
+    counts = ("n_links", "n_distinct", "n_dangling", "n_self", "n_mutual")
     return (
-        lookup(pairs.withColumn("dst", target), listed, "dst", like=all_links(products))
+        per_target.join(listed_ids(products, "dst").withColumn("listed", F.lit(True)), "dst", "left")
+        .withColumn("n_dangling", F.when(F.col("listed"), 0).otherwise(F.col("n_distinct")))
         .groupBy("relation")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+
+def explain_orphans(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """(asin, n_reviews, cause, listed_as) for each reviewed asin that the catalog does not list.
+
+    The id is tried without outer spaces ("padded"), then also in upper case ("lower_case"), then
+    also with leading zeros ("lost_zeros"). The first repair that finds a product names the cause.
+    Otherwise the cause is "missing" for a null or a missing mark, and "unlisted" for the rest.
+    """
+    counts = reviews.groupBy("asin").agg(F.count("*").alias("n_reviews"))
+    trimmed = F.trim(present(F.col("asin")))
+    upper = F.upper(trimmed)
+    refilled = F.when(F.length(upper).between(1, ID_LENGTH), F.lpad(upper, ID_LENGTH, "0"))
+    repairs = {"padded": trimmed, "lower_case": upper, "lost_zeros": refilled}
+    attempts = orphans(counts, products).select(
+        "*", F.posexplode(F.array(*repairs.values())).alias("attempt", "listed_as")
+    )
+    listed = listed_ids(products, "listed_as").withColumn("listed", F.lit(True))
+    found = F.min(F.when(F.col("listed"), F.struct("attempt", "listed_as")))
+    unrepaired = F.when(is_missing(F.col("asin")), "missing").otherwise("unlisted")
+    return (
+        attempts.join(listed, "listed_as", "left")
+        .groupBy("asin", "n_reviews")
         .agg(
-            F.sum("n").alias("n_links"),
-            (F.count("*") + F.count_if(mutual)).alias("n_distinct"),
-            F.count_if(F.isnull("listed")).alias("n_dangling"),
-            F.count_if(F.col("low") == F.col("high")).alias("n_self"),
-            (2 * F.count_if(mutual)).alias("n_mutual"),
+            F.coalesce(F.get(F.lit(list(repairs)), found["attempt"]), unrepaired).alias("cause"),
+            found["listed_as"].alias("listed_as"),
         )
     )
+
+
+def compare_catalogs(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(asin, listed_in, differing) for every asin of two crawls of a catalog.
+
+    `listed_in` is "first", "second" or "both". For an asin in both, `differing` names the columns
+    in which the crawls' rows do not hold the same set of values. Values are compared by digest, so
+    long texts and lists stay out of the shuffle.
+    """
+    digests = F.array(*(F.unhex(F.md5(F.to_json(F.struct(name)))) for name in columns))
+    crawls = {"first": first, "second": second}
+    cells = stack("crawl", {name: rows.select("asin", *columns) for name, rows in crawls.items()})
+    values = (
+        cells.where(F.isnotnull("asin"))
+        .select("asin", "crawl", F.posexplode(digests).alias("place", "digest"))
+        .groupBy("asin", "place", "digest")
+        .agg(*(F.bool_or(F.col("crawl") == name).alias(name) for name in crawls))
+    )
+    in_first, in_second = map(F.bool_or, crawls)
+    is_one_sided = F.col("first") != F.col("second")
+    differing = [
+        F.when(in_first & in_second & F.bool_or(is_one_sided & (F.col("place") == place)), name)
+        for place, name in enumerate(columns)
+    ]
+    return values.groupBy("asin").agg(
+        F.when(~in_second, "first").when(~in_first, "second").otherwise("both").alias("listed_in"),
+        F.array_compact(F.array(*differing)).alias("differing"),
+    )

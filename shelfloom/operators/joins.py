@@ -1,6 +1,5 @@
 """An equi-join that stays balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfloom.sources.sizes import input_bytes, is_small
 
-# The most keys that are salted. Any further key holds under a thousandth of the rows, and is left
-# to adaptive execution.
+# The most keys that are salted. Any further key holds under a thousandth of the rows, and is
+# joined in the ordinary way.
 MAX_HOT_KEYS = 1000
 
-# Hot keys are looked for in a sample that stands for about this much stored input.
-_SAMPLE_BYTES = 8 << 20
+# Hot keys are looked for in a sample that stands for this much stored input per shuffle partition.
+_SAMPLE_BYTES_PER_TASK = 512 << 10
 
 _SALT = "_salt"
 
@@ -37,7 +36,11 @@ def lookup(
         return rows.join(table, key, how)
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(like, key, 1 / (2 * n_salts)))
+    hot = hot_keys(like, key, n_salts)
+    if not hot:
+        return rows.join(table, key, how)
+
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
     # The input partition separates even identical rows, and is the same when a task is retried.
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % n_salts).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
@@ -45,9 +48,11 @@ def lookup(
     return rows.withColumn(_SALT, salt).join(copied, [key, _SALT], how).drop(_SALT)
 
 
-def hot_keys(rows: DataFrame, key: str, min_share: float) -> Sequence[Any]:
-    """The non-null keys that hold more than `min_share` of a sample of the rows."""
-    sample = rows.select(key).sample(min(1.0, _SAMPLE_BYTES / max(input_bytes(rows), 1)), seed=0)
-    # The rollup adds the sample's size, which sorts first.
-    counts = sample.rollup(key).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
-    return [value for value, n in counts if value is not None and n > min_share * counts[0][1]]
+def hot_keys(rows: DataFrame, key: str, n_tasks: int) -> list[Any]:
+    """The keys, null among them, that in a sample would fill over half of one of `n_tasks` tasks."""
+    size = input_bytes(rows)
+    fraction = min(1.0, n_tasks * _SAMPLE_BYTES_PER_TASK / size) if size else 1.0
+    sample = rows.select(key).sample(fraction, seed=0)
+    # The rollup adds the size of the sample, which sorts first.
+    counts = sample.rollup(key).count().orderBy(F.desc("count"), key).take(MAX_HOT_KEYS + 1)
+    return [value for value, n in counts[1:] if 2 * n_tasks * n > counts[0]["count"]]

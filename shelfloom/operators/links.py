@@ -91,18 +91,19 @@ def neighbor_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def inbound_features(products: DataFrame) -> DataFrame:
     """For each listed product, how many other products, and categories of them, link to it.
 
-    Spark removes the repeats of a distinct count under (target, value) before it counts per
-    target, so the sources of a popular product are spread over all tasks.
+    Repeats are removed under (target, source) and (target, category) before anything is counted
+    per target, so the sources of a popular product are spread over all tasks.
     """
     inbound = all_links(products.withColumn("category", top_category()), "category")
-    viewer = F.when(F.col("relation") == ALSO_VIEWED, F.col("src"))
     counts = (
         inbound.where(F.col("src") != F.col("dst"))
+        .groupingSets([["dst", "src"], ["dst", "category"]], "dst", "src", "category")
+        .agg(F.bool_or(F.col("relation") == ALSO_VIEWED).alias("is_viewed"))
         .groupBy(F.col("dst").alias("asin"))
         .agg(
-            F.count_distinct("src").alias("n_referrers"),
-            F.count_distinct(viewer).alias("n_also_viewed_by"),
-            F.count_distinct("category").alias("n_referrer_categories"),
+            F.count("src").alias("n_referrers"),
+            F.count_if(F.col("is_viewed") & F.isnotnull("src")).alias("n_also_viewed_by"),
+            F.count("category").alias("n_referrer_categories"),
         )
     )
     return listed_ids(products).join(counts, "asin", "left").fillna(0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfloom.functions.cells import is_missing
+from shelfloom.functions.cells import header_column, is_missing
 from shelfloom.functions.numeric import QUANTILE_ACCURACY, finite, percent
 from shelfloom.operators.moments import correlation, pairwise_moments
 from shelfloom.operators.quantiles import interpolated_quantile, sorted_values
@@ -16,14 +16,9 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 _VALUE_COUNTS = "column_name string, value string, n bigint"
 
 
-def _column(name: str) -> Column:
-    """A column by its literal name, which in a CSV header may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def missing_flags(table: DataFrame) -> dict[str, Column]:
     """For each column, in table order, whether its cell is null, NaN or a missing mark."""
-    return {field.name: is_missing(_column(field.name), field.dataType) for field in table.schema}
+    return {field.name: is_missing(header_column(field.name), field.dataType) for field in table.schema}
 
 
 def missing_values(table: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def text_cardinality(table: DataFrame) -> DataFrame:
     single row from each task. Ties for the most frequent value go to the first in code point order.
     """
     names = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
-    cells = table.unpivot([], [_column(name) for name in names], "column_name", "value")
+    cells = table.unpivot([], [header_column(name) for name in names], "column_name", "value")
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # A zero count for each column keeps the columns of an empty table in the profile.
     nothing = [{"column_name": name, "value": None, "n": 0} for name in names]
@@ -88,10 +83,10 @@ def describe_approximately(rows: DataFrame, value: Column, group: Sequence[str]
 
     Each quartile is a value that occurs, within n / `QUANTILE_ACCURACY` positions of the true one.
     """
-    values = rows.select(*group, finite(value).alias("value")).dropna(subset="value")
+    values = rows.select(*group, finite(value).alias("value"))
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
     return values.groupBy(*group).agg(
-        F.count("*").alias("n"),
+        F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("minimum"),

@@ -14,6 +14,7 @@ from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.ordering import top_per_group
 from shelfloom.operators.reshaping import one_row_each
+from shelfloom.sources.scratch import materialize
 
 
 def rating() -> Column:
@@ -49,8 +50,10 @@ def best_sellers(products: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
         first_sales_category().alias("bestSalesCategory"), "asin", first_sales_rank().alias("rank")
     ).dropna()
     best = ranks.groupBy("bestSalesCategory", "asin").agg(F.min("rank").alias("bestSalesRank"))
-    leaders = top_per_group(best, ["bestSalesCategory"], ["bestSalesRank", "asin"], k)
-    return leaders.join(product_ratings(reviews), "asin", "left").select(
+    leaders = materialize(top_per_group(best, ["bestSalesCategory"], ["bestSalesRank", "asin"], k))
+    # Stored, the leaders are known to be few, and other reviews are dropped right at the scan.
+    their_reviews = lookup(reviews, leaders.rows, "asin", "left_semi")
+    return leaders.rows.join(product_ratings(their_reviews), "asin", "left").select(
         "bestSalesCategory", "position", "asin", "bestSalesRank", "meanRating", "countRating"
     )
 

@@ -39,6 +39,7 @@ def audit_csv_files(
     multi_line: bool = True,
     any_columns: bool = False,
     drop_first: bool = False,
+    match_missing_ids: bool = False,
 ) -> DataFrame:
     """Audit the raw review and product CSV files, and write or replace the JSON report.
 
@@ -50,7 +51,9 @@ def audit_csv_files(
     q6: 1 if a linked id is no product, or a product is never linked to.
 
     The headers must match the declared schemas, unless `any_columns` asks to profile whatever
-    columns the files have. Returns the same answers as one row.
+    columns the files have. `drop_first` leaves the first category in name order out of q4 instead
+    of the empty one. With `match_missing_ids`, a review and a product that both lack an asin match
+    in q2 and q5, as they do in pandas. Returns the same answers as one row.
     """
 
     def cells(path: str, schema: T.StructType) -> DataFrame:
@@ -65,7 +68,7 @@ def audit_csv_files(
         log.warning("%s has %d malformed category cells", products_csv, n_malformed)
     report = {
         "q1": {"reviews": _percentages(reviews), "products": _percentages(products)},
-        **_answer_questions(reviews.rows, products.rows, drop_first),
+        **_answer_questions(reviews.rows, products.rows, drop_first, match_missing_ids),
     }
     reviews.discard()
     products.discard()
@@ -101,8 +104,12 @@ def _percentages(reduced: ScratchTable) -> dict[str, float | None]:
     return {name: percentage for name, percentage in reduced.metrics["missing"]}
 
 
-def _answer_questions(reviews: DataFrame, products: DataFrame, drop_first: bool) -> dict[str, Any]:
-    correlation = audit.price_rating_correlation(reviews, products)
+def _answer_questions(
+    reviews: DataFrame, products: DataFrame, drop_first: bool, match_missing_ids: bool
+) -> dict[str, Any]:
+    """q2 to q6. Nothing is fetched but what the document itself holds."""
+    sides = [side.fillna("", "asin") if match_missing_ids else side for side in (reviews, products)]
+    correlation = audit.price_rating_correlation(*sides)
     groups = audit.category_groups(products)
     categories = groups.where(audit.is_reported_category(groups, drop_first))
     (q2,), prices, counts, reviews_match, links_match = run_together(
@@ -110,7 +117,7 @@ def _answer_questions(reviews: DataFrame, products: DataFrame, drop_first: bool)
         correlation.select(round_half_even(F.col("correlation"))).first,
         audit.price_statistics(products).first,
         categories.collect,
-        audit.dangling_reviews(reviews, products).isEmpty,
+        audit.dangling_reviews(*sides).isEmpty,
         audit.dangling_related(products).isEmpty,
     )
     counts.sort(key=lambda group: (-group.n_products, group.category))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfloom.functions.numeric import DEFAULT_SEED
+from shelfloom.ml.examples import is_held_out
 from shelfloom.operators import features, imputation, links, ratings
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.tables import read_table, read_tables
@@ -40,6 +42,12 @@ def price_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.impute_prices_by_category(read_table(spark, data_dir, "products"))
 
 
+def price_fill_errors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Which way of filling prices to trust: the error of each on a held-out quarter of products."""
+    products = read_table(spark, data_dir, "products")
+    return imputation.fill_errors(products, is_held_out("asin", seed=seed))
+
+
 def neighbor_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's rating beside the mean rating of its related products, per relation."""
     return links.neighbor_ratings(*read_tables(spark, data_dir, "products", "reviews"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfloom.functions.cells import header_column
 from shelfloom.operators import ingest
 from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
@@ -14,6 +15,18 @@ from shelfloom.sources.schemas import DELIVERED_REVIEWS, PRODUCT_EXPORT
 from shelfloom.sources.tables import read_table
 
 
+def scan_csv(
+    spark: SparkSession, csv_path: str, columns: Sequence[str] = (), multi_line: bool = True
+) -> DataFrame:
+    """Read any headered CSV files, or only the named `columns`, with types inferred from all cells.
+
+    Unlike with Spark's own inference, a missing mark is a null that leaves its column numeric, and
+    asins keep their leading zeros.
+    """
+    cells = read_csv_cells(spark, csv_path, multi_line=multi_line)
+    return ingest.with_inferred_types(cells.select(*map(header_column, columns or cells.columns)))
+
+
 def load_review_files(
     spark: SparkSession, csv_path: str, out_dir: str | None = None, columns: Sequence[str] = ()
 ) -> DataFrame:

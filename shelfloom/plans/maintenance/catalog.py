@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import finite
 from shelfloom.operators import changes
+from shelfloom.session import run_together
 from shelfloom.sources.batch_tables import AppendTable, KeyedTable
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.schemas import PRODUCT_UPDATES, PRODUCTS
-from shelfloom.sources.tables import read_tables
+from shelfloom.sources.tables import conform, read_tables
 
 
 class StoredCatalog:
@@ -24,11 +25,17 @@ class StoredCatalog:
 
     def initialize(self, products: DataFrame) -> None:
         """Store the starting catalog, unless there is one already."""
-        self.table.initialize(products.to(PRODUCT_UPDATES))
+        self.table.initialize(conform(products, PRODUCT_UPDATES))
+
+    def quarantine_invalid(self, updates: DataFrame) -> None:
+        """Set aside the invalid updates that arrived since the last ones were."""
+        unseen = changes.received_after(updates, max(self.quarantine.batches(), default=-1))
+        invalid = unseen.where(~changes.is_valid_update())
+        if (mark := changes.last_arrival(invalid)) is not None:
+            self.quarantine.append(mark, invalid)
 
     def merge(self, batch: int, updates: DataFrame) -> None:
-        """Apply the updates that outrank what is stored, and quarantine the invalid ones."""
-        self.quarantine.append(batch, updates.where(~changes.is_valid_update()))
+        """Apply the valid updates that outrank what is stored."""
         changed = self.table.read().where(F.isnotnull("update_id"))
         stored = changed.select("asin", changes.precedence().alias("stored"))
         newer = (
@@ -54,9 +61,14 @@ def catalog_upsert(
     """
     products, updates = read_tables(spark, data_dir, "products", "product_updates")
     catalog = StoredCatalog(spark, OutputFolder(spark, out_dir).path)
-    catalog.initialize(products)
     unseen = changes.received_after(updates, catalog.table.version())
-    for batch, arrived in changes.arrival_batches(unseen, months_per_batch):
+    batches, _, _ = run_together(
+        spark,
+        lambda: changes.arrival_batches(unseen, months_per_batch),
+        lambda: catalog.initialize(products),
+        lambda: catalog.quarantine_invalid(updates),
+    )
+    for batch, arrived in batches:
         catalog.merge(batch, arrived)
     entries = {name: F.map_entries(name) for name in ("salesrank", "related")}
     return catalog.products().withColumns({"price": finite(F.col("price")), **entries})

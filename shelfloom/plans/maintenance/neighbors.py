@@ -37,14 +37,16 @@ def neighbor_features_refresh(
     """
     products, updates = read_tables(spark, data_dir, "products", "product_updates")
     products = products.select("asin", "price", "related")
-    table = KeyedTable(spark, f"{OutputFolder(spark, out_dir).path}/neighbor_prices", _PRICES, "asin")
-    winners, (last_arrival,), _ = run_together(
+    folder = OutputFolder(spark, out_dir).path
+    table = KeyedTable(spark, f"{folder}/neighbor_prices", _PRICES, "asin")
+    winning = changes.winning_updates(updates).select("change_type", *products.columns)
+    winners, batch, _ = run_together(
         spark,
-        lambda: materialize(changes.winning_updates(updates).select("change_type", *products.columns)),
-        updates.agg(F.max("received_at")).first,
+        lambda: materialize(winning),
+        lambda: changes.last_arrival(updates),
         lambda: table.initialize(_price_rows(products, products)),
     )
-    if winners.n_rows and (batch := changes.arrival_mark(last_arrival)) > table.version():
+    if winners.n_rows and batch > table.version():
         catalog = changes.apply_updates(products, winners.rows)
         removed = winners.rows.where(F.col("change_type") == changes.DELETE)
         table.merge(batch, refreshed_rows(catalog, winners.rows), removed)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators import changes
 from shelfloom.operators.ratings import rating
-from shelfloom.sources.batch_tables import AppendTable, KeyedTable
+from shelfloom.sources.batch_tables import KeyedTable
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.tables import read_table
 
 MONTHS_PER_QUARTER = 3
 
-_FEATURES = "asin string, countRating bigint, sumRating double, meanRating double"
-_HISTORY = f"{_FEATURES}, quarter_start date, merge_action string"
+_FEATURES = (
+    "asin string, countRating bigint, sumRating double, meanRating double, "
+    "quarter_start date, merge_action string"
+)
 
 
 def quarterly_totals(reviews: DataFrame) -> DataFrame:
@@ -32,14 +34,13 @@ class StoredRatings:
     """One row per asin. It keeps the sum beside the count, so old reviews are never needed again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/rating_features", _FEATURES, "asin")
-        self._history = AppendTable(spark, f"{path}/rating_history", _HISTORY)
+        # A quarter changes many products, so a full snapshot is due once a year.
+        self.table = KeyedTable(spark, f"{path}/rating_features", _FEATURES, "asin", snapshot_every=4)
 
     def merge(self, batch: int, totals: DataFrame) -> None:
-        """Add one quarter's `quarterly_totals` to the stored features, once."""
-        if batch <= self.table.version():
-            return
-        merged = totals.join(self.table.read(), "asin", "left").selectExpr(
+        """Upsert one quarter's `quarterly_totals` and append the changed rows to the history, once."""
+        stored = self.table.read().select("asin", "countRating", "sumRating")
+        merged = totals.join(stored, "asin", "left").selectExpr(
             "asin",
             "quarter_start",
             "if(countRating IS NULL, 'insert', 'update') AS merge_action",
@@ -47,13 +48,7 @@ class StoredRatings:
             "sum + coalesce(sumRating, 0) AS sumRating",
         )
         mean = F.try_divide("sumRating", "countRating")
-        self._history.append(batch, merged.withColumn("meanRating", mean))
-        self.catch_up()
-
-    def catch_up(self) -> None:
-        """Upsert whatever the history has and the table lacks, as after a stop between the two."""
-        for batch in self._history.batches(after=self.table.version()):
-            self.table.merge(batch, self._history.read_batches([batch]))
+        self.table.merge(batch, merged.withColumn("meanRating", mean))
 
     def history(self) -> DataFrame:
         """The features of each asin as of the end of every quarter in which they changed.
@@ -61,7 +56,7 @@ class StoredRatings:
         A quarter that was loaded in several instalments shows as one merge.
         """
         return (
-            self._history.read()
+            self.table.history()
             .groupBy("asin", "quarter_start")
             .agg(
                 F.max("countRating").alias("countRating"),
@@ -79,7 +74,6 @@ def rating_features_incremental(
     A second run into the same folder reads only the reviews that arrived after the last merge.
     """
     stored = StoredRatings(spark, OutputFolder(spark, out_dir).path)
-    stored.catch_up()
     unseen = changes.received_after(read_table(spark, data_dir, "reviews"), stored.table.version())
     for batch, totals in changes.arrival_batches(quarterly_totals(unseen), MONTHS_PER_QUARTER):
         stored.merge(batch, totals)

@@ -39,8 +39,8 @@ def catalog_rating_model(
     )
     inputs.discard()
 
-    tree = trees.fit_tree(examples.rows.where(F.col("split") == "train"), seed=seed)
-    trees.save_tree(tree, f"{model_dir}/tree")
+    train = examples.rows.where(F.col("split") == "train")
+    tree = trees.fit_and_save_tree(train, f"{model_dir}/tree", seed=seed)
     predicted = trees.predict(tree, examples.rows)
     tested = F.when(F.col("split") == "test", F.col("meanRating"))
     predictions = output.save_table(

@@ -36,7 +36,7 @@ def rating_tree_fit(
     examples = usable(read_table(spark, data_dir, "rating_train"))
     if examples.isEmpty():
         return trees.node_table(spark, [])
-    trees.save_tree(trees.fit_tree(examples, depth), path)
+    trees.fit_and_save_tree(examples, path, depth)
     return trees.node_table(spark, trees.read_nodes(spark, path))
 
 
@@ -47,7 +47,7 @@ def rating_predictions(
     output = OutputFolder(spark, out_dir)
     path = f"{output.path}/rating_tree"
     train, test = read_tables(spark, data_dir, "rating_train", "rating_test")
-    trees.save_tree(trees.fit_tree(usable(train), depth), path)
+    trees.fit_and_save_tree(usable(train), path, depth)
     scores = trees.score_examples(trees.load_tree(path), test)
     return output.save_table("rating_predictions", scores).rows
 

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.catalog import first_sales_rank, top_category
+from shelfloom.functions.cells import present
+from shelfloom.functions.numeric import finite
 from shelfloom.ml.examples import N_FEATURES
 from shelfloom.operators import categories, integrity, profiling, ratings
+from shelfloom.operators.ingest import type_cells
 from shelfloom.operators.reshaping import one_row_each, stack
+from shelfloom.sources.schemas import PRODUCTS
 from shelfloom.sources.tables import read_table, read_tables
 
 
@@ -40,6 +44,20 @@ def relation_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.link_integrity(read_table(spark, data_dir, "products"))
 
 
+def dangling_review_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why reviews miss the catalog, and the listed asin for those whose id was only mangled."""
+    return integrity.explain_orphans(*read_tables(spark, data_dir, "reviews", "products"))
+
+
+def catalog_crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the typed catalog ("first") and the raw export ("second") disagree, per product."""
+    products, cells = read_tables(spark, data_dir, "products", "products_csv")
+    # The export cannot tell a missing mark from a null, so neither may the catalog.
+    cleaned = {name: present(F.col(name)) for name in ("asin", "title")}
+    products = products.withColumns({**cleaned, "price": finite(F.col("price"))})
+    return integrity.compare_catalogs(products, type_cells(cells, PRODUCTS), PRODUCTS.names[1:])
+
+
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two model features, and of each with the rating, which comes last."""
     variables = F.array_append("features", F.col("overall"))
@@ -60,7 +78,8 @@ def category_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price range and estimated price quartiles of each top category, from one pass."""
     prices = read_table(spark, data_dir, "products").withColumn("category", top_category())
-    return profiling.describe_approximately(prices, F.col("price"), ["category"]).select(
+    described = profiling.describe_approximately(prices, F.col("price"), ["category"])
+    return described.where(F.col("n") > 0).select(
         "category",
         F.col("n").alias("n_prices"),
         F.col("minimum").alias("min_price"),

@@ -34,13 +34,18 @@ class AppendTable:
         self._spark = spark
         self._path = path
         self._schema = _struct_type(schema)
+        self._known_finished: set[int] = set()
 
     def folder(self, batch: int) -> str:
         """Where the rows of a batch lie."""
         return f"{self._path}/{_PREFIX}{batch}"
 
     def __contains__(self, batch: int) -> bool:
-        return files.exists(self._spark, f"{self.folder(batch)}/_SUCCESS")
+        if batch in self._known_finished:
+            return True
+        if files.exists(self._spark, f"{self.folder(batch)}/_SUCCESS"):
+            self._known_finished.add(batch)
+        return batch in self._known_finished
 
     def batches(self, after: int | None = None) -> list[int]:
         """The numbers of the finished batches, in rising order."""
@@ -113,16 +118,21 @@ class KeyedTable:
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Apply a batch with at most one upsert or delete per key, unless it was applied before."""
-        if batch > self.version():
+        snapshot, pending = self._parts()
+        if batch > max([INITIAL_VERSION, *snapshot, *pending]):
             changes = upserts.withColumn("_deleted", F.lit(False))
             if deletes is not None:
                 removed = deletes.select(self._key, F.lit(True).alias("_deleted"))
                 changes = changes.unionByName(removed, allowMissingColumns=True)
             self._changes.append(batch, changes)
-        _, pending = self._parts()
+            pending.append(batch)
         if len(pending) >= self._snapshot_every:
             self._snapshots.append(pending[-1], self.read())
 
+    def history(self) -> DataFrame:
+        """Every row that was ever upserted. A merge adds to it and to the table in one step."""
+        return self._changes.read().where(~F.col("_deleted")).drop("_deleted")
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at an earlier version."""
         snapshot, pending = self._parts(version)

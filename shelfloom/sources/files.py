@@ -4,13 +4,19 @@ They go through Hadoop's file system API, so they work on every path that Spark
 """
 
 import uuid
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +34,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str, expected: Sequence[str]) -> None:
+    """Refuse a path that holds anything but Spark's own markers and names like `expected`.
+
+    Spark's overwrite mode clears whatever is at a path. With this check before it, a mistyped path
+    can cost an earlier output of the same kind, but never other files.
+    """
+    patterns = [*expected, "_SUCCESS", "_temporary", ".*.crc"]
+    for name in list_names(spark, path):
+        if not any(fnmatchcase(name, pattern) for pattern in patterns):
+            raise FileExistsError(f"Will not write over {path}, which holds {name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -41,24 +59,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small file. A reader never sees it half written."""
     file_system, location = _resolve(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
     target = file_system.makeQualified(location)
-    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    draft = _hadoop(spark, "Path")(target.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
+    rename = _hadoop(spark, "Options").Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(target.toUri(), file_system.getConf())
     context.rename(draft, target, options)
 
 
 class OwnFolder:
     """A new, uniquely named folder that is removed when the application ends.
 
-    Nothing else in the library deletes files, so it can only ever remove what it made itself.
+    It is the library's only way to remove files, so nothing but its own can be removed.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):

@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfloom.sources import files
@@ -31,6 +32,17 @@ def write_document(spark: SparkSession, path: str, document: Mapping[str, Any])
     log.info("Saved %s: %s", path, text)
 
 
+def write_model(spark: SparkSession, path: str, model: MLWritable) -> None:
+    """Save or replace a model in Spark ML's own format."""
+    files.require_replaceable(spark, path, ["metadata", "data"])
+    model.write().overwrite().save(path)
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a `write_model` to the path ran to its end. The data is the last part written."""
+    return files.exists(spark, f"{path}/data/_SUCCESS")
+
+
 class OutputFolder:
     """A folder of `<name>.parquet` tables and `<name>.json` results.
 

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+# Spark gives a source of unknown size the largest long, and scales that down for projections.
+_IMPLAUSIBLE_BYTES = 1 << 56
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that the frame reads; huge if Spark cannot tell."""
+
+def input_bytes(rows: DataFrame) -> int | None:
+    """The stored size of the largest table that the frame reads, or None if Spark cannot tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    size = max(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return size if size < _IMPLAUSIBLE_BYTES else None
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table that the frame reads is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= threshold
+    size = input_bytes(rows)
+    return size is not None and size <= threshold

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfloom.session import run_together
+from shelfloom.sources import files
 from shelfloom.sources.schemas import TABLES
 
 
@@ -40,7 +41,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     missing = [column for column in schema.names if column not in found]
     if missing:
         raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
-    return table.to(schema)
+    return conform(table, schema)
+
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of the schema, in its order and types, with nulls for those that are absent.
+
+    `DataFrame.to` does the same, but rebuilds every list and map even if its type is right.
+    """
+    found = {column.lower() for column in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in found else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schema
+        )
+    )
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -56,6 +72,8 @@ def write_table(
     The aggregates are taken in the writing tasks, each of which Spark counts once however often
     it is retried, so they are exact.
     """
+    partitions = [f"{column}=*" for column in partition_by]
+    files.require_replaceable(rows.sparkSession, path, ["part-*.parquet", *partitions])
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     observed = rows.observe(observation, F.count("*").alias("_n_rows"), *named)

@@ -6,6 +6,7 @@ from shelfloom.ml import trees
 from shelfloom.ml.examples import has_sound_features, label, usable
 from shelfloom.session import run_together
 from shelfloom.sources.batch_tables import AppendTable
+from shelfloom.sources.outputs import has_model
 from shelfloom.sources.schemas import EXAMPLES
 from shelfloom.sources.tables import read_table
 from shelfloom.streaming.runner import FILES_PER_BATCH, landing_files, run_stream
@@ -35,9 +36,9 @@ def score_arriving_examples(
     table in `data_dir`, so a restart keeps the same model.
     """
     tree_path = f"{out_dir}/rating_tree"
-    if not trees.is_tree_saved(spark, tree_path):
+    if not has_model(spark, tree_path):
         train = usable(read_table(spark, data_dir, "rating_train"))
-        trees.save_tree(trees.fit_tree(train), tree_path)
+        trees.fit_and_save_tree(train, tree_path)
     tree = trees.load_tree(tree_path)
     predictions, quarantine = scoring_tables(spark, out_dir)
 

@@ -34,10 +34,20 @@ def _summaries(reviews: DataFrame, prices: DataFrame) -> DataFrame:
     )
     n_dangling = F.when(F.isnull("price"), F.col("n_reviews")).otherwise(0)
     return ratings.join(prices, "asin", "left").select(
-        "month_start", "n_reviews", n_dangling.alias("n_dangling"), *paired("price", "rating")
+        "month_start", "asin", "n_reviews", n_dangling.alias("n_dangling"), *paired("price", "rating")
     )
 
 
+def _dangling(reviews: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The reviews whose summary says that they dangle.
+
+    Matching the few unknown ids, not the whole catalog, spares the wide rows a shuffle.
+    """
+    key = F.to_json(F.struct("asin")).alias("_asin_or_null")
+    unknown = summaries.where("n_dangling > 0").select(key)
+    return lookup(reviews.select("*", key), unknown, "_asin_or_null", "left_semi")
+
+
 def audit_arriving_reviews(
     spark: SparkSession,
     data_dir: str,
@@ -56,13 +66,16 @@ def audit_arriving_reviews(
     prices = materialize(products.groupBy("asin").agg(moments(finite(F.col("price"))).alias("price")))
 
     def store(reviews: DataFrame, batch: int) -> None:
-        earlier = figures.read_batches([batch - 1] if batch else []).drop("batch", "correlation")
-        months = pool(_summaries(reviews, prices.rows).unionByName(earlier), ["month_start"], _COUNTS)
+        added = materialize(_summaries(reviews, prices.rows))
+        earlier = figures.read_batches([batch - 1] if batch else [])
+        parts = added.rows.unionByName(earlier, allowMissingColumns=True)
+        months = pool(parts, ["month_start"], _COUNTS).withColumn("correlation", correlation())
         run_together(
             reviews.sparkSession,
-            lambda: figures.append(batch, months.withColumn("correlation", correlation())),
-            lambda: quarantine.append(batch, lookup(reviews, prices.rows, "asin", "left_anti")),
+            lambda: figures.append(batch, months),
+            lambda: quarantine.append(batch, _dangling(reviews, added.rows)),
         )
+        added.discard()
 
     run_stream(landing_files(spark, landing_dir, REVIEWS, files_per_batch), store, out_dir, interval)
     prices.discard()

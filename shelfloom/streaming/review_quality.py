@@ -95,5 +95,7 @@ def monitor_review_quality(
             reviews.unpersist()
 
     arrivals = landing_files(spark, landing_dir, REVIEWS, files_per_batch)
-    run_stream(first_deliveries(arrivals), store, out_dir, interval)
+    # Only the reviews that are set aside need their text, so the others are shuffled without it.
+    texts = {name: F.when(~_is_on_time(), F.col(name)) for name in ("summary", "review_text")}
+    run_stream(first_deliveries(arrivals.withColumns(texts)), store, out_dir, interval)
     return figures.read_batches(figures.batches()[-1:]).drop("batch", "sum_overall")

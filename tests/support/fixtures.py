@@ -6,7 +6,7 @@ import pytest
 
 from shelfloom.session import build_session
 from tests.support import awkward
-from tests.support.tables import write_tables
+from tests.support.tables import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,11 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """Each of the three input folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+def data_dir(request, spark):
+    """Each of the three input folders in turn.
+
+    The awkward one runs without broadcasts, so that it takes the salted joins of a large table.
+    """
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1} if request.param == "awkward" else {}
+    with settings(spark, as_if_large):
+        yield request.getfixturevalue(f"{request.param}_dir")

@@ -6,7 +6,7 @@ import pytest
 
 from shelfloom.plans.audit import jobs as audit
 from shelfloom.plans.audit.report import audit_csv_files
-from shelfloom.plans.ingest.jobs import load_product_export, load_review_files
+from shelfloom.plans.ingest.jobs import load_product_export, load_review_files, scan_csv
 from shelfloom.sources.tables import read_table
 from tests.support.awkward import A1, A2, A3, HEADER, UNLISTED
 from tests.support.tables import assert_same_rows, records, write_tables
@@ -36,6 +36,12 @@ def saved(folder, name):
     return json.loads((folder / f"{name}.json").read_text())
 
 
+def test_any_csv_is_read_with_types_that_fit_all_cells(spark, tmp_path):
+    path = write(tmp_path / "any.csv", "asin,n.votes,price,note\n007,1,2,3\n008,NA,2.5,x\n")
+    assert scan_csv(spark, path).collect() == [("007", 1, 2.0, "3"), ("008", None, 2.5, "x")]
+    assert scan_csv(spark, path, ["price", "n.votes"]).dtypes == [("price", "double"), ("n.votes", "bigint")]
+
+
 def test_review_lines_are_accepted_rejected_or_skipped(spark, tmp_path):
     lines = [HEADER, "1,U1,0042,five,NA,17", "", '2,U2,A,3,"open,18', "3,U3"]
     path = write(tmp_path / "May 1+2.csv", "\r\n".join(lines))
@@ -89,6 +95,14 @@ def test_the_report_holds_all_six_answers_and_a_rerun_replaces_it(spark, tmp_pat
     assert [saved(tmp_path, "report")[q] for q in ("q2", "q5", "q6")] == [-1, 1, 1]
 
 
+@pytest.mark.parametrize(("match", "answers"), [(False, (-1, 1)), (True, (-0.99, 0))])
+def test_missing_ids_match_only_on_request(spark, tmp_path, match, answers):
+    reviews = write(tmp_path / "reviews.csv", REVIEWS.replace(A3, "NA"))
+    products = write(tmp_path / "products.csv", PRODUCTS.replace(f"\n{A3}", "\n"))
+    report = audit_csv_files(spark, reviews, products, f"{tmp_path}/r.json", match_missing_ids=match)
+    assert report.select("q2", "q5").first() == answers
+
+
 def test_the_report_can_profile_undeclared_columns_and_empty_files(spark, tmp_path):
     reviews = write(tmp_path / "reviews.csv", "overall,helpful.`votes`,asin\n")
     products = write(tmp_path / "products.csv", f"related,asin,categories,price\n,{A1},,\n")

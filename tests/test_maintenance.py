@@ -65,10 +65,10 @@ def test_a_stopped_merge_leaves_the_last_complete_catalog(spark, awkward_dir, tm
     assert sorted(row.update_id for row in catalog.quarantine.read().collect()) == [8, 9, 10, 11]
 
 
-@pytest.mark.parametrize("table_name", ["rating_history", "rating_features/"])
-def test_a_stopped_rating_merge_continues(spark, awkward_dir, tmp_path, table_name):
+@pytest.mark.parametrize(("table_name", "nth"), [("changes/", 4), ("snapshots/", 1)])
+def test_a_stopped_rating_merge_continues(spark, awkward_dir, tmp_path, table_name, nth):
     job = rating_features_incremental
-    with stop_while_writing(table_name, nth=4):
+    with stop_while_writing(table_name, nth=nth):
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
     current = StoredRatings(spark, str(tmp_path)).table.read().where(f"asin = '{awkward.A1}'")

@@ -8,6 +8,7 @@ import pytest
 
 from shelfloom import cli
 from shelfloom.plans.features.jobs import processed_products_build, product_feature_table
+from shelfloom.plans.models.jobs import rating_tree_fit
 from shelfloom.plans.tasks import suite
 from shelfloom.sources.scratch import materialize, scratch_folder
 from shelfloom.sources.tables import read_table
@@ -48,6 +49,15 @@ def test_a_rerun_replaces_its_table_and_nothing_else(spark, awkward_dir, empty_d
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_folder_with_other_files_is_never_written_over(spark, awkward_dir, tmp_path):
+    for job, name in [(product_feature_table, "product_features.parquet"), (rating_tree_fit, "rating_tree")]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "notes.txt").write_text("mine")
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            job(spark, awkward_dir, str(tmp_path))
+        assert (tmp_path / name / "notes.txt").read_text() == "mine"
+
+
 def test_one_jobs_output_folder_is_the_next_ones_input(spark, awkward_dir, tmp_path):
     processed_products_build(spark, awkward_dir, str(tmp_path))
     assert read_table(spark, str(tmp_path), "products_processed").count() == 9

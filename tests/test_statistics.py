@@ -1,20 +1,22 @@
 """Correlation, quantiles, estimates and fills."""
 
 from collections import defaultdict
+from statistics import median_low
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import percent, round_half_even
+from shelfloom.ml.examples import is_held_out
 from shelfloom.operators.moments import correlation, moments, paired, pool
 from shelfloom.operators.profiling import correlation_matrix
 from shelfloom.plans.audit.jobs import audit_price_statistics
-from shelfloom.plans.features.jobs import product_imputation
+from shelfloom.plans.features.jobs import price_fill_errors, product_imputation
 from shelfloom.plans.profiles import jobs as profiles
 from shelfloom.plans.tasks.jobs import imputation_summary
-from shelfloom.sources.tables import small_table
-from tests.support.brute_force import is_finite, rank_error, top_category
+from shelfloom.sources.tables import read_table, small_table
+from tests.support.brute_force import is_finite, rank_error, rmse, top_category
 from tests.support.tables import assert_same_rows, read_rows, settings, write_tables
 
 
@@ -119,3 +121,32 @@ def test_without_known_prices_nothing_is_filled(spark, tmp_path):
     result = product_imputation(spark, write_tables(tmp_path, products=[("A", "", 1e300)]))
     assert result.collect() == [("A", None, None, "unknown")]
     assert dict(result.dtypes)["medianImputedPrice"] == "double"
+
+
+def test_fills_are_judged_on_prices_that_they_never_saw(spark, sample_dir):
+    table = read_table(spark, sample_dir, "products")
+    held_out = {row.asin for row in table.where(is_held_out("asin")).select("asin").collect()}
+    by_category, by_asin, viewed, tested = defaultdict(list), defaultdict(list), defaultdict(list), []
+    for product in read_rows(sample_dir, "products"):
+        asin, price = product["asin"], product["price"]
+        viewed[asin] += filter(None, dict(product["related"] or []).get("also_viewed") or [])
+        if is_finite(price) and asin in held_out:
+            tested.append(product)
+        elif is_finite(price):
+            by_category[top_category(product)].append(price)
+            by_asin[asin].append(price)
+    catalog = [price for prices in by_category.values() for price in prices]
+    peers = {
+        "catalog": [catalog for _ in tested],
+        "category": [top_category(p) and by_category[top_category(p)] for p in tested],
+        "neighbor": [p["asin"] and [x for o in viewed[p["asin"]] for x in by_asin[o]] for p in tested],
+    }
+
+    result = price_fill_errors(spark, sample_dir).collect()
+    assert len(result) == 5
+    for method, *figures in result:
+        scope, kind = method.split("_")
+        fill = np.mean if kind == "mean" else median_low
+        errors = np.array([p["price"] - fill(known or catalog) for p, known in zip(tested, peers[scope])])
+        n_fallback = sum(not known for known in peers[scope])
+        assert figures == pytest.approx([len(tested), n_fallback, rmse(errors, 0), np.abs(errors).mean()])
