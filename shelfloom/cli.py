@@ -83,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save-as", help="write the result as a new Parquet table at this path")
+        command.add_argument("--save-as", help="write the result to this new Parquet table")
     return parser
 
 

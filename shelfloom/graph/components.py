@@ -25,7 +25,7 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(graph: Graph, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """(id, component, component_size), ignoring direction. A component is named by its lowest id."""
+    """(id, component, component_size), ignoring direction. The lowest id names a component."""
     passes, edges, contracted = [], graph.edges.select("src", "dst"), None
     while contracted is None or contracted.n_rows:
         passes.append(materialize(_choose_leaders(edges, len(passes), edges_per_chunk)).rows)

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.graph.catalog_graph import Graph
-from shelfloom.operators.joins import lookup
+from shelfloom.operators.joins import lookup, pair_up
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
 
 # A node with more two-step paths through it than this is treated as a hub.
 HUB_PATHS = 100_000
 
-# The bits of a mask. Further hubs are handled like any other node, with the same result.
+# The bits of a mask, and so the size of the broadcast hub table. Paths through any further hubs are
+# listed like all others, with the same result.
 MAX_HUBS = 63
 
 
@@ -29,13 +30,13 @@ def two_step_reach(graph: Graph, hub_paths: int = HUB_PATHS) -> DataFrame:
     """
     nodes, edges = graph.nodes, graph.edges
     hubs = _find_hubs(edges, hub_paths)
-    parts = _listed_paths(edges, edges) if hubs is None else _around_hubs(nodes, edges, hubs)
+    parts = _listed_paths(edges) if hubs is None else _around_hubs(nodes, edges, hubs)
     totals = parts.groupBy(F.col("src").alias("id")).agg(
         F.sum("n_one_step").alias("n_one_step"),
         F.sum("n_reached").alias("n_reached"),
         F.try_divide(F.sum("value_sum"), F.sum("n_values")).alias("mean_value"),
     )
-    return graph.nodes.select("id").join(totals, "id", "left").fillna(0, ["n_one_step", "n_reached"])
+    return nodes.select("id").join(totals, "id", "left").fillna(0, ["n_one_step", "n_reached"])
 
 
 def _find_hubs(edges: DataFrame, hub_paths: int) -> DataFrame | None:
@@ -59,11 +60,14 @@ def _amounts(counts: Column) -> dict[str, Column]:
     }
 
 
-def _listed_paths(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per source and other node at the end of an edge, or of a first step and an edge."""
+def _listed_paths(edges: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """One row per source and other node that it reaches without passing through one of `hubs`."""
     about_target = [name for name in edges.columns if name != "src"]
-    to_middle = first_steps.select("src", F.col("dst").alias("middle"))
-    two_steps = lookup(to_middle, edges.withColumnRenamed("src", "middle"), "middle", "inner")
+    steps = [edges.selectExpr("src", "dst AS middle"), edges.withColumnRenamed("src", "middle")]
+    if hubs is not None:
+        middles = F.broadcast(hubs.selectExpr("id AS middle"))
+        steps = [step.join(middles, "middle", "left_anti") for step in steps]
+    two_steps = pair_up(*steps, "middle")
     return (
         edges.select("src", *about_target, F.lit(1).alias("n_one_step"))
         .union(two_steps.where("src != dst").select("src", *about_target, F.lit(0)))
@@ -86,10 +90,9 @@ def _around_hubs(nodes: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFra
         .fillna(0, ["enters", "behind"])
     ).rows
     is_covered = F.col("enters").bitwiseAND(F.col("behind")) != 0
-    ordinary = edges.join(F.broadcast(hubs.select(F.col("id").alias("dst"))), "dst", "left_anti")
-    marked = lookup(edges, masked.select(F.col("id").alias("dst"), "behind"), "dst")
-    sources = masked.select(F.col("id").alias("src"), "enters")
-    listed = lookup(_listed_paths(ordinary, marked), sources, "src", like=edges)
+    marked = materialize(lookup(edges, masked.selectExpr("id AS dst", "behind"), "dst")).rows
+    sources = masked.selectExpr("id AS src", "enters")
+    listed = lookup(_listed_paths(marked, hubs), sources, "src", like=edges)
     uncovered = listed.withColumns(_amounts(~is_covered))
     # A node that lies behind one of its own hubs must not count itself.
     covered = lookup(masked, _behind_hubs(masked), "enters", "inner").select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class CatalogFeaturizer:
     word_vectors: DataFrame
 
     @classmethod
-    def fit(cls, inputs: DataFrame, model_dir: str, seed: int = DEFAULT_SEED) -> "CatalogFeaturizer":
+    def fit(cls, inputs: DataFrame, model_dir: str, seed: int = DEFAULT_SEED) -> Self:
         """Fit the three independent parts side by side, and save each under `model_dir`."""
         folder = OutputFolder(inputs.sparkSession, model_dir)
 
@@ -69,7 +70,7 @@ class CatalogFeaturizer:
         return cls(*run_together(inputs.sparkSession, fit_fills, fit_encoder, fit_word_vectors))
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "CatalogFeaturizer":
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
         """The featurizer that `fit` saved."""
         folder = OutputFolder(spark, model_dir)
         return cls(

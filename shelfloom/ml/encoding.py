@@ -8,8 +8,9 @@ that needs no matrix with a row and a column per category.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,33 +34,31 @@ class CategoryEncoder:
     n_components: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_components: int = 0) -> "CategoryEncoder":
+    def fit(cls, rows: DataFrame, n_components: int = 0) -> Self:
         """Number the non-null values of `category` from 0 by falling count, ties by name.
 
         `categoryPCA` is the category's one-hot vector, not centred, projected on the leading
         `n_components` principal components, or on as many as there are categories.
         """
-        counts = materialize(
-            rows.dropna(subset="category").groupBy("category").agg(F.count("*").alias("n_products")),
-            total=F.sum("n_products"),
-        )
+        groups = rows.dropna(subset="category").groupBy("category")
+        counts = materialize(groups.agg(F.count("*").alias("n_products")), n=F.sum("n_products"))
         components = list(islice(_components(counts.rows), n_components))
         numbered = number_rows(counts, [F.desc("n_products"), "category"], "categoryIndex", start=0)
         dictionary = numbered.select(
             "category",
             "categoryIndex",
             "n_products",
-            (F.col("n_products") / F.lit(counts.metrics["total"] or 1)).alias("share"),
+            (F.col("n_products") / F.lit(counts.metrics["n"] or 1)).alias("share"),
             F.array(*components).cast("array<double>").alias("categoryPCA"),
         )
         return cls(dictionary, counts.n_rows, len(components))
 
-    def save(self, path: str) -> "CategoryEncoder":
+    def save(self, path: str) -> Self:
         """Write the dictionary, and return the encoder that reads it from there."""
-        return CategoryEncoder(write_table(self.dictionary, path).rows, self.size, self.n_components)
+        return replace(self, dictionary=write_table(self.dictionary, path).rows)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CategoryEncoder":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """The encoder that was saved at the path."""
         dictionary = spark.read.parquet(path)
         size, n_components = dictionary.agg(F.count("*"), F.max(F.size("categoryPCA"))).first()

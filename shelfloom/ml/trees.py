@@ -57,7 +57,8 @@ def fit_tree(
 
 def predict(tree: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:
     """Add `prediction`, and the number of the `leaf` from the left, to rows with sound features."""
-    return tree.transform(examples.withColumn("_vector", array_to_vector("features"))).drop("_vector")
+    with_vectors = examples.withColumn("_vector", array_to_vector("features"))
+    return tree.transform(with_vectors).drop("_vector")
 
 
 def score_examples(tree: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def best_splits(examples: DataFrame, n_features: int) -> DataFrame:
         .groupBy("feature", "threshold")
         .agg(F.count("*").alias("n"), F.sum("overall").alias("sum"))
     )
-    sides = running_totals(totals, ["threshold"], {"n": F.col("n"), "sum": F.col("sum")}, ["feature"])
+    amounts = {"n": F.col("n"), "sum": F.col("sum")}
+    sides = running_totals(totals, ["threshold"], amounts, ["feature"])
     candidates = sides.where("running_n < total_n").selectExpr(
         "feature",
         "threshold",

@@ -112,11 +112,14 @@ def _count_for_size(words: StoredTable, max_words: int) -> int | None:
 
 def _from_context(words: DataFrame, titles: DataFrame, vectors: DataFrame) -> DataFrame:
     """(word, vector) from the titles around each word, or the mean word vector if they are bare."""
-    mean = vector_sum(F.col("vector"), VECTOR_SIZE, 1 / vectors.count())
+    fallback = vectors.agg(vector_sum(F.col("vector"), VECTOR_SIZE, 1 / vectors.count())).scalar()
     occurrences = with_title_vectors(titles.select("title"), vectors).select(
         F.explode(title_tokens()).alias("word"), "titleVector"
     )
     context = vector_sum(F.col("titleVector"), VECTOR_SIZE, 1 / F.col("n_occurrences"))
-    contexts = lookup(occurrences, words, "word", "inner").groupBy("word").agg(context.alias("vector"))
-    fallback = vectors.agg(mean).scalar()
-    return contexts.withColumn("vector", F.when(is_nonzero("vector"), F.col("vector")).otherwise(fallback))
+    return (
+        lookup(occurrences, words, "word", "inner")
+        .groupBy("word")
+        .agg(context.alias("vector"))
+        .withColumn("vector", F.when(is_nonzero("vector"), F.col("vector")).otherwise(fallback))
+    )

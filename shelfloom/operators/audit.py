@@ -36,9 +36,9 @@ def product_facts(cells: DataFrame, **extra: Column) -> DataFrame:
 
 
 def review_facts(reviews: DataFrame, **extra: Column) -> DataFrame:
-    """Per asin, with one row for all missing ones: n_reviews, rating moments and `extra` aggregates.
+    """Per asin: n_reviews, the moments of the rating and the `extra` aggregates.
 
-    The rating may be text or a number.
+    All missing asins share one null row. The rating may be text or a number.
     """
     is_text = isinstance(reviews.schema["overall"].dataType, T.StringType)
     rating = number(F.col("overall")) if is_text else finite(F.col("overall"))

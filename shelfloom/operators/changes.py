@@ -27,7 +27,8 @@ def precedence() -> Column:
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The valid update of highest precedence for each asin, whenever it arrived."""
     latest_first = [F.desc("changed_at"), F.desc("update_id")]
-    return top_per_group(updates.where(is_valid_update()), ["asin"], latest_first, 1).drop("position")
+    valid = updates.where(is_valid_update())
+    return top_per_group(valid, ["asin"], latest_first, 1).drop("position")
 
 
 def apply_updates(products: DataFrame, winners: DataFrame) -> DataFrame:

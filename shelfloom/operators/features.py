@@ -12,7 +12,7 @@ from shelfloom.functions.catalog import (
     top_category,
 )
 from shelfloom.functions.numeric import finite
-from shelfloom.operators.joins import lookup
+from shelfloom.operators.joins import lookup, pair_up
 from shelfloom.operators.links import neighbor_prices
 from shelfloom.operators.ratings import product_ratings
 
@@ -75,4 +75,4 @@ def reviews_with_prices(reviews: DataFrame, products: DataFrame) -> DataFrame:
     priced = products.select(
         "asin", finite(F.col("price")).alias("price"), top_category().alias("category")
     )
-    return lookup(rated, priced, "asin", "inner").select(*rated.columns, "price", "category")
+    return pair_up(rated, priced, "asin").select(*rated.columns, "price", "category")

@@ -1,6 +1,7 @@
 """Filling missing prices, titles and ratings."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class PriceFills:
     median: float | None
 
     @classmethod
-    def fit(cls, products: DataFrame) -> "PriceFills":
+    def fit(cls, products: DataFrame) -> Self:
         """Measure both fills in one pass, once, so that every later use sees the same median."""
         price = single_precision(F.col("price"))
         median = F.percentile_approx(price, 0.5, QUANTILE_ACCURACY)
@@ -73,10 +74,11 @@ def _with_category_fills(rows: DataFrame, priced: DataFrame) -> DataFrame:
     # No top category is the empty text, which leaves that name free for the whole catalog.
     scopes = priced.select("price", F.explode(F.array("category", F.lit(""))).alias("category"))
     is_catalog = F.col("category") == ""
+    mean, median = F.max("group_mean"), lower_quantile(0.5)
     fills = materialize(
         sorted_values(scopes.dropna(), F.col("price"), ["category"])
         .groupBy("category")
-        .agg(F.max("group_mean").alias("category_mean"), lower_quantile(0.5).alias("category_median")),
+        .agg(mean.alias("category_mean"), median.alias("category_median")),
         catalog_mean=F.max(F.when(is_catalog, F.col("category_mean"))),
         catalog_median=F.max(F.when(is_catalog, F.col("category_median"))),
     )
@@ -113,7 +115,8 @@ def fill_errors(products: DataFrame, is_hidden: Column) -> DataFrame:
     true ones. Where a method has no answer, it falls back on the catalog-wide figure.
     """
     hidden, visible = products.where(is_hidden), products.where(~is_hidden)
-    tested = lookup(_priced(hidden).dropna(subset="price"), neighbor_prices(hidden, visible), "asin")
+    tested = _priced(hidden).dropna(subset="price")
+    tested = lookup(tested, neighbor_prices(hidden, visible), "asin")
     methods = {
         "catalog_mean": ("catalog_mean", "catalog_mean"),
         "catalog_median": ("catalog_median", "catalog_median"),

@@ -108,10 +108,9 @@ def infer_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> D
 
 def with_inferred_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> DataFrame:
     """A table of text cells as the types that `infer_types` picks, which fit every cell."""
-    types = infer_types(cells, always_text).select("column_name", "inferred_type").collect()
-    return cells.select(
-        *(typed_cell(header_column(name), T.DataType.fromDDL(ddl)).alias(name) for name, ddl in types)
-    )
+    inferred = infer_types(cells, always_text).collect()
+    types = {row.column_name: T.DataType.fromDDL(row.inferred_type) for row in inferred}
+    return cells.select(*(typed_cell(header_column(n), types[n]).alias(n) for n in cells.columns))
 
 
 def _kind(cell: Column) -> Column:

@@ -91,8 +91,9 @@ def link_integrity(products: DataFrame) -> DataFrame:
         (2 * F.count_if(mutual)).alias("n_mutual"),
     )
     counts = ("n_links", "n_distinct", "n_dangling", "n_self", "n_mutual")
+    listed = listed_ids(products, "dst").withColumn("listed", F.lit(True))
     return (
-        per_target.join(listed_ids(products, "dst").withColumn("listed", F.lit(True)), "dst", "left")
+        per_target.join(listed, "dst", "left")
         .withColumn("n_dangling", F.when(F.col("listed"), 0).otherwise(F.col("n_distinct")))
         .groupBy("relation")
         .agg(*(F.sum(name).alias(name) for name in counts))
@@ -110,7 +111,7 @@ def explain_orphans(reviews: DataFrame, products: DataFrame) -> DataFrame:
     trimmed = F.trim(present(F.col("asin")))
     upper = F.upper(trimmed)
     refilled = F.when(F.length(upper).between(1, ID_LENGTH), F.lpad(upper, ID_LENGTH, "0"))
-    repairs = {"padded": trimmed, "lower_case": upper, "lost_zeros": refilled}
+    repairs = {"padded": trimmed, "lower_case": upper, "lost_zeros": refilled.otherwise(upper)}
     attempts = orphans(counts, products).select(
         "*", F.posexplode(F.array(*repairs.values())).alias("attempt", "listed_as")
     )

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from typing import Any
 
@@ -14,8 +14,6 @@ MAX_HOT_KEYS = 1000
 # Hot keys are looked for in a sample that stands for this much stored input per shuffle partition.
 _SAMPLE_BYTES_PER_TASK = 512 << 10
 
-_SALT = "_salt"
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None
@@ -32,24 +30,43 @@ def lookup(
     Nothing is forced into a broadcast: Spark picks one only when it finds a side small enough.
     """
     like = rows if like is None else like
-    if is_small(table) or is_small(like):
-        return rows.join(table, key, how)
+    hot = [] if is_small(table) or is_small(like) else hot_keys(like, key)
+    rows, table, salt = _salt(rows, table, key, hot, "_salt")
+    return rows.join(table, [key, *salt], how).drop(*salt)
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that, like `lookup`, salts hot keys, but on whichever side they are hot."""
+    hot_left, hot_right = [], []
+    if not (is_small(left) or is_small(right)):
+        hot_left = hot_keys(left, key)
+        hot_right = [value for value in hot_keys(right, key) if value not in hot_left]
+    left, right, left_salt = _salt(left, right, key, hot_left, "_left_salt")
+    right, left, right_salt = _salt(right, left, key, hot_right, "_right_salt")
+    return left.join(right, [key, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(like, key, n_salts)
-    if not hot:
-        return rows.join(table, key, how)
 
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt(
+    spread: DataFrame, copied: DataFrame, key: str, hot: list[Any], name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a salt column, and its name. Without hot keys, nothing is added."""
+    if not hot:
+        return spread, copied, []
+    n_salts = _n_tasks(spread)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     # The input partition separates even identical rows, and is the same when a task is retried.
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % n_salts).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(copies))
-    return rows.withColumn(_SALT, salt).join(copied, [key, _SALT], how).drop(_SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    return spread.withColumn(name, salt), copied.withColumn(name, every_salt), [name]
 
 
-def hot_keys(rows: DataFrame, key: str, n_tasks: int) -> list[Any]:
-    """The keys, null among them, that in a sample would fill over half of one of `n_tasks` tasks."""
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The keys, null included, that by a sample would fill over half of a shuffle partition."""
+    n_tasks = _n_tasks(rows)
     size = input_bytes(rows)
     fraction = min(1.0, n_tasks * _SAMPLE_BYTES_PER_TASK / size) if size else 1.0
     sample = rows.select(key).sample(fraction, seed=0)

@@ -10,15 +10,19 @@ from shelfloom.functions.cells import header_column, is_missing
 from shelfloom.functions.numeric import QUANTILE_ACCURACY, finite, percent
 from shelfloom.operators.moments import correlation, pairwise_moments
 from shelfloom.operators.quantiles import interpolated_quantile, sorted_values
+from shelfloom.operators.reshaping import one_row_each
+from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-_VALUE_COUNTS = "column_name string, value string, n bigint"
+
+# A text longer than this is counted under its SHA-256 digest instead of being shuffled.
+_SHORT_TEXT = 48
 
 
 def missing_flags(table: DataFrame) -> dict[str, Column]:
     """For each column, in table order, whether its cell is null, NaN or a missing mark."""
-    return {field.name: is_missing(header_column(field.name), field.dataType) for field in table.schema}
+    return {f.name: is_missing(header_column(f.name), f.dataType) for f in table.schema}
 
 
 def missing_values(table: DataFrame) -> DataFrame:
@@ -39,25 +43,37 @@ def missing_values(table: DataFrame) -> DataFrame:
 def text_cardinality(table: DataFrame) -> DataFrame:
     """Nulls, empty texts, exact distinct count and most frequent value of each string column.
 
-    Values are counted first, so the shuffle is keyed by value and a frequent one arrives as a
-    single row from each task. Ties for the most frequent value go to the first in code point order.
+    Values are counted first, so a frequent one reaches the shuffle as a single row from each task.
+    Ties for the most frequent value go to the first in code point order. A long text is identified
+    by a digest of all of it, and is read a second time only if it may be the most frequent.
     """
     names = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
     cells = table.unpivot([], [header_column(name) for name in names], "column_name", "value")
-    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    # A zero count for each column keeps the columns of an empty table in the profile.
-    nothing = [{"column_name": name, "value": None, "n": 0} for name in names]
-    counts = counts.union(small_table(table.sparkSession, nothing, _VALUE_COUNTS))
-
-    value, n = F.col("value"), F.col("n")
-    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("rarity"), value)))
-    return counts.groupBy("column_name").agg(
-        F.sum(F.when(value.isNull(), n).otherwise(0)).alias("n_null"),
-        F.sum(F.when(value == "", n).otherwise(0)).alias("n_empty"),
-        F.count(value).alias("n_distinct"),
-        top["value"].alias("top_value"),
-        F.coalesce(-top["rarity"], F.lit(0)).alias("top_count"),
+    sort_key = F.substring("value", 1, _SHORT_TEXT).alias("sort_key")
+    digest = F.when(F.length("value") > _SHORT_TEXT, F.unhex(F.sha2("value", 256))).alias("digest")
+    counts = cells.groupBy("column_name", sort_key, digest).count()
+
+    key, n = F.col("sort_key"), F.col("count")
+    top = F.min(F.when(key.isNotNull(), F.struct((-n).alias("rarity"), key, "digest")))
+    profile = materialize(
+        counts.groupBy("column_name").agg(
+            F.sum(F.when(key.isNull(), n)).alias("n_null"),
+            F.sum(F.when(key == "", n)).alias("n_empty"),
+            F.count(key).alias("n_distinct"),
+            top["sort_key"].alias("top_value"),
+            (-top["rarity"]).alias("top_count"),
+            top["digest"].isNotNull().alias("is_long"),
+        ),
+        long_tops=F.collect_list(F.when(F.col("is_long"), F.struct("column_name", "top_value"))),
     )
+    top_value = F.col("top_value")
+    for name, start in profile.metrics["long_tops"]:
+        texts = table.select(header_column(name).alias("value"))
+        rivals = texts.where(F.col("value").startswith(start)).groupBy("value").count()
+        winner = rivals.orderBy(F.desc("count"), "value").limit(1).select("value")
+        top_value = F.when(F.col("column_name") == name, winner.scalar()).otherwise(top_value)
+    completed = profile.rows.withColumn("top_value", top_value).drop("is_long")
+    return one_row_each(completed, "column_name", names).fillna(0)
 
 
 def describe_exactly(rows: DataFrame, value: Column, group: Sequence[str] = ()) -> DataFrame:

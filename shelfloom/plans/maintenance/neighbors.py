@@ -19,12 +19,13 @@ def _price_rows(products: DataFrame, catalog: DataFrame) -> DataFrame:
     return listed_ids(products).join(neighbor_prices(products, catalog), "asin", "left")
 
 
-def refreshed_rows(catalog: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """New neighbour prices for the listed products that changed or that link to a changed id."""
-    targets = changed_ids.select(F.col("asin").alias("dst"))
-    referrers = lookup(links(catalog), targets, "dst", "left_semi").select("src")
-    affected = changed_ids.select("asin").union(referrers).distinct()
-    return _price_rows(materialize(lookup(catalog, affected, "asin", "left_semi")).rows, catalog)
+def refreshed_rows(products: DataFrame, winners: DataFrame) -> DataFrame:
+    """New neighbour prices for the upserted products and for those that link to a changed id."""
+    to_changed = lookup(links(products), winners.selectExpr("asin AS dst"), "dst", "left_semi")
+    referrers = to_changed.selectExpr("src AS asin").distinct()
+    referring = lookup(products, referrers, "asin", "left_semi")
+    affected = changes.apply_updates(materialize(referring).rows, winners)
+    return _price_rows(affected, changes.apply_updates(products, winners))
 
 
 def neighbor_features_refresh(
@@ -47,9 +48,8 @@ def neighbor_features_refresh(
         lambda: table.initialize(_price_rows(products, products)),
     )
     if winners.n_rows and batch > table.version():
-        catalog = changes.apply_updates(products, winners.rows)
         removed = winners.rows.where(F.col("change_type") == changes.DELETE)
-        table.merge(batch, refreshed_rows(catalog, winners.rows), removed)
+        table.merge(batch, refreshed_rows(products, winners.rows), removed)
     winners.discard()
     return _compare(table.read(INITIAL_VERSION), table.read())
 

@@ -31,14 +31,15 @@ def quarterly_totals(reviews: DataFrame) -> DataFrame:
 
 
 class StoredRatings:
-    """One row per asin. It keeps the sum beside the count, so old reviews are never needed again."""
+    """One row per asin. It keeps the sum beside the count, so old reviews are never needed."""
 
     def __init__(self, spark: SparkSession, path: str):
+        folder = f"{path}/rating_features"
         # A quarter changes many products, so a full snapshot is due once a year.
-        self.table = KeyedTable(spark, f"{path}/rating_features", _FEATURES, "asin", snapshot_every=4)
+        self.table = KeyedTable(spark, folder, _FEATURES, "asin", snapshot_every=4)
 
     def merge(self, batch: int, totals: DataFrame) -> None:
-        """Upsert one quarter's `quarterly_totals` and append the changed rows to the history, once."""
+        """Upsert one quarter's totals and append the changed rows to the history, once."""
         stored = self.table.read().select("asin", "countRating", "sumRating")
         merged = totals.join(stored, "asin", "left").selectExpr(
             "asin",

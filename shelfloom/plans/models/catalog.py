@@ -57,4 +57,5 @@ def score_catalog(spark: SparkSession, data_dir: str, model_dir: str) -> DataFra
     """Predict a mean rating for every product with a stored `catalog_model`, without refitting."""
     inputs = model_inputs(read_table(spark, data_dir, "products"))
     features = CatalogFeaturizer.load(spark, model_dir).transform(inputs)
-    return trees.predict(trees.load_tree(f"{model_dir}/tree"), features).select("asin", "prediction")
+    tree = trees.load_tree(f"{model_dir}/tree")
+    return trees.predict(tree, features).select("asin", "prediction")

@@ -87,14 +87,16 @@ def rating_depth_cross_validation(
     """Compare tree depths by four-fold cross-validation, which validates every example once."""
     examples = usable(read_table(spark, data_dir, "rating_train"))
     errors = cross_validate_depths(examples, depths, seed=seed)
-    best_depth = errors.best_depth() or min(depths)
+    best = errors.best_depth() or min(depths)
     rows = [
-        {"depth": d, "n_scored": errors.n_rows, "cv_rmse": errors.rmse(d), "is_best": d == best_depth}
+        {"depth": d, "n_scored": errors.n_rows, "cv_rmse": errors.rmse(d), "is_best": d == best}
         for d in depths
     ]
     return small_table(spark, rows, "depth int, n_scored bigint, cv_rmse double, is_best boolean")
 
 
-def rating_baseline_rmse(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+def rating_baseline_rmse(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01"
+) -> DataFrame:
     """The error of predicting later ratings by earlier means, which a learned model must beat."""
     return baseline_errors(read_table(spark, data_dir, "reviews"), datetime.fromisoformat(cutoff))

@@ -1,5 +1,7 @@
 """Jobs that describe the typed tables and check their keys and links."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from shelfloom.ml.examples import N_FEATURES
 from shelfloom.operators import categories, integrity, profiling, ratings
 from shelfloom.operators.ingest import type_cells
 from shelfloom.operators.reshaping import one_row_each, stack
+from shelfloom.session import run_together
 from shelfloom.sources.schemas import PRODUCTS
 from shelfloom.sources.tables import read_table, read_tables
 
@@ -29,9 +32,10 @@ def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts, distinct values and the commonest value of every text column."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("products", "reviews")}
-    profiles = {name: profiling.text_cardinality(table) for name, table in tables.items()}
-    return stack("table_name", profiles)
+    names = ("products", "reviews")
+    tables = read_tables(spark, data_dir, *names)
+    profiles = run_together(spark, *(partial(profiling.text_cardinality, t) for t in tables))
+    return stack("table_name", dict(zip(names, profiles)))
 
 
 def duplicate_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def catalog_crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two model features, and of each with the rating, which comes last."""
+    """The correlation of every two variables: the model features by position, then the rating."""
     variables = F.array_append("features", F.col("overall"))
     examples = read_table(spark, data_dir, "rating_train")
     return profiling.correlation_matrix(examples, variables, N_FEATURES + 1)

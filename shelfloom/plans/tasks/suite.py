@@ -29,6 +29,8 @@ TASKS = FEATURE_TASKS | MODEL_TASKS
 # The result that records which run last started each task.
 _RUN_LOG = "suite_runs"
 
+_RESULTS = "task string, saved_by_run int, count_total bigint, result string"
+
 
 def run_tasks(
     spark: SparkSession, data_dir: str, out_dir: str, tasks: Sequence[str] = tuple(TASKS)
@@ -71,7 +73,7 @@ def saved_results(spark: SparkSession, out_dir: str) -> DataFrame:
         }
         for name, result in results.items()
     ]
-    return small_table(spark, rows, "task string, saved_by_run int, count_total bigint, result string")
+    return small_table(spark, rows, _RESULTS)
 
 
 def task_suite_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ def summarize_title_words(
     """
     vectors = learn_word_vectors(titles, seed=seed).withColumnRenamed("word", "id")
     asked = small_table(titles.sparkSession, [{"id": word} for word in words], "id string")
-    entry = F.struct("position", F.struct(F.col("neighbor").alias("word"), "similarity").alias("found"))
+    entry = F.expr("struct(position, struct(neighbor AS word, similarity) AS found)")
 
     def synonyms(word: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("id") == word, entry)))["found"]

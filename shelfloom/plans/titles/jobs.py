@@ -43,7 +43,8 @@ def word_synonyms(
 
 def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title as tokens, and as the average of their stored vectors."""
-    embedded = with_title_vectors(*read_tables(spark, data_dir, "products_processed", "word_vectors"))
+    titles, vectors = read_tables(spark, data_dir, "products_processed", "word_vectors")
+    embedded = with_title_vectors(titles, vectors)
     return embedded.select("asin", title_tokens().alias("titleArray"), "titleVector")
 
 
@@ -59,6 +60,6 @@ def approx_similar_products(spark: SparkSession, data_dir: str, top: int = 10) -
     """
     titles, vectors = read_tables(spark, data_dir, "products_processed", "word_vectors")
     products = titles.dropna(subset="asin").groupBy("asin").agg(F.min("title").alias("title"))
-    embedded = with_title_vectors(products, vectors).selectExpr("asin AS id", "titleVector AS vector")
-    nearest = approximate_neighbors(embedded, top)
+    embedded = with_title_vectors(products, vectors)
+    nearest = approximate_neighbors(embedded.selectExpr("asin AS id", "titleVector AS vector"), top)
     return nearest.withColumnsRenamed({"id": "asin", "neighbor": "similar_asin"})

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression makes plans ten times slower to build.
+    # Recording a Python call site for every expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tree histograms and word vectors are shuffled as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",

@@ -51,5 +51,6 @@ def score_arriving_examples(
             lambda: quarantine.append(batch, examples.where(~sound)),
         )
 
-    run_stream(landing_files(spark, landing_dir, EXAMPLES, files_per_batch), store, out_dir, interval)
+    arrivals = landing_files(spark, landing_dir, EXAMPLES, files_per_batch)
+    run_stream(arrivals, store, out_dir, interval)
     return predictions.read()

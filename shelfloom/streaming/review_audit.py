@@ -16,7 +16,9 @@ from shelfloom.sources.tables import read_table
 from shelfloom.streaming.runner import FILES_PER_BATCH, landing_files, run_stream
 
 _COUNTS = ("n_reviews", "n_dangling")
-_MONTHS = f"month_start date, n_reviews bigint, n_dangling bigint, correlation double, {PAIR_SCHEMA}"
+_MONTHS = (
+    f"month_start date, n_reviews bigint, n_dangling bigint, correlation double, {PAIR_SCHEMA}"
+)
 
 
 def audit_tables(spark: SparkSession, out_dir: str) -> tuple[AppendTable, AppendTable]:
@@ -32,20 +34,21 @@ def _summaries(reviews: DataFrame, prices: DataFrame) -> DataFrame:
     ratings = reviews.groupBy(period_start(months=1).alias("month_start"), "asin").agg(
         F.count("*").alias("n_reviews"), moments(rating()).alias("rating")
     )
-    n_dangling = F.when(F.isnull("price"), F.col("n_reviews")).otherwise(0)
+    n_dangling = F.when(F.isnull("price"), F.col("n_reviews")).otherwise(0).alias("n_dangling")
     return ratings.join(prices, "asin", "left").select(
-        "month_start", "asin", "n_reviews", n_dangling.alias("n_dangling"), *paired("price", "rating")
+        "month_start", "asin", "n_reviews", n_dangling, *paired("price", "rating")
     )
 
 
-def _dangling(reviews: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The reviews whose summary says that they dangle.
+def _set_aside(reviews: DataFrame, summaries: DataFrame, table: AppendTable, batch: int) -> None:
+    """Append the reviews whose summary says that they dangle.
 
-    Matching the few unknown ids, not the whole catalog, spares the wide rows a shuffle.
+    Matching the few unknown ids, not the whole catalog, usually spares the wide rows a shuffle.
     """
-    key = F.to_json(F.struct("asin")).alias("_asin_or_null")
-    unknown = summaries.where("n_dangling > 0").select(key)
-    return lookup(reviews.select("*", key), unknown, "_asin_or_null", "left_semi")
+    key = F.to_json(F.struct("asin")).alias("asin_or_null")
+    unknown = materialize(summaries.where("n_dangling > 0").select(key))
+    table.append(batch, lookup(reviews.select("*", key), unknown.rows, "asin_or_null", "left_semi"))
+    unknown.discard()
 
 
 def audit_arriving_reviews(
@@ -62,8 +65,8 @@ def audit_arriving_reviews(
     stored figures, which are a row per month, so no earlier review is read again.
     """
     figures, quarantine = audit_tables(spark, out_dir)
-    products = read_table(spark, data_dir, "products")
-    prices = materialize(products.groupBy("asin").agg(moments(finite(F.col("price"))).alias("price")))
+    price = moments(finite(F.col("price"))).alias("price")
+    prices = materialize(read_table(spark, data_dir, "products").groupBy("asin").agg(price))
 
     def store(reviews: DataFrame, batch: int) -> None:
         added = materialize(_summaries(reviews, prices.rows))
@@ -73,11 +76,12 @@ def audit_arriving_reviews(
         run_together(
             reviews.sparkSession,
             lambda: figures.append(batch, months),
-            lambda: quarantine.append(batch, _dangling(reviews, added.rows)),
+            lambda: _set_aside(reviews, added.rows, quarantine, batch),
         )
         added.discard()
 
-    run_stream(landing_files(spark, landing_dir, REVIEWS, files_per_batch), store, out_dir, interval)
+    arrivals = landing_files(spark, landing_dir, REVIEWS, files_per_batch)
+    run_stream(arrivals, store, out_dir, interval)
     prices.discard()
     latest = figures.read_batches(figures.batches()[-1:])
     return latest.select("month_start", *_COUNTS, "n_pairs", "correlation")

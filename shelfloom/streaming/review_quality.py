@@ -1,5 +1,9 @@
 """Monitoring the quality of reviews by the day on which they were written."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +43,21 @@ def first_deliveries(reviews: DataFrame) -> DataFrame:
     # A watermark needs an instant. Counting from the epoch keeps the session's time zone out of it.
     seconds = F.expr("CAST(received_at - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)")
     return (
-        reviews.withColumn("_arrival", F.timestamp_seconds(seconds))
+        reviews.mapInArrow(_without_nearby_copies, reviews.schema)
+        .withColumn("_arrival", F.timestamp_seconds(seconds))
         .withWatermark("_arrival", MEMORY)
         .dropDuplicates(["review_id", "_arrival"])
         .drop("_arrival")
     )
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which a stream's `dropDuplicates` does not do itself."""
+    for batch in batches:
+        _, firsts = np.unique(batch["review_id"], return_index=True)
+        yield batch.take(firsts)
+
+
 def _is_on_time() -> Column:
     return F.expr(f"coalesce(abs(received_at - review_time) <= INTERVAL {TOLERANCE}, false)")
 
@@ -63,7 +75,7 @@ def _add_to_days(days: DataFrame, reviews: DataFrame) -> DataFrame:
         .union(days.select("review_date", *amounts))
         .groupBy("review_date")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumn("mean_overall", F.expr("try_divide(sum_overall, n_reviews - n_missing_overall)"))
+        .selectExpr("*", "try_divide(sum_overall, n_reviews - n_missing_overall) AS mean_overall")
     )
 
 

@@ -23,7 +23,7 @@ def run_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Hand every batch and its number to `store_batch`, until caught up or, with `interval`, for good."""
+    """Hand each batch and its number to `store_batch`. Without `interval`, stop once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(store_batch)

@@ -1,4 +1,4 @@
-"""The session and the input folders, as a pytest plugin."""
+"""The session and the input folders."""
 
 import os
 

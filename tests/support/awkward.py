@@ -60,9 +60,18 @@ REVIEWS = [
 ]
 
 PRODUCTS_CSV = [
-    (A1, "Red Ring", "10.0", "[['Books', 'Fiction'], ['Gifts']]", "{'Books': 5}", f"{{'a': ['{A2}']}}"),
-    (A1, " pad ", " 1.25e1 ", " [ [ 'Books' ] , [ ] ] ", "{'b': 2, 'a': -1}", "{'a': []}", "None", "x\ny"),
-    (A2, '12" "ring"', "$4.99", r"[['caf\xe9', 'a\\x41\n']]", "{'a': 1, 'a': 2}", f"{{'a': ['{A1}XY"),
+    (A1, "Ring", "10.0", "[['Books', 'Fiction'], ['Gifts']]", "{'Books': 5}", f"{{'a': ['{A2}']}}"),
+    (
+        A1,
+        " pad ",
+        " 1.25e1 ",
+        " [ [ 'Books' ] , [ ] ] ",
+        "{'b': 2, 'a': -1}",
+        "{'a': []}",
+        "None",
+        "x\ny",
+    ),
+    (A2, '12" "x"', "$4.99", r"[['caf\xe9', 'a\\x41\n']]", "{'a': 1, 'a': 2}", f"{{'a': ['{A1}XY"),
     (A3, "C:\\", "4,99", "[['café']]", "{'a': 01}", f"{{u'a': ['{UNLISTED}', '{UNLISTED}']}}"),
     (A4, "#N/A", "NA", '[["Kids\' Toys"]]', "{'a': 2147483648}", r"{'a': [], '\x61': []}"),
     (A5, "", "1e999", "[[None]]", "{}", "{}", "", "\r\n"),
@@ -104,7 +113,8 @@ REVIEW_LINES = [
 def _update(number, kind, changed, received, asin, price=None, viewed=None):
     times = [day and datetime.fromisoformat(day) for day in (changed, received)]
     related = viewed and [("compared_with", []), ("also_viewed", viewed)]
-    return number, kind, *times, asin, f"Edition {number}", price, [["New"]], [("z", 2), ("a", 1)], related
+    record = asin, f"Edition {number}", price, [["New"]], [("z", 2), ("a", 1)], related
+    return number, kind, *times, *record
 
 
 PRODUCT_UPDATES = [
@@ -124,7 +134,8 @@ PRODUCT_UPDATES = [
 ]
 
 PRODUCTS_PROCESSED = [
-    *[(f"P{i:03}", "Black STEEL  ring black" if i % 2 else "Éclat\tring ", "Books") for i in range(210)],
+    *[(f"P{i:03}", "Black STEEL  ring black", "Books") for i in range(105)],
+    *[(f"Q{i:03}", "Éclat\tring ", "Books") for i in range(105)],
     (A1, "", ""),
     (A1, "twin classic", "books"),
     (None, "nothing known", "😀"),

@@ -26,7 +26,8 @@ def tokens(title: str) -> list[str]:
 
 def usable_examples(data_dir: str, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, labels and ids of the usable rows of a table of examples."""
-    rows = [r for r in read_rows(data_dir, name) if is_sound(r["features"]) and is_finite(r["overall"])]
+    rows = read_rows(data_dir, name)
+    rows = [row for row in rows if is_sound(row["features"]) and is_finite(row["overall"])]
     return tuple(np.array([row[c] for row in rows]) for c in ("features", "overall", "example_id"))
 
 

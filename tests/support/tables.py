@@ -63,7 +63,7 @@ def _coarse(value: Any, keep_floats: bool) -> Any:
 
 def _is_close(actual: Any, expected: Any) -> bool:
     if isinstance(actual, dict) and isinstance(expected, dict):
-        return list(actual) == list(expected) and _is_close([*actual.values()], [*expected.values()])
+        return _is_close(list(actual.items()), list(expected.items()))
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
         return len(actual) == len(expected) and all(map(_is_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):

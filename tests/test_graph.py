@@ -16,8 +16,9 @@ from tests.support.tables import assert_same_rows
 
 
 def make_graph(spark, values, edges):
+    nodes = [{"id": node, "value": value} for node, value in values.items()]
     return Graph.build(
-        small_table(spark, [{"id": n, "value": v} for n, v in values.items()], "id string, value double"),
+        small_table(spark, nodes, "id string, value double"),
         small_table(spark, [{"src": s, "dst": d} for s, d in edges], "src string, dst string"),
     )
 
@@ -70,7 +71,8 @@ def test_components_are_found_when_no_task_sees_much_of_them(spark):
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), names[-2:]]
     edges += zip(ring, ring[1:] + ring[:1])
     families = [chain, star, ring, alone, names[-2:]]
-    result = connected_components(make_graph(spark, dict.fromkeys(names), edges), edges_per_chunk=16)
+    graph = make_graph(spark, dict.fromkeys(names), edges)
+    result = connected_components(graph, edges_per_chunk=16)
     assert_same_rows(result.collect(), [(n, min(f), len(f)) for f in families for n in f])
 
 

@@ -39,7 +39,8 @@ def saved(folder, name):
 def test_any_csv_is_read_with_types_that_fit_all_cells(spark, tmp_path):
     path = write(tmp_path / "any.csv", "asin,n.votes,price,note\n007,1,2,3\n008,NA,2.5,x\n")
     assert scan_csv(spark, path).collect() == [("007", 1, 2.0, "3"), ("008", None, 2.5, "x")]
-    assert scan_csv(spark, path, ["price", "n.votes"]).dtypes == [("price", "double"), ("n.votes", "bigint")]
+    chosen = scan_csv(spark, path, ["price", "n.votes"])
+    assert chosen.dtypes == [("price", "double"), ("n.votes", "bigint")]
 
 
 def test_review_lines_are_accepted_rejected_or_skipped(spark, tmp_path):
@@ -91,7 +92,8 @@ def test_the_report_holds_all_six_answers_and_a_rerun_replaces_it(spark, tmp_pat
     assert [document[q] for q in ("q2", "q5", "q6")] == [-0.99, 0, 0] == [row.q2, row.q5, row.q6]
 
     reviews = write(tmp_path / "b.csv", REVIEWS.replace(A3, UNLISTED))
-    audit_csv_files(spark, reviews, write(tmp_path / "c.csv", PRODUCTS + "B000000001,,,,,,,"), report)
+    products = write(tmp_path / "c.csv", PRODUCTS + "B000000001,,,,,,,")
+    audit_csv_files(spark, reviews, products, report)
     assert [saved(tmp_path, "report")[q] for q in ("q2", "q5", "q6")] == [-1, 1, 1]
 
 
@@ -99,7 +101,8 @@ def test_the_report_holds_all_six_answers_and_a_rerun_replaces_it(spark, tmp_pat
 def test_missing_ids_match_only_on_request(spark, tmp_path, match, answers):
     reviews = write(tmp_path / "reviews.csv", REVIEWS.replace(A3, "NA"))
     products = write(tmp_path / "products.csv", PRODUCTS.replace(f"\n{A3}", "\n"))
-    report = audit_csv_files(spark, reviews, products, f"{tmp_path}/r.json", match_missing_ids=match)
+    path = str(tmp_path / "report.json")
+    report = audit_csv_files(spark, reviews, products, path, match_missing_ids=match)
     assert report.select("q2", "q5").first() == answers
 
 
@@ -133,7 +136,8 @@ def test_category_counts_can_drop_the_first_name(spark, tmp_path, names, drop_fi
 
 
 def test_integrity_flags_are_reported(spark, awkward_dir, empty_dir, tmp_path):
-    for data_dir, reviews, related in [(awkward_dir, [1, 4], [1, 1, 6]), (empty_dir, [0, 0], [0] * 3)]:
+    expected = [(awkward_dir, [1, 4], [1, 1, 6]), (empty_dir, [0, 0], [0, 0, 0])]
+    for data_dir, reviews, related in expected:
         audit.audit_dangling_reviews(spark, data_dir, str(tmp_path))
         audit.audit_dangling_related(spark, data_dir, str(tmp_path))
         assert list(saved(tmp_path, "dangling_reviews").values()) == reviews

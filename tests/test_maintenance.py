@@ -8,6 +8,7 @@ from shelfloom.plans.maintenance.catalog import StoredCatalog, catalog_upsert
 from shelfloom.plans.maintenance.neighbors import neighbor_features_refresh, refreshed_rows
 from shelfloom.plans.maintenance.ratings import StoredRatings, rating_features_incremental
 from shelfloom.sources.batch_tables import INITIAL_VERSION, KeyedTable
+from shelfloom.sources.schemas import PRODUCT_UPDATES
 from shelfloom.sources.tables import read_table, small_table
 from tests.support import awkward
 from tests.support.failures import stop_while_writing
@@ -76,6 +77,6 @@ def test_a_stopped_rating_merge_continues(spark, awkward_dir, tmp_path, table_na
 
 
 def test_a_refresh_touches_only_changed_products_and_those_that_link_to_them(spark, awkward_dir):
-    changed = small_table(spark, [{"asin": awkward.A4}], "asin string")
+    changed = small_table(spark, [{"asin": awkward.A4, "change_type": "upsert"}], PRODUCT_UPDATES)
     refreshed = refreshed_rows(read_table(spark, awkward_dir, "products"), changed)
     assert sorted(row.asin for row in refreshed.collect()) == [awkward.A1, awkward.A4, awkward.A5]

@@ -18,7 +18,8 @@ def test_the_mildest_repair_that_finds_a_product_is_the_cause(spark, tmp_path):
         (None, 3, "missing", None),
     ]
     reviews = [{"asin": asin} for asin, n, *_ in [*findings, (A1, 1)] for _ in range(n)]
-    data_dir = write_tables(tmp_path, reviews=reviews, products=[(A1,), (A1,), (ZEROS,), ("0" * 10,)])
+    products = [{"asin": asin} for asin in (A1, A1, ZEROS, "0" * 10)]
+    data_dir = write_tables(tmp_path, reviews=reviews, products=products)
     assert_same_rows(dangling_review_causes(spark, data_dir).collect(), findings)
 
 

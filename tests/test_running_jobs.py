@@ -50,7 +50,8 @@ def test_a_rerun_replaces_its_table_and_nothing_else(spark, awkward_dir, empty_d
 
 
 def test_a_folder_with_other_files_is_never_written_over(spark, awkward_dir, tmp_path):
-    for job, name in [(product_feature_table, "product_features.parquet"), (rating_tree_fit, "rating_tree")]:
+    outputs = {product_feature_table: "product_features.parquet", rating_tree_fit: "rating_tree"}
+    for job, name in outputs.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "notes.txt").write_text("mine")
         with pytest.raises(FileExistsError, match="notes.txt"):
@@ -86,7 +87,8 @@ def test_the_command_line_passes_typed_options(spark, awkward_dir, tmp_path, cap
     cli.main(["sales_rank_leaders", "--data-dir", awkward_dir, "--top", "1", "--save-as", result])
     assert {row.position for row in spark.read.parquet(result).collect()} == {1}
 
-    cli.main(["run_tasks", "--data-dir", awkward_dir, "--out-dir", str(tmp_path), "--tasks", "task_2"])
+    folders = ["--data-dir", awkward_dir, "--out-dir", str(tmp_path)]
+    cli.main(["run_tasks", *folders, "--tasks", "task_2"])
     assert "task_2" in capsys.readouterr().out
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfloom.operators.joins import lookup
+from shelfloom.operators.joins import lookup, pair_up
 from shelfloom.operators.ordering import running_totals, top_per_group
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
@@ -23,7 +23,8 @@ N_ROWS = 30_000
 
 def skewed_rows(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id") % 5000)
-    return spark.range(N_ROWS, numPartitions=16).select(key.alias("key"), F.hash("id").alias("load"))
+    numbers = spark.range(N_ROWS, numPartitions=16)
+    return numbers.select(key.alias("key"), F.hash("id").alias("load"))
 
 
 @pytest.mark.parametrize("adaptive", [True, False])
@@ -44,6 +45,15 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, adaptive, ho
     assert with_task.drop("task").sort_by(order) == plain_with_task.drop("task").sort_by(order)
 
 
+def test_pairs_are_balanced_whichever_side_is_hot(spark):
+    left, right = skewed_rows(spark, 7), skewed_rows(spark, 8).withColumnRenamed("load", "other")
+    with settings(spark, AS_IF_LARGE):
+        pairs = pair_up(left, right, "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(pairs["task"]).max() < pairs.num_rows / 8
+    order = [(name, "ascending") for name in ("key", "load", "other")]
+    assert pairs.drop("task").sort_by(order) == left.join(right, "key").toArrow().sort_by(order)
+
+
 @pytest.mark.parametrize("group", [[], ["group"]])
 def test_running_totals_are_the_same_in_slices(spark, group):
     draw = random.Random(3)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.numeric import percent, round_half_even
 from shelfloom.ml.examples import is_held_out
 from shelfloom.operators.moments import correlation, moments, paired, pool
-from shelfloom.operators.profiling import correlation_matrix
+from shelfloom.operators.profiling import correlation_matrix, text_cardinality
 from shelfloom.plans.audit.jobs import audit_price_statistics
 from shelfloom.plans.features.jobs import price_fill_errors, product_imputation
 from shelfloom.plans.profiles import jobs as profiles
@@ -29,8 +29,8 @@ def test_ties_go_to_the_even_digit(spark):
 
 def pooled_correlation(spark, xs, ys):
     def summary(pairs, name):
-        rows = small_table(spark, [{"key": k, "value": v} for k, v in pairs], "key int, value double")
-        return rows.groupBy("key").agg(moments(F.col("value")).alias(name))
+        rows = small_table(spark, [{"key": k, "v": v} for k, v in pairs], "key int, v double")
+        return rows.groupBy("key").agg(moments(F.col("v")).alias(name))
 
     parts = summary(xs, "x").join(summary(ys, "y"), "key").select(*paired("x", "y"))
     return pool(parts).select(correlation()).first()[0]
@@ -61,6 +61,16 @@ def test_pairwise_correlation_is_merged_over_batches_with_gaps(spark):
         assert (n_rows, r) == (len(both), pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-7))
 
 
+@pytest.mark.parametrize("length", [0, 47, 48, 5000])
+def test_texts_that_differ_only_at_the_end_are_told_apart(spark, length):
+    endings = {"tied": "ccbbaazy", "clear": "aabccccd", "shortest": ["", "", *"aabbcd"]}
+    rows = [dict(zip(endings, ("é" * length + e for e in row))) for row in zip(*endings.values())]
+    table = small_table(spark, rows, "tied string, clear string, shortest string")
+    profile = text_cardinality(table).select("column_name", "n_distinct", "top_value", "top_count")
+    expected = [("tied", 5, "a", 2), ("clear", 4, "c", 4), ("shortest", 5, "", 2)]
+    assert_same_rows(profile.collect(), [(c, n, "é" * length + e, k) for c, n, e, k in expected])
+
+
 def test_price_statistics_read_only_numbers(spark, awkward_dir, empty_dir):
     assert audit_price_statistics(spark, awkward_dir).first() == (5, 6.0, 5.6, 7.0, 0.0, 12.5)
     assert audit_price_statistics(spark, empty_dir).first() == (0, *[None] * 5)
@@ -106,8 +116,8 @@ def test_prices_are_narrowed_and_filled(spark, request, folder):
     known = sorted(price for price in prices if price is not None)
     fills = float(np.mean(known)), known[(len(known) - 1) // 2]
     expected = [
-        (product["asin"], *(fills if price is None else (price, price)), product["title"] or "unknown")
-        for product, price in zip(products, prices)
+        (row["asin"], *(fills if price is None else (price, price)), row["title"] or "unknown")
+        for row, price in zip(products, prices)
     ]
     assert_same_rows(product_imputation(spark, data_dir).collect(), expected)
 
@@ -126,7 +136,8 @@ def test_without_known_prices_nothing_is_filled(spark, tmp_path):
 def test_fills_are_judged_on_prices_that_they_never_saw(spark, sample_dir):
     table = read_table(spark, sample_dir, "products")
     held_out = {row.asin for row in table.where(is_held_out("asin")).select("asin").collect()}
-    by_category, by_asin, viewed, tested = defaultdict(list), defaultdict(list), defaultdict(list), []
+    by_category, by_asin, viewed = defaultdict(list), defaultdict(list), defaultdict(list)
+    tested = []
     for product in read_rows(sample_dir, "products"):
         asin, price = product["asin"], product["price"]
         viewed[asin] += filter(None, dict(product["related"] or []).get("also_viewed") or [])
@@ -139,7 +150,10 @@ def test_fills_are_judged_on_prices_that_they_never_saw(spark, sample_dir):
     peers = {
         "catalog": [catalog for _ in tested],
         "category": [top_category(p) and by_category[top_category(p)] for p in tested],
-        "neighbor": [p["asin"] and [x for o in viewed[p["asin"]] for x in by_asin[o]] for p in tested],
+        "neighbor": [
+            p["asin"] and [price for other in viewed[p["asin"]] for price in by_asin[other]]
+            for p in tested
+        ],
     }
 
     result = price_fill_errors(spark, sample_dir).collect()
@@ -147,6 +161,7 @@ def test_fills_are_judged_on_prices_that_they_never_saw(spark, sample_dir):
     for method, *figures in result:
         scope, kind = method.split("_")
         fill = np.mean if kind == "mean" else median_low
-        errors = np.array([p["price"] - fill(known or catalog) for p, known in zip(tested, peers[scope])])
+        fills = np.array([fill(known or catalog) for known in peers[scope]])
+        errors = np.abs(fills - [product["price"] for product in tested])
         n_fallback = sum(not known for known in peers[scope])
-        assert figures == pytest.approx([len(tested), n_fallback, rmse(errors, 0), np.abs(errors).mean()])
+        assert figures == pytest.approx([len(tested), n_fallback, rmse(errors, 0), errors.mean()])

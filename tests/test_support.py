@@ -6,7 +6,7 @@ from tests.support.tables import assert_same_rows
 
 
 def test_order_and_float_noise_do_not_matter():
-    assert_same_rows([{"a": "x", "b": [0.1 + 0.2]}, {"a": None}], [{"a": None}, {"a": "x", "b": [0.3]}])
+    assert_same_rows([{"a": [0.1 + 0.2]}, {"a": None}], [{"a": None}, {"a": [0.3]}])
 
 
 @pytest.mark.parametrize(

@@ -39,7 +39,8 @@ def test_only_exact_marks_are_missing(spark):
 
 def test_numbers(spark):
     valid = {"4.99": 4.99, " -1e2  ": -100.0, "+.5": 0.5, "7.": 7.0, "007": 7.0, "1E-400": 0.0}
-    invalid = ["$4.99", "4,99", "1d", "0x1p3", "Infinity", "NaN", "1e999", ".", "1e", "1\n", "\t1", "٣"]
+    invalid = ["$4.99", "4,99", "1d", "0x1p3", "Infinity", "NaN", "1e999", ".", "1e"]
+    invalid += ["1\n", "\t1", "٣"]
     assert evaluate(spark, number, valid) == list(valid.values())
     assert evaluate(spark, number, invalid) == [None] * len(invalid)
 
@@ -66,7 +67,8 @@ def test_printed_maps_are_read_back_in_order(spark, values):
 @pytest.mark.parametrize(
     ("column", "cells"),
     [
-        ("categories", ["[[u'a']]", "[[None]]", "[['a',]]", "[['a'],]", "['a']", "[['a']", "[[1]]"]),
+        ("categories", ["[[u'a']]", "[[None]]", "[['a',]]", "[['a'],]", "['a']"]),
+        ("categories", ["[['a']", "[[1]]"]),
         ("categories", ["[['a']] x", "[['a' 'b']]", r"[['\x4']]", r"[['\/']]", "[null]", "[]\n"]),
         ("categories", ["__import__('os').getcwd()", "[['a']] + [['b']]"]),
         ("salesrank", ["{'a': 1, 'a': 1}", "{'a': 01}", "{'a': +1}", "{'a': '1'}", "{1: 1}"]),

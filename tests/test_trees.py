@@ -32,7 +32,8 @@ def greedy_test_error(sample_dir, train):
 def test_the_split_is_fair_and_depends_on_ids_alone(spark, sample_dir, tmp_path):
     rows = sorted(jobs.train_valid_split(spark, sample_dir).collect())
     half = len(rows) // 2
-    by_label = [[row for row in rows if row.overall == label] for label in {r.overall for r in rows}]
+    labels = {row.overall for row in rows}
+    by_label = [[row for row in rows if row.overall == label] for label in labels]
     for part in [rows, rows[:half], rows[half:], *by_label]:
         n_valid = sum(row.split == "valid" for row in part)
         assert abs(n_valid - len(part) / 4) <= 2 * math.sqrt(len(part))
@@ -43,7 +44,7 @@ def test_the_split_is_fair_and_depends_on_ids_alone(spark, sample_dir, tmp_path)
     assert jobs.train_valid_split(spark, other_dir, seed=1).collect() != some
 
 
-def test_the_tree_is_about_as_good_as_the_exhaustive_one(spark, sample_dir, train, greedy_test_error):
+def test_the_tree_rivals_the_exhaustive_one(spark, sample_dir, train, greedy_test_error):
     _, labels, _ = usable_examples(sample_dir, "rating_test")
     result = rating_regression(spark, sample_dir).first()
     assert result.test_rmse == pytest.approx(greedy_test_error, rel=0.05)
@@ -55,7 +56,8 @@ def test_listed_nodes_describe_the_rows_that_reach_them(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     x, y, _ = usable_examples(data_dir, "rating_train")
     reaching = {1: np.ones(len(y), dtype=bool)}
-    for node_id, feature, threshold, n_rows, mean in sorted(jobs.rating_tree_fit(spark, data_dir).collect()):
+    nodes = sorted(jobs.rating_tree_fit(spark, data_dir).collect())
+    for node_id, feature, threshold, n_rows, mean in nodes:
         here = reaching.pop(node_id)
         assert node_id < 64 and n_rows == here.sum() > 0 and mean == pytest.approx(y[here].mean())
         if feature is not None:
@@ -81,7 +83,8 @@ def test_cutting_a_deep_tree_equals_fitting_a_shallow_one(spark, sample_dir):
     errors = sweep_depths(examples, {"test": test}, [0, 3, 8])["test"]
     for depth in (0, 3, 8):
         scored = trees.predict(trees.fit_tree(examples, depth), test).toArrow()
-        assert errors.rmse(depth) == pytest.approx(rmse(scored["overall"], scored["prediction"].to_numpy()))
+        expected = rmse(scored["overall"], scored["prediction"].to_numpy())
+        assert errors.rmse(depth) == pytest.approx(expected)
 
 
 def test_the_depth_report_measures_training_rows(spark, sample_dir, train, greedy_test_error):
@@ -126,7 +129,8 @@ def test_cross_validation_scores_every_example_once(spark, sample_dir, train):
 
 
 def test_without_training_rows_errors_are_null(spark, tmp_path):
-    data_dir = write_tables(tmp_path, rating_train=[(1, [], 5.0)], rating_test=[(1, [0.0] * 20, 5.0)])
+    unsound, sound = (1, [], 5.0), (1, [0.0] * 20, 5.0)
+    data_dir = write_tables(tmp_path, rating_train=[unsound], rating_test=[sound])
     assert rating_regression(spark, data_dir).first() == (None, None, 0, 1)
     assert rating_depth_report(spark, data_dir).first() == (*[None] * 5, 0, 1)
     assert jobs.rating_regression_tuning(spark, data_dir).first() == (*[None] * 6, 0, 0, 1)
@@ -141,7 +145,7 @@ def test_one_training_row_makes_a_leaf(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_catalog_model_predicts_leaf_means_and_can_be_reloaded(spark, request, folder, tmp_path):
+def test_the_catalog_model_predicts_leaf_means_and_reloads(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
     rows = catalog_rating_model(spark, data_dir, str(tmp_path)).collect()
     asins = {product["asin"] for product in read_rows(data_dir, "products")} - {None}
@@ -160,5 +164,5 @@ def test_the_catalog_model_predicts_leaf_means_and_can_be_reloaded(spark, reques
         report = json.loads((tmp_path / "catalog_predictions.json").read_text())
         ratings, predictions = np.array(tested).T
         train_mean = np.mean([row.meanRating for row in rows if row.split == "train"])
-        expected = {"test_rmse": rmse(ratings, predictions), "baseline_rmse": rmse(ratings, train_mean)}
-        assert report == pytest.approx(expected)
+        assert report["test_rmse"] == pytest.approx(rmse(ratings, predictions))
+        assert report["baseline_rmse"] == pytest.approx(rmse(ratings, train_mean))

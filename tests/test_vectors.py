@@ -35,7 +35,7 @@ def assert_reflects_usage(rows, usage):
     assert similarity[np.arange(len(rows)), twins].mean() > similarity[others].mean() + 0.1
 
 
-def test_learned_vectors_reflect_usage_and_are_stored_for_other_jobs(spark, sample_dir, usage, tmp_path):
+def test_learned_vectors_reflect_usage_and_are_stored(spark, sample_dir, usage, tmp_path):
     assert_reflects_usage(word_vectors_fit(spark, sample_dir, str(tmp_path)).collect(), usage)
     assert Word2VecModel.load(f"{tmp_path}/word_model").getVectors().count() == len(usage[0])
     assert len(read_table(spark, str(tmp_path), "word_vectors").first().vector) == 16
@@ -51,7 +51,8 @@ def test_synonyms_of_query_words_are_used_alike(spark, sample_dir, usage):
     n_rows, size, *lists, unknown = title_embeddings(
         spark, sample_dir, words=[*QUERY_WORDS, "no such word"]
     ).first()
-    assert (n_rows, size, unknown) == (len(read_rows(sample_dir, "products_processed")), len(words), [])
+    assert n_rows == len(read_rows(sample_dir, "products_processed"))
+    assert (size, unknown) == (len(words), [])
     for word, found in zip(QUERY_WORDS, lists, strict=True):
         listed, similarities = zip(*found)
         assert len(set(listed) - {word}) == 10
@@ -109,7 +110,8 @@ def hit_rate(found, vectors, k=10):
 def test_similar_products_are_mostly_the_true_nearest(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     words = {row["word"]: np.array(row["vector"]) for row in read_rows(data_dir, "word_vectors")}
-    titles = sorted(read_rows(data_dir, "products_processed"), key=lambda r: r["title"], reverse=True)
+    titles = read_rows(data_dir, "products_processed")
+    titles.sort(key=lambda row: row["title"], reverse=True)
     sums = {r["asin"]: sum(words.get(t, np.zeros(16)) for t in tokens(r["title"])) for r in titles}
     vectors = {asin: vector for asin, vector in sums.items() if asin is not None and vector.any()}
     assert hit_rate(approx_similar_products(spark, data_dir).collect(), vectors) > 0.9
