@@ -66,7 +66,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif get_origin(kind) is Sequence:
         parser.add_argument(flag, nargs="+", type=get_args(kind)[0], **settings)
     else:
-        parser.add_argument(flag, type=kind if kind in (int, float) else str, **settings)
+        parser.add_argument(flag, type=int if kind in (int, int | None) else str, **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:

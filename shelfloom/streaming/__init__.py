@@ -4,4 +4,7 @@ Each job keeps its tables and its checkpoint in `out_dir`. Started again with th
 continues where it stopped: Spark replays an unfinished batch under the same number, and the
 tables take each number once. By default a job returns its stored result as soon as it has caught
 up; given an `interval` such as "1 minute", it keeps watching the folder instead.
+
+The jobs that keep state take `state_partitions`, which defaults to the session's shuffle
+partitions. Spark fixes that number at the first start and never adapts it to the data.
 """

@@ -14,6 +14,7 @@ def track_product_ratings(
     out_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each reviewed product's review count, rating count and mean rating in a stored table.
 
@@ -28,5 +29,5 @@ def track_product_ratings(
             advance_state(changed)
         table.merge(batch, changed)
 
-    run_stream(ratings, store, out_dir, interval, output_mode="update")
+    run_stream(ratings, store, out_dir, interval, "update", state_partitions)
     return table.read()

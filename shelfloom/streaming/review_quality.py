@@ -85,6 +85,7 @@ def monitor_review_quality(
     out_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each day's review count, missing values and mean rating, ignoring redeliveries.
 
@@ -109,5 +110,6 @@ def monitor_review_quality(
     arrivals = landing_files(spark, landing_dir, REVIEWS, files_per_batch)
     # Only the reviews that are set aside need their text, so the others are shuffled without it.
     texts = {name: F.when(~_is_on_time(), F.col(name)) for name in ("summary", "review_text")}
-    run_stream(first_deliveries(arrivals.withColumns(texts)), store, out_dir, interval)
+    distinct = first_deliveries(arrivals.withColumns(texts))
+    run_stream(distinct, store, out_dir, interval, state_partitions=state_partitions)
     return figures.read_batches(figures.batches()[-1:]).drop("batch", "sum_overall")

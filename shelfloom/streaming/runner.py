@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 FILES_PER_BATCH = 1000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def landing_files(
     spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int
@@ -22,16 +24,24 @@ def run_stream(
     out_dir: str,
     interval: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand each batch and its number to `store_batch`. Without `interval`, stop once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A query copies the session's settings when it starts, so the change need last no longer.
+    settings = stream.sparkSession.conf
+    usual_partitions = settings.get(_PARTITIONS)
+    settings.set(_PARTITIONS, state_partitions or usual_partitions)
+    try:
+        query = writer.start()
+    finally:
+        settings.set(_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:
