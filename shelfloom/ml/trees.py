@@ -52,7 +52,12 @@ def fit_tree(
         maxBins=MAX_BINS,
         seed=seed,
     )
-    return trainer.fit(examples.select(array_to_vector("features").alias("_vector"), "overall"))
+    # The trainer reads its input three times before it has binned and cached it.
+    vectors = examples.select(array_to_vector("features").alias("_vector"), "overall").persist()
+    try:
+        return trainer.fit(vectors)
+    finally:
+        vectors.unpersist()
 
 
 def predict(tree: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:

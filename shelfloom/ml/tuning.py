@@ -21,6 +21,7 @@ from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
 from shelfloom.sources.scratch import scratch_folder
 
+# The tree depths that are compared.
 DEPTHS = (5, 7, 9, 12)
 N_FOLDS = 4
 

@@ -17,6 +17,7 @@ from shelfloom.sources.outputs import write_model
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import StoredTable
 
+# How often a word must occur to get a vector, and how many tokens on each side are its context.
 MIN_COUNT = 100
 WINDOW = 5
 

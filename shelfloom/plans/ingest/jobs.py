@@ -9,9 +9,9 @@ from shelfloom.functions.cells import header_column
 from shelfloom.operators import ingest
 from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
-from shelfloom.sources.csv_files import read_csv_cells, read_lines
+from shelfloom.sources.csv_files import MISSHAPEN_RECORD, read_csv_cells, read_lines
 from shelfloom.sources.outputs import OutputFolder
-from shelfloom.sources.schemas import DELIVERED_REVIEWS, PRODUCT_EXPORT
+from shelfloom.sources.schemas import DELIVERED_REVIEWS, PRODUCT_EXPORT, STRING, with_column
 from shelfloom.sources.tables import read_table
 
 
@@ -59,22 +59,23 @@ def load_product_export(
     """Load the product CSV export as a typed `products` table with real lists and maps.
 
     Every row is kept. A cell that cannot be read becomes null, and is counted and quarantined with
-    its asin and text. The returned rows list the maps' entries in written order, and name the
-    unreadable cells in `bad_columns`.
+    its asin and text. A record with the wrong number of fields is counted too, and the table keeps
+    its text. The returned rows list the maps' entries in written order, and name the unreadable
+    cells in `bad_columns`.
     """
     output = OutputFolder(spark, out_dir)
-    cells = read_csv_cells(spark, csv_path, PRODUCT_EXPORT, multi_line)
-    products = output.save_table("products", ingest.type_cells(cells, PRODUCT_EXPORT))
+    schema = with_column(PRODUCT_EXPORT, MISSHAPEN_RECORD, STRING)
+    typed = ingest.type_cells(read_csv_cells(spark, csv_path, schema, multi_line), schema)
+    products = output.save_table("products", typed, n_misshapen=F.count(MISSHAPEN_RECORD))
     unreadable = output.save_table(
         "unreadable_cells", products.rows.select("asin", F.inline("unreadable"))
     )
-    output.save_result(
-        "products", {"n_rows": products.n_rows, "n_unreadable_cells": unreadable.n_rows}
-    )
+    counts = {"n_rows": products.n_rows, "n_unreadable_cells": unreadable.n_rows}
+    output.save_result("products", {**counts, **products.metrics})
     return (
         products.rows.withColumns({name: F.map_entries(name) for name in ("salesrank", "related")})
         .withColumn("bad_columns", F.col("unreadable.column_name"))
-        .drop("unreadable")
+        .drop("unreadable", MISSHAPEN_RECORD)
     )
 
 

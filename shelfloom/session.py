@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing, without sorting the links, when all partitions of a side turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tree histograms and word vectors are shuffled as objects.

@@ -13,27 +13,20 @@ from pyspark.sql import types as T
 
 from shelfloom.operators.joins import lookup
 from shelfloom.sources import files
+from shelfloom.sources.schemas import as_struct, with_column
 from shelfloom.sources.tables import small_table
 
 INITIAL_VERSION = -1
 _PREFIX = "batch="
 
 
-def _with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(name, data_type)])
-
-
-def _struct_type(schema: T.StructType | str) -> T.StructType:
-    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 class AppendTable:
     """A table that grows by numbered batches, each written exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self._spark = spark
         self._path = path
-        self._schema = _struct_type(schema)
+        self._schema = as_struct(schema)
         self._known_finished: set[int] = set()
 
     def folder(self, batch: int) -> str:
@@ -66,7 +59,7 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in a `batch` column."""
-        schema = _with_column(self._schema, "batch", T.LongType())
+        schema = with_column(self._schema, "batch", T.LongType())
         if not batches:
             return small_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
@@ -89,8 +82,8 @@ class KeyedTable:
         key: str,
         snapshot_every: int = 16,
     ):
-        schema = _struct_type(schema)
-        change_schema = _with_column(schema, "_deleted", T.BooleanType())
+        schema = as_struct(schema)
+        change_schema = with_column(schema, "_deleted", T.BooleanType())
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", change_schema)
         self._columns = schema.names

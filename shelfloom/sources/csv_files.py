@@ -7,9 +7,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfloom.sources.schemas import as_text
 
+MISSHAPEN_RECORD = "misshapen_record"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -22,11 +26,16 @@ def read_csv_cells(
     """Read every cell as text, so that ids keep their zeros and bad values can be reported.
 
     Each file's header is checked against `schema`; without one, the header names the columns.
+    A record with too few or too many fields is padded or cut to fit. If the schema ends in a
+    `MISSHAPEN_RECORD` column, that column holds the whole text of such a record.
+
     With `multi_line`, quoted cells may hold line breaks, and each file is read by one task.
     Turn it off for exports without such cells, and large files are split too.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return (reader.schema(as_text(schema)) if schema else reader).csv(path)
+    if schema:
+        reader.schema(as_text(schema)).option("columnNameOfCorruptRecord", MISSHAPEN_RECORD)
+    return reader.csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -12,6 +12,16 @@ def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of the schema with one more column."""
+    return T.StructType([*schema.fields, T.StructField(name, data_type)])
+
+
+def as_struct(schema: T.StructType | str) -> T.StructType:
+    """A schema that may have been given as DDL text."""
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def as_text(schema: T.StructType) -> T.StructType:
     """The same columns, all of type string."""
     return _columns(**dict.fromkeys(schema.names, STRING))

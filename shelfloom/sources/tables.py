@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfloom.session import run_together
 from shelfloom.sources import files
-from shelfloom.sources.schemas import TABLES
+from shelfloom.sources.schemas import TABLES, as_struct
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,5 @@ def small_table(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: T.StructType | str
 ) -> DataFrame:
     """A table from a few records, such as a model's parameters, that needs no Python worker."""
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
+    schema = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -17,7 +17,7 @@ PRODUCTS = f"""{PRODUCT_HEADER}
 lines, one ""quote""\"
 {A2},NA,20,[['Books']],,"{{'also_viewed': ['{A1}', '{A3}', '0000000004']}}",Acme,
 {A3},Toy,60,"[[""Kids' Toys""]]",{{}},,Acme,
-0000000004, ,$5,[['Cut,,,N/A,
+0000000004, ,$5,[['Cut,,,N/A
 """
 REVIEWS = f"""review_id,reviewer_id,asin,overall,summary,review_text,review_time,received_at
 1,U1,{A1},5.0,Good,"It is
@@ -65,7 +65,7 @@ def test_product_export_becomes_a_catalog_and_a_quarantine(spark, tmp_path):
     assert by_asin[A1]["salesrank"] == [{"key": "z", "value": 9}, {"key": "a", "value": 1}]
     assert by_asin["0000000004"]["bad_columns"] == ["price", "categories"]
     assert read_table(spark, str(out), "products").count() == 4
-    assert saved(out, "products") == {"n_rows": 4, "n_unreadable_cells": 2}
+    assert saved(out, "products") == {"n_rows": 4, "n_unreadable_cells": 2, "n_misshapen": 1}
     assert_same_rows(
         spark.read.parquet(f"{out}/unreadable_cells.parquet").collect(),
         [("0000000004", "price", "$5"), ("0000000004", "categories", "[['Cut")],

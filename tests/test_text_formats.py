@@ -19,7 +19,7 @@ from tests.support.tables import assert_same_rows, records
 # Each example is a Spark job over many cells, so there are few of them and no shrinking.
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate])
 
-TRICKY = "'\"\\,[]{}: xu0n#\té文\x7f "
+TRICKY = "'\"\\,[]{}: xu0n#\té文\x00\x7f\ufeff "
 texts = st.text(TRICKY + "\n\r", max_size=8)
 
 
