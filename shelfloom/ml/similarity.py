@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.functions.vectors import is_nonzero
-from shelfloom.operators.arrow_batches import pack, rechunk, to_lists, to_matrix, unpack
+from shelfloom.operators.arrow_batches import pack, rechunk, to_lists, to_matrix, unpack, whole_runs
 from shelfloom.operators.ordering import top_per_group
 from shelfloom.sources.scratch import materialize
 
@@ -56,11 +56,6 @@ def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return columns, values
 
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(pairs, ["id"], [F.desc("similarity"), "neighbor"], k)
-    return best.select("id", "position", "neighbor", "similarity")
-
-
 def exact_neighbors(
     vectors: DataFrame, query_ids: DataFrame, k: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -95,7 +90,8 @@ def exact_neighbors(
             partial(_search_block, k), f"id {id_type}, neighbor {id_type}, similarity double"
         )
     )
-    return _ranked(best_of_blocks, k)
+    ranked = top_per_group(best_of_blocks, ["id"], [F.desc("similarity"), "neighbor"], k)
+    return ranked.select("id", "position", "neighbor", "similarity")
 
 
 def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -159,14 +155,14 @@ def approximate_neighbors(
             f"id {id_type}, neighbors array<{id_type}>, similarities array<double>",
         )
     )
-    # The finds travel as one row per id and order, and are merged without another shuffle.
-    merged = (
+    return (
         finds.repartition("id")
-        .select("id", "similarities", F.posexplode("neighbors").alias("place", "neighbor"))
-        .groupBy("id", "neighbor")
-        .agg(F.max(F.get("similarities", "place")).alias("similarity"))
+        .sortWithinPartitions("id")
+        .mapInArrow(
+            partial(_merge_finds, k),
+            f"id {id_type}, position int, neighbor {id_type}, similarity double",
+        )
     )
-    return _ranked(merged, k)
 
 
 def _add_sort_keys(
@@ -219,3 +215,25 @@ def _closest_others(unit: np.ndarray, k: int) -> np.ndarray:
         np.fill_diagonal(scores[:, start:], -np.inf)
         parts.append(_take_best(scores, k)[0])
     return np.vstack(parts)
+
+
+def _merge_finds(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `k` best distinct finds of each id, whose rows, one per order, come one after another."""
+    for batch in whole_runs(batches, "id"):
+        rows = pc.list_parent_indices(batch["neighbors"]).to_numpy()
+        owners = batch["id"].dictionary_encode().indices.to_numpy().astype(np.int64)[rows]
+        neighbors = pc.list_flatten(batch["neighbors"])
+        cosines = pc.list_flatten(batch["similarities"]).to_numpy()
+        pairs = owners << 32 | neighbors.dictionary_encode().indices.to_numpy()
+        _, distinct = np.unique(pairs, return_index=True)
+        ranked = distinct[np.lexsort((-cosines[distinct], owners[distinct]))]
+        positions = np.arange(1, len(ranked) + 1) - np.searchsorted(owners[ranked], owners[ranked])
+        best = ranked[positions <= k]
+        yield pa.record_batch(
+            {
+                "id": batch["id"].take(rows[best]),
+                "position": positions[positions <= k].astype(np.int32),
+                "neighbor": neighbors.take(best),
+                "similarity": cosines[best],
+            }
+        )

@@ -45,3 +45,15 @@ def rechunk(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             waiting, n_waiting = [rows], rows.num_rows
     if n_waiting:
         yield pa.concat_batches(waiting)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by a non-null `key`, in batches that never split a key."""
+    held_back = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held_back, batch])
+        last_run = pc.index(rows[key], rows[key][-1]).as_py()
+        held_back = [rows.slice(last_run)]
+        if last_run:
+            yield rows.slice(0, last_run)
+    yield from held_back

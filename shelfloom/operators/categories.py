@@ -76,7 +76,7 @@ def audience_estimates(products: DataFrame, reviews: DataFrame) -> DataFrame:
         "asin", "category", (F.col("category") == F.col("main_category")).alias("is_main")
     )
     sketches = materialize(
-        lookup(reviews, memberships, "asin", "inner")
+        lookup(reviews.select("asin", "reviewer_id"), memberships, "asin", "inner")
         .groupBy("category")
         .agg(
             F.count("*").alias("n_reviews"),

@@ -9,7 +9,7 @@ from shelfloom.functions.catalog import ID_LENGTH
 from shelfloom.functions.cells import is_missing, present
 from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import lookup
-from shelfloom.operators.links import all_links, listed_ids
+from shelfloom.operators.links import all_links, mark_listed
 from shelfloom.operators.ratings import product_ratings
 from shelfloom.operators.reshaping import stack
 
@@ -18,7 +18,7 @@ DANGLING, UNREFERENCED = "dangling", "unreferenced"
 
 def orphans(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Of a table with one row per asin, the rows that name no product. A null matches nothing."""
-    return counts.join(listed_ids(products), "asin", "left_anti")
+    return mark_listed(counts, products).where("NOT listed").drop("listed")
 
 
 def unreconciled_ids(rows: DataFrame, own_id: Column, linked_ids: Column) -> DataFrame:
@@ -91,9 +91,8 @@ def link_integrity(products: DataFrame) -> DataFrame:
         (2 * F.count_if(mutual)).alias("n_mutual"),
     )
     counts = ("n_links", "n_distinct", "n_dangling", "n_self", "n_mutual")
-    listed = listed_ids(products, "dst").withColumn("listed", F.lit(True))
     return (
-        per_target.join(listed, "dst", "left")
+        mark_listed(per_target, products, "dst")
         .withColumn("n_dangling", F.when(F.col("listed"), 0).otherwise(F.col("n_distinct")))
         .groupBy("relation")
         .agg(*(F.sum(name).alias(name) for name in counts))
@@ -115,11 +114,10 @@ def explain_orphans(reviews: DataFrame, products: DataFrame) -> DataFrame:
     attempts = orphans(counts, products).select(
         "*", F.posexplode(F.array(*repairs.values())).alias("attempt", "listed_as")
     )
-    listed = listed_ids(products, "listed_as").withColumn("listed", F.lit(True))
     found = F.min(F.when(F.col("listed"), F.struct("attempt", "listed_as")))
     unrepaired = F.when(is_missing(F.col("asin")), "missing").otherwise("unlisted")
     return (
-        attempts.join(listed, "listed_as", "left")
+        mark_listed(attempts, products, "listed_as")
         .groupBy("asin", "n_reviews")
         .agg(
             F.coalesce(F.get(F.lit(list(repairs)), found["attempt"]), unrepaired).alias("cause"),

@@ -58,12 +58,21 @@ def _salt(
         return spread, copied, []
     n_salts = _n_tasks(spread)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % n_salts).otherwise(0)
+    salt = F.when(is_hot | F.isnull(key), F.pmod(_scatter(spread, key), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return spread.withColumn(name, salt), copied.withColumn(name, every_salt), [name]
 
 
+def _scatter(rows: DataFrame, key: str) -> Column:
+    """A number that varies among the rows of a key but, unlike a random one, not between retries.
+
+    One more id column separates the rows of an input partition, and the partition's number
+    separates even identical rows.
+    """
+    ids = [name for name, kind in rows.dtypes if name != key and kind in ("string", "bigint")]
+    return F.hash(F.spark_partition_id(), *ids[:1])
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys, null included, that by a sample would fill over half of a shuffle partition."""
     n_tasks = _n_tasks(rows)

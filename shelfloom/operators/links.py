@@ -17,6 +17,16 @@ def listed_ids(products: DataFrame, name: str = "asin") -> DataFrame:
     return products.where(F.isnotnull("asin")).select(F.col("asin").alias(name)).distinct()
 
 
+def mark_listed(rows: DataFrame, products: DataFrame, key: str = "asin") -> DataFrame:
+    """Add `listed` to rows that are aggregated by `key`, saying whether the catalog has that id.
+
+    Spark would move a semi or anti join below the aggregation, and so shuffle the raw rows, hot
+    keys and all. It leaves an outer join where it is.
+    """
+    listed = listed_ids(products, key).withColumn("listed", F.lit(True))
+    return rows.join(listed, key, "left").withColumn("listed", F.isnotnull("listed"))
+
+
 def links(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:
     """One (src, dst) row per non-null element of one relation's lists. Repeats stay."""
     sources = products.where(F.isnotnull("asin"))
@@ -74,7 +84,7 @@ def neighbor_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Every list element counts once. An id outside the catalog has no rating, even if reviewed.
     """
-    ratings = product_ratings(reviews).join(listed_ids(products), "asin", "left_semi")
+    ratings = mark_listed(product_ratings(reviews), products).where("listed")
     ratings = ratings.select("asin", "meanRating")
     return (
         lookup(all_links(products), ratings.withColumnRenamed("asin", "dst"), "dst")

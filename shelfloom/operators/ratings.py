@@ -52,7 +52,7 @@ def best_sellers(products: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
     best = ranks.groupBy("bestSalesCategory", "asin").agg(F.min("rank").alias("bestSalesRank"))
     leaders = materialize(top_per_group(best, ["bestSalesCategory"], ["bestSalesRank", "asin"], k))
     # Stored, the leaders are known to be few, and other reviews are dropped right at the scan.
-    their_reviews = lookup(reviews, leaders.rows, "asin", "left_semi")
+    their_reviews = lookup(reviews.select("asin", "overall"), leaders.rows, "asin", "left_semi")
     return leaders.rows.join(product_ratings(their_reviews), "asin", "left").select(
         "bestSalesCategory", "position", "asin", "bestSalesRank", "meanRating", "countRating"
     )
