@@ -35,7 +35,8 @@ def pagerank(
     walks = graph.nodes.select("id", F.lit(1.0).alias(_mass(0)))
     stored_walks, totals = [walks], [float(graph.nodes.count())]
     for done in range(0, steps, STEPS_PER_JOB):
-        walks = walks.select("id", _mass(done))
+        # A node that one walk does not reach is reached by no longer one.
+        walks = walks.select("id", _mass(done)).where(F.col(_mass(done)) > 0)
         for length in range(done, min(done + STEPS_PER_JOB, steps)):
             walks = adjacency.extend(walks, _mass(length + 1), damping).drop(_mass(done))
         stored = materialize(walks, **{name: F.sum(name) for name in walks.columns[1:]})

@@ -30,7 +30,7 @@ _SIGNATURE_BITS = 128
 _ROWS_PER_TASK = 1_000_000
 
 # The scores of this many queries are held at a time, which keeps them in the processor's cache.
-_QUERIES_PER_PRODUCT = 48
+_QUERIES_AT_ONCE = 48
 
 
 def _directed(vectors: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         asked, offered = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
         # Equal vectors share one product, so that they tie exactly and their ids decide.
         directions, direction_of = np.unique(offered, axis=0, return_inverse=True)
-        for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
-            part = slice(start, start + _QUERIES_PER_PRODUCT)
+        for start in range(0, len(asked), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
             scores = (asked[part] @ directions.T).take(direction_of, axis=1)
             best[part], cosines[part] = _take_best(scores, shape[1])
     pairs = pa.table(
@@ -210,8 +210,8 @@ def _search_stretches(
 
 def _closest_others(unit: np.ndarray, k: int) -> np.ndarray:
     columns, parts = np.ascontiguousarray(unit.T), []
-    for start in range(0, len(unit), _QUERIES_PER_PRODUCT):
-        scores = unit[start : start + _QUERIES_PER_PRODUCT] @ columns
+    for start in range(0, len(unit), _QUERIES_AT_ONCE):
+        scores = unit[start : start + _QUERIES_AT_ONCE] @ columns
         np.fill_diagonal(scores[:, start:], -np.inf)
         parts.append(_take_best(scores, k)[0])
     return np.vstack(parts)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read and write no path of their own."""
+"""Transformations from DataFrames to DataFrames. They store nothing but scratch tables."""

@@ -133,7 +133,7 @@ def compare_catalogs(first: DataFrame, second: DataFrame, columns: Sequence[str]
     in which the crawls' rows do not hold the same set of values. Values are compared by digest, so
     long texts and lists stay out of the shuffle.
     """
-    digests = F.array(*(F.unhex(F.md5(F.to_json(F.struct(name)))) for name in columns))
+    digests = F.array(*(F.unhex(F.sha2(F.to_json(F.struct(name)), 256)) for name in columns))
     crawls = {"first": first, "second": second}
     cells = stack("crawl", {name: rows.select("asin", *columns) for name, rows in crawls.items()})
     values = (

@@ -1,6 +1,8 @@
 """The streaming jobs die in the middle of a batch, start again, and lose or double nothing."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -38,9 +40,10 @@ def out(tmp_path):
 def land(folder, table_name, deliveries):
     for rows in deliveries:
         number = len(os.listdir(folder))
-        path = f"{folder}/{number}.parquet"
-        pq.write_table(arrow_table(table_name, rows), path)
-        os.utime(path, (1e9 + number, 1e9 + number))
+        draft = f"{folder}/.draft"
+        pq.write_table(arrow_table(table_name, rows), draft)
+        os.utime(draft, (1e9 + number, 1e9 + number))
+        os.rename(draft, f"{folder}/{number}.parquet")
 
 
 def ids(table):
@@ -72,6 +75,26 @@ def test_streamed_ratings_equal_the_batch_job(spark, awkward_dir, landing, out,
     assert_same_rows(result.collect(), expected.collect())
 
 
+def test_with_an_interval_a_job_keeps_watching_until_it_is_stopped(spark, landing, out):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not os.path.exists(f"{out}/checkpoint/commits/{number}"):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    land(landing, "reviews", DELIVERIES[:1])
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(track_product_ratings, spark, landing, out, interval="1 second")
+        try:
+            wait_for_batch(0)
+            land(landing, "reviews", DELIVERIES[:1])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().collect() == [(awkward.A1, 2, 2, 5.0)]
+
+
 def test_monthly_figures_do_not_depend_on_batches(spark, awkward_dir, landing, out):
     land(landing, "reviews", reversed(DELIVERIES))
     with stop_while_writing("dangling_reviews", nth=2):

@@ -144,6 +144,16 @@ def test_one_training_row_makes_a_leaf(spark, tmp_path):
     assert rating_regression(spark, data_dir).first() == (None, None, 1, 0)
 
 
+def test_the_catalog_model_beats_any_single_split_on_price(spark, sample_dir, tmp_path):
+    predictions = catalog_rating_model(spark, sample_dir, str(tmp_path)).where("split = 'train'")
+    examples = spark.read.parquet(f"{tmp_path}/catalog_examples.parquet")
+    rows = predictions.join(examples, "asin").selectExpr("features[0]", "overall", "prediction")
+    prices, ratings, predicted = np.array(rows.collect()).T
+    by_price = greedy_predictions(prices[:, None], ratings, 1, prices[:, None])
+    assert rmse(ratings, predicted) < rmse(ratings, by_price)
+    assert len(examples.first().features) == 4 + 15 + 16
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_catalog_model_predicts_leaf_means_and_reloads(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)

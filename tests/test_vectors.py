@@ -13,7 +13,7 @@ from shelfloom.plans.tasks.jobs import QUERY_WORDS, title_embeddings
 from shelfloom.plans.titles.jobs import approx_similar_products, word_vectors_fit
 from shelfloom.sources.tables import read_table, read_tables, small_table
 from tests.support.brute_force import cosines, tokens, word_likeness
-from tests.support.tables import assert_same_rows, read_rows, records
+from tests.support.tables import assert_same_rows, read_rows, records, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,13 @@ def test_an_empty_vocabulary_is_no_error(spark, empty_dir):
     assert title_embeddings(spark, empty_dir).first() == (0, 0, [], [], [])
 
 
+def test_a_vocabulary_of_one_word_has_a_vector_and_no_synonyms(spark, tmp_path):
+    data_dir = write_tables(tmp_path, products_processed=[(None, "Black", "Books")] * 100)
+    (row,) = word_vectors_fit(spark, data_dir).collect()
+    assert row[:2] == ("black", 100) and any(row.vector)
+    assert title_embeddings(spark, data_dir).first() == (100, 1, [], [], [])
+
+
 def test_title_vectors_are_the_same_without_a_broadcast(spark, data_dir):
     titles, vectors = read_tables(spark, data_dir, "products_processed", "word_vectors")
     joined = with_title_vectors(titles, vectors, max_broadcast_words=0)
