@@ -26,6 +26,10 @@ GAIN_TOLERANCE = 1e-9
 _NODES = "node_id int, feature int, threshold double, n_rows bigint, prediction double"
 
 
+class NoExamplesError(ValueError):
+    """A tree was to be fitted to no examples at all."""
+
+
 @dataclass(frozen=True)
 class Node:
     """A node of a tree. The root is 1, and node i has the children 2i and 2i + 1.
@@ -55,6 +59,8 @@ def fit_tree(
     # The trainer reads its input three times before it has binned and cached it.
     vectors = examples.select(array_to_vector("features").alias("_vector"), "overall").persist()
     try:
+        if vectors.isEmpty():
+            raise NoExamplesError("There is no usable example to fit a tree to")
         return trainer.fit(vectors)
     finally:
         vectors.unpersist()

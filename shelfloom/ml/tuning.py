@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.ml.examples import fold
-from shelfloom.ml.trees import fit_and_save_tree, predict, read_nodes
+from shelfloom.ml.trees import NoExamplesError, fit_and_save_tree, predict, read_nodes
 from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
 from shelfloom.sources.scratch import scratch_folder
@@ -51,14 +51,15 @@ def sweep_depths(
     seed: int = DEFAULT_SEED,
 ) -> dict[str, DepthErrors]:
     """Fit trees of the given depths to `train`, and measure them on each named set of examples."""
-    if train.isEmpty():
-        return dict.fromkeys(held_out, DepthErrors(0, {}))
-    spark = train.sparkSession
     # Spark ML shows the predictions of inner nodes only in the saved form of a tree.
-    folder = scratch_folder(spark)
-    tree = fit_and_save_tree(train, f"{folder.path}/tree", max(depths), seed)
-    nodes = read_nodes(spark, f"{folder.path}/tree")
-    folder.remove()
+    folder = scratch_folder(train.sparkSession)
+    try:
+        tree = fit_and_save_tree(train, f"{folder.path}/tree", max(depths), seed)
+        nodes = read_nodes(train.sparkSession, f"{folder.path}/tree")
+    except NoExamplesError:
+        return dict.fromkeys(held_out, DepthErrors(0, {}))
+    finally:
+        folder.remove()
     predictions = {node.node_id: node.prediction for node in nodes}
     leaves = [node.node_id for node in nodes if node.feature is None]
 

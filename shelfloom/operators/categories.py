@@ -8,7 +8,7 @@ from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.moments import correlation, moments, paired, pool
 from shelfloom.operators.ratings import rating
-from shelfloom.operators.reshaping import stack
+from shelfloom.operators.reshaping import for_sketching, stack
 from shelfloom.sources.scratch import materialize
 
 # 2^14 registers give a distinct count with a relative standard error of 0.8%.
@@ -77,6 +77,7 @@ def audience_estimates(products: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     sketches = materialize(
         lookup(reviews.select("asin", "reviewer_id"), memberships, "asin", "inner")
+        .transform(for_sketching)
         .groupBy("category")
         .agg(
             F.count("*").alias("n_reviews"),

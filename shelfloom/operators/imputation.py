@@ -12,6 +12,7 @@ from shelfloom.operators.joins import lookup
 from shelfloom.operators.links import neighbor_prices
 from shelfloom.operators.quantiles import lower_quantile, sorted_values
 from shelfloom.operators.ratings import with_ratings
+from shelfloom.operators.reshaping import for_sketching
 from shelfloom.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ class PriceFills:
         """Measure both fills in one pass, once, so that every later use sees the same median."""
         price = single_precision(F.col("price"))
         median = F.percentile_approx(price, 0.5, QUANTILE_ACCURACY)
-        return cls(*products.agg(F.avg(price), median).first())
+        return cls(*for_sketching(products).agg(F.avg(price), median).first())
 
 
 def impute_products(products: DataFrame, fills: PriceFills | None = None) -> DataFrame:

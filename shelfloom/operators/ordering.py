@@ -12,6 +12,9 @@ from shelfloom.sources.tables import StoredTable
 # The most rows that one task is meant to put in order.
 ROWS_PER_SLICE = 500_000
 
+# Beyond this many slices they grow longer instead, as a shuffle cannot have any number of parts.
+MAX_SLICES = 50_000
+
 
 def running_totals(
     table: StoredTable,
@@ -29,7 +32,8 @@ def running_totals(
     if table.n_rows <= rows_per_slice:
         return _accumulate(table.rows, group, order, amounts)
 
-    ranged = table.rows.repartitionByRange(math.ceil(table.n_rows / rows_per_slice), *group, *order)
+    n_slices = min(math.ceil(table.n_rows / rows_per_slice), MAX_SLICES)
+    ranged = table.rows.repartitionByRange(n_slices, *group, *order)
     # Range boundaries come from a sample, so the slices are stored before they are used twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id())).rows
     # A struct key lets null groups match themselves.

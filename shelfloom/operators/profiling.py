@@ -10,7 +10,7 @@ from shelfloom.functions.cells import header_column, is_missing
 from shelfloom.functions.numeric import QUANTILE_ACCURACY, finite, percent
 from shelfloom.operators.moments import correlation, pairwise_moments
 from shelfloom.operators.quantiles import interpolated_quantile, sorted_values
-from shelfloom.operators.reshaping import one_row_each
+from shelfloom.operators.reshaping import for_sketching, one_row_each
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
 
@@ -99,7 +99,7 @@ def describe_approximately(rows: DataFrame, value: Column, group: Sequence[str]
 
     Each quartile is a value that occurs, within n / `QUANTILE_ACCURACY` positions of the true one.
     """
-    values = rows.select(*group, finite(value).alias("value"))
+    values = for_sketching(rows.select(*group, finite(value).alias("value")))
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
     return values.groupBy(*group).agg(
         F.count("value").alias("n"),

@@ -1,4 +1,4 @@
-"""Small helpers for the shape of reports."""
+"""Small helpers for the shape and layout of frames."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most partial sketches that one task is asked to merge.
+MAX_SKETCHES = 4096
+
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several frames with equal columns, after a `label` column naming their frame."""
@@ -17,3 +20,12 @@ def one_row_each(report: DataFrame, key: str, values: Sequence[str | int]) -> Da
     """The report's row for each of the given keys, or a row of nulls where it has none."""
     seed = report.sparkSession.range(1, numPartitions=1)
     return seed.select(F.explode(F.lit(list(values))).alias(key)).join(report, key, "left")
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All rows, without a shuffle, in at most `MAX_SKETCHES` partitions.
+
+    Each partition makes a sketch per group, and one task merges a group's sketches. With a
+    partition for each of a million file splits, that task would outlast the scan.
+    """
+    return rows.coalesce(MAX_SKETCHES)

@@ -46,7 +46,8 @@ def audit_csv_files(
     q1: the percentage of missing cells in each column of both tables.
     q2: the correlation of price and rating.
     q3: the mean, deviation, median and range of the prices.
-    q4: the number of products in each top category, largest first.
+    q4: the number of products in each top category, largest first. Malformed category cells are
+        left out, and their number is logged.
     q5: 1 if a review names no product.
     q6: 1 if a linked id is no product, or a product is never linked to.
 
@@ -64,8 +65,9 @@ def audit_csv_files(
         partial(_reduce_reviews, cells(reviews_csv, schemas.REVIEWS)),
         partial(_reduce_products, cells(products_csv, schemas.PRODUCT_EXPORT)),
     )
-    if n_malformed := products.metrics["n_malformed"]:
-        log.warning("%s has %d malformed category cells", products_csv, n_malformed)
+    n_malformed = products.metrics["n_malformed"]
+    level = logging.WARNING if n_malformed else logging.INFO
+    log.log(level, "%s has %d malformed category cells", products_csv, n_malformed)
     report = {
         "q1": {"reviews": _percentages(reviews), "products": _percentages(products)},
         **_answer_questions(reviews.rows, products.rows, drop_first, match_missing_ids),

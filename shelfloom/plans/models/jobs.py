@@ -34,9 +34,10 @@ def rating_tree_fit(
     """Fit and store the rating tree, and list the nodes of the stored tree as readable rules."""
     path = f"{OutputFolder(spark, out_dir).path}/rating_tree"
     examples = usable(read_table(spark, data_dir, "rating_train"))
-    if examples.isEmpty():
+    try:
+        trees.fit_and_save_tree(examples, path, depth)
+    except trees.NoExamplesError:
         return trees.node_table(spark, [])
-    trees.fit_and_save_tree(examples, path, depth)
     return trees.node_table(spark, trees.read_nodes(spark, path))
 
 

@@ -1,10 +1,13 @@
 """What the streaming jobs have in common."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,6 +49,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+    if n_late := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("%d rows landed behind the watermark and were taken for redeliveries", n_late)
 
 
 def advance_state(batch: DataFrame) -> None:

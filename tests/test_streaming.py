@@ -108,7 +108,7 @@ def test_monthly_figures_do_not_depend_on_batches(spark, awkward_dir, landing, o
 
 
 @pytest.mark.parametrize("finished", [False, True], ids=["during the write", "just after it"])
-def test_daily_figures_count_each_timely_review_once(spark, landing, out, finished):
+def test_daily_figures_count_each_timely_review_once(spark, landing, out, finished, caplog):
     land(landing, "reviews", DELIVERIES)
     # Clocks change in this zone on days that some of the reviews span.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
@@ -124,6 +124,7 @@ def test_daily_figures_count_each_timely_review_once(spark, landing, out, finish
     assert days[date(2024, 8, 2)] == (1, 0, 1, None)
     assert days[date(2024, 12, 31)] == (1, 0, 0, 2.0)
     assert ids(quality_tables(spark, out)[1]) == [4, 6, 17]
+    assert "behind the watermark" in caplog.text
 
 
 def test_streamed_scores_equal_batch_scores_by_the_first_model(

@@ -136,6 +136,8 @@ def test_without_training_rows_errors_are_null(spark, tmp_path):
     assert jobs.rating_regression_tuning(spark, data_dir).first() == (*[None] * 6, 0, 0, 1)
     assert jobs.rating_depth_cross_validation(spark, data_dir).first() == (5, 0, None, True)
     assert jobs.rating_tree_fit(spark, data_dir).collect() == []
+    with pytest.raises(trees.NoExamplesError):
+        jobs.rating_predictions(spark, data_dir)
 
 
 def test_one_training_row_makes_a_leaf(spark, tmp_path):
