@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +38,7 @@ def run_stream(
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(**trigger)
     )
-    # A query copies the session's settings when it starts, so the change need last no longer.
-    settings = stream.sparkSession.conf
-    usual_partitions = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, state_partitions or usual_partitions)
-    try:
-        query = writer.start()
-    finally:
-        settings.set(_PARTITIONS, usual_partitions)
+    query = _start(stream.sparkSession, writer, state_partitions)
     try:
         query.awaitTermination()
     finally:
@@ -54,6 +48,18 @@ def run_stream(
         log.warning("%d rows landed behind the watermark and were taken for redeliveries", n_late)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    if partitions is None:
+        return writer.start()
+    # A query copies the session's settings when it starts, so the change need last no longer.
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
+
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch whose output is stored already, since Spark still needs its state."""
     batch.write.format("noop").mode("append").save()
