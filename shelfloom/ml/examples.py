@@ -1,5 +1,7 @@
 """Labelled examples: rows of (example_id, features, overall)."""
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ def label() -> Column:
 
 
 def usable(examples: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """The examples that can be trained and tested on: sound features and a finite label."""
+    """The examples that can be trained and tested on: sound features and a finite label.
+
+    Features that come as Spark ML vectors are turned into arrays.
+    """
+    if isinstance(examples.schema["features"].dataType, VectorUDT):
+        vectors = examples.where(F.isnotnull("features"))
+        examples = vectors.withColumn("features", vector_to_array("features"))
     return examples.where(has_sound_features(n_features) & label().isNotNull())
 
 

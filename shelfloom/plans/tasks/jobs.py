@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfloom.ml.examples import N_FEATURES
 from shelfloom.plans.tasks import summaries
 from shelfloom.sources.tables import read_table, read_tables
 
@@ -54,15 +55,17 @@ def category_encoding(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summaries.summarize_category_encoding(rows, out_dir)
 
 
-def rating_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rating_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
     """Task 7: fit a rating tree of depth 5, and save its test error."""
     train, test = read_tables(spark, data_dir, "rating_train", "rating_test")
-    return summaries.summarize_regression(train, test, out_dir)
+    return summaries.summarize_regression(train, test, out_dir, n_features)
 
 
 def rating_depth_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Task 8: save how closely trees of four depths fit their training rows, and a test error."""
     train, test = read_tables(spark, data_dir, "rating_train", "rating_test")
-    return summaries.summarize_depths(train, test, out_dir)
+    return summaries.summarize_depths(train, test, out_dir, n_features)

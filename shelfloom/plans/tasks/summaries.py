@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.catalog import UNKNOWN_TITLE
 from shelfloom.functions.numeric import DEFAULT_SEED, rmse
 from shelfloom.ml.encoding import N_COMPONENTS, CategoryEncoder
-from shelfloom.ml.examples import is_held_out, usable
+from shelfloom.ml.examples import N_FEATURES, is_held_out, usable
 from shelfloom.ml.similarity import exact_neighbors
 from shelfloom.ml.trees import DEFAULT_DEPTH, fit_tree, predict
 from shelfloom.ml.tuning import DEPTHS, sweep_depths
@@ -113,10 +113,14 @@ def summarize_category_encoding(
 
 
 def summarize_regression(
-    train: DataFrame, test: DataFrame, out_dir: str | None, depth: int = DEFAULT_DEPTH
+    train: DataFrame,
+    test: DataFrame,
+    out_dir: str | None,
+    n_features: int = N_FEATURES,
+    depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
     """Task 7: the test error of one tree, beside that of always predicting the training mean."""
-    train, test, label = usable(train), usable(test), F.col("overall")
+    train, test, label = usable(train, n_features), usable(test, n_features), F.col("overall")
     n_train, train_mean = train.agg(F.count("*"), F.avg(label)).first()
     if n_train:
         scored = predict(fit_tree(train, depth), test)
@@ -132,14 +136,18 @@ def summarize_regression(
 
 
 def summarize_depths(
-    train: DataFrame, test: DataFrame, out_dir: str | None, seed: int = DEFAULT_SEED
+    train: DataFrame,
+    test: DataFrame,
+    out_dir: str | None,
+    n_features: int = N_FEATURES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Task 8: how closely trees of each depth fit a quarter of their own training rows.
 
     The quarter is not held out, so these errors fall with depth and cannot choose one. The test
     error is that of the default depth. To choose a depth, run `rating_regression_tuning`.
     """
-    spark, train, test = train.sparkSession, usable(train), usable(test)
+    spark, train, test = train.sparkSession, usable(train, n_features), usable(test, n_features)
     measured_on = {"valid": train.where(is_held_out(seed=seed)), "test": test}
     errors, n_train, n_test = run_together(
         spark, lambda: sweep_depths(train, measured_on, DEPTHS, seed), train.count, test.count

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from shelfloom.ml import trees
 from shelfloom.ml.examples import usable
@@ -13,6 +14,7 @@ from shelfloom.ml.tuning import DEPTHS, sweep_depths
 from shelfloom.plans.models import jobs
 from shelfloom.plans.models.catalog import catalog_rating_model, score_catalog
 from shelfloom.plans.tasks.jobs import rating_depth_report, rating_regression
+from shelfloom.plans.tasks.summaries import summarize_depths, summarize_regression
 from shelfloom.sources.tables import read_tables
 from tests.support.brute_force import greedy_predictions, is_sound, rmse, usable_examples
 from tests.support.tables import assert_same_rows, read_rows, write_tables
@@ -140,6 +142,14 @@ def test_without_training_rows_errors_are_null(spark, tmp_path):
         jobs.rating_predictions(spark, data_dir)
 
 
+def test_the_tasks_take_spark_ml_vectors_of_any_length(spark):
+    rows = [(1, Vectors.dense(0, 2), 5.0), (2, Vectors.sparse(2, {}), 1.0), (3, None, 3.0)]
+    examples = spark.createDataFrame(rows, ["example_id", "features", "overall"])
+    result = summarize_regression(examples, examples, None, n_features=2)
+    assert result.first() == (0.0, 2.0, 2, 2)
+    assert summarize_depths(examples, examples, None, n_features=2).first().test_rmse == 0.0
+
+
 def test_one_training_row_makes_a_leaf(spark, tmp_path):
     data_dir = write_tables(tmp_path, rating_train=[(1, [0.0] * 20, 4.0)])
     assert jobs.rating_tree_fit(spark, data_dir).collect() == [(1, None, None, 1, 4.0)]
