@@ -39,6 +39,10 @@ class DepthErrors:
             return None
         return math.sqrt(self.squared_errors[depth] / self.n_rows)
 
+    def named(self, prefix: str, depths: Sequence[int]) -> dict[str, float | None]:
+        """The `rmse` at each depth, under the name `<prefix>_rmse_depth_<depth>`."""
+        return {f"{prefix}_rmse_depth_{depth}": self.rmse(depth) for depth in depths}
+
     def best_depth(self) -> int | None:
         """The depth with the lowest error, ties to the shallower."""
         return min(sorted(self.squared_errors), key=self.rmse, default=None)

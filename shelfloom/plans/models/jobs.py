@@ -71,10 +71,7 @@ def rating_regression_tuning(
         test.count,
     )
     best_depth = errors["valid"].best_depth()
-    rmses = {
-        "test_rmse": errors["test"].rmse(best_depth),
-        **{f"valid_rmse_depth_{depth}": errors["valid"].rmse(depth) for depth in depths},
-    }
+    rmses = {"test_rmse": errors["test"].rmse(best_depth), **errors["valid"].named("valid", depths)}
     counts = {"n_train": n_train, "n_valid": n_valid, "n_test": n_test}
     result = {**rmses, "best_depth": best_depth, **counts}
     OutputFolder(spark, out_dir).save_result("rating_regression_tuning", result)

@@ -152,10 +152,8 @@ def summarize_depths(
     errors, n_train, n_test = run_together(
         spark, lambda: sweep_depths(train, measured_on, DEPTHS, seed), train.count, test.count
     )
-    rmses = {
-        "test_rmse": errors["test"].rmse(DEFAULT_DEPTH),
-        **{f"valid_rmse_depth_{depth}": errors["valid"].rmse(depth) for depth in DEPTHS},
-    }
+    test_rmse = errors["test"].rmse(DEFAULT_DEPTH)
+    rmses = {"test_rmse": test_rmse, **errors["valid"].named("valid", DEPTHS)}
     schema = ", ".join([*(f"{name} double" for name in rmses), "n_train bigint", "n_test bigint"])
     summary = small_table(spark, [{**rmses, "n_train": n_train, "n_test": n_test}], schema)
     return _save("task_8", summary, out_dir)

@@ -19,6 +19,9 @@ _DIALECT = {
 }
 _PARTS_FOLDER = "/file_name="
 
+# What Spark calls a partition folder whose value is the empty text.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_csv_cells(
     spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
@@ -51,6 +54,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     lines = reader.schema("value string").option("recursiveFileLookup", True).text(path)
     location = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(location, _PARTS_FOLDER, -1), "/", 1)
+    folder = F.replace(folder, F.lit(_EMPTY_NAME))
     # Spark reports paths as URIs, and the name in a partition folder is escaped once more.
     name = F.when(location.contains(_PARTS_FOLDER), _unescape(folder))
     name = _unescape(name.otherwise(F.col("_metadata.file_name")))

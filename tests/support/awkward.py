@@ -102,6 +102,7 @@ _LINES = {
     ],
     "50% a+b=c.csv": ['"review_id",reviewer_id,asin,overall,summary,unix_review_time', '"'],
     "header only.csv": [HEADER],
+    "": ["8,U8,A,1,No file name,9"],
 }
 REVIEW_LINES = [
     (100 * file_number + line_number, name, line)
