@@ -31,7 +31,7 @@ def lookup(
     """
     like = rows if like is None else like
     hot = [] if is_small(table) or is_small(like) else hot_keys(like, key)
-    rows, table, salt = _salt(rows, table, key, hot, "_salt")
+    rows, table, salt = _salt(rows, table, key, hot, unused_name("_salt", rows, table))
     return rows.join(table, [key, *salt], how).drop(*salt)
 
 
@@ -46,6 +46,14 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def _n_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -70,7 +78,7 @@ def _scatter(rows: DataFrame, key: str) -> Column:
     separates even identical rows.
     """
     ids = [name for name, kind in rows.dtypes if name != key and kind in ("string", "bigint")]
-    return F.hash(F.spark_partition_id(), *ids[:1])
+    return F.hash(F.spark_partition_id(), *[name for name in ids if name.isidentifier()][:1])
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
