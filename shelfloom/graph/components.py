@@ -9,6 +9,7 @@ edges at hand connect, not only direct neighbours, which makes the last passes v
 
 from collections.abc import Iterator
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfloom.graph.catalog_graph import Graph
 from shelfloom.operators.arrow_batches import rechunk
-from shelfloom.operators.joins import lookup
-from shelfloom.sources.scratch import materialize
+from shelfloom.operators.joins import hot_keys, lookup
+from shelfloom.sources.scratch import ScratchTable, materialize
 
 # How many edges a task holds at a time. It bounds memory and has no effect on the result.
 EDGES_PER_CHUNK = 1_000_000
@@ -26,37 +27,51 @@ EDGES_PER_CHUNK = 1_000_000
 
 def connected_components(graph: Graph, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """(id, component, component_size), ignoring direction. The lowest id names a component."""
-    passes, edges, contracted = [], graph.edges.select("src", "dst"), None
+    leaders = component_leaders(graph.edges, edges_per_chunk).rows
+    components = leaders.groupBy("leader").agg(
+        F.min("id").alias("component"), F.count("*").alias("component_size")
+    )
+    return graph.nodes.join(lookup(leaders, components, "leader"), "id", "left").select(
+        "id",
+        F.coalesce("component", "id").alias("component"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+    )
+
+
+def component_leaders(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> ScratchTable:
+    """(id, leader) for the ends of stored (src, dst) edges. Connected nodes share a leader."""
+    passes, edges, contracted = [], edges.select("src", "dst"), None
     while contracted is None or contracted.n_rows:
-        passes.append(materialize(_choose_leaders(edges, len(passes), edges_per_chunk)).rows)
-        spent, contracted = contracted, materialize(_contract(edges, passes[-1]))
+        passes.append(materialize(_choose_leaders(edges, len(passes), edges_per_chunk)))
+        spent, contracted = contracted, materialize(_contract(edges, passes[-1].rows))
         edges = contracted.rows
         if spent:
             spent.discard()
+    contracted.discard()
 
     # Going from the last and smallest pass to the first keeps the total work linear.
-    labels = passes.pop()
-    for earlier in [*reversed(passes), graph.nodes.select("id", F.col("id").alias("leader"))]:
-        labels = materialize(_follow(earlier, "leader", labels)).rows
-    components = labels.groupBy("leader").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(labels, components, "leader").drop("leader")
+    leaders = passes.pop()
+    for earlier in reversed(passes):
+        later, leaders = leaders, materialize(_follow(earlier.rows, "leader", leaders.rows))
+        earlier.discard()
+        later.discard()
+    return leaders
 
 
 def _follow(
-    rows: DataFrame, column: str, leaders: DataFrame, like: DataFrame | None = None
+    rows: DataFrame, column: str, leaders: DataFrame, hot: list[Any] | None = None
 ) -> DataFrame:
     """Replace the ids in a column by their leaders. An id without one stays."""
     return (
-        lookup(rows, leaders.toDF(column, "_leader"), column, like=like)
+        lookup(rows, leaders.toDF(column, "_leader"), column, hot=hot)
         .withColumn(column, F.coalesce("_leader", column))
         .select(*rows.columns)
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = _follow(_follow(edges, "src", leaders), "dst", leaders, like=edges)
+    hot = hot_keys(edges, "src", "dst")
+    merged = _follow(_follow(edges, "src", leaders, hot), "dst", leaders, hot)
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return merged.where("src != dst").select(*ends).distinct()
 
@@ -89,7 +104,7 @@ def _propose_leaders(
         by_rank = np.argsort(ranks)
         src, dst = np.split(np.argsort(by_rank)[codes], 2)
         sources = np.unique(src)
-        leaders = by_rank[_lowest_connected(src, dst, len(ranks))[sources]]
+        leaders = by_rank[lowest_connected(src, dst, len(ranks))[sources]]
         yield pa.record_batch(
             {
                 "id": ends.dictionary.take(by_rank[sources]),
@@ -99,7 +114,7 @@ def _propose_leaders(
         )
 
 
-def _lowest_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is connected to."""
     root = np.arange(n_nodes)
     while len(src):

@@ -16,21 +16,29 @@ _SAMPLE_BYTES_PER_TASK = 512 << 10
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    like: DataFrame | None = None,
+    hot: list[Any] | None = None,
 ) -> DataFrame:
     """Join `table` onto `rows` by a shared column, spreading hot keys of `rows` over all tasks.
 
     `how` is "left", "inner", "left_semi" or "left_anti". The rows of a hot or null key are salted,
     and a hot key's matches are copied to every salt. The result never depends on which keys count
     as hot. Finding them costs a scan of the key column, so where `rows` is dear to compute, name a
-    cheaper frame whose keys are distributed `like` its own.
+    cheaper frame whose keys are distributed `like` its own. Where several joins go by the same
+    keys, find them once with `hot_keys` and pass them as `hot`.
 
     Adaptive execution alone is not enough here. It cannot split a join onto an aggregate by the
     same key, and it judges by compressed size, which hides a key whose rows all look alike.
     Nothing is forced into a broadcast: Spark picks one only when it finds a side small enough.
     """
-    like = rows if like is None else like
-    hot = [] if is_small(table) or is_small(like) else hot_keys(like, key)
+    if is_small(table):
+        hot = []
+    elif hot is None:
+        hot = hot_keys(rows if like is None else like, key)
     rows, table, salt = _salt(rows, table, key, hot, unused_name("_salt", rows, table))
     return rows.join(table, [key, *salt], how).drop(*salt)
 
@@ -81,12 +89,25 @@ def _scatter(rows: DataFrame, key: str) -> Column:
     return F.hash(F.spark_partition_id(), *[name for name in ids if name.isidentifier()][:1])
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The keys, null included, that by a sample would fill over half of a shuffle partition."""
-    n_tasks = _n_tasks(rows)
+def hot_keys(rows: DataFrame, *keys: str) -> list[Any]:
+    """The keys, null included, that by a sample would fill over half of a shuffle partition.
+
+    Given several columns of one type, it finds in one scan the keys that are hot in any of them. A
+    small table has none.
+    """
+    if is_small(rows):
+        return []
     size = input_bytes(rows)
-    fraction = min(1.0, n_tasks * _SAMPLE_BYTES_PER_TASK / size) if size else 1.0
-    sample = rows.select(key).sample(fraction, seed=0)
-    # The rollup adds the size of the sample, which sorts first.
-    counts = sample.rollup(key).count().orderBy(F.desc("count"), key).take(MAX_HOT_KEYS + 1)
-    return [value for value, n in counts[1:] if 2 * n_tasks * n > counts[0]["count"]]
+    fraction = min(1.0, _n_tasks(rows) * _SAMPLE_BYTES_PER_TASK / size) if size else 1.0
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    values = sample.select(F.explode(F.array(*keys)).alias("key"), F.lit(1).alias("n_rows"))
+    return heavy_keys(values, "key", "n_rows", 0.5 / len(keys))
+
+
+def heavy_keys(rows: DataFrame, key: str, weight: str, partitions: float = 0.5) -> list[Any]:
+    """The keys whose share of the total weight is more than so many shuffle partitions."""
+    # The rollup adds the total, which sorts first.
+    totals = rows.rollup(key).agg(F.sum(weight).alias("total"))
+    heaviest = totals.orderBy(F.desc("total"), key).take(MAX_HOT_KEYS + 1)
+    least = partitions / _n_tasks(rows)
+    return [value for value, total in heaviest[1:] if total > least * heaviest[0]["total"]]
