@@ -31,6 +31,11 @@ def uniform(purpose: str, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *columns), 11) / float(1 << 53)
 
 
+def bounded_sample(rows: DataFrame, n_rows: int) -> DataFrame:
+    """About `n_rows` rows or fewer, chosen by their content, so copies come once or not at all."""
+    return rows.where(uniform("sample", *rows.columns) * rows.count() < n_rows).distinct()
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal. `lit` would make one call to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -49,6 +54,19 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def carried(rows: DataFrame, *columns: str) -> DataFrame:
+    """Only the named columns, beside a copy of the row that no operator's output can touch."""
+    return rows.select(*columns, F.struct("*").alias("_row"))
+
+
+def restored(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The rows as they were `carried`, but for the given columns."""
+    row = F.col("_row")
+    for name, value in changes.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("_row")).select("_row.*")
+
+
 def join_stored(
     rows: DataFrame, table: StoredTable, key: str, how: str, like: DataFrame | None = None
 ) -> DataFrame:

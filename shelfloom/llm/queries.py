@@ -1,13 +1,29 @@
 """Jobs that apply one corpus operator each to the whole of its table in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.decontamination import with_contamination
+from shelfloom.llm.domains import DomainClassifier, fit_domain_classifier
+from shelfloom.llm.jaccard_join import find_duplicates
 from shelfloom.llm.language_id import fit_language_models, with_language
+from shelfloom.llm.language_model import fit_language_model, score_documents
+from shelfloom.llm.mixing import (
+    Mixture,
+    fit_mixture,
+    tempered_targets,
+    with_copies,
+    with_memberships,
+)
+from shelfloom.llm.personal_data import IDENTIFIER_KINDS, with_sanitised_text
 from shelfloom.llm.quality import fit_quality_model, with_quality
+from shelfloom.llm.secret_scan import PATTERN_KINDS, with_secrets
+from shelfloom.llm.spans import listing
 from shelfloom.llm.tables import read_corpus_table, read_documents
 from shelfloom.llm.url_filter import ALLOW, BLOCK, rule_table, with_url_verdicts
+from shelfloom.sources.scratch import ScratchTable, materialize
 
 # The crawl's standing rules, as (verdict, host, path).
 URL_RULES = (
@@ -18,6 +34,8 @@ URL_RULES = (
     (BLOCK, "com", "/de/"),
 )
 GOOD_QUALITY_SCORE = 0.7
+# In a balanced mix, the weight of a source or language is this power of its size.
+BALANCE_EXPONENT = 0.5
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +59,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal identifiers, or terms that disclose one."""
+    found = with_sanitised_text(read_documents(spark, data_dir))
+    return found.select("doc_id", *_span_report(F.col("personal_data"), IDENTIFIER_KINDS))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. A quarter of them is held out of training."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
@@ -50,6 +74,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to sample each document for a mix that evens out sources and languages."""
+    classifier, members, mixture = fit_balanced_mix(read_documents(spark, data_dir))
+    domains = F.lit(classifier.domains).cast("array<string>")
+    rated = with_copies(members.rows, mixture)
+    return rated.withColumn("posteriors", F.map_from_arrays(domains, "posteriors"))
+
+
+def fit_balanced_mix(docs: DataFrame) -> tuple[DomainClassifier, ScratchTable, Mixture]:
+    """A classifier learned from `lang`, every document's memberships, and the balancing rates."""
+    classifier = fit_domain_classifier(docs, "lang")
+    members = materialize(
+        with_memberships(docs, classifier).select("doc_id", "source", "n_tokens", "posteriors")
+    )
+    targets = tempered_targets(members.rows, len(classifier.domains), BALANCE_EXPONENT)
+    return classifier, members, fit_mixture(members.rows, targets)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, where texts link if they share 90% of their word triples."""
+    docs = read_documents(spark, data_dir)
+    return find_duplicates(docs, shingle_words=3, min_percent=90).membership()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document. A tenth of them is held out of training."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, or tokens that look randomly drawn."""
+    found = with_secrets(read_documents(spark, data_dir))
+    return found.select("doc_id", *_span_report(F.col("secrets"), PATTERN_KINDS))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good. A quarter of the labels is held out of training."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
@@ -62,6 +131,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _span_report(spans: Column, pattern_kinds: Sequence[str]) -> list[Column]:
+    """The counts and a digest of the spans that patterns found, and a listing of all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    return [
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in pattern_kinds),
+        F.sha2(listing(of_kind(*pattern_kinds)), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+    ]
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
