@@ -8,14 +8,14 @@ tables, so scoring walks no tree, and every table can be read as the effect of i
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.frames import with_fields
+from shelfloom.llm.frames import uniform, with_fields
 from shelfloom.llm.text_batches import per_text
 from shelfloom.llm.text_statistics import STATISTICS, text_statistics
 from shelfloom.operators.arrow_batches import pack, unpack
@@ -23,7 +23,6 @@ from shelfloom.operators.arrow_batches import pack, unpack
 MAX_EXAMPLES = 50_000
 
 Term = tuple[int, ...]
-Box = tuple[slice, ...]
 
 
 @dataclass(frozen=True)
@@ -78,9 +77,11 @@ def fit_quality_model(
     or another value are ignored, those of one key are averaged, and repeated documents count once.
     Without any example the model scores every text 0.5.
     """
+    usable = labels.select(key, F.col(label).cast("double")).toDF("key", "label")
+    usable = usable.where("key IS NOT NULL AND label IN (0, 1)")
+    (n_keys,) = usable.agg(F.approx_count_distinct("key")).first()
     chosen = (
-        labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
-        .where("key IS NOT NULL AND label IN (0, 1)")
+        usable.where(uniform("sample", "key") * n_keys < max_examples)
         .groupBy("key")
         .agg(F.avg("label").alias("label"))
         .orderBy(F.xxhash64("key"), "key")
@@ -175,34 +176,44 @@ def _histograms(
 
 
 def _tree(histograms: np.ndarray, boosting: Boosting) -> tuple[np.ndarray, float]:
-    """A greedy tree as its Newton step for every cell, and how much it would lower the loss."""
-    leaves = [tuple(slice(0, size) for size in histograms.shape[:-1])]
-    for _ in range(boosting.tree_depth):
-        leaves = [half for leaf in leaves for half in _split(histograms, leaf, boosting.penalty)]
+    """A shallow tree as its Newton step for every cell, and how much it would lower the loss."""
+    if histograms.ndim == 3:
+        leaves = _best_cross(histograms, boosting.penalty)
+    else:
+        leaves = [slice(0, len(histograms))]
+        for _ in range(boosting.tree_depth):
+            leaves = [half for leaf in leaves for half in _cut(histograms, leaf, boosting.penalty)]
     steps, gain = np.zeros(histograms.shape[:-1]), 0.0
     for leaf in leaves:
-        residual, curvature = histograms[leaf].reshape(-1, 2).sum(axis=0)
-        steps[leaf] = residual / (curvature + boosting.penalty)
-        gain += residual**2 / (curvature + boosting.penalty)
+        sums = histograms[leaf].reshape(-1, 2).sum(axis=0)
+        steps[leaf] = sums[0] / (sums[1] + boosting.penalty)
+        gain += _worth(sums, boosting.penalty)
     return steps, gain
 
 
-def _split(histograms: np.ndarray, leaf: Box, penalty: float) -> list[Box]:
-    """The two halves of the best cut through a box of cells, or the box if no cut gains."""
+def _cut(histograms: np.ndarray, leaf: slice, penalty: float) -> list[slice]:
+    """The two halves of the best cut through a range of bins, or the range if no cut gains."""
+    below = np.cumsum(histograms[leaf], axis=0)
+    gains = _worth(below, penalty) + _worth(below[-1] - below, penalty)
+    cut = leaf.start + int(gains.argmax()) + 1
+    return [slice(leaf.start, cut), slice(cut, leaf.stop)] if cut < leaf.stop else [leaf]
 
-    def worth(sums: np.ndarray) -> np.ndarray:
-        return sums[..., 0] ** 2 / (sums[..., 1] + penalty)
 
-    best, best_gain = [leaf], 0.0
-    for axis, side in enumerate(leaf):
-        others = tuple(other for other in range(len(leaf)) if other != axis)
-        running = np.cumsum(histograms[leaf].sum(axis=others), axis=0)
-        gains = worth(running) + worth(running[-1] - running) - worth(running[-1])
-        if gains.max() > best_gain:
-            cut, best_gain = side.start + int(gains.argmax()) + 1, gains.max()
-            halves = slice(side.start, cut), slice(cut, side.stop)
-            best = [(*leaf[:axis], half, *leaf[axis + 1 :]) for half in halves]
-    return best
+def _best_cross(histograms: np.ndarray, penalty: float) -> list[tuple[slice, slice]]:
+    """The four quadrants of the best two cuts, one through each feature.
+
+    They are chosen together, because of a pure interaction neither cut gains anything alone.
+    """
+    both = histograms.cumsum(axis=0).cumsum(axis=1)
+    first, second = both[:, -1:], both[-1:]
+    quadrants = both, first - both, second - both, both[-1, -1] - first - second + both
+    gains = sum(_worth(sums, penalty) for sums in quadrants)
+    cuts = np.unravel_index(gains.argmax(), gains.shape)
+    return list(product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)))
+
+
+def _worth(sums: np.ndarray, penalty: float) -> np.ndarray:
+    return sums[..., 0] ** 2 / (sums[..., 1] + penalty)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
