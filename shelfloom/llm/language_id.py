@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm.frames import constant, uniform, whole_text, with_fields
@@ -30,8 +30,8 @@ MAX_NGRAMS = 1_000_000
 MAX_LANGUAGES = 1_000
 FALSE_REJECTION_RATE = 0.005
 
-_CALIBRATION_SHARE = 0.2
-_MIN_CALIBRATION_DOCS = 10
+_MIN_CALIBRATION_DOCS = 20
+_NORMAL_QUARTILE_RANGE = 1.349
 # The variance of a text's cross-entropy falls with its length, but hardly beyond this many
 # characters, because topics differ. It is never taken to be under the floor, in squared bits.
 _STEADY_CHARS = 1_000
@@ -124,9 +124,12 @@ def fit_language_models(
     """Learn from a sample of about `docs_per_language` documents of each label.
 
     Rows with a null label or without a letter teach nothing, and copies count once. The models
-    keep the `max_ngrams` most frequent n-grams, which bounds their size. A fifth of each language's
-    sample is set aside to calibrate rejection; a language with too few documents for that never
-    rejects. More than `MAX_LANGUAGES` labels are an error.
+    keep the `max_ngrams` most frequent n-grams, which bounds their size. More than `MAX_LANGUAGES`
+    labels are an error.
+
+    Each half of the sample is first scored by models of the other half. That exposes mislabelled
+    documents, which are then left out, and calibrates rejection on the rest. A language with too
+    few documents for this never rejects.
     """
     labelled = docs.select(F.col(label).cast("string"), whole_text(text)).toDF("lang", "text")
     labelled = labelled.where("lang IS NOT NULL")
@@ -134,29 +137,22 @@ def fit_language_models(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values, so it names no languages")
     size = constant(sizes, "map<string, bigint>")[F.col("lang")]
-    calibrates = (uniform("calibration", "text") < _CALIBRATION_SHARE) & (
-        size * _CALIBRATION_SHARE >= _MIN_CALIBRATION_DOCS
-    )
     sampled = labelled.where(uniform("sample", "text") * size < docs_per_language).distinct()
-    sample = materialize(sampled.withColumn("calibrates", calibrates).sortWithinPartitions("lang"))
-
-    counts = (
-        sample.rows.mapInArrow(
-            partial(_count_ngrams, order=order),
-            "lang string, ngram binary, n bigint, n_aside bigint",
-        )
-        .groupBy("lang", "ngram")
-        .agg(F.sum("n").alias("n"), F.sum("n_aside").alias("n_aside"))
-        .orderBy(F.desc("n"), "lang", "ngram")
-        .limit(max_ngrams)
-        .toArrow()
-    )
+    halved = sampled.withColumn("in_first", uniform("half", "text") < 0.5)
+    sample = materialize(halved.sortWithinPartitions("lang"))
+
+    counts = _counts(sample.rows, order, max_ngrams)
+    halves = counts["n_first"], pc.subtract(counts["n"], counts["n_first"])
+    judged = materialize(_cross_scored(sample.rows, [_estimate(counts, n, order) for n in halves]))
+    typical = judged.rows.where(_is_typical(judged.rows))
+    if typical.count() < judged.n_rows:
+        counts = _counts(typical, order, max_ngrams)
     models = _estimate(counts, counts["n"], order)
-    unaware = _estimate(counts, pc.subtract(counts["n"], counts["n_aside"]), order)
-    for language, mean_bits, variance in _calibration(unaware, sample.rows.where("calibrates")):
-        model = models.by_language[language]
-        models.by_language[language] = replace(model, mean_bits=mean_bits, variance=variance)
+    for language, mean_bits, variance in _moments(typical):
+        if model := models.by_language.get(language):
+            models.by_language[language] = replace(model, mean_bits=mean_bits, variance=variance)
     sample.discard()
+    judged.discard()
     return models
 
 
@@ -216,21 +212,40 @@ def _estimate(ngrams: pa.Table, counts: pa.ChunkedArray, order: int) -> Language
     return LanguageModels(order, len(alphabet), by_language)
 
 
-def _calibration(models: LanguageModels, unseen: DataFrame) -> list[tuple[str, float, float]]:
-    """(language, mean, variance) of the cross-entropy of long texts that the models did not see."""
+def _cross_scored(sample: DataFrame, halves: list[LanguageModels]) -> DataFrame:
+    """Add each text's `length`, and its `bits` under the other half's model of its language."""
+    named = {
+        f"{in_first}/{language}": model
+        for in_first, half in zip(("true", "false"), halves)
+        for language, model in half.by_language.items()
+    }
+    both = LanguageModels(halves[0].order, max(half.alphabet_size for half in halves), named)
 
     def measure(texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
-        bits, lengths = models.cross_entropies(texts)
+        bits, lengths = both.cross_entropies(texts)
         return {"bits": pa.array(bits.tolist()), "length": lengths}
 
-    columns = {language: place for place, language in enumerate(models.by_language)}
-    bits = F.get("bits", constant(columns, "map<string, int>")[F.col("lang")])
-    weight = F.col("length") / (F.col("length") + _STEADY_CHARS)
-    moments = (
-        with_fields(unseen, per_text(measure, "bits array<double>, length bigint", "text"))
-        .groupBy("lang")
-        .agg(F.count_if(weight * bits > 0), *(F.sum(weight * bits**power) for power in range(3)))
-    )
+    places = constant({name: place for place, name in enumerate(named)}, "map<string, int>")
+    own = F.get("bits", places[F.concat_ws("/", ~F.col("in_first"), "lang")])
+    measured = with_fields(sample, per_text(measure, "bits array<double>, length bigint", "text"))
+    return measured.withColumn("bits", F.when(F.col("length") > 0, own))
+
+
+def _is_typical(judged: DataFrame) -> Column:
+    """Whether a text would be accepted by its language's quartiles, which outliers cannot move."""
+    quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75])
+    languages = judged.groupBy("lang").agg(F.count("bits"), quartiles).collect()
+    known = {language: found for language, n, found in languages if n >= _MIN_CALIBRATION_DOCS}
+    own = constant(known, "map<string, array<double>>")[F.col("lang")]
+    variance = F.greatest(((own[2] - own[0]) / _NORMAL_QUARTILE_RANGE) ** 2, F.lit(_VARIANCE_FLOOR))
+    excess = F.greatest(F.col("bits") - own[1], F.lit(0.0))
+    return _steadiness() * excess**2 <= variance * (1 / FALSE_REJECTION_RATE - 1)
+
+
+def _moments(judged: DataFrame) -> list[tuple[str, float, float]]:
+    """(language, mean, variance) of the cross-entropy of long texts that a model did not see."""
+    sums = (F.sum(_steadiness() * F.col("bits") ** power) for power in range(3))
+    moments = judged.groupBy("lang").agg(F.count("bits"), *sums)
     return [
         (language, first / total, max((second - first**2 / total) / (n - 1), _VARIANCE_FLOOR))
         for language, n, total, first, second in moments.collect()
@@ -238,19 +253,37 @@ def _calibration(models: LanguageModels, unseen: DataFrame) -> list[tuple[str, f
     ]
 
 
+def _steadiness() -> Column:
+    """The variance of a very long text as a share of that of a text of this `length`."""
+    return F.col("length") / (F.col("length") + _STEADY_CHARS)
+
+
+def _counts(sample: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+    columns = "lang string, ngram binary, n bigint, n_first bigint"
+    return (
+        sample.select("lang", "in_first", "text")
+        .mapInArrow(partial(_count_ngrams, order=order), columns)
+        .groupBy("lang", "ngram")
+        .agg(F.sum("n").alias("n"), F.sum("n_first").alias("n_first"))
+        .orderBy(F.desc("n"), "lang", "ngram")
+        .limit(max_ngrams)
+        .toArrow()
+    )
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Per language, how often each n-gram occurs in all texts and in those set aside."""
+    """Per language, how often each n-gram occurs in all texts and in the first half."""
     for batch in sliced(batches):
         for language in batch["lang"].unique():
             own = batch.filter(pc.equal(batch["lang"], language))
             ngrams, codes, bounds = _ngrams(own["text"], order)
-            aside = np.repeat(own["calibrates"].to_numpy(False), np.diff(bounds))
+            in_first = np.repeat(own["in_first"].to_numpy(False), np.diff(bounds))
             yield pa.record_batch(
                 {
                     "lang": pa.repeat(language, len(ngrams)),
                     "ngram": pack(ngrams),
                     "n": np.bincount(codes, minlength=len(ngrams)),
-                    "n_aside": np.bincount(codes[aside], minlength=len(ngrams)),
+                    "n_first": np.bincount(codes[in_first], minlength=len(ngrams)),
                 }
             )
 
