@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfloom.graph.catalog_graph import Graph
 from shelfloom.operators.joins import lookup
 from shelfloom.sources.scratch import materialize
+from shelfloom.sources.sizes import is_small
 
 # Steps between two stored results: longer chains save writes but take longer to plan and to redo.
 STEPS_PER_JOB = 5
@@ -43,6 +44,7 @@ def pagerank(
         walks = stored.rows
         totals += [stored.metrics[name] or 0.0 for name in walks.columns[1:]]
         stored_walks.append(walks)
+    adjacency.release()
 
     weights = {_mass(length): weight for length, weight in enumerate(_walk_weights(totals))}
 
@@ -70,7 +72,8 @@ class _Adjacency:
 
     A step joins one mass to each row and adds up the shares within each task before it shuffles
     them. So a node with many sources costs nothing extra, and one with many targets is spread
-    over tasks by its pieces, of about `targets_per_row` targets each.
+    over tasks by its pieces, of about `targets_per_row` targets each. The rows are partitioned and
+    sorted for that join once, and cached; a lost part is rebuilt from the stored table.
     """
 
     def __init__(self, edges: DataFrame, targets_per_row: int):
@@ -88,6 +91,14 @@ class _Adjacency:
             .agg(F.collect_list("dst").alias("targets"))
             .selectExpr("id", "piece", "coalesce(degree, size(targets)) AS out_degree", "targets")
         ).rows
+        keys = ["id", "piece"] if self._split.n_rows else ["id"]
+        arranged = self.rows.repartition(*keys).sortWithinPartitions(*keys)
+        # A small table is broadcast instead.
+        self._joinable = self.rows if is_small(self.rows) else arranged.persist()
+
+    def release(self) -> None:
+        """Free the cache. `rows` stays readable."""
+        self._joinable.unpersist()
 
     def extend(self, walks: DataFrame, name: str, damping: float) -> DataFrame:
         """Add the column `name`, which is the last column of `walks` taken one step further.
@@ -98,9 +109,9 @@ class _Adjacency:
         if self._split.n_rows:
             pieces = F.expr("explode(sequence(0, coalesce(n_pieces, 1) - 1))")
             copies = walks.join(self._split.rows, "id", "left").withColumn("piece", pieces)
-            joined = copies.join(self.rows, ["id", "piece"], "left")
+            joined = copies.join(self._joinable, ["id", "piece"], "left")
         else:
-            joined = walks.join(self.rows, "id", "left")
+            joined = walks.join(self._joinable, "id", "left")
         messages = joined.selectExpr(
             "posexplode(concat(array(id), coalesce(targets, array()))) AS (place, id)",
             "coalesce(piece, 0) = 0 AS is_first_piece",

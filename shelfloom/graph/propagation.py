@@ -1,85 +1,46 @@
 """Filling missing node values from neighbours, wave by wave."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
-from statistics import fmean
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.graph.catalog_graph import Graph
-from shelfloom.operators.joins import lookup
-from shelfloom.sources.scratch import ScratchTable, materialize
+from shelfloom.operators.joins import hot_keys, lookup
+from shelfloom.sources.scratch import materialize, scratch_folder
+from shelfloom.sources.tables import write_table
 
-# Once the waves have left no more open edges than this, one task finishes them.
-MAX_TAIL_EDGES = 500_000
 
-
-def propagate_values(graph: Graph, max_tail_edges: int = MAX_TAIL_EDGES) -> DataFrame:
+def propagate_values(graph: Graph) -> DataFrame:
     """(id, value, wave) for every node; both are null for a node that no value reaches.
 
     Known values are wave 0. In each later wave, a node without a value takes the mean of its
     targets that got theirs earlier. Values never change once set, and waves go on until one fills
     nothing.
 
-    Only the edges that leave unfilled nodes are carried along, so the work shrinks quickly. What
-    lingers is thin chains that would cost a job per link; these are finished by a single task
-    as soon as they are known to be few.
+    The edges of unfilled nodes are stored once. A node that is still unfilled can only be offered
+    values by the wave just before, so each wave joins just those nodes to the edges and adds one
+    partition to a table. As waves shrink, Spark broadcasts them and the edges stay where they are.
     """
-    value = F.col("value")
+    value, hot = F.col("value"), hot_keys(graph.edges, "src", "dst")
     unfilled = graph.nodes.where(value.isNull()).select(F.col("id").alias("src"))
-    open_edges = _store(lookup(graph.edges, unfilled, "src", "left_semi"))
-    waves = [graph.nodes.where(value.isNotNull()).withColumn("wave", F.lit(0))]
-
-    while open_edges.metrics["n_offers"]:
-        wave = len(waves)
-        if wave > 1 and open_edges.n_rows <= max_tail_edges:
-            tail = open_edges.rows.coalesce(1)
-            waves.append(tail.mapInArrow(partial(_finish_tail, wave), waves[-1].schema))
+    open_edges = materialize(lookup(graph.edges, unfilled, "src", "left_semi", hot=hot))
+    waiting = open_edges.rows.where(value.isNull()).drop("value")
+    known = graph.nodes.where(value.isNotNull()).withColumn("wave", F.lit(0))
+    folder = scratch_folder(known.sparkSession).path
+
+    fresh = _means(open_edges.rows.where(value.isNotNull()))
+    for wave in count(1):
+        latest = write_table(fresh, f"{folder}/wave={wave}")
+        filled = known.sparkSession.read.schema(known.schema).parquet(folder)
+        if not latest.n_rows:
             break
-        filled = materialize(
-            open_edges.rows.where(value.isNotNull())
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.avg(value).alias("value"), F.lit(wave).alias("wave"))
-        ).rows
-        spent, open_edges = open_edges, _store(_still_open(open_edges.rows, filled))
-        spent.discard()
-        waves.append(filled)
-    return graph.nodes.select("id").join(reduce(DataFrame.unionByName, waves), "id", "left")
-
-
-def _store(open_edges: DataFrame) -> ScratchTable:
-    """Store the edges of unfilled nodes, counting those whose target has a value to offer."""
-    return materialize(open_edges, n_offers=F.count("value"))
-
-
-def _still_open(open_edges: DataFrame, filled: DataFrame) -> DataFrame:
-    """The edges whose source a wave did not fill, with the values that it gave their targets."""
-    edges = open_edges.where(F.isnull("value")).select("src", "dst")
-    waiting = lookup(edges, filled.selectExpr("id AS src"), "src", "left_anti")
-    return lookup(waiting, filled.selectExpr("id AS dst", "value"), "dst", like=edges)
-
+        offers = lookup(waiting, latest.rows.toDF("dst", "value"), "dst", "inner", hot=hot)
+        offered = _means(offers).join(filled.select("id", "wave"), "id", "left")
+        fresh = offered.where(F.isnull("wave")).drop("wave")
+    open_edges.discard()
+    return graph.nodes.select("id").join(known.unionByName(filled), "id", "left")
 
-def _finish_tail(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run the remaining waves over the few open edges, starting with `wave`."""
-    edges = pa.Table.from_batches(batches)
-    offers, sources_of = defaultdict(list), defaultdict(list)
-    for edge in edges.to_pylist():
-        if edge["value"] is None:
-            sources_of[edge["dst"]].append(edge["src"])
-        else:
-            offers[edge["src"]].append(edge["value"])
 
-    filled = {}
-    while offers:
-        fresh = {node: fmean(values) for node, values in offers.items()}
-        filled |= {node: {"id": node, "value": mean, "wave": wave} for node, mean in fresh.items()}
-        offers, wave = defaultdict(list), wave + 1
-        for node, mean in fresh.items():
-            for source in sources_of[node]:
-                if source not in filled:
-                    offers[source].append(mean)
-    schema = pa.schema({"id": edges["src"].type, "value": pa.float64(), "wave": pa.int32()})
-    yield pa.RecordBatch.from_pylist(list(filled.values()), schema)
+def _means(offers: DataFrame) -> DataFrame:
+    return offers.groupBy(F.col("src").alias("id")).agg(F.avg("value").alias("value"))

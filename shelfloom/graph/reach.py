@@ -1,26 +1,23 @@
 """Exact totals over the distinct nodes within two steps of each node.
 
 Listing every two-step path costs in-degree times out-degree at each middle node, which is
-quadratic at a hub. So paths through the busiest hubs are never listed. Each hub gets a bit, each
-node a mask of the hubs that it links to and a mask of the hubs that link to it, and what lies
-behind the hubs is added up once per distinct mask. All other paths are listed and de-duplicated.
+quadratic at a hub. So paths through hubs are never listed, however many hubs there are. Each node
+is keyed by the set of hubs that it links to and by the set of hubs that link to it, and what lies
+behind the hubs is added up once per distinct set. All other paths are listed and de-duplicated.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.graph.catalog_graph import Graph
-from shelfloom.operators.joins import lookup, pair_up
+from shelfloom.operators.joins import hot_keys, lookup, pair_up
 from shelfloom.sources.scratch import materialize
-from shelfloom.sources.tables import small_table
 
 # A node with more two-step paths through it than this is treated as a hub.
 HUB_PATHS = 100_000
 
-# The bits of a mask, and so the size of the broadcast hub table. Paths through any further hubs are
-# listed like all others, with the same result.
-MAX_HUBS = 63
-
 
 def two_step_reach(graph: Graph, hub_paths: int = HUB_PATHS) -> DataFrame:
     """(id, n_one_step, n_reached, mean_value) for every node.
@@ -29,8 +26,8 @@ def two_step_reach(graph: Graph, hub_paths: int = HUB_PATHS) -> DataFrame:
     those of them that have a value, each once.
     """
     nodes, edges = graph.nodes, graph.edges
-    hubs = _find_hubs(edges, hub_paths)
-    parts = _listed_paths(edges) if hubs is None else _around_hubs(nodes, edges, hubs)
+    hubs = materialize(find_hubs(edges, hub_paths))
+    parts = _around_hubs(nodes, edges, hubs.rows) if hubs.n_rows else listed_paths(edges, hubs.rows)
     totals = parts.groupBy(F.col("src").alias("id")).agg(
         F.sum("n_one_step").alias("n_one_step"),
         F.sum("n_reached").alias("n_reached"),
@@ -39,35 +36,20 @@ def two_step_reach(graph: Graph, hub_paths: int = HUB_PATHS) -> DataFrame:
     return nodes.select("id").join(totals, "id", "left").fillna(0, ["n_one_step", "n_reached"])
 
 
-def _find_hubs(edges: DataFrame, hub_paths: int) -> DataFrame | None:
-    """(id, bit) for the nodes with the most paths through them; None if there is no hub."""
+def find_hubs(edges: DataFrame, hub_paths: int = HUB_PATHS) -> DataFrame:
+    """The `id` of every node with more than `hub_paths` two-step paths through it."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "id"))
     paths = F.sum("is_target") * F.sum(1.0 - F.col("is_target"))
     busy = ends.groupBy("id").agg(paths.alias("paths")).where(F.col("paths") > hub_paths)
-    busiest = busy.orderBy(F.desc("paths"), "id").limit(MAX_HUBS).collect()
-    records = [{"id": row["id"], "bit": 1 << place} for place, row in enumerate(busiest)]
-    schema = busy.select("id").schema.add("bit", "long")
-    return small_table(edges.sparkSession, records, schema) if records else None
-
-
-def _amounts(counts: Column) -> dict[str, Column]:
-    """What one reached node adds to the totals, if it counts."""
-    value = F.when(counts, F.col("value"))
-    return {
-        "n_reached": counts.cast("bigint"),
-        "n_values": value.isNotNull().cast("bigint"),
-        "value_sum": F.coalesce(value, F.lit(0.0)),
-    }
+    return busy.select("id")
 
 
-def _listed_paths(edges: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+def listed_paths(edges: DataFrame, hubs: DataFrame, hot: list[Any] | None = None) -> DataFrame:
     """One row per source and other node that it reaches without passing through one of `hubs`."""
     about_target = [name for name in edges.columns if name != "src"]
-    steps = [edges.selectExpr("src", "dst AS middle"), edges.withColumnRenamed("src", "middle")]
-    if hubs is not None:
-        middles = F.broadcast(hubs.selectExpr("id AS middle"))
-        steps = [step.join(middles, "middle", "left_anti") for step in steps]
-    two_steps = pair_up(*steps, "middle")
+    steps = edges.selectExpr("src", "dst AS middle"), edges.withColumnRenamed("src", "middle")
+    plain = (lookup(step, hubs.toDF("middle"), "middle", "left_anti", hot=hot) for step in steps)
+    two_steps = pair_up(*plain, "middle")
     return (
         edges.select("src", *about_target, F.lit(1).alias("n_one_step"))
         .union(two_steps.where("src != dst").select("src", *about_target, F.lit(0)))
@@ -77,47 +59,68 @@ def _listed_paths(edges: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _amounts(counts: Column) -> dict[str, Column]:
+    """What one reached node adds to the totals, if it counts."""
+    value = F.when(counts, F.col("value"))
+    return {
+        "n_reached": counts.cast("bigint"),
+        "n_values": value.isNotNull().cast("bigint"),
+        "value_sum": F.coalesce(value, F.lit(0.0)),
+    }
+
+
 def _around_hubs(nodes: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The amounts of `_listed_paths`, without listing any path through a hub."""
-
-    def masks(hub_end: str, other_end: str, name: str) -> DataFrame:
-        touching = edges.join(F.broadcast(hubs.withColumnRenamed("id", hub_end)), hub_end)
-        return touching.groupBy(F.col(other_end).alias("id")).agg(F.bit_or("bit").alias(name))
-
-    masked = materialize(
-        nodes.join(masks("dst", "src", "enters"), "id", "left")
-        .join(masks("src", "dst", "behind"), "id", "left")
-        .fillna(0, ["enters", "behind"])
-    ).rows
-    is_covered = F.col("enters").bitwiseAND(F.col("behind")) != 0
-    marked = materialize(lookup(edges, masked.selectExpr("id AS dst", "behind"), "dst")).rows
-    sources = masked.selectExpr("id AS src", "enters")
-    listed = lookup(_listed_paths(marked, hubs), sources, "src", like=edges)
-    uncovered = listed.withColumns(_amounts(~is_covered))
+    """The amounts of all paths, without listing any path through a hub."""
+    hot = hot_keys(edges, "src", "dst")
+
+    def hub_sets(hub_end: str, other_end: str, name: str) -> DataFrame:
+        touching = lookup(edges, hubs.toDF(hub_end), hub_end, "left_semi", hot=hot)
+        members = F.sort_array(F.collect_list(hub_end))
+        return touching.groupBy(F.col(other_end).alias("id")).agg(
+            F.unhex(F.sha2(F.to_json(members), 256)).alias(name), members.alias(f"{name}_hubs")
+        )
+
+    entering, behind = hub_sets("dst", "src", "enters"), hub_sets("src", "dst", "behind")
+    keyed = materialize(nodes.join(entering, "id", "left").join(behind, "id", "left")).rows
+    meetings = materialize(_meetings(keyed)).rows
+    both_sets = F.concat("enters", "behind")
+
+    def with_is_covered(rows: DataFrame) -> DataFrame:
+        met = meetings.select(both_sets.alias("sets"), F.lit(True).alias("is_covered"))
+        stored = materialize(rows.withColumn("sets", both_sets)).rows
+        return lookup(stored, met, "sets").fillna(False, "is_covered")
+
+    sources = keyed.selectExpr("id AS src", "enters")
+    targets = keyed.selectExpr("id AS dst", "behind")
+    marked = materialize(lookup(edges, targets, "dst", hot=hot)).rows
+    listed = lookup(listed_paths(marked, hubs, hot), sources, "src", hot=hot)
+    uncovered = with_is_covered(listed).withColumns(_amounts(~F.col("is_covered")))
     # A node that lies behind one of its own hubs must not count itself.
-    covered = lookup(masked, _behind_hubs(masked), "enters", "inner").select(
+    selves = with_is_covered(keyed.where("enters IS NOT NULL").drop("enters_hubs", "behind_hubs"))
+    covered = lookup(selves, _behind_hubs(keyed, meetings), "enters", "inner").select(
         F.col("id").alias("src"),
         F.lit(0).alias("n_one_step"),
-        *((F.col(name) - own).alias(name) for name, own in _amounts(is_covered).items()),
+        *((F.col(name) - own).alias(name) for name, own in _amounts(F.col("is_covered")).items()),
     )
     return covered.union(uncovered.select(*covered.columns))
 
 
-def _behind_hubs(masked: DataFrame) -> DataFrame:
-    """For each distinct `enters` mask, the totals of the nodes behind any of its hubs."""
+def _meetings(keyed: DataFrame) -> DataFrame:
+    """(enters, behind) for the distinct sets of either kind that have a hub in common."""
+
+    def by_hub(name: str) -> DataFrame:
+        sets = keyed.select(name, f"{name}_hubs").dropna().dropDuplicates([name])
+        return sets.select(name, F.explode(f"{name}_hubs").alias("hub"))
+
+    return pair_up(by_hub("enters"), by_hub("behind"), "hub").select("enters", "behind").distinct()
 
-    def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.lit([1 << place for place in range(MAX_HUBS)])
-        return rows.withColumn("bit", F.explode(bits)).where(f"bit & {mask} != 0")
 
+def _behind_hubs(keyed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """For each distinct `enters` set, the totals of the nodes behind any of its hubs."""
     amounts = _amounts(F.lit(True))
-    groups = masked.groupBy("behind").agg(*(F.sum(c).alias(name) for name, c in amounts.items()))
-    entries = masked.select("enters").distinct()
-    # Two masks meet once for each hub that they share. Only the lowest of these counts.
-    shared = F.col("enters").bitwiseAND(F.col("behind"))
+    groups = keyed.groupBy("behind").agg(*(F.sum(c).alias(name) for name, c in amounts.items()))
     return (
-        lookup(by_bit(entries, "enters"), by_bit(groups, "behind"), "bit", "inner")
-        .where(shared.bitwiseAND(-shared) == F.col("bit"))
+        lookup(meetings, groups, "behind", "inner")
         .groupBy("enters")
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )

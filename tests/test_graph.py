@@ -10,9 +10,9 @@ from shelfloom.graph.catalog_graph import Graph
 from shelfloom.graph.components import connected_components
 from shelfloom.graph.pagerank import pagerank
 from shelfloom.graph.propagation import propagate_values
-from shelfloom.graph.reach import two_step_reach
+from shelfloom.graph.reach import find_hubs, listed_paths, two_step_reach
 from shelfloom.sources.tables import small_table
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, settings
 
 
 def make_graph(spark, values, edges):
@@ -36,16 +36,36 @@ def web():
     return values, sorted(edges | {(names[0], names[1])})
 
 
-@pytest.mark.parametrize("hub_paths", [0, 500, 10**9], ids=["more than fit", "two", "none"])
-def test_reach_is_exact_with_any_number_of_hubs(spark, web, hub_paths):
-    values, edges = web
+def reach_by_brute_force(values, edges):
     step = {node: {dst for src, dst in edges if src == node} for node in values}
     expected = []
     for node, near in step.items():
         reached = near.union(*(step[middle] for middle in near)) - {node}
         known = [values[other] for other in reached if values[other] is not None]
         expected.append((node, len(near), len(reached), fmean(known) if known else None))
-    assert_same_rows(two_step_reach(make_graph(spark, *web), hub_paths).collect(), expected)
+    return expected
+
+
+@pytest.mark.parametrize("hub_paths", [0, 500, 10**9], ids=["nearly all", "two", "none"])
+def test_reach_is_exact_with_any_number_of_hubs(spark, web, hub_paths):
+    reach = two_step_reach(make_graph(spark, *web), hub_paths)
+    assert_same_rows(reach.collect(), reach_by_brute_force(*web))
+
+
+def test_paths_through_two_hundred_hubs_are_counted_but_never_listed(spark):
+    draw = random.Random(11)
+    hubs, sources, targets = ([f"{kind}{i}" for i in range(200)] for kind in "hst")
+    edges = [(source, hub) for hub in hubs for source in draw.sample(sources, 12)]
+    edges += [(hub, target) for hub in hubs for target in draw.sample(targets, 12)]
+    values = {name: draw.uniform(0, 9) for name in [*hubs, *sources, *targets]}
+    graph = make_graph(spark, values, edges)
+
+    found = find_hubs(graph.edges, hub_paths=100)
+    assert found.count() == 200
+    assert listed_paths(graph.edges, found).count() == len(edges)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        reach = two_step_reach(graph, hub_paths=100).collect()
+    assert_same_rows(reach, reach_by_brute_force(values, edges))
 
 
 @pytest.mark.parametrize(("steps", "targets_per_row"), [(0, 100), (7, 3)])
@@ -76,10 +96,16 @@ def test_components_are_found_when_no_task_sees_much_of_them(spark):
     assert_same_rows(result.collect(), [(n, min(f), len(f)) for f in families for n in f])
 
 
-@pytest.mark.parametrize("max_tail_edges", [0, 100])
-def test_values_spread_wave_by_wave_and_never_change(spark, max_tail_edges):
+def test_values_spread_wave_by_wave_and_never_change(spark):
     values = {"a": 2.0, "b": 6.0, **dict.fromkeys("cdefgxyz")}
     edges = ["ab", "ca", "cb", "da", "dc", "ec", "ed", "ef", "fe", "gf", "gx", "xy", "yx", "az"]
-    result = propagate_values(make_graph(spark, values, edges), max_tail_edges)
+    result = propagate_values(make_graph(spark, values, edges))
     filled = zip("abcdefg", [2.0, 6.0, 4.0, 2.0, 3.0, 3.0, 3.0], [0, 0, 1, 1, 2, 3, 4])
     assert_same_rows(result.collect(), [*filled, *((node, None, None) for node in "xyz")])
+
+
+def test_a_chain_of_thirty_links_takes_thirty_waves(spark):
+    names = [f"n{i}" for i in range(31)]
+    graph = make_graph(spark, {**dict.fromkeys(names), "n0": 4.0}, zip(names[1:], names))
+    expected = [(name, 4.0, wave) for wave, name in enumerate(names)]
+    assert_same_rows(propagate_values(graph).collect(), expected)
