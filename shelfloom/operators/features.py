@@ -1,5 +1,7 @@
 """Flat feature tables with one row per catalog row."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shelfloom.functions.catalog import (
 )
 from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import lookup, pair_up
-from shelfloom.operators.links import neighbor_prices
+from shelfloom.operators.links import hot_ids, neighbor_prices
 from shelfloom.operators.ratings import product_ratings
 
 
@@ -30,13 +32,15 @@ def flatten_products(products: DataFrame) -> DataFrame:
     return products.select("asin", *_flattened())
 
 
-def shared_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def shared_features(
+    products: DataFrame, reviews: DataFrame, hot: list[Any] | None = None
+) -> DataFrame:
     """The features that all rows of an asin share: its ratings and its mean neighbour price.
 
     Both aggregates are already partitioned by asin, so putting them together costs no shuffle.
     """
     ratings = product_ratings(reviews).select("asin", "meanRating", "countRating")
-    return ratings.join(neighbor_prices(products), "asin", "full")
+    return ratings.join(neighbor_prices(products, hot=hot), "asin", "full")
 
 
 def all_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -49,7 +53,8 @@ def all_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce(price, products.agg(F.avg(price)).scalar()).alias("meanImputedPrice"),
         title_or_unknown(F.col("title")).alias("unknownImputedTitle"),
     )
-    return lookup(own, shared_features(products, reviews), "asin").select(
+    hot = hot_ids(products)
+    return lookup(own, shared_features(products, reviews, hot), "asin", hot=hot).select(
         "asin",
         "meanRating",
         "countRating",

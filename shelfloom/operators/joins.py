@@ -92,22 +92,32 @@ def _scatter(rows: DataFrame, key: str) -> Column:
 def hot_keys(rows: DataFrame, *keys: str) -> list[Any]:
     """The keys, null included, that by a sample would fill over half of a shuffle partition.
 
-    Given several columns of one type, it finds in one scan the keys that are hot in any of them. A
-    small table has none.
+    Given several columns of keys of one type, or of lists of them, it finds in one scan those that
+    are hot in any. A small table has none.
     """
     if is_small(rows):
         return []
     size = input_bytes(rows)
     fraction = min(1.0, _n_tasks(rows) * _SAMPLE_BYTES_PER_TASK / size) if size else 1.0
     sample = rows.select(*keys).sample(fraction, seed=0)
-    values = sample.select(F.explode(F.array(*keys)).alias("key"), F.lit(1).alias("n_rows"))
-    return heavy_keys(values, "key", "n_rows", 0.5 / len(keys))
-
-
-def heavy_keys(rows: DataFrame, key: str, weight: str, partitions: float = 0.5) -> list[Any]:
-    """The keys whose share of the total weight is more than so many shuffle partitions."""
-    # The rollup adds the total, which sorts first.
-    totals = rows.rollup(key).agg(F.sum(weight).alias("total"))
-    heaviest = totals.orderBy(F.desc("total"), key).take(MAX_HOT_KEYS + 1)
-    least = partitions / _n_tasks(rows)
-    return [value for value, total in heaviest[1:] if total > least * heaviest[0]["total"]]
+    lists = [key if kind.startswith("array") else F.array(key) for key, kind in sample.dtypes]
+    values = sample.select(F.posexplode(F.array(*lists)).alias("side", "keys")).select(
+        "side", F.explode("keys").alias("key"), F.lit(1).alias("weight")
+    )
+    return _heaviest(values)
+
+
+def heavy_keys(counts: DataFrame, key: str, weight: str) -> list[Any]:
+    """`hot_keys` of a table whose rows have already been counted per key."""
+    return _heaviest(counts.select(F.lit(0), key, weight).toDF("side", "key", "weight"))
+
+
+def _heaviest(values: DataFrame) -> list[Any]:
+    """The keys that weigh over half a shuffle partition within their side."""
+    totals = values.groupingSets([["side", "key"], ["side"]], "side", "key").agg(
+        F.grouping("key").alias("is_whole_side"), F.sum("weight").alias("total")
+    )
+    top = totals.orderBy(F.desc("is_whole_side"), F.desc("total"), "key").take(MAX_HOT_KEYS)
+    least = {row.side: row.total / (2 * _n_tasks(values)) for row in top if row.is_whole_side}
+    hot = (row.key for row in top if not row.is_whole_side and row.total > least[row.side])
+    return list(dict.fromkeys(hot))

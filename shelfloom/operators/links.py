@@ -3,12 +3,14 @@
 Links pile up on popular products, so whatever is attached to their targets goes through `lookup`.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.catalog import ALSO_VIEWED, related_count, related_ids, top_category
 from shelfloom.functions.numeric import finite
-from shelfloom.operators.joins import lookup
+from shelfloom.operators.joins import hot_keys, lookup
 from shelfloom.operators.ratings import product_ratings
 
 
@@ -52,7 +54,14 @@ def marked_links(products: DataFrame) -> DataFrame:
     )
 
 
-def neighbor_prices(products: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def hot_ids(products: DataFrame) -> list[Any]:
+    """From one scan, the ids that are hot as a row's asin or as an also-viewed target."""
+    return hot_keys(products.select("asin", related_ids().alias("targets")), "asin", "targets")
+
+
+def neighbor_prices(
+    products: DataFrame, catalog: DataFrame | None = None, hot: list[Any] | None = None
+) -> DataFrame:
     """(asin, meanPriceAlsoViewed) for each product with a priced also-viewed neighbour.
 
     The mean is over all pairs of a list element and a `catalog` row with that asin and a finite
@@ -65,7 +74,7 @@ def neighbor_prices(products: DataFrame, catalog: DataFrame | None = None) -> Da
         F.sum("price").alias("price_sum"), F.count("*").alias("n_prices")
     )
     return (
-        lookup(links(products), totals, "dst", "inner")
+        lookup(links(products), totals, "dst", "inner", hot=hot)
         .groupBy(F.col("src").alias("asin"))
         .agg((F.sum("price_sum") / F.sum("n_prices")).alias("meanPriceAlsoViewed"))
     )
@@ -74,7 +83,8 @@ def neighbor_prices(products: DataFrame, catalog: DataFrame | None = None) -> Da
 def neighbor_features(products: DataFrame) -> DataFrame:
     """For every row, its asin's mean neighbour price and the length of its own list."""
     counted = products.select("asin", related_count().alias("countAlsoViewed"))
-    return lookup(counted, neighbor_prices(products), "asin").select(
+    hot = hot_ids(products)
+    return lookup(counted, neighbor_prices(products, hot=hot), "asin", hot=hot).select(
         "asin", "meanPriceAlsoViewed", "countAlsoViewed"
     )
 

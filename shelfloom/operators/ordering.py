@@ -32,10 +32,7 @@ def running_totals(
     if table.n_rows <= rows_per_slice:
         return _accumulate(table.rows, group, order, amounts)
 
-    n_slices = min(math.ceil(table.n_rows / rows_per_slice), MAX_SLICES)
-    ranged = table.rows.repartitionByRange(n_slices, *group, *order)
-    # Range boundaries come from a sample, so the slices are stored before they are used twice.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id())).rows
+    sliced = _sliced(table, [*group, *order], rows_per_slice)
     # A struct key lets null groups match themselves.
     part = F.struct("_slice", *group).alias("_part")
     subtotals = sliced.groupBy(*group, "_slice").agg(
@@ -55,6 +52,49 @@ def running_totals(
     return joined.withColumns(shifted).drop("_part", "_slice")
 
 
+def preceding(
+    table: StoredTable,
+    order: Sequence[str],
+    group: Sequence[str],
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Replace columns by their sum or maximum over the earlier rows of the group; null if none.
+
+    `order` must not tie within a group. Like `running_totals`, it works in ordered slices.
+    """
+    aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+
+    def over_earlier(within: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+        earlier = _up_to_current(within, by).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
+
+    if table.n_rows <= rows_per_slice:
+        return table.rows.withColumns(over_earlier(group, order))
+
+    sliced = _sliced(table, [*group, *order], rows_per_slice)
+    subtotals = sliced.groupBy(*group, "_slice").agg(
+        *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
+    )
+    # What the earlier slices hold enters each slice as one more row at its head.
+    heads = subtotals.withColumns(over_earlier(group, ["_slice"]))
+    return (
+        heads.unionByName(sliced.withColumn("_is_row", F.lit(True)), allowMissingColumns=True)
+        .withColumns(over_earlier([*group, "_slice"], ["_is_row", *order]))
+        .where("_is_row")
+        .select(*table.rows.columns)
+    )
+
+
+def _sliced(table: StoredTable, order: Sequence[Column | str], rows_per_slice: int) -> DataFrame:
+    """The rows with the number of their `_slice`, which rises with the order."""
+    n_slices = min(math.ceil(table.n_rows / rows_per_slice), MAX_SLICES)
+    ranged = table.rows.repartitionByRange(n_slices, *order)
+    # Range boundaries come from a sample, so the slices are stored before they are used twice.
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id())).rows
+
+
 def _up_to_current(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     ordered = Window.partitionBy(*group).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

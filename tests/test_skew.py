@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfloom.operators.joins import lookup, pair_up
-from shelfloom.operators.ordering import running_totals, top_per_group
+from shelfloom.operators.joins import hot_keys, lookup, pair_up
+from shelfloom.operators.ordering import preceding, running_totals, top_per_group
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import small_table
 from tests.support.tables import assert_same_rows, records, settings
@@ -72,6 +72,27 @@ def test_running_totals_are_the_same_in_slices(spark, group):
     assert_same_rows(records(sliced), map(with_totals, rows))
 
 
+def test_sums_and_maxima_of_earlier_rows_are_the_same_in_slices(spark):
+    draw = random.Random(4)
+    groups = ["big"] * 5 + ["small", None]
+    rows = [(draw.choice(groups), at, draw.randint(0, 99)) for at in range(300)]
+    frame = spark.createDataFrame(rows, ["group", "at", "n"])
+    table = materialize(frame.withColumn("top", F.col("n")))
+    sliced = preceding(table, ["at"], ["group"], ["n"], ["top"], rows_per_slice=20)
+
+    def from_earlier(group, at, _):
+        earlier = [n for other, then, n in rows if other == group and then < at]
+        return group, at, sum(earlier) if earlier else None, max(earlier, default=None)
+
+    assert_same_rows(sliced.collect(), [from_earlier(*row) for row in rows])
+
+
+def test_one_scan_finds_the_hot_keys_of_a_column_and_of_long_lists(spark):
+    rows = skewed_rows(spark, 7).selectExpr("key", "array_repeat(8L, 300) AS ids")
+    with settings(spark, AS_IF_LARGE):
+        assert sorted(hot_keys(rows, "key", "ids")) == [7, 8]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, capsys):
     top_per_group(skewed_rows(spark, 7), ["key"], ["load"], 10).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange")[-1]
