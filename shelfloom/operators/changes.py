@@ -1,16 +1,15 @@
-"""Deciding which catalog changes apply, and cutting deliveries into batches by arrival."""
+"""Deciding which catalog changes apply, and to which period of arrival a row belongs."""
 
-from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.ordering import top_per_group
-from shelfloom.sources.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
-_MICROSECOND = timedelta(microseconds=1)
+MONTHS_PER_QUARTER = 3
 
 
 def is_valid_update() -> Column:
@@ -31,47 +30,24 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return top_per_group(valid, ["asin"], latest_first, 1).drop("position")
 
 
-def apply_updates(products: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_updates(
+    products: DataFrame, winners: DataFrame, hot: list[Any] | None = None
+) -> DataFrame:
     """The catalog after `winning_updates`: an upsert becomes its asin's only row."""
-    untouched = lookup(products, winners.select("asin"), "asin", "left_anti")
+    untouched = lookup(products, winners.select("asin"), "asin", "left_anti", hot=hot)
     upserts = winners.where(F.col("change_type") == UPSERT)
     return upserts.select(*products.columns).unionByName(untouched)
 
 
-def arrival_mark(received_at: datetime) -> int:
-    """An arrival time as a batch number: microseconds since the start of the calendar."""
-    return (received_at - datetime.min) // _MICROSECOND
-
-
-def last_arrival(rows: DataFrame) -> int | None:
-    """The `arrival_mark` of the latest row, if there is any."""
-    (latest,) = rows.agg(F.max("received_at")).first()
-    return None if latest is None else arrival_mark(latest)
-
-
-def received_after(rows: DataFrame, mark: int) -> DataFrame:
-    """The rows that arrived after an `arrival_mark`; all of them for a negative mark."""
-    if mark < 0:
-        return rows
-    moment = (datetime.min + mark * _MICROSECOND).isoformat()
-    return rows.where(F.col("received_at") > F.lit(moment).cast("timestamp_ntz"))
+def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two tables with a row per asin side by side, after a `status`: added, removed or kept."""
+    was, still = before.withColumn("_was", F.lit(True)), after.withColumn("_is", F.lit(True))
+    status = F.when(F.isnull("_was"), "added").when(F.isnull("_is"), "removed").otherwise("kept")
+    figures = [name for name in [*before.columns, *after.columns] if name != "asin"]
+    return was.join(still, "asin", "full").select("asin", status.alias("status"), *figures)
 
 
 def period_start(months: int) -> Column:
     """The first day of the calendar period, `months` long, in which a row arrived."""
     month = F.month("received_at")
     return F.make_date(F.year("received_at"), month - (month - 1) % months, F.lit(1))
-
-
-def arrival_batches(rows: DataFrame, months: int) -> list[tuple[int, DataFrame]]:
-    """The rows of each calendar period of `received_at`, oldest first, with a batch number.
-
-    The number is the mark of the batch's latest arrival. A table that remembers it knows exactly
-    which rows it has seen, even if the period was not over yet. The input is scanned once.
-    """
-    staged = materialize(rows.withColumn("_period", period_start(months)), partition_by=["_period"])
-    periods = staged.rows.groupBy("_period").agg(F.max("received_at")).collect()
-    return [
-        (arrival_mark(latest), staged.rows.where(F.col("_period") == period).drop("_period"))
-        for period, latest in sorted(periods)
-    ]

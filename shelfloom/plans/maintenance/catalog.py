@@ -1,10 +1,13 @@
 """The stored catalog, kept current under late, repeated and replayed changes."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import finite
 from shelfloom.operators import changes
+from shelfloom.plans.maintenance.update_log import UpdateLog
 from shelfloom.session import run_together
 from shelfloom.sources.batch_tables import AppendTable, KeyedTable
 from shelfloom.sources.outputs import OutputFolder
@@ -16,38 +19,51 @@ class StoredCatalog:
     """A catalog in which every changed product remembers the update that it came from.
 
     A deleted product stays behind as a marker, so that an older upsert which arrives late cannot
-    bring it back.
+    bring it back. Version 0 is the starting catalog, and each merged batch makes the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.table = KeyedTable(spark, f"{path}/catalog", PRODUCT_UPDATES, "asin")
+        self.log = UpdateLog(spark, f"{path}/catalog_updates")
         self.quarantine = AppendTable(spark, f"{path}/invalid_updates", PRODUCT_UPDATES)
 
-    def initialize(self, products: DataFrame) -> None:
-        """Store the starting catalog, unless there is one already."""
-        self.table.initialize(conform(products, PRODUCT_UPDATES))
-
-    def quarantine_invalid(self, updates: DataFrame) -> None:
-        """Set aside the invalid updates that arrived since the last ones were."""
-        unseen = changes.received_after(updates, max(self.quarantine.batches(), default=-1))
-        invalid = unseen.where(~changes.is_valid_update())
-        if (mark := changes.last_arrival(invalid)) is not None:
-            self.quarantine.append(mark, invalid)
-
-    def merge(self, batch: int, updates: DataFrame) -> None:
-        """Apply the valid updates that outrank what is stored."""
-        changed = self.table.read().where(F.isnotnull("update_id"))
-        stored = changed.select("asin", changes.precedence().alias("stored"))
-        newer = (
-            changes.winning_updates(updates)
-            .join(stored, "asin", "left")
-            .where(F.isnull("stored") | (changes.precedence() > F.col("stored")))
+    def catch_up(self, products: DataFrame, updates: DataFrame, months_per_batch: int) -> None:
+        """Store the starting catalog unless there is one, then merge every unmerged update."""
+        run_together(
+            self._spark,
+            lambda: self.table.initialize(conform(products, PRODUCT_UPDATES)),
+            lambda: self.log.record(updates, months_per_batch),
         )
-        self.table.merge(batch, newer.drop("stored"))
+        run_together(self._spark, self._merge_logged, self._quarantine_logged)
+
+    def _quarantine_logged(self) -> None:
+        if pending := self.log.batches(after=max(self.quarantine.batches(), default=None)):
+            invalid = self.log.read_batches(pending).where(~changes.is_valid_update())
+            self.quarantine.append(pending[-1], invalid)
+
+    def _merge_logged(self) -> None:
+        """Apply, batch by batch, the valid updates that outrank all earlier ones."""
+        for batch in self.log.batches(after=self.table.version()):
+            earlier = self.log.read_batches(range(batch)).where(changes.is_valid_update())
+            stored = earlier.groupBy("asin").agg(F.max(changes.precedence()).alias("stored"))
+            newer = (
+                changes.winning_updates(self.log.read_batches([batch]))
+                .join(stored, "asin", "left")
+                .where(F.isnull("stored") | (changes.precedence() > F.col("stored")))
+            )
+            self.table.merge(batch, newer.drop("stored"))
 
-    def products(self) -> DataFrame:
-        """The listed products, with the id of their last update or null if they had none."""
-        listed = self.table.read().where(~F.col("change_type").eqNullSafe(changes.DELETE))
+    def versions(self) -> range:
+        """The versions that are complete."""
+        return range(self.table.version() + 2 if self.table.is_initialized() else 0)
+
+    def products(self, version: int | None = None) -> DataFrame:
+        """The products listed now or at a version, with the id of their last update, if any."""
+        if version is not None and version not in self.versions():
+            raise ValueError(f"The stored catalog has no complete version {version}")
+        rows = self.table.read(None if version is None else version - 1)
+        listed = rows.where(~F.col("change_type").eqNullSafe(changes.DELETE))
         return listed.select(*PRODUCTS.names, "update_id")
 
 
@@ -57,18 +73,44 @@ def catalog_upsert(
     """Merge recrawled and delisted products into the stored catalog, in order of arrival.
 
     Per product the latest change wins, whenever it arrived. A second run into the same folder
-    merges only what arrived since. The returned rows list the maps' entries in stored order.
+    merges only the updates whose ids it has not seen. The returned rows list the maps' entries in
+    stored order.
     """
-    products, updates = read_tables(spark, data_dir, "products", "product_updates")
     catalog = StoredCatalog(spark, OutputFolder(spark, out_dir).path)
-    unseen = changes.received_after(updates, catalog.table.version())
-    batches, _, _ = run_together(
-        spark,
-        lambda: changes.arrival_batches(unseen, months_per_batch),
-        lambda: catalog.initialize(products),
-        lambda: catalog.quarantine_invalid(updates),
-    )
-    for batch, arrived in batches:
-        catalog.merge(batch, arrived)
+    catalog.catch_up(*read_tables(spark, data_dir, "products", "product_updates"), months_per_batch)
+    return _readable(catalog.products())
+
+
+def read_catalog_version(spark: SparkSession, catalog_dir: str, version: int) -> DataFrame:
+    """The stored catalog as it was after its first `version` batches of updates.
+
+    Nothing but `catalog_dir` is read, and nothing is written. An incomplete version is refused.
+    """
+    return _readable(StoredCatalog(spark, catalog_dir).products(version))
+
+
+def catalog_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the updates quarter by quarter of arrival, then read back every version of the catalog.
+
+    `quarter_start` is the quarter whose updates made the version, and null for the starting one.
+    """
+    path = OutputFolder(spark, out_dir).path
+    catalog, quarter = StoredCatalog(spark, path), changes.MONTHS_PER_QUARTER
+    catalog.catch_up(*read_tables(spark, data_dir, "products", "product_updates"), quarter)
+    logged = catalog.log.read_batches(catalog.log.batches())
+    starts = dict(logged.groupBy("batch").agg(F.max(changes.period_start(quarter))).collect())
+
+    def labelled(version: int) -> DataFrame:
+        return read_catalog_version(spark, path, version).select(
+            F.lit(version).alias("version"),
+            F.lit(starts.get(version - 1)).cast("date").alias("quarter_start"),
+            "*",
+        )
+
+    versions = run_together(spark, *(partial(labelled, version) for version in catalog.versions()))
+    return reduce(DataFrame.union, versions)
+
+
+def _readable(products: DataFrame) -> DataFrame:
     entries = {name: F.map_entries(name) for name in ("salesrank", "related")}
-    return catalog.products().withColumns({"price": finite(F.col("price")), **entries})
+    return products.withColumns({"price": finite(F.col("price")), **entries})

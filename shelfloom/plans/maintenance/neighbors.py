@@ -1,11 +1,14 @@
 """Stored neighbour prices, refreshed only where catalog changes can have moved them."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.operators import changes
 from shelfloom.operators.joins import lookup
-from shelfloom.operators.links import links, listed_ids, neighbor_prices
+from shelfloom.operators.links import hot_ids, links, listed_ids, neighbor_prices
+from shelfloom.plans.maintenance.update_log import UpdateLog
 from shelfloom.session import run_together
 from shelfloom.sources.batch_tables import INITIAL_VERSION, KeyedTable
 from shelfloom.sources.outputs import OutputFolder
@@ -15,17 +18,19 @@ from shelfloom.sources.tables import read_tables
 _PRICES = "asin string, meanPriceAlsoViewed double"
 
 
-def _price_rows(products: DataFrame, catalog: DataFrame) -> DataFrame:
-    return listed_ids(products).join(neighbor_prices(products, catalog), "asin", "left")
+def _price_rows(products: DataFrame, catalog: DataFrame, hot: list[Any] | None) -> DataFrame:
+    return listed_ids(products).join(neighbor_prices(products, catalog, hot), "asin", "left")
 
 
-def refreshed_rows(products: DataFrame, winners: DataFrame) -> DataFrame:
-    """New neighbour prices for the upserted products and for those that link to a changed id."""
-    to_changed = lookup(links(products), winners.selectExpr("asin AS dst"), "dst", "left_semi")
-    referrers = to_changed.selectExpr("src AS asin").distinct()
-    referring = lookup(products, referrers, "asin", "left_semi")
-    affected = changes.apply_updates(materialize(referring).rows, winners)
-    return _price_rows(affected, changes.apply_updates(products, winners))
+def refreshed_rows(
+    catalog: DataFrame, changed: DataFrame, hot: list[Any] | None = None
+) -> DataFrame:
+    """New neighbour prices for the listed products that are `changed` or link to a changed id."""
+    targets = changed.selectExpr("asin AS dst")
+    to_changed = lookup(links(catalog), targets, "dst", "left_semi", hot=hot)
+    affected = to_changed.selectExpr("src AS asin").union(changed.select("asin")).distinct()
+    rows = materialize(lookup(catalog, affected, "asin", "left_semi", hot=hot)).rows
+    return _price_rows(rows, catalog, hot)
 
 
 def neighbor_features_refresh(
@@ -33,31 +38,29 @@ def neighbor_features_refresh(
 ) -> DataFrame:
     """Bring the stored neighbour prices up to date with the catalog's updates.
 
-    Only changed products and those that link to them are recomputed, and removed products are
-    deleted. Returns each product's mean neighbour price before and after.
+    Only the products that new updates change, and those that link to them, are recomputed, and
+    removed products are deleted. An update is new if its id is, whatever its time of arrival.
+    Returns each product's mean neighbour price in the starting catalog and now.
     """
     products, updates = read_tables(spark, data_dir, "products", "product_updates")
     products = products.select("asin", "price", "related")
     folder = OutputFolder(spark, out_dir).path
     table = KeyedTable(spark, f"{folder}/neighbor_prices", _PRICES, "asin")
-    winning = changes.winning_updates(updates).select("change_type", *products.columns)
-    winners, batch, _ = run_together(
+    log = UpdateLog(spark, f"{folder}/neighbor_updates", ["title", "categories", "salesrank"])
+    hot = hot_ids(products)
+    run_together(
         spark,
-        lambda: materialize(winning),
-        lambda: changes.last_arrival(updates),
-        lambda: table.initialize(_price_rows(products, products)),
+        lambda: log.record(updates),
+        lambda: table.initialize(_price_rows(products, products, hot)),
     )
-    if winners.n_rows and batch > table.version():
-        removed = winners.rows.where(F.col("change_type") == changes.DELETE)
-        table.merge(batch, refreshed_rows(products, winners.rows), removed)
-    winners.discard()
-    return _compare(table.read(INITIAL_VERSION), table.read())
-
-
-def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
-    before = before.selectExpr("asin", "meanPriceAlsoViewed AS mean_before", "true AS was_listed")
-    after = after.selectExpr("asin", "meanPriceAlsoViewed AS mean_after", "true AS is_listed")
-    status = F.when(F.isnull("was_listed"), "added").when(F.isnull("is_listed"), "removed")
-    return before.join(after, "asin", "full").select(
-        "asin", status.otherwise("kept").alias("status"), "mean_before", "mean_after"
+    if pending := log.batches(after=table.version()):
+        winners = materialize(changes.winning_updates(log.read_batches(log.batches())))
+        changed = winners.rows.where(F.col("batch") >= pending[0])
+        catalog = changes.apply_updates(products, winners.rows, hot)
+        removed = changed.where(F.col("change_type") == changes.DELETE)
+        table.merge(pending[-1], refreshed_rows(catalog, changed, hot), removed)
+        winners.discard()
+    before, after = table.read(INITIAL_VERSION), table.read()
+    return changes.before_and_after(
+        before.toDF("asin", "mean_before"), after.toDF("asin", "mean_after")
     )

@@ -1,68 +1,92 @@
 """Stored rating features that grow batch by batch, with their history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfloom.operators import changes
+from shelfloom.operators.changes import MONTHS_PER_QUARTER, period_start
 from shelfloom.operators.ratings import rating
-from shelfloom.sources.batch_tables import KeyedTable
+from shelfloom.sources.batch_tables import INITIAL_VERSION, KeyedTable
 from shelfloom.sources.outputs import OutputFolder
+from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import read_table
 
-MONTHS_PER_QUARTER = 3
-
+_ADDED = ("n_reviews_added", "n_ratings_added", "sum_added")
 _FEATURES = (
-    "asin string, countRating bigint, sumRating double, meanRating double, "
-    "quarter_start date, merge_action string"
+    "asin string, countRating bigint, sumRating double, meanRating double, quarter_start date, "
+    "n_reviews_added bigint, n_ratings_added bigint, sum_added double"
 )
 
 
-def quarterly_totals(reviews: DataFrame) -> DataFrame:
-    """The number and sum of the ratings, and the last arrival, per quarter of arrival and asin."""
-    return (
-        reviews.where(F.isnotnull("asin"))
-        .groupBy(changes.period_start(MONTHS_PER_QUARTER).alias("quarter_start"), "asin")
-        .agg(
-            F.count(rating()).alias("n"),
-            F.coalesce(F.sum(rating()), F.lit(0.0)).alias("sum"),
-            F.max("received_at").alias("received_at"),
-        )
-    )
-
-
 class StoredRatings:
-    """One row per asin. It keeps the sum beside the count, so old reviews are never needed."""
+    """One row per asin. It keeps the sum beside the count, so old ratings are never needed.
+
+    Every merged row also records what it added, so the table knows exactly how many reviews of
+    each quarter and product it holds.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         folder = f"{path}/rating_features"
         # A quarter changes many products, so a full snapshot is due once a year.
         self.table = KeyedTable(spark, folder, _FEATURES, "asin", snapshot_every=4)
 
-    def merge(self, batch: int, totals: DataFrame) -> None:
-        """Upsert one quarter's totals and append the changed rows to the history, once."""
-        stored = self.table.read().select("asin", "countRating", "sumRating")
-        merged = totals.join(stored, "asin", "left").selectExpr(
+    def unmerged(self, reviews: DataFrame) -> DataFrame:
+        """Per quarter of arrival and asin, what `reviews` holds beyond that which is merged.
+
+        Rows are counted per quarter, and ratings are read only of the quarters that have grown. So
+        a redelivery or a backfill is found, although its time of arrival is an old one.
+        """
+        amounts = F.lit(1), rating().isNotNull().cast("int"), F.coalesce(rating(), F.lit(0.0))
+        arrived = reviews.dropna(subset="asin").select(
+            period_start(MONTHS_PER_QUARTER).alias("quarter_start"),
             "asin",
-            "quarter_start",
-            "if(countRating IS NULL, 'insert', 'update') AS merge_action",
-            "n + coalesce(countRating, 0) AS countRating",
-            "sum + coalesce(sumRating, 0) AS sumRating",
+            *(amount.alias(name) for amount, name in zip(amounts, _ADDED)),
+            "received_at",
+        )
+        taken_off = [(-F.col(name)).alias(name) for name in _ADDED]
+        merged = self.table.history().select(
+            "quarter_start", "asin", *taken_off, F.col("quarter_start").cast("timestamp_ntz")
+        )
+        balance = arrived.union(merged)
+        if self.table.version() != INITIAL_VERSION:
+            growth = dict(balance.groupBy("quarter_start").sum("n_reviews_added").collect())
+            if shrunk := sorted(str(quarter) for quarter, n in growth.items() if n < 0):
+                raise ValueError(f"Reviews that were merged are gone from the quarters {shrunk}")
+            grown = [quarter for quarter, n in growth.items() if n]
+            since = F.lit(min(grown, default=None)).cast("timestamp_ntz")
+            # Unlike a quarter, a bound on the time itself is pushed into the scan.
+            balance = balance.where(F.col("received_at") >= since)
+            balance = balance.where(F.col("quarter_start").isin(grown))
+        totals = balance.groupBy("quarter_start", "asin").agg(*(F.sum(n).alias(n) for n in _ADDED))
+        return totals.where("n_reviews_added != 0")
+
+    def merge(self, added: DataFrame) -> None:
+        """Upsert one quarter's new totals, and in the same step append them to the history."""
+        stored = self.table.read().select("asin", "countRating", "sumRating")
+        merged = added.join(stored, "asin", "left").selectExpr(
+            *added.columns,
+            "n_ratings_added + coalesce(countRating, 0) AS countRating",
+            "sum_added + coalesce(sumRating, 0) AS sumRating",
         )
         mean = F.try_divide("sumRating", "countRating")
-        self.table.merge(batch, merged.withColumn("meanRating", mean))
+        self.table.merge(self.table.version() + 1, merged.withColumn("meanRating", mean))
 
     def history(self) -> DataFrame:
         """The features of each asin as of the end of every quarter in which they changed.
 
-        A quarter that was loaded in several instalments shows as one merge.
+        A quarter that was loaded in instalments shows as one merge, and the later ones follow it.
         """
+        so_far = Window.partitionBy("asin").orderBy("quarter_start")
+        count = F.sum(F.sum("n_ratings_added")).over(so_far)
+        total = F.sum(F.sum("sum_added")).over(so_far)
+        action = F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update")
         return (
             self.table.history()
+            .repartition("asin")
             .groupBy("asin", "quarter_start")
             .agg(
-                F.max("countRating").alias("countRating"),
-                F.max_by("meanRating", "countRating").alias("meanRating"),
-                F.expr("if(bool_or(merge_action = 'insert'), 'insert', 'update') AS merge_action"),
+                count.alias("countRating"),
+                F.try_divide(total, count).alias("meanRating"),
+                action.alias("merge_action"),
             )
         )
 
@@ -72,10 +96,16 @@ def rating_features_incremental(
 ) -> DataFrame:
     """Merge reviews into the stored rating features quarter by quarter, and return the history.
 
-    A second run into the same folder reads only the reviews that arrived after the last merge.
+    A second run into the same folder merges the rows that were added to `reviews` since, whatever
+    their time of arrival. It refuses a table from which rows were removed.
     """
     stored = StoredRatings(spark, OutputFolder(spark, out_dir).path)
-    unseen = changes.received_after(read_table(spark, data_dir, "reviews"), stored.table.version())
-    for batch, totals in changes.arrival_batches(quarterly_totals(unseen), MONTHS_PER_QUARTER):
-        stored.merge(batch, totals)
+    added = materialize(
+        stored.unmerged(read_table(spark, data_dir, "reviews")),
+        partition_by=["quarter_start"],
+        quarters=F.collect_set("quarter_start"),
+    )
+    for quarter in sorted(added.metrics["quarters"]):
+        stored.merge(added.rows.where(F.col("quarter_start") == quarter))
+    added.discard()
     return stored.history()

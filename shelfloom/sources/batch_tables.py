@@ -6,14 +6,16 @@ writing a batch a second time does nothing. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfloom.operators.joins import lookup
+from shelfloom.operators.joins import hot_keys, lookup
 from shelfloom.sources import files
 from shelfloom.sources.schemas import as_struct, with_column
+from shelfloom.sources.sizes import is_small
 from shelfloom.sources.tables import small_table
 
 INITIAL_VERSION = -1
@@ -89,6 +91,7 @@ class KeyedTable:
         self._columns = schema.names
         self._key = key
         self._snapshot_every = snapshot_every
+        self._hot_keys: list[Any] | None = None
 
     def _parts(self, version: int | None = None) -> tuple[list[int], list[int]]:
         """The snapshot, if there is one, and the later changes that make up a version."""
@@ -104,9 +107,13 @@ class KeyedTable:
         snapshot, changes = self._parts()
         return max([INITIAL_VERSION, *snapshot, *changes])
 
+    def is_initialized(self) -> bool:
+        """Whether any full snapshot, such as that of the starting rows, is stored."""
+        return bool(self._snapshots.batches())
+
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, once. They alone may have repeated and null keys."""
-        if not self._snapshots.batches():
+        if not self.is_initialized():
             self._snapshots.append(INITIAL_VERSION, rows)
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -139,5 +146,9 @@ class KeyedTable:
         if not snapshot:
             return current
         stored = self._snapshots.read_batches(snapshot)
-        untouched = lookup(stored, changes.select(self._key), self._key, "left_anti")
+        keys = changes.select(self._key)
+        # Only starting rows repeat a key, so what is hot in one snapshot will do for all.
+        if self._hot_keys is None and not is_small(keys):
+            self._hot_keys = hot_keys(stored, self._key)
+        untouched = lookup(stored, keys, self._key, "left_anti", hot=self._hot_keys)
         return current.unionByName(untouched.select(*self._columns))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from shelfloom.plans.maintenance.catalog import StoredCatalog, catalog_upsert
+from shelfloom.plans.maintenance.catalog import StoredCatalog, catalog_upsert, read_catalog_version
 from shelfloom.plans.maintenance.neighbors import neighbor_features_refresh, refreshed_rows
 from shelfloom.plans.maintenance.ratings import StoredRatings, rating_features_incremental
 from shelfloom.sources.batch_tables import INITIAL_VERSION, KeyedTable
@@ -55,12 +55,44 @@ def test_later_arrivals_are_merged_and_a_repeat_changes_nothing(spark, awkward_d
     assert file_states(out) == before
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_rows_with_an_equal_or_earlier_arrival_and_redeliveries_are_merged(spark, tmp_path, job):
+    def update(number, changed, received, asin, price):
+        times = datetime(2023, changed, 1), datetime(2023, received, 1)
+        return number, "upsert", *times, asin, "", price
+
+    def review(number, received, overall):
+        return number, "U1", awkward.A1, overall, None, None, None, datetime(2023, received, 1)
+
+    updates, reviews = [update(1, 2, 8, awkward.A2, 2.0)], [review(1, 8, 5.0), review(2, 5, 1.0)]
+    added = {
+        "equal": ([update(2, 3, 8, awkward.A2, 20.0)], [review(3, 8, 2.0)]),
+        "earlier": ([update(3, 1, 1, awkward.A3, 30.0)], [review(4, 1, 4.0)]),
+        "redelivered": (updates[:1], reviews[1:]),
+    }
+    for name, (more_updates, more_reviews) in {"first": ([], []), **added}.items():
+        updates, reviews = updates + more_updates, reviews + more_reviews
+        tables = {"products": awkward.PRODUCTS, "product_updates": updates, "reviews": reviews}
+        data_dir = write_tables(tmp_path / name, **tables)
+        assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), job, data_dir)
+
+
+def test_a_review_table_that_lost_merged_rows_is_refused(spark, empty_dir, tmp_path):
+    data_dir, out = write_tables(tmp_path, reviews=awkward.REVIEWS[:1]), str(tmp_path / "out")
+    rating_features_incremental(spark, data_dir, out)
+    with pytest.raises(ValueError, match="2023-01-01"):
+        rating_features_incremental(spark, empty_dir, out)
+
+
 def test_a_stopped_merge_leaves_the_last_complete_catalog(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "out")
     with stop_while_writing("catalog/changes", nth=2):
         catalog_upsert(spark, awkward_dir, out)
     catalog = StoredCatalog(spark, out)
     assert {row.update_id for row in catalog.products().collect()} == {None, 1}
+    assert read_catalog_version(spark, out, 0).count() == len(awkward.PRODUCTS)
+    with pytest.raises(ValueError, match="no complete version 2"):
+        read_catalog_version(spark, out, 2)
 
     assert_matches_sql(catalog_upsert(spark, awkward_dir, out), catalog_upsert, awkward_dir)
     assert sorted(row.update_id for row in catalog.quarantine.read().collect()) == [8, 9, 10, 11]
@@ -80,3 +112,13 @@ def test_a_refresh_touches_only_changed_products_and_those_that_link_to_them(spa
     changed = small_table(spark, [{"asin": awkward.A4, "change_type": "upsert"}], PRODUCT_UPDATES)
     refreshed = refreshed_rows(read_table(spark, awkward_dir, "products"), changed)
     assert sorted(row.asin for row in refreshed.collect()) == [awkward.A1, awkward.A4, awkward.A5]
+
+
+def test_a_second_refresh_does_not_redo_the_first(spark, tmp_path):
+    out, moment = str(tmp_path / "out"), datetime(2023, 1, 1)
+    updates = [(1, "upsert", moment, moment, awkward.A4), (2, "upsert", moment, moment, awkward.A7)]
+    for n in (1, 2):
+        tables = {"products": awkward.PRODUCTS, "product_updates": updates[:n]}
+        neighbor_features_refresh(spark, write_tables(tmp_path / str(n), **tables), out)
+    second = spark.read.parquet(f"{out}/neighbor_prices/changes/batch=1")
+    assert sorted(row.asin for row in second.collect()) == [awkward.A6, awkward.A7]

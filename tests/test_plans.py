@@ -5,8 +5,6 @@ import re
 import pytest
 
 from shelfloom.cli import JOBS
-from shelfloom.operators.changes import received_after
-from shelfloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -48,8 +46,3 @@ def test_reading_a_table_does_not_rebuild_its_lists_and_maps(plan_of):
 @pytest.mark.parametrize("job_name", ["neighbor_rating_features", "dangling_review_causes"])
 def test_no_join_sinks_below_the_aggregation_of_reviews(plan_of, job_name):
     assert not re.search("LeftSemi|LeftAnti", plan_of(job_name))
-
-
-def test_incremental_reads_push_their_cutoff_into_the_scan(spark, sample_dir, capsys):
-    received_after(read_table(spark, sample_dir, "reviews"), 10**16).explain("formatted")
-    assert "GreaterThan(received_at" in capsys.readouterr().out
