@@ -8,7 +8,7 @@ from shelfloom.session import run_together
 from shelfloom.sources.batch_tables import AppendTable
 from shelfloom.sources.csv_files import read_lines
 from shelfloom.sources.schemas import DELIVERED_REVIEWS
-from shelfloom.streaming.runner import FILES_PER_BATCH, run_stream
+from shelfloom.streaming.runner import FILES_PER_BATCH, landing_reader, run_stream
 
 
 def ingest_tables(spark: SparkSession, out_dir: str) -> tuple[AppendTable, AppendTable]:
@@ -41,7 +41,7 @@ def ingest_review_files(
             lambda: quarantine.append(batch, ingest.rejected_lines(classified)),
         )
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = landing_reader(spark, files_per_batch)
     run_stream(read_lines(reader, landing_dir), store, out_dir, interval)
 
     accepted = reviews.read().select("file_name", "overall", F.lit(True).alias("accepted"))

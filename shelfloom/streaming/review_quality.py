@@ -1,24 +1,21 @@
 """Monitoring the quality of reviews by the day on which they were written."""
 
-from collections.abc import Iterator
+from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.cells import is_missing
 from shelfloom.operators.ratings import rating
+from shelfloom.session import run_together
 from shelfloom.sources.batch_tables import AppendTable
 from shelfloom.sources.schemas import REVIEWS
-from shelfloom.streaming.runner import FILES_PER_BATCH, advance_state, landing_files, run_stream
+from shelfloom.sources.scratch import materialize
+from shelfloom.streaming.runner import FILES_PER_BATCH, landing_files, run_stream
 
 # How far a review's time of writing may lie from its arrival, either way.
 TOLERANCE = "24 hours"
 
-# How long after its first arrival a review's id is remembered.
-MEMORY = "2 days"
-
 _DAYS = (
     "review_date date, n_reviews bigint, n_missing_asin bigint, n_missing_overall bigint, "
     "sum_overall double, mean_overall double"
@@ -33,29 +30,36 @@ def quality_tables(spark: SparkSession, out_dir: str) -> tuple[AppendTable, Appe
     )
 
 
-def first_deliveries(reviews: DataFrame) -> DataFrame:
-    """Each review of a stream once, with state for only the last `MEMORY` of arrivals.
+class _SeenReviews:
+    """The id of every review so far, kept for good, so that no review is ever too late.
 
-    A redelivery carries the time of the first arrival. So it is either still remembered or older
-    than the watermark, and is dropped in both cases. This needs new reviews to land in order of
-    arrival, give or take `MEMORY`.
+    A redelivery carries the time of the first arrival. So a batch is compared only with the ids
+    of its own days of arrival, and only the earlier batches that had those days are opened.
     """
-    # A watermark needs an instant. Counting from the epoch keeps the session's time zone out of it.
-    seconds = F.expr("CAST(received_at - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)")
-    return (
-        reviews.mapInArrow(_without_nearby_copies, reviews.schema)
-        .withColumn("_arrival", F.timestamp_seconds(seconds))
-        .withWatermark("_arrival", MEMORY)
-        .dropDuplicates(["review_id", "_arrival"])
-        .drop("_arrival")
-    )
-
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which a stream's `dropDuplicates` does not do itself."""
-    for batch in batches:
-        _, firsts = np.unique(batch["review_id"], return_index=True)
-        yield batch.take(firsts)
+    def __init__(self, spark: SparkSession, path: str):
+        self._ids = AppendTable(spark, path, "review_id bigint, arrival_day date")
+        stored = self._ids.read_batches(self._ids.batches())
+        days = stored.groupBy("batch").agg(F.collect_set("arrival_day")).collect()
+        self._days: dict[int, set[date]] = {batch: set(own) for batch, own in days}
+
+    def first_deliveries(self, reviews: DataFrame, batch: int) -> DataFrame:
+        """Once each, the reviews of a batch that no earlier batch had, with their `arrival_day`."""
+        dated = reviews.withColumn("arrival_day", F.col("received_at").cast("date"))
+        days = self._days[batch] = set(dated.agg(F.collect_set("arrival_day")).first()[0])
+        earlier = [other for other, own in self._days.items() if other < batch and own & days]
+        shared = {day for other in earlier for day in self._days[other] & days}
+        seen = self._ids.read_batches(earlier).where(F.col("arrival_day").isin(sorted(shared)))
+        return (
+            dated.dropDuplicates(["review_id"])
+            .join(seen.select("review_id", "batch"), "review_id", "left")
+            .where(F.isnull("batch"))
+            .drop("batch")
+        )
+
+    def remember(self, batch: int, reviews: DataFrame) -> None:
+        """Store the ids of a batch's first deliveries."""
+        self._ids.append(batch, reviews.sortWithinPartitions("arrival_day"))
 
 
 def _is_on_time() -> Column:
@@ -85,31 +89,29 @@ def monitor_review_quality(
     out_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each day's review count, missing values and mean rating, ignoring redeliveries.
 
     A review without a time of writing, or with one more than `TOLERANCE` from its arrival, is set
     aside instead. Every batch updates the stored days, so the latest ones need not wait to close.
+    The figures are the same for any order of files and any size of batches.
     """
     figures, side_table = quality_tables(spark, out_dir)
+    seen = _SeenReviews(spark, f"{out_dir}/seen_reviews")
 
     def store(reviews: DataFrame, batch: int) -> None:
-        if batch in figures:
-            advance_state(reviews)
-            return
-        # Both writes read the batch, and its state should be worked out only once.
-        reviews.persist()
-        try:
-            side_table.append(batch, reviews.where(~_is_on_time()))
-            earlier = figures.read_batches([batch - 1] if batch else [])
-            figures.append(batch, _add_to_days(earlier, reviews.where(_is_on_time())))
-        finally:
-            reviews.unpersist()
+        fresh = materialize(seen.first_deliveries(reviews, batch))
+        earlier = figures.read_batches([batch - 1] if batch else [])
+        run_together(
+            reviews.sparkSession,
+            lambda: seen.remember(batch, fresh.rows),
+            lambda: side_table.append(batch, fresh.rows.where(~_is_on_time())),
+            lambda: figures.append(batch, _add_to_days(earlier, fresh.rows.where(_is_on_time()))),
+        )
+        fresh.discard()
 
     arrivals = landing_files(spark, landing_dir, REVIEWS, files_per_batch)
     # Only the reviews that are set aside need their text, so the others are shuffled without it.
     texts = {name: F.when(~_is_on_time(), F.col(name)) for name in ("summary", "review_text")}
-    distinct = first_deliveries(arrivals.withColumns(texts))
-    run_stream(distinct, store, out_dir, interval, state_partitions=state_partitions)
+    run_stream(arrivals.withColumns(texts), store, out_dir, interval)
     return figures.read_batches(figures.batches()[-1:]).drop("batch", "sum_overall")

@@ -1,25 +1,29 @@
 """What the streaming jobs have in common."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-log = logging.getLogger(__name__)
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 FILES_PER_BATCH = 1000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark's default would silently skip a file dated over a week before the newest, such as a backfill
+# that was moved in. The price is that the stream remembers the name of every file.
+_MAX_FILE_AGE = "365000d"
+
+
+def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file of a folder once, oldest first, however old it is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
 
 
 def landing_files(
     spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    """The Parquet files that land in a folder, as a stream."""
+    return landing_reader(spark, files_per_batch).schema(schema).parquet(landing_dir)
 
 
 def run_stream(
@@ -43,9 +47,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-    if n_late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("%d rows landed behind the watermark and were taken for redeliveries", n_late)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:

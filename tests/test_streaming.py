@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,7 +109,7 @@ def test_monthly_figures_do_not_depend_on_batches(spark, awkward_dir, landing, o
 
 
 @pytest.mark.parametrize("finished", [False, True], ids=["during the write", "just after it"])
-def test_daily_figures_count_each_timely_review_once(spark, landing, out, finished, caplog):
+def test_daily_figures_count_each_timely_review_once(spark, landing, out, finished):
     land(landing, "reviews", DELIVERIES)
     # Clocks change in this zone on days that some of the reviews span.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
@@ -124,7 +125,34 @@ def test_daily_figures_count_each_timely_review_once(spark, landing, out, finish
     assert days[date(2024, 8, 2)] == (1, 0, 1, None)
     assert days[date(2024, 12, 31)] == (1, 0, 0, 2.0)
     assert ids(quality_tables(spark, out)[1]) == [4, 6, 17]
-    assert "behind the watermark" in caplog.text
+
+
+def test_daily_figures_do_not_depend_on_file_order_or_batch_size(spark, landing, out):
+    land(landing, "reviews", reversed(DELIVERIES))
+    one_by_one = monitor_review_quality(spark, landing, out, files_per_batch=1).collect()
+    assert sum(row.n_reviews for row in one_by_one) == 14
+    assert_same_rows(one_by_one, monitor_review_quality(spark, landing, out + "-at-once").collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ingest_review_files, track_product_ratings, monitor_review_quality]
+    + [audit_arriving_reviews, score_arriving_examples],
+)
+def test_a_file_dated_a_month_back_counts_after_a_restart(spark, awkward_dir, landing, out, job):
+    def n_counted_with(number, age_days):
+        path = f"{landing}/{number}"
+        if job is ingest_review_files:
+            Path(path).write_text(f"{number},U,A,5,ok,1")
+        else:
+            name = "rating_test" if job is score_arriving_examples else "reviews"
+            pq.write_table(arrow_table(name, [awkward.TABLES[name][number]]), path)
+        os.utime(path, (0, 1e9 - age_days * 86400))
+        needs_tables = job in (audit_arriving_reviews, score_arriving_examples)
+        result = job(spark, *[awkward_dir] * needs_tables, landing, out).collect()
+        return sum(row.asDict().get("n_reviews", 1) for row in result)
+
+    assert [n_counted_with(1, age_days=0), n_counted_with(2, age_days=30)] == [1, 2]
 
 
 def test_streamed_scores_equal_batch_scores_by_the_first_model(
