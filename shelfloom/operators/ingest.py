@@ -106,11 +106,16 @@ def infer_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> D
     return kinds.select(F.inline(F.array(*counts))).withColumn("inferred_type", inferred)
 
 
-def with_inferred_types(cells: DataFrame, always_text: Collection[str] = ("asin",)) -> DataFrame:
-    """A table of text cells as the types that `infer_types` picks, which fit every cell."""
-    inferred = infer_types(cells, always_text).collect()
+def with_inferred_types(
+    cells: DataFrame, always_text: Collection[str] = ("asin",), verbatim: Collection[str] = ()
+) -> DataFrame:
+    """A table of text cells as the types that `infer_types` picks, which fit every cell.
+
+    The `verbatim` columns stay exactly as they are, missing marks included.
+    """
+    inferred = infer_types(cells.drop(*verbatim), always_text).collect()
     types = {row.column_name: T.DataType.fromDDL(row.inferred_type) for row in inferred}
-    return cells.select(*(typed_cell(header_column(n), types[n]).alias(n) for n in cells.columns))
+    return cells.withColumns({n: typed_cell(header_column(n), kind) for n, kind in types.items()})
 
 
 def _kind(cell: Column) -> Column:

@@ -6,15 +6,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfloom.functions.numeric import percent, round_half_even
 from shelfloom.operators import audit
 from shelfloom.operators.profiling import missing_flags
+from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
 from shelfloom.sources import schemas
-from shelfloom.sources.csv_files import read_csv_cells
-from shelfloom.sources.outputs import write_document
+from shelfloom.sources.csv_files import MISSHAPEN_RECORD, read_csv_cells
+from shelfloom.sources.outputs import OutputFolder, write_document
 from shelfloom.sources.scratch import ScratchTable, materialize
 from shelfloom.sources.tables import small_table
 
@@ -47,7 +47,7 @@ def audit_csv_files(
     q2: the correlation of price and rating.
     q3: the mean, deviation, median and range of the prices.
     q4: the number of products in each top category, largest first. Malformed category cells are
-        left out, and their number is logged.
+        left out.
     q5: 1 if a review names no product.
     q6: 1 if a linked id is no product, or a product is never linked to.
 
@@ -55,19 +55,33 @@ def audit_csv_files(
     columns the files have. `drop_first` leaves the first category in name order out of q4 instead
     of the empty one. With `match_missing_ids`, a review and a product that both lack an asin match
     in q2 and q5, as they do in pandas. Returns the same answers as one row.
-    """
-
-    def cells(path: str, schema: T.StructType) -> DataFrame:
-        return read_csv_cells(spark, path, None if any_columns else schema, multi_line)
 
+    A record with too few or too many fields is audited by the fields that fit. The folder
+    `<report_path>.problems` gets the whole text of such records, and `counts.json` with their
+    numbers and that of the malformed category cells.
+    """
+    review_cells, product_cells = (
+        read_csv_cells(spark, path, None if any_columns else schema, multi_line)
+        for path, schema in [(reviews_csv, schemas.REVIEWS), (products_csv, schemas.PRODUCT_EXPORT)]
+    )
     reviews, products = run_together(
-        spark,
-        partial(_reduce_reviews, cells(reviews_csv, schemas.REVIEWS)),
-        partial(_reduce_products, cells(products_csv, schemas.PRODUCT_EXPORT)),
+        spark, partial(_reduce_reviews, review_cells), partial(_reduce_products, product_cells)
     )
-    n_malformed = products.metrics["n_malformed"]
-    level = logging.WARNING if n_malformed else logging.INFO
-    log.log(level, "%s has %d malformed category cells", products_csv, n_malformed)
+    problems = OutputFolder(spark, f"{report_path}.problems")
+    counts = {
+        "n_malformed_categories": products.metrics["n_malformed"],
+        "n_misshapen_reviews": reviews.metrics["n_misshapen"] or 0,
+        "n_misshapen_products": products.metrics["n_misshapen"],
+    }
+    if any(counts.values()):
+        log.warning("Some input could not be read as it should be: %s", counts)
+    problems.save_result("counts", counts)
+    misshapen = {
+        "reviews": _misshapen(review_cells, counts["n_misshapen_reviews"]),
+        "products": _misshapen(product_cells, counts["n_misshapen_products"]),
+    }
+    problems.save_table("misshapen_records", stack("table_name", misshapen))
+
     report = {
         "q1": {"reviews": _percentages(reviews), "products": _percentages(products)},
         **_answer_questions(reviews.rows, products.rows, drop_first, match_missing_ids),
@@ -78,17 +92,36 @@ def audit_csv_files(
     return small_table(spark, [_as_row(report)], _REPORT_ROW)
 
 
-def _reduce_reviews(cells: DataFrame) -> ScratchTable:
-    n_missing = F.array(*map(F.count_if, missing_flags(cells).values()))
-    facts = audit.review_facts(cells, n_missing=n_missing, n_rows=F.count("*"))
-    return materialize(facts, missing=_missing_percentages(cells))
+def _misshapen(records: DataFrame, n_known: int) -> DataFrame:
+    """The misshapen records. Files that are known to have none are not read again."""
+    is_misshapen = F.isnotnull(MISSHAPEN_RECORD) & F.lit(n_known > 0)
+    return records.where(is_misshapen).select("asin", MISSHAPEN_RECORD)
+
 
+def _reduce_reviews(records: DataFrame) -> ScratchTable:
+    cells = records.drop(MISSHAPEN_RECORD)
+    facts = audit.review_facts(
+        records,
+        n_missing=F.array(*map(F.count_if, missing_flags(cells).values())),
+        n_rows=F.count("*"),
+        n_misshapen=F.count(MISSHAPEN_RECORD),
+    )
+    return materialize(facts, missing=_missing_percentages(cells), n_misshapen=F.sum("n_misshapen"))
 
-def _reduce_products(cells: DataFrame) -> ScratchTable:
-    n_missing = F.array(*missing_flags(cells).values()).cast("array<int>")
-    facts = audit.product_facts(cells, n_missing=n_missing, n_rows=F.lit(1))
+
+def _reduce_products(records: DataFrame) -> ScratchTable:
+    cells = records.drop(MISSHAPEN_RECORD)
+    facts = audit.product_facts(
+        records,
+        n_missing=F.array(*missing_flags(cells).values()).cast("array<int>"),
+        n_rows=F.lit(1),
+        misshapen=F.isnotnull(MISSHAPEN_RECORD),
+    )
     return materialize(
-        facts, missing=_missing_percentages(cells), n_malformed=F.count_if("malformed")
+        facts,
+        missing=_missing_percentages(cells),
+        n_malformed=F.count_if("malformed"),
+        n_misshapen=F.count_if("misshapen"),
     )
 
 

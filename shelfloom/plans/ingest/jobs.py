@@ -1,5 +1,6 @@
 """Jobs that load CSV files, and one that suggests the types to load them as."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,19 +13,43 @@ from shelfloom.session import run_together
 from shelfloom.sources.csv_files import MISSHAPEN_RECORD, read_csv_cells, read_lines
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.schemas import DELIVERED_REVIEWS, PRODUCT_EXPORT, STRING, with_column
+from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def scan_csv(
-    spark: SparkSession, csv_path: str, columns: Sequence[str] = (), multi_line: bool = True
+    spark: SparkSession,
+    csv_path: str,
+    columns: Sequence[str] = (),
+    multi_line: bool = True,
+    text_columns: Sequence[str] = ("asin",),
+    keep_misshapen: bool = False,
 ) -> DataFrame:
     """Read any headered CSV files, or only the named `columns`, with types inferred from all cells.
 
     Unlike with Spark's own inference, a missing mark is a null that leaves its column numeric, and
-    asins keep their leading zeros.
+    the `text_columns` keep their leading zeros. The files are parsed once.
+
+    Records with too few or too many fields are refused. With `keep_misshapen`, each becomes a row
+    of nulls with its whole text in a last column, `misshapen_record`, and has no say in the types.
     """
     cells = read_csv_cells(spark, csv_path, multi_line=multi_line)
-    return ingest.with_inferred_types(cells.select(*map(header_column, columns or cells.columns)))
+    names, is_sound = list(columns or cells.columns[:-1]), F.isnull(MISSHAPEN_RECORD)
+    sound_cells = (F.when(is_sound, header_column(name)).alias(name) for name in names)
+    parsed = materialize(
+        cells.select(*sound_cells, MISSHAPEN_RECORD),
+        n_misshapen=F.count(MISSHAPEN_RECORD),
+        example=F.min(MISSHAPEN_RECORD),
+    )
+    if n_misshapen := parsed.metrics["n_misshapen"]:
+        problem = f"{csv_path} has {n_misshapen} records with the wrong number of fields"
+        if not keep_misshapen:
+            raise ValueError(f"{problem}, such as {parsed.metrics['example'][:200]!r}")
+        log.warning(problem)
+    rows = parsed.rows if keep_misshapen else parsed.rows.drop(MISSHAPEN_RECORD)
+    return ingest.with_inferred_types(rows, text_columns, verbatim=[MISSHAPEN_RECORD])
 
 
 def load_review_files(
@@ -65,7 +90,7 @@ def load_product_export(
     """
     output = OutputFolder(spark, out_dir)
     schema = with_column(PRODUCT_EXPORT, MISSHAPEN_RECORD, STRING)
-    typed = ingest.type_cells(read_csv_cells(spark, csv_path, schema, multi_line), schema)
+    typed = ingest.type_cells(read_csv_cells(spark, csv_path, PRODUCT_EXPORT, multi_line), schema)
     products = output.save_table("products", typed, n_misshapen=F.count(MISSHAPEN_RECORD))
     unreadable = output.save_table(
         "unreadable_cells", products.rows.select("asin", F.inline("unreadable"))

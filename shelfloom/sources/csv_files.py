@@ -1,11 +1,17 @@
 """Headered CSV files in the common dialect: a doubled quote is one quote, backslashes are text."""
 
+import logging
+import math
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfloom.sources.schemas import as_text
+from shelfloom.sources.schemas import STRING, as_text, with_column
+from shelfloom.sources.sizes import input_bytes
+
+log = logging.getLogger(__name__)
 
 MISSHAPEN_RECORD = "misshapen_record"
 
@@ -17,6 +23,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 1 << 20, 128 << 20
 _PARTS_FOLDER = "/file_name="
 
 # What Spark calls a partition folder whose value is the empty text.
@@ -29,16 +36,35 @@ def read_csv_cells(
     """Read every cell as text, so that ids keep their zeros and bad values can be reported.
 
     Each file's header is checked against `schema`; without one, the header names the columns.
-    A record with too few or too many fields is padded or cut to fit. If the schema ends in a
-    `MISSHAPEN_RECORD` column, that column holds the whole text of such a record.
+    A record with too few or too many fields is padded or cut to fit, and a last column,
+    `MISSHAPEN_RECORD`, holds its whole text.
 
-    With `multi_line`, quoted cells may hold line breaks, and each file is read by one task.
-    Turn it off for exports without such cells, and large files are split too.
+    With `multi_line`, quoted cells may hold line breaks, so only one task can cut a file into
+    cells. The cells of a large file are then dealt out to many tasks for all further work. Turn it
+    off for exports without such cells, and large files are split from the start.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    if schema:
-        reader.schema(as_text(schema)).option("columnNameOfCorruptRecord", MISSHAPEN_RECORD)
-    return reader.csv(path)
+    columns = with_column(as_text(schema or reader.csv(path).schema), MISSHAPEN_RECORD, STRING)
+    # A parser that skips unwanted columns cannot tell how many a record has.
+    reader.options(columnNameOfCorruptRecord=MISSHAPEN_RECORD, columnPruning=False)
+    cells = reader.schema(columns).csv(path)
+    return _deal_out_large_files(cells, path) if multi_line else cells
+
+
+def _deal_out_large_files(cells: DataFrame, path: str) -> DataFrame:
+    spark, n_bytes = cells.sparkSession, input_bytes(cells)
+    per_core = n_bytes / spark.sparkContext.defaultParallelism
+    per_task = min(max(per_core, _LEAST_BYTES_PER_TASK), _MOST_BYTES_PER_TASK)
+    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    if (largest or 0) <= 2 * per_task:
+        return cells
+    log.warning(
+        "%s has a file of %d MB that a single task must parse, since its cells may hold line "
+        "breaks. Deliver it as many files, or turn multi_line off if they hold none.",
+        path,
+        largest >> 20,
+    )
+    return cells.repartition(math.ceil(n_bytes / per_task))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

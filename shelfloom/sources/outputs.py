@@ -29,7 +29,7 @@ def write_document(spark: SparkSession, path: str, document: Mapping[str, Any])
     """Write or replace a JSON file, all or nothing, with its keys in order and its nulls kept."""
     text = json.dumps(_strict(document), ensure_ascii=False)
     files.write_text(spark, path, text + "\n")
-    log.info("Saved %s: %s", path, text)
+    log.info("Saved %s", path)
 
 
 def write_model(spark: SparkSession, path: str, model: MLWritable) -> None:

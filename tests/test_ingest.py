@@ -43,6 +43,27 @@ def test_any_csv_is_read_with_types_that_fit_all_cells(spark, tmp_path):
     assert chosen.dtypes == [("price", "double"), ("n.votes", "bigint")]
 
 
+def test_named_text_columns_keep_their_zeros(spark, tmp_path):
+    path = write(tmp_path / "any.csv", "zip,n\n00501,007\n")
+    assert scan_csv(spark, path, text_columns=["zip"]).collect() == [("00501", 7)]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_ragged_records_are_refused_or_kept_whole(spark, tmp_path, multi_line):
+    path = write(tmp_path / "any.csv", "asin,note,overall\nA,fine,5\nB,bad, very bad,1\nC\n")
+    with pytest.raises(ValueError, match="2 records with the wrong number of fields"):
+        scan_csv(spark, path, ["asin"], multi_line)
+    kept = scan_csv(spark, path, ["overall"], multi_line, keep_misshapen=True)
+    assert kept.collect() == [(5, None), (None, "B,bad, very bad,1"), (None, "C")]
+
+
+def test_one_large_file_with_line_breaks_is_typed_by_many_tasks(spark, tmp_path, caplog):
+    cells = "".join(f'{number},"{"two" * 30}\nlines"\n' for number in range(50_000))
+    scanned = scan_csv(spark, write(tmp_path / "large.csv", f"number,text\n{cells}"))
+    assert len(scanned.inputFiles()) > 2 and "a single task must parse" in caplog.text
+    assert scanned.groupBy().sum("number").first()[0] == sum(range(50_000))
+
+
 def test_review_lines_are_accepted_rejected_or_skipped(spark, tmp_path):
     lines = [HEADER, "1,U1,0042,five,NA,17", "", '2,U2,A,3,"open,18', "3,U3"]
     path = write(tmp_path / "May 1+2.csv", "\r\n".join(lines))
@@ -97,6 +118,24 @@ def test_the_report_holds_all_six_answers_and_a_rerun_replaces_it(spark, tmp_pat
     assert [saved(tmp_path, "report")[q] for q in ("q2", "q5", "q6")] == [-1, 1, 1]
 
 
+def test_the_audit_counts_and_keeps_what_it_cannot_read(spark, tmp_path):
+    too_long = "4,U4,B,1.0,bad, very bad,,,"
+    reviews = write(tmp_path / "reviews.csv", f"{REVIEWS}{too_long}\n")
+    products = write(tmp_path / "products.csv", PRODUCTS)
+    audit_csv_files(spark, reviews, products, str(tmp_path / "report.json"))
+
+    problems = tmp_path / "report.json.problems"
+    assert saved(problems, "counts") == {
+        "n_malformed_categories": 1,
+        "n_misshapen_reviews": 1,
+        "n_misshapen_products": 1,
+    }
+    assert_same_rows(
+        spark.read.parquet(f"{problems}/misshapen_records.parquet").collect(),
+        [("reviews", "B", too_long), ("products", "0000000004", PRODUCTS.splitlines()[-1])],
+    )
+
+
 @pytest.mark.parametrize(("match", "answers"), [(False, (-1, 1)), (True, (-0.99, 0))])
 def test_missing_ids_match_only_on_request(spark, tmp_path, match, answers):
     reviews = write(tmp_path / "reviews.csv", REVIEWS.replace(A3, "NA"))
