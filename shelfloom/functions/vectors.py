@@ -25,3 +25,8 @@ def vector_sum(vector: Column, length: int, weight: Column | float = 1.0) -> Col
     One plain sum per element keeps the aggregate in generated code, with a map-side combine.
     """
     return F.array(*(F.coalesce(F.sum(vector[i] * weight), F.lit(0.0)) for i in range(length)))
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

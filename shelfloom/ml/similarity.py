@@ -1,28 +1,32 @@
 """Nearest neighbours by cosine, exact and approximate.
 
-Both searches take (id, vector) rows with unique ids, leave out all-zero vectors, and return
+The searches take (id, vector) rows with unique ids, leave out all-zero vectors, and return
 (id, position, neighbor, similarity). Similarities are computed as matrix products on blocks of
 bounded size, and only the best `k` of a block leave its task.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
-from shelfloom.functions.vectors import is_nonzero
+from shelfloom.functions.vectors import dot, is_nonzero
 from shelfloom.operators.arrow_batches import pack, rechunk, to_lists, to_matrix, unpack, whole_runs
+from shelfloom.operators.joins import lookup
 from shelfloom.operators.ordering import top_per_group
 from shelfloom.sources.scratch import materialize
+from shelfloom.sources.tables import StoredTable
 
 # Exact search: a task compares about this many queries with about this many candidates.
 BLOCK_SIZE = 20_000
+MAX_VECTORS_IN_PLAN = 200
 
 # Approximate search: the length of the stretches of a sorted order that are searched in full.
 STRETCH_LENGTH = 4096
@@ -67,9 +71,65 @@ def exact_neighbors(
     """
     asked = query_ids.select("id", F.lit(True).alias("asked")).distinct()
     marked = materialize(_directed(vectors).join(asked, "id", "left"), n_asked=F.count("asked"))
+    queries = StoredTable(marked.rows.where("asked"), marked.metrics["n_asked"], {})
+    found = _best_of_blocks(queries, marked, k + 1, block_size)
+    return _ranked(found.where("id != neighbor"), k)
+
+
+def neighbors_of_few(vectors: DataFrame, ids: Sequence[str], k: int) -> DataFrame:
+    """`exact_neighbors` for a handful of named vectors, by one scan that stays in the JVM."""
+    candidates = _directed(vectors)
+    cosines = _cosines(candidates.where(F.col("id").isin(list(ids))).collect(), "vector")
+    found = candidates.select(F.col("id").alias("neighbor"), F.inline(cosines))
+    return _ranked(found.where("id != neighbor"), k)
+
+
+def with_closest(
+    rows: DataFrame, vector: str, candidates: DataFrame, max_in_plan: int = MAX_VECTORS_IN_PLAN
+) -> DataFrame:
+    """Add the `neighbor` among (id, vector) candidates that is closest, and its `similarity`.
+
+    Ties go to the lower id. Both are null for an all-zero vector, or without a candidate. Up to
+    `max_in_plan` candidates become part of the plan, and the rows are not shuffled. More are
+    searched in blocks, once for each distinct vector.
+    """
+    offered = materialize(_directed(candidates))
+    if offered.n_rows <= max_in_plan:
+        cosines = F.when(is_nonzero(vector), _cosines(offered.rows.collect(), vector))
+        offered.discard()
+        best = F.array_min(F.transform(cosines, lambda c: F.struct(-c["similarity"], c.alias("c"))))
+        found = rows.withColumn("_best", best["c"])
+        return found.selectExpr("*", "_best.id AS neighbor", "_best.similarity").drop("_best")
+
+    keyed = materialize(rows.withColumn("_id", F.sha2(F.to_json(vector), 256))).rows
+    queries = materialize(_directed(keyed.select("_id", vector).toDF("id", "vector")).distinct())
+    best = _ranked(_best_of_blocks(queries, offered, 1, BLOCK_SIZE), 1)
+    return lookup(keyed, best.selectExpr("id AS _id", "neighbor", "similarity"), "_id").drop("_id")
+
+
+def _cosines(few: Sequence[Row], vector: str) -> Column:
+    """A list of (id, similarity) between a non-zero vector and each of a few known ones."""
+    units = [{"id": name, "unit": (known / np.linalg.norm(known)).tolist()} for name, known in few]
+    listed = F.from_json(F.lit(json.dumps(units)), "array<struct<id:string,unit:array<double>>>")
+    lengths = F.array_repeat(F.sqrt(dot(vector, vector)), len(units))
+
+    def measured(known: Column, length: Column) -> Column:
+        cosine = F.greatest(F.least(dot(known["unit"], vector) / length, F.lit(1.0)), F.lit(-1.0))
+        return F.struct(known["id"].alias("id"), cosine.alias("similarity"))
+
+    return F.zip_with(listed, lengths, measured)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(found, ["id"], [F.desc("similarity"), "neighbor"], k)
+    return ranked.select("id", "position", "neighbor", "similarity")
+
+
+def _best_of_blocks(asked: StoredTable, offered: StoredTable, k: int, block_size: int) -> DataFrame:
+    """(id, neighbor, similarity): each query's best `k` in each block of candidates."""
     n_blocks = {
-        "query_block": max(1, math.ceil(marked.metrics["n_asked"] / block_size)),
-        "candidate_block": max(1, math.ceil(marked.n_rows / block_size)),
+        "query_block": max(1, math.ceil(asked.n_rows / block_size)),
+        "candidate_block": max(1, math.ceil(offered.n_rows / block_size)),
     }
 
     def blocked(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -80,24 +140,22 @@ def exact_neighbors(
             F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other),
         ).repartition(math.prod(n_blocks.values()), *n_blocks)
 
-    queries = blocked(marked.rows.where("asked"), "query_block", "candidate_block")
-    candidates = blocked(marked.rows, "candidate_block", "query_block")
-    id_type = vectors.schema["id"].dataType.simpleString()
-    best_of_blocks = (
+    queries = blocked(asked.rows, "query_block", "candidate_block")
+    candidates = blocked(offered.rows, "candidate_block", "query_block")
+    id_type = offered.rows.schema["id"].dataType.simpleString()
+    return (
         queries.groupBy(*n_blocks)
         .cogroup(candidates.withColumnRenamed("id", "neighbor").groupBy(*n_blocks))
         .applyInArrow(
             partial(_search_block, k), f"id {id_type}, neighbor {id_type}, similarity double"
         )
     )
-    ranked = top_per_group(best_of_blocks, ["id"], [F.desc("similarity"), "neighbor"], k)
-    return ranked.select("id", "position", "neighbor", "similarity")
 
 
 def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The best k + 1 candidates of each query, less the query itself."""
+    """The best `k` candidates of each query."""
     candidates = candidates.sort_by("neighbor")
-    shape = queries.num_rows, min(k + 1, candidates.num_rows)
+    shape = queries.num_rows, min(k, candidates.num_rows)
     best, cosines = np.empty(shape, dtype=int), np.empty(shape)
     if best.size:
         asked, offered = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
@@ -107,14 +165,13 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
             part = slice(start, start + _QUERIES_AT_ONCE)
             scores = (asked[part] @ directions.T).take(direction_of, axis=1)
             best[part], cosines[part] = _take_best(scores, shape[1])
-    pairs = pa.table(
+    return pa.table(
         {
             "id": queries["id"].take(np.arange(shape[0]).repeat(shape[1])),
             "neighbor": candidates["neighbor"].take(best.ravel()),
             "similarity": cosines.ravel().clip(-1.0, 1.0),
         }
     )
-    return pairs.filter(pc.not_equal(pairs["id"], pairs["neighbor"]))
 
 
 def approximate_neighbors(

@@ -34,12 +34,12 @@ def with_title_vectors(
     With a small vocabulary the rows are not shuffled at all. A large one is joined to the tokens.
     """
     vectors = word_vectors.select("word", F.col("vector").cast("array<double>"))
-    head = vectors.limit(max_broadcast_words + 1).toArrow()
-    if head.num_rows > max_broadcast_words:
+    n_words = vectors.count()
+    if n_words > max_broadcast_words:
         return _embed_by_join(rows, vectors, size)
-    if not head.num_rows:
+    if not n_words:
         return rows.withColumn("titleVector", zeros(size))
-    return _embed_in_place(rows, head)
+    return _embed_in_place(rows, vectors.toArrow())
 
 
 def _embed_in_place(rows: DataFrame, vectors: pa.Table) -> DataFrame:

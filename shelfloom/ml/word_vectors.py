@@ -1,7 +1,5 @@
 """Learning word vectors from product titles."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,25 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.catalog import title_tokens
 from shelfloom.functions.numeric import DEFAULT_SEED
-from shelfloom.functions.vectors import is_nonzero, vector_sum
-from shelfloom.ml.title_vectors import VECTOR_SIZE, with_title_vectors
-from shelfloom.operators.joins import lookup
-from shelfloom.operators.ordering import number_rows
+from shelfloom.ml.title_vectors import VECTOR_SIZE
 from shelfloom.sources.outputs import write_model
 from shelfloom.sources.scratch import materialize
-from shelfloom.sources.tables import StoredTable
 
 # How often a word must occur to get a vector, and how many tokens on each side are its context.
 MIN_COUNT = 100
 WINDOW = 5
+N_PARTITIONS = 4
 
-# Spark's trainer sends its whole vocabulary to every executor, at some 500 bytes a word.
-MAX_TRAINED_WORDS = 2_000_000
-
-# Each task trains a copy of the model and the copies are averaged. A task needs enough text to
-# learn from, and not so much that losing it is costly.
-MIN_TOKENS_PER_TASK = 50_000
-MAX_TOKENS_PER_TASK = 100_000_000
+# Spark's trainer keeps all vectors in one Java array.
+MAX_WORDS = (2**31 - 2) // VECTOR_SIZE
 
 
 def vocabulary(titles: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -64,26 +54,33 @@ def learn_word_vectors(
     model_path: str | None = None,
     min_count: int = MIN_COUNT,
     seed: int = DEFAULT_SEED,
-    max_trained_words: int = MAX_TRAINED_WORDS,
+    n_partitions: int = N_PARTITIONS,
 ) -> DataFrame:
     """(word, n_occurrences, vector) for the whole vocabulary, from one skip-gram pass.
 
     With `model_path`, the model is saved and the vectors are those of the model as loaded again.
-    If the vocabulary has more than `max_trained_words` words, the most frequent are trained, and
-    each of the others gets the mean vector of the titles in which it occurs.
+    Each of `n_partitions` tasks trains a copy on its share of the titles, and the copies are
+    averaged. More are faster, and only 1 gives the same vectors in every run.
+
+    Spark's trainer gathers the vocabulary and sends it to every executor, at some 500 bytes a
+    word. One that it cannot hold at all is refused; no word is ever left out to make it fit.
     """
-    words = materialize(vocabulary(titles, min_count), n_tokens=F.sum("n_occurrences"))
+    words = materialize(vocabulary(titles, min_count))
     if not words.n_rows:
         return words.rows.withColumn("vector", F.array().cast("array<double>"))
+    if words.n_rows > MAX_WORDS:
+        raise ValueError(
+            f"{words.n_rows} words occur {min_count} times, but Spark can train only {MAX_WORDS}; "
+            "raise min_count"
+        )
 
-    trained_count = _count_for_size(words, max_trained_words) or min_count
     trainer = Word2Vec(
         inputCol="tokens",
         vectorSize=VECTOR_SIZE,
         windowSize=WINDOW,
         maxIter=1,
-        minCount=trained_count,
-        numPartitions=_training_tasks(titles, words.metrics["n_tokens"]),
+        minCount=min_count,
+        numPartitions=n_partitions,
         seed=seed,
     )
     model = trainer.fit(titles.dropna(subset="title").select(title_tokens().alias("tokens")))
@@ -91,36 +88,4 @@ def learn_word_vectors(
         write_model(titles.sparkSession, model_path, model)
         model = Word2VecModel.load(model_path)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    if trained_count > min_count:
-        untrained = words.rows.where(F.col("n_occurrences") < trained_count)
-        vectors = vectors.union(_from_context(untrained, titles, vectors))
     return words.rows.join(vectors, "word")
-
-
-def _training_tasks(titles: DataFrame, n_tokens: int) -> int:
-    cores = titles.sparkSession.sparkContext.defaultParallelism
-    at_least = math.ceil(n_tokens / MAX_TOKENS_PER_TASK)
-    return max(at_least, min(cores, n_tokens // MIN_TOKENS_PER_TASK))
-
-
-def _count_for_size(words: StoredTable, max_words: int) -> int | None:
-    """The lowest minimum count that leaves at most `max_words` words; None if all of them fit."""
-    if words.n_rows <= max_words:
-        return None
-    ranked = number_rows(words, [F.desc("n_occurrences"), "word"], "rank")
-    return ranked.where(F.col("rank") == max_words + 1).first()["n_occurrences"] + 1
-
-
-def _from_context(words: DataFrame, titles: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(word, vector) from the titles around each word, or the mean word vector if they are bare."""
-    fallback = vectors.agg(vector_sum(F.col("vector"), VECTOR_SIZE, 1 / vectors.count())).scalar()
-    occurrences = with_title_vectors(titles.select("title"), vectors).select(
-        F.explode(title_tokens()).alias("word"), "titleVector"
-    )
-    context = vector_sum(F.col("titleVector"), VECTOR_SIZE, 1 / F.col("n_occurrences"))
-    return (
-        lookup(occurrences, words, "word", "inner")
-        .groupBy("word")
-        .agg(context.alias("vector"))
-        .withColumn("vector", F.when(is_nonzero("vector"), F.col("vector")).otherwise(fallback))
-    )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.functions.catalog import title_tokens
-from shelfloom.ml.similarity import approximate_neighbors, exact_neighbors
+from shelfloom.functions.catalog import title_tokens, top_category
+from shelfloom.ml.similarity import approximate_neighbors, exact_neighbors, with_closest
 from shelfloom.ml.title_vectors import title_centroids, with_title_vectors
 from shelfloom.ml.word_vectors import (
     MIN_COUNT,
+    N_PARTITIONS,
     learn_word_vectors,
     vocabulary,
     vocabulary_with_titles,
@@ -22,12 +23,20 @@ def title_vocabulary(spark: SparkSession, data_dir: str, min_count: int = MIN_CO
 
 
 def word_vectors_fit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_count: int = MIN_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    n_partitions: int = N_PARTITIONS,
 ) -> DataFrame:
-    """Learn word vectors from all titles. Stores the model, and its vectors as `word_vectors`."""
+    """Learn word vectors from all titles. Stores the model, and its vectors as `word_vectors`.
+
+    `n_partitions` tasks share the training; with 1, every run gives the same vectors.
+    """
     output = OutputFolder(spark, out_dir)
     titles = read_table(spark, data_dir, "products_processed")
-    vectors = learn_word_vectors(titles, f"{output.path}/word_model", min_count)
+    model_path = f"{output.path}/word_model"
+    vectors = learn_word_vectors(titles, model_path, min_count, n_partitions=n_partitions)
     return output.save_table("word_vectors", vectors).rows
 
 
@@ -53,6 +62,27 @@ def category_title_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_centroids(*read_tables(spark, data_dir, "products_processed", "word_vectors"))
 
 
+def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every catalog row, the category that its title suggests, which fills a missing one.
+
+    That is the category whose mean title vector in `products_processed` is closest by cosine.
+    """
+    products, titles, vectors = read_tables(
+        spark, data_dir, "products", "products_processed", "word_vectors"
+    )
+    centroid = F.sort_array(F.collect_list(F.struct("dimension", "mean_value")))["mean_value"]
+    centroids = title_centroids(titles, vectors).groupBy("category").agg(centroid)
+    rows = products.select("asin", "title", top_category().alias("category"))
+    embedded = with_title_vectors(rows, vectors)
+    return with_closest(embedded, "titleVector", centroids.toDF("id", "vector")).select(
+        "asin",
+        "category",
+        F.col("neighbor").alias("title_category"),
+        "similarity",
+        F.coalesce("category", "neighbor").alias("imputedCategory"),
+    )
+
+
 def approx_similar_products(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """For every product, others with very similar title vectors, found without comparing all.
 

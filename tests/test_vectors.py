@@ -1,14 +1,20 @@
 """Word vectors, title vectors and the searches by similarity."""
 
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import Word2VecModel
 
-from shelfloom.ml.similarity import approximate_neighbors, exact_neighbors
+from shelfloom.ml import word_vectors
+from shelfloom.ml.similarity import (
+    approximate_neighbors,
+    exact_neighbors,
+    neighbors_of_few,
+    with_closest,
+)
 from shelfloom.ml.title_vectors import with_title_vectors
-from shelfloom.ml.word_vectors import learn_word_vectors
 from shelfloom.plans.tasks.jobs import QUERY_WORDS, title_embeddings
 from shelfloom.plans.titles.jobs import approx_similar_products, word_vectors_fit
 from shelfloom.sources.tables import read_table, read_tables, small_table
@@ -41,9 +47,24 @@ def test_learned_vectors_reflect_usage_and_are_stored(spark, sample_dir, usage,
     assert len(read_table(spark, str(tmp_path), "word_vectors").first().vector) == 16
 
 
-def test_words_beyond_the_trained_vocabulary_still_get_vectors(spark, sample_dir, usage):
-    titles = read_table(spark, sample_dir, "products_processed")
-    assert_reflects_usage(learn_word_vectors(titles, max_trained_words=50).collect(), usage)
+def test_every_frequent_word_has_the_vector_of_the_stored_model(spark, sample_dir, tmp_path):
+    titles = [row["title"] for row in read_rows(sample_dir, "products_processed")]
+    counts = Counter(word for title in titles for word in tokens(title))
+    rows = word_vectors_fit(spark, sample_dir, str(tmp_path), min_count=2).collect()
+    stored = Word2VecModel.load(f"{tmp_path}/word_model").getVectors().collect()
+    assert {row.word: row.vector for row in rows} == {word: list(vector) for word, vector in stored}
+    assert {row.word for row in rows} == {word for word, n in counts.items() if n >= 2}
+
+
+def test_a_vocabulary_that_spark_cannot_hold_is_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(word_vectors, "MAX_WORDS", 50)
+    with pytest.raises(ValueError, match="min_count"):
+        word_vectors_fit(spark, sample_dir)
+
+
+def test_one_training_partition_gives_the_same_synonyms_every_time(spark, sample_dir):
+    first, second, shared = (title_embeddings(spark, sample_dir, n_partitions=n) for n in (1, 1, 4))
+    assert first.first() == second.first() != shared.first()
 
 
 def test_synonyms_of_query_words_are_used_alike(spark, sample_dir, usage):
@@ -90,6 +111,17 @@ def test_exact_search_merges_blocks_and_breaks_ties_by_id(spark):
         ranked = sorted((-round(s, 12), other, s) for other, s in zip(names, row) if other != name)
         expected += [(name, place, other, s) for place, (_, other, s) in enumerate(ranked[:5], 1)]
     assert_same_rows(exact_neighbors(table, table, 5, block_size=35).collect(), expected)
+    few = neighbors_of_few(table, ["w00", "w01", "zero", "absent"], 5)
+    assert_same_rows(few.collect(), expected[:10])
+
+
+@pytest.mark.parametrize("max_in_plan", [0, 10], ids=["in blocks", "in the plan"])
+def test_each_row_gets_its_closest_candidate(spark, max_in_plan):
+    candidates = {"b": [2.0, 0.0], "a": [1.0, 0.0], "c": [0.0, 1.0], "zero": [0.0, 0.0]}
+    rows = vector_table(spark, {"x": [4.0, 3.0], "y": [-3.0, 4.0], "z": [0.0, 0.0]})
+    found = with_closest(rows.union(rows), "vector", vector_table(spark, candidates), max_in_plan)
+    expected = [("x", "a", 0.8), ("y", "c", 0.8), ("z", None, None)]
+    assert_same_rows(found.drop("vector").collect(), 2 * expected)
 
 
 def hit_rate(found, vectors, k=10):
@@ -113,15 +145,36 @@ def hit_rate(found, vectors, k=10):
     return hits / len(found)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_similar_products_are_mostly_the_true_nearest(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def product_vectors(data_dir):
     words = {row["word"]: np.array(row["vector"]) for row in read_rows(data_dir, "word_vectors")}
     titles = read_rows(data_dir, "products_processed")
     titles.sort(key=lambda row: row["title"], reverse=True)
     sums = {r["asin"]: sum(words.get(t, np.zeros(16)) for t in tokens(r["title"])) for r in titles}
-    vectors = {asin: vector for asin, vector in sums.items() if asin is not None and vector.any()}
-    assert hit_rate(approx_similar_products(spark, data_dir).collect(), vectors) > 0.9
+    return {asin: vector for asin, vector in sums.items() if asin is not None and vector.any()}
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_similar_products_are_mostly_the_true_nearest(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = approx_similar_products(spark, data_dir).collect()
+    assert hit_rate(found, product_vectors(data_dir)) > 0.9
+
+
+def test_recall_holds_where_the_search_is_far_from_exhaustive(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    vectors = product_vectors(data_dir)
+    place, unit = {asin: i for i, asin in enumerate(vectors)}, np.array(list(vectors.values()))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    asked = list(vectors)[::100]
+    found = approx_similar_products(spark, data_dir)
+    lists = defaultdict(list)
+    for row in found.where(found["asin"].isin(asked)).collect():
+        lists[row.asin].append(place[row.similar_asin])
+    hits = 0
+    for asin in asked:
+        true = unit @ unit[place[asin]]
+        hits += np.sum(true[lists[asin]] >= np.partition(true, -11)[-11] - 0.005)
+    assert hits / (10 * len(asked)) > 0.9
 
 
 def test_a_crowd_of_equal_vectors_does_not_hurt_the_approximate_search(spark):
