@@ -19,6 +19,7 @@ from shelfloom.plans.ingest import jobs as ingest
 from shelfloom.plans.maintenance import catalog, neighbors, ratings
 from shelfloom.plans.models import catalog as catalog_model
 from shelfloom.plans.models import jobs as models
+from shelfloom.plans.models import reviews as review_model
 from shelfloom.plans.network import jobs as network
 from shelfloom.plans.profiles import jobs as profiles
 from shelfloom.plans.tasks import jobs as tasks
@@ -35,7 +36,7 @@ from shelfloom.streaming import (
 
 _MODULES = (
     *(ingest, audit, report, profiles, features, network, titles, encodings),
-    *(models, catalog_model, tasks, suite, catalog, ratings, neighbors),
+    *(models, catalog_model, review_model, tasks, suite, catalog, ratings, neighbors),
     *(review_ingest, product_ratings, review_audit, review_quality, rating_scoring),
 )
 

@@ -17,7 +17,7 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def all_finite(values: Column, length: int) -> Column:
+def all_finite(values: Column, length: Column | int) -> Column:
     """Whether an array holds exactly `length` numbers, all finite. Never null."""
     # array_contains is null when it finds nothing in an array with a null element. Unlike
     # forall, these functions stay inside generated code.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.catalog import (
     first_sales_rank,
     related_count,
+    single_precision,
     title_or_unknown,
     top_category,
 )
@@ -39,7 +40,10 @@ def model_inputs(products: DataFrame) -> DataFrame:
         title_or_unknown(F.col("title")).alias("title"),
     )
     chosen = products.dropna(subset="asin").groupBy("asin").agg(F.max(record).alias("record"))
-    return chosen.select("asin", "record.*").join(neighbor_prices(products), "asin", "left")
+    # The last bits of a mean depend on the order of summing, and must not decide a split.
+    mean = single_precision(F.col("meanPriceAlsoViewed"))
+    neighbors = neighbor_prices(products).withColumn("meanPriceAlsoViewed", mean)
+    return chosen.select("asin", "record.*").join(neighbors, "asin", "left")
 
 
 @dataclass(frozen=True)

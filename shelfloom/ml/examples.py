@@ -1,4 +1,8 @@
-"""Labelled examples: rows of (example_id, features, overall)."""
+"""Labelled examples: rows of (features, overall), with or without an `example_id`."""
+
+import logging
+from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -6,10 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED, all_finite, finite, uniform_draw
+from shelfloom.operators.reshaping import stack
+
+log = logging.getLogger(__name__)
 
 N_FEATURES = 20
 VALIDATION_SHARE = 0.25
 
+_COPIES_PER_TASK = 100_000
+
 
 def has_sound_features(n_features: int = N_FEATURES) -> Column:
     """Whether an example has exactly `n_features` features, all finite. Never null."""
@@ -26,10 +35,72 @@ def usable(examples: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
 
     Features that come as Spark ML vectors are turned into arrays.
     """
+    return _with_arrays(examples).where(has_sound_features(n_features) & label().isNotNull())
+
+
+def _with_arrays(examples: DataFrame) -> DataFrame:
     if isinstance(examples.schema["features"].dataType, VectorUDT):
-        vectors = examples.where(F.isnotnull("features"))
-        examples = vectors.withColumn("features", vector_to_array("features"))
-    return examples.where(has_sound_features(n_features) & label().isNotNull())
+        features = F.when(F.isnotnull("features"), vector_to_array("features"))
+        return examples.withColumn("features", features)
+    return examples
+
+
+@dataclass(frozen=True)
+class Screened:
+    """The usable examples of two tables, and a count of what was kept and what was left out."""
+
+    train: DataFrame
+    test: DataFrame
+    report: dict[str, int]
+
+
+def screen_examples(train: DataFrame, test: DataFrame, n_features: int | None = None) -> Screened:
+    """Keep the `usable` examples. The width defaults to the commonest among the training rows.
+
+    The report has `n_features`, the usable `n_train` and `n_test`, and the rows left out for their
+    width (`n_other_width`) or for a missing or non-finite value (`n_incomplete`).
+    """
+    both = {"train": _with_arrays(train), "test": _with_arrays(test)}
+    size = F.array_size("features")
+    is_complete = all_finite(F.col("features"), size) & label().isNotNull()
+    groups = (
+        stack("part", {name: rows.select("features", "overall") for name, rows in both.items()})
+        .groupBy("part", size.alias("width"), is_complete.alias("is_complete"))
+        .agg(F.count("*").alias("n"))
+        .collect()
+    )
+    if n_features is None:
+        trainable = [group for group in groups if group.part == "train" and group.is_complete]
+        _, n_features = max(((g.n, g.width) for g in trainable if g.width), default=(0, N_FEATURES))
+    tally = Counter(n_train=0, n_test=0, n_other_width=0, n_incomplete=0)
+    for group in groups:
+        fate = f"n_{group.part}" if group.is_complete else "n_incomplete"
+        tally[fate if group.width in (None, n_features) else "n_other_width"] += group.n
+    if n_other := tally["n_other_width"]:
+        level = logging.INFO if tally["n_train"] else logging.WARNING
+        log.log(level, "Left out %d examples that do not have %d features", n_other, n_features)
+    report = {"n_features": n_features, **tally}
+    return Screened(usable(train, n_features), usable(test, n_features), report)
+
+
+def with_example_ids(examples: DataFrame) -> DataFrame:
+    """The examples with an `example_id` to split by, which is derived from them if they have none.
+
+    Equal rows are numbered, so each is drawn by itself, yet no draw depends on the order of rows.
+    """
+    if "example_id" in examples.columns:
+        return examples
+    last = F.col("_n_copies") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))
+    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_TASK - 1, last))
+    return (
+        examples.groupBy(*examples.columns)
+        .agg(F.count("*").alias("_n_copies"))
+        .withColumn("_first", F.explode(firsts))
+        .hint("rebalance")
+        .withColumn("_copy", F.explode(numbers))
+        .select(*examples.columns, F.xxhash64(*examples.columns, "_copy").alias("example_id"))
+    )
 
 
 def is_held_out(

@@ -66,17 +66,24 @@ def fit_tree(
         vectors.unpersist()
 
 
-def predict(tree: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:
-    """Add `prediction`, and the number of the `leaf` from the left, to rows with sound features."""
+def predict(tree: DecisionTreeRegressionModel | None, examples: DataFrame) -> DataFrame:
+    """Add `prediction`, and the number of the `leaf` from the left, to rows with sound features.
+
+    Without a tree both are null.
+    """
+    if tree is None:
+        unknown = F.lit(None).cast("double")
+        return examples.withColumns({"prediction": unknown, "leaf": unknown})
     with_vectors = examples.withColumn("_vector", array_to_vector("features"))
     return tree.transform(with_vectors).drop("_vector")
 
 
-def score_examples(tree: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:
+def score_examples(tree: DecisionTreeRegressionModel | None, examples: DataFrame) -> DataFrame:
     """Every example with its prediction and squared error; `scored` is false if it has none."""
-    scored = has_sound_features(tree.numFeatures)
+    width = 1 if tree is None else tree.numFeatures
+    scored = has_sound_features(width) & F.lit(tree is not None)
     # Stand-in features let all rows pass through the tree in a single scan.
-    features = F.when(scored, F.col("features")).otherwise(F.lit([0.0] * tree.numFeatures))
+    features = F.when(scored, F.col("features")).otherwise(F.lit([0.0] * width))
     prepared = examples.select(
         "example_id", label().alias("overall"), scored.alias("scored"), features.alias("features")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
-from shelfloom.ml.examples import fold
+from shelfloom.ml.examples import fold, with_example_ids
 from shelfloom.ml.trees import NoExamplesError, fit_and_save_tree, predict, read_nodes
 from shelfloom.operators.reshaping import stack
 from shelfloom.session import run_together
@@ -67,8 +67,9 @@ def sweep_depths(
     predictions = {node.node_id: node.prediction for node in nodes}
     leaves = [node.node_id for node in nodes if node.feature is None]
 
+    labelled = {name: rows.select("features", "overall") for name, rows in held_out.items()}
     per_leaf = (
-        predict(tree, stack("set", held_out))
+        predict(tree, stack("set", labelled))
         .groupBy("set", "leaf")
         .agg(F.count("*"), F.avg("overall"), F.var_pop("overall"))
     )
@@ -93,6 +94,7 @@ def cross_validate_depths(
     seed: int = DEFAULT_SEED,
 ) -> DepthErrors:
     """Predict every example by trees fitted to the other folds. The folds run side by side."""
+    examples = with_example_ids(examples)
 
     def validate(number: int) -> DepthErrors:
         in_fold = fold(n_folds, seed=seed) == number

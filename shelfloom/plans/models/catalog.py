@@ -7,7 +7,9 @@ from shelfloom.functions.numeric import DEFAULT_SEED, rmse
 from shelfloom.ml import trees
 from shelfloom.ml.catalog_model import CatalogFeaturizer, model_inputs
 from shelfloom.ml.examples import is_held_out
+from shelfloom.operators.changes import apply_updates, before_and_after, winning_updates
 from shelfloom.operators.ratings import product_ratings
+from shelfloom.session import run_together
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import read_table, read_tables
@@ -21,7 +23,8 @@ def catalog_rating_model(
     The inputs are price, sales rank, also-viewed features, category components and a learned title
     vector; none comes from reviews. A quarter of the rated products is held out for testing.
     Stores the examples, the predictions and, under `catalog_model`, everything that was fitted.
-    Reports the test error beside that of always predicting the training mean.
+    Reports the test error beside that of always predicting the training mean. If no product is left
+    to train on, there is no tree and all predictions are null.
     """
     output = OutputFolder(spark, out_dir)
     model_dir = f"{output.path}/catalog_model"
@@ -36,11 +39,14 @@ def catalog_rating_model(
         "catalog_examples",
         features.join(labels, "asin", "left").withColumn("split", split.otherwise("train")),
         train_mean=F.avg(F.when(F.col("split") == "train", label)),
+        n_train=F.count_if(F.col("split") == "train"),
     )
     inputs.discard()
 
     train = examples.rows.where(F.col("split") == "train")
-    tree = trees.fit_and_save_tree(train, f"{model_dir}/tree", seed=seed)
+    has_tree = examples.metrics["n_train"] > 0
+    tree = trees.fit_and_save_tree(train, f"{model_dir}/tree", seed=seed) if has_tree else None
+    OutputFolder(spark, model_dir).save_result("training", examples.metrics)
     predicted = trees.predict(tree, examples.rows)
     tested = F.when(F.col("split") == "test", F.col("meanRating"))
     predictions = output.save_table(
@@ -53,9 +59,33 @@ def catalog_rating_model(
     return predictions.rows
 
 
-def score_catalog(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Predict a mean rating for every product with a stored `catalog_model`, without refitting."""
+def predict_catalog(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Predict a mean rating for every product with a stored `catalog_model`, without refitting.
+
+    Reads only `products` and the model, and stores the predictions as `scored_catalog`.
+    """
     inputs = model_inputs(read_table(spark, data_dir, "products"))
     features = CatalogFeaturizer.load(spark, model_dir).transform(inputs)
-    tree = trees.load_tree(f"{model_dir}/tree")
-    return trees.predict(tree, features).select("asin", "prediction")
+    has_tree = OutputFolder(spark, model_dir).load_result("training")["n_train"] > 0
+    scored = trees.predict(trees.load_tree(f"{model_dir}/tree") if has_tree else None, features)
+    output = OutputFolder(spark, out_dir)
+    return output.save_table("scored_catalog", scored.select("asin", "prediction")).rows
+
+
+def score_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the catalog model, then score with it the catalog as its updates have left it.
+
+    Each product of either catalog is `added`, `removed` or `kept`, and has its prediction before
+    and after. The updates have no influence on the model.
+    """
+    output, later = OutputFolder(spark, out_dir), OutputFolder(spark)
+    products, updates = read_tables(spark, data_dir, "products", "product_updates")
+    before, _ = run_together(
+        spark,
+        lambda: catalog_rating_model(spark, data_dir, output.path),
+        lambda: later.save_table("products", apply_updates(products, winning_updates(updates))),
+    )
+    after = predict_catalog(spark, later.path, f"{output.path}/catalog_model", output.path)
+    return before_and_after(before.withColumnRenamed("prediction", "prediction_before"), after)

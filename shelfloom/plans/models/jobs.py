@@ -23,17 +23,24 @@ def train_valid_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return examples.select("example_id", label().alias("overall"), split.alias("split"))
 
 
-def rating_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_best_splits(
+    spark: SparkSession, data_dir: str, n_features: int = N_FEATURES
+) -> DataFrame:
     """The best single split that each feature offers, to show which features matter."""
-    return trees.best_splits(usable(read_table(spark, data_dir, "rating_train")), N_FEATURES)
+    examples = usable(read_table(spark, data_dir, "rating_train"), n_features)
+    return trees.best_splits(examples, n_features)
 
 
 def rating_tree_fit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = trees.DEFAULT_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = trees.DEFAULT_DEPTH,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit and store the rating tree, and list the nodes of the stored tree as readable rules."""
     path = f"{OutputFolder(spark, out_dir).path}/rating_tree"
-    examples = usable(read_table(spark, data_dir, "rating_train"))
+    examples = usable(read_table(spark, data_dir, "rating_train"), n_features)
     try:
         trees.fit_and_save_tree(examples, path, depth)
     except trees.NoExamplesError:
@@ -42,15 +49,25 @@ def rating_tree_fit(
 
 
 def rating_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = trees.DEFAULT_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = trees.DEFAULT_DEPTH,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Fit and store the rating tree, then store its prediction for every test example."""
+    """Fit and store the rating tree, then store its prediction for every test example.
+
+    Without a usable training example there is no tree, and no example is scored.
+    """
     output = OutputFolder(spark, out_dir)
     path = f"{output.path}/rating_tree"
     train, test = read_tables(spark, data_dir, "rating_train", "rating_test")
-    trees.fit_and_save_tree(usable(train), path, depth)
-    scores = trees.score_examples(trees.load_tree(path), test)
-    return output.save_table("rating_predictions", scores).rows
+    try:
+        trees.fit_and_save_tree(usable(train, n_features), path, depth)
+        tree = trees.load_tree(path)
+    except trees.NoExamplesError:
+        tree = None
+    return output.save_table("rating_predictions", trees.score_examples(tree, test)).rows
 
 
 def rating_regression_tuning(
@@ -59,9 +76,11 @@ def rating_regression_tuning(
     out_dir: str | None = None,
     depths: Sequence[int] = DEPTHS,
     seed: int = DEFAULT_SEED,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Choose the tree depth on a quarter of the examples that no tree saw, then test that tree."""
-    examples, test = map(usable, read_tables(spark, data_dir, "rating_train", "rating_test"))
+    tables = read_tables(spark, data_dir, "rating_train", "rating_test")
+    examples, test = (usable(table, n_features) for table in tables)
     held_out = is_held_out(seed=seed)
     measured_on = {"valid": examples.where(held_out), "test": test}
     errors, (n_train, n_valid), n_test = run_together(
@@ -80,10 +99,14 @@ def rating_regression_tuning(
 
 
 def rating_depth_cross_validation(
-    spark: SparkSession, data_dir: str, depths: Sequence[int] = DEPTHS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    depths: Sequence[int] = DEPTHS,
+    seed: int = DEFAULT_SEED,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Compare tree depths by four-fold cross-validation, which validates every example once."""
-    examples = usable(read_table(spark, data_dir, "rating_train"))
+    examples = usable(read_table(spark, data_dir, "rating_train"), n_features)
     errors = cross_validate_depths(examples, depths, seed=seed)
     best = errors.best_depth() or min(depths)
     rows = [

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.ml.examples import N_FEATURES
+from shelfloom.ml.word_vectors import N_PARTITIONS
 from shelfloom.plans.tasks import summaries
 from shelfloom.sources.tables import read_table, read_tables
 
@@ -43,10 +44,11 @@ def title_embeddings(
     data_dir: str,
     out_dir: str | None = None,
     words: Sequence[str] = QUERY_WORDS,
+    n_partitions: int = N_PARTITIONS,
 ) -> DataFrame:
     """Task 5: learn word vectors from titles, and save the ten closest words to each query word."""
     titles = read_table(spark, data_dir, "products_processed")
-    return summaries.summarize_title_words(titles, words, out_dir)
+    return summaries.summarize_title_words(titles, words, out_dir, n_partitions=n_partitions)
 
 
 def category_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

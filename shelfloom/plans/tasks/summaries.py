@@ -2,6 +2,9 @@
 
 Tasks 1 to 4 reduce a feature table to the few statistics by which a run can be validated and
 compared with the last one. Their `count_total` is the number of catalog rows with an asin.
+
+Tasks 7 and 8 need only `features` and `overall`, of any width. They count the examples that they
+leave out in a further result, `examples_of_task_<n>`.
 """
 
 from collections.abc import Sequence
@@ -12,17 +15,16 @@ from pyspark.sql import functions as F
 from shelfloom.functions.catalog import UNKNOWN_TITLE
 from shelfloom.functions.numeric import DEFAULT_SEED, rmse
 from shelfloom.ml.encoding import N_COMPONENTS, CategoryEncoder
-from shelfloom.ml.examples import N_FEATURES, is_held_out, usable
-from shelfloom.ml.similarity import exact_neighbors
+from shelfloom.ml.examples import Screened, is_held_out, screen_examples, with_example_ids
+from shelfloom.ml.similarity import neighbors_of_few
 from shelfloom.ml.trees import DEFAULT_DEPTH, fit_tree, predict
 from shelfloom.ml.tuning import DEPTHS, sweep_depths
-from shelfloom.ml.word_vectors import learn_word_vectors
+from shelfloom.ml.word_vectors import N_PARTITIONS, learn_word_vectors
 from shelfloom.operators.features import flatten_products
 from shelfloom.operators.imputation import impute_products
 from shelfloom.operators.links import neighbor_features
 from shelfloom.operators.profiling import feature_summary
 from shelfloom.operators.ratings import with_ratings
-from shelfloom.session import run_together
 from shelfloom.sources.outputs import OutputFolder
 from shelfloom.sources.tables import small_table
 
@@ -79,20 +81,25 @@ def summarize_imputation(products: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def summarize_title_words(
-    titles: DataFrame, words: Sequence[str], out_dir: str | None, seed: int = DEFAULT_SEED
+    titles: DataFrame,
+    words: Sequence[str],
+    out_dir: str | None,
+    seed: int = DEFAULT_SEED,
+    n_partitions: int = N_PARTITIONS,
 ) -> DataFrame:
     """Task 5: learn word vectors from the titles, and list the closest words to each query word.
 
     A query word outside the vocabulary gets an empty list. `count_total` counts all rows.
+    `n_partitions` tasks share the training; with 1, every run gives the same lists.
     """
-    vectors = learn_word_vectors(titles, seed=seed).withColumnRenamed("word", "id")
-    asked = small_table(titles.sparkSession, [{"id": word} for word in words], "id string")
+    learned = learn_word_vectors(titles, seed=seed, n_partitions=n_partitions)
+    vectors = learned.withColumnRenamed("word", "id")
     entry = F.expr("struct(position, struct(neighbor AS word, similarity) AS found)")
 
     def synonyms(word: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("id") == word, entry)))["found"]
 
-    lists = exact_neighbors(vectors, asked, N_SYNONYMS).agg(
+    lists = neighbors_of_few(vectors, words, N_SYNONYMS).agg(
         *(synonyms(word).alias(f"word_{i}_synonyms") for i, word in enumerate(words))
     )
     summary = lists.select(
@@ -112,21 +119,26 @@ def summarize_category_encoding(
     return _save("task_6", summary, out_dir)
 
 
+def _screen(
+    task: str, train: DataFrame, test: DataFrame, n_features: int | None, out_dir: str | None
+) -> Screened:
+    screened = screen_examples(train, test, n_features)
+    OutputFolder(train.sparkSession, out_dir).save_result(f"examples_of_{task}", screened.report)
+    return screened
+
+
 def summarize_regression(
     train: DataFrame,
     test: DataFrame,
     out_dir: str | None,
-    n_features: int = N_FEATURES,
+    n_features: int | None = None,
     depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
     """Task 7: the test error of one tree, beside that of always predicting the training mean."""
-    train, test, label = usable(train, n_features), usable(test, n_features), F.col("overall")
+    screened = _screen("task_7", train, test, n_features, out_dir)
+    train, test, label = screened.train, screened.test, F.col("overall")
     n_train, train_mean = train.agg(F.count("*"), F.avg(label)).first()
-    if n_train:
-        scored = predict(fit_tree(train, depth), test)
-    else:
-        scored = test.withColumn("prediction", F.lit(None))
-    summary = scored.agg(
+    summary = predict(fit_tree(train, depth) if n_train else None, test).agg(
         rmse(label, F.col("prediction")).alias("test_rmse"),
         rmse(label, F.lit(train_mean)).alias("baseline_rmse"),
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -139,7 +151,7 @@ def summarize_depths(
     train: DataFrame,
     test: DataFrame,
     out_dir: str | None,
-    n_features: int = N_FEATURES,
+    n_features: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Task 8: how closely trees of each depth fit a quarter of their own training rows.
@@ -147,13 +159,11 @@ def summarize_depths(
     The quarter is not held out, so these errors fall with depth and cannot choose one. The test
     error is that of the default depth. To choose a depth, run `rating_regression_tuning`.
     """
-    spark, train, test = train.sparkSession, usable(train, n_features), usable(test, n_features)
-    measured_on = {"valid": train.where(is_held_out(seed=seed)), "test": test}
-    errors, n_train, n_test = run_together(
-        spark, lambda: sweep_depths(train, measured_on, DEPTHS, seed), train.count, test.count
-    )
+    spark, screened = train.sparkSession, _screen("task_8", train, test, n_features, out_dir)
+    valid = with_example_ids(screened.train).where(is_held_out(seed=seed))
+    errors = sweep_depths(screened.train, {"valid": valid, "test": screened.test}, DEPTHS, seed)
     test_rmse = errors["test"].rmse(DEFAULT_DEPTH)
     rmses = {"test_rmse": test_rmse, **errors["valid"].named("valid", DEPTHS)}
     schema = ", ".join([*(f"{name} double" for name in rmses), "n_train bigint", "n_test bigint"])
-    summary = small_table(spark, [{**rmses, "n_train": n_train, "n_test": n_test}], schema)
+    summary = small_table(spark, [{**rmses, **screened.report}], schema)
     return _save("task_8", summary, out_dir)

@@ -9,15 +9,19 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from shelfloom.ml import trees
-from shelfloom.ml.examples import usable
+from shelfloom.ml.examples import is_held_out, usable, with_example_ids
 from shelfloom.ml.tuning import DEPTHS, sweep_depths
 from shelfloom.plans.models import jobs
-from shelfloom.plans.models.catalog import catalog_rating_model, score_catalog
+from shelfloom.plans.models.catalog import catalog_rating_model, predict_catalog, score_catalog
+from shelfloom.plans.models.reviews import rating_examples_build, review_rating_model
 from shelfloom.plans.tasks.jobs import rating_depth_report, rating_regression
 from shelfloom.plans.tasks.summaries import summarize_depths, summarize_regression
 from shelfloom.sources.tables import read_tables
+from tests.support import awkward
 from tests.support.brute_force import greedy_predictions, is_sound, rmse, usable_examples
-from tests.support.tables import assert_same_rows, read_rows, write_tables
+from tests.support.tables import assert_same_rows, file_states, read_rows, write_tables
+
+COLUMNS = ["features", "overall"]
 
 
 @pytest.fixture(scope="module")
@@ -138,16 +142,32 @@ def test_without_training_rows_errors_are_null(spark, tmp_path):
     assert jobs.rating_regression_tuning(spark, data_dir).first() == (*[None] * 6, 0, 0, 1)
     assert jobs.rating_depth_cross_validation(spark, data_dir).first() == (5, 0, None, True)
     assert jobs.rating_tree_fit(spark, data_dir).collect() == []
-    with pytest.raises(trees.NoExamplesError):
-        jobs.rating_predictions(spark, data_dir)
+    assert jobs.rating_predictions(spark, data_dir).collect() == [(1, 5.0, False, None, None)]
+
+
+def test_the_tasks_take_vectors_of_any_width_without_ids(spark):
+    rows = [(Vectors.dense(0, 2), 5.0), (Vectors.sparse(2, {}), 1.0)] * 20
+    examples = spark.createDataFrame([*rows, (None, 3.0), (Vectors.dense(1), 3.0)], COLUMNS)
+    assert summarize_regression(examples, examples, None).first() == (0.0, 2.0, 40, 40)
+    assert summarize_depths(examples, examples, None).first() == (*[0.0] * 5, 40, 40)
+
 
+def test_a_width_that_rejects_every_example_is_reported(spark, tmp_path, caplog):
+    examples = spark.createDataFrame([([0.0, 2.0], 5.0), (None, 1.0)], COLUMNS)
+    result = summarize_regression(examples, examples, str(tmp_path), n_features=3)
+    assert result.first() == (None, None, 0, 0)
+    report = json.loads((tmp_path / "examples_of_task_7.json").read_text())
+    assert (report["n_other_width"], report["n_incomplete"]) == (2, 2)
+    assert "2 examples that do not have 3 features" in caplog.text
 
-def test_the_tasks_take_spark_ml_vectors_of_any_length(spark):
-    rows = [(1, Vectors.dense(0, 2), 5.0), (2, Vectors.sparse(2, {}), 1.0), (3, None, 3.0)]
-    examples = spark.createDataFrame(rows, ["example_id", "features", "overall"])
-    result = summarize_regression(examples, examples, None, n_features=2)
-    assert result.first() == (0.0, 2.0, 2, 2)
-    assert summarize_depths(examples, examples, None, n_features=2).first().test_rmse == 0.0
+
+def test_equal_examples_without_ids_are_split_one_by_one_in_any_layout(spark):
+    examples = spark.range(250_000).selectExpr("array(1D) AS features", "5D AS overall")
+    n_held_out = {
+        with_example_ids(examples.repartition(n)).where(is_held_out()).count() for n in (1, 5)
+    }
+    assert with_example_ids(examples).distinct().count() == 250_000
+    assert len(n_held_out) == 1 and abs(n_held_out.pop() - 62_500) < 1000
 
 
 def test_one_training_row_makes_a_leaf(spark, tmp_path):
@@ -180,7 +200,7 @@ def test_the_catalog_model_predicts_leaf_means_and_reloads(spark, request, folde
     assert len(leaves) <= 32
     assert list(leaves) == pytest.approx([np.mean(ratings) for ratings in leaves.values()])
 
-    reloaded = score_catalog(spark, data_dir, f"{tmp_path}/catalog_model").collect()
+    reloaded = predict_catalog(spark, data_dir, f"{tmp_path}/catalog_model").collect()
     assert_same_rows(reloaded, [(row.asin, row.prediction) for row in rows])
     if tested := [(row.meanRating, row.prediction) for row in rows if row.split == "test"]:
         report = json.loads((tmp_path / "catalog_predictions.json").read_text())
@@ -188,3 +208,55 @@ def test_the_catalog_model_predicts_leaf_means_and_reloads(spark, request, folde
         train_mean = np.mean([row.meanRating for row in rows if row.split == "train"])
         assert report["test_rmse"] == pytest.approx(rmse(ratings, predictions))
         assert report["baseline_rmse"] == pytest.approx(rmse(ratings, train_mean))
+
+
+def test_a_later_catalog_is_scored_by_the_earlier_model(spark, sample_dir, tmp_path):
+    rows = score_catalog(spark, sample_dir, str(tmp_path)).collect()
+    updated = {update["asin"] for update in read_rows(sample_dir, "product_updates")}
+    touched = set(updated)
+    for product in read_rows(sample_dir, "products"):
+        if updated & set(dict(product["related"] or {}).get("also_viewed") or []):
+            touched.add(product["asin"])
+    leaves = {row.prediction_before for row in rows if row.split == "train"}
+    assert {row.status for row in rows} == {"added", "removed", "kept"}
+    for row in rows:
+        assert (row.split is None) == (row.status == "added")
+        assert row.prediction is None if row.status == "removed" else row.prediction in leaves
+        assert row.asin in touched or row.prediction == row.prediction_before
+    assert any(row.status == "kept" and row.prediction != row.prediction_before for row in rows)
+
+    model = tmp_path / "catalog_model"
+    before = file_states(model)
+    other_dir = write_tables(tmp_path / "other", products=awkward.PRODUCTS)
+    scored = predict_catalog(spark, other_dir, str(model)).collect()
+    assert {row.prediction for row in scored} <= leaves
+    assert file_states(model) == before
+
+
+def test_without_ratings_the_catalog_has_null_predictions(spark, tmp_path):
+    data_dir = write_tables(tmp_path, products=awkward.PRODUCTS[:1])
+    expected = (awkward.A1, "kept", None, "unrated", None, None)
+    assert score_catalog(spark, data_dir).collect() == [expected]
+
+
+def test_the_review_model_rivals_exhaustive_trees(spark, sample_dir, tmp_path):
+    rows = review_rating_model(spark, sample_dir, str(tmp_path)).collect()
+    x, y, split, depth, predicted = map(np.array, zip(*rows))
+    fit, valid, test = (split == name for name in ("fit", "valid", "test"))
+    built = rating_examples_build(spark, sample_dir).toPandas()
+    inputs = built.iloc[:, 3:].fillna(built[built.split == "train"].iloc[:, 3:].mean())
+    assert_same_rows(zip(x.tolist(), y.tolist()), zip(inputs.values.tolist(), built.overall))
+    assert abs(valid.sum() - (~test).sum() / 4) <= 2 * math.sqrt((~test).sum())
+
+    greedy = min(rmse(y[valid], greedy_predictions(x[fit], y[fit], d, x[valid])) for d in DEPTHS)
+    assert rmse(y[valid], predicted[valid]) < 1.02 * greedy
+    for leaf in set(predicted):
+        assert y[fit & (predicted == leaf)].mean() == pytest.approx(leaf)
+    report = json.loads((tmp_path / "review_rating_model.json").read_text())
+    assert set(depth) == {min(DEPTHS, key=lambda d: report[f"valid_rmse_depth_{d}"])}
+    assert report["test_rmse"] == pytest.approx(rmse(y[test], predicted[test]))
+
+
+def test_without_earlier_reviews_the_review_model_predicts_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, reviews=[awkward.REVIEWS[9]])
+    assert review_rating_model(spark, data_dir).collect() == [([0.0] * 6, 10.0, "test", None, None)]
