@@ -8,12 +8,15 @@ from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.moments import correlation, moments, paired, pool
 from shelfloom.operators.ratings import rating
-from shelfloom.operators.reshaping import for_sketching, stack
+from shelfloom.operators.reshaping import stack
 from shelfloom.sources.scratch import materialize
 
 # 2^14 registers give a distinct count with a relative standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# The tasks' sketches are merged in this many groups first, so no task merges all of a category's.
+SKETCH_GROUPS = 1024
+
 
 def scorecard(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Counts, mean price, mean rating and price-rating correlation of each top category.
@@ -77,14 +80,18 @@ def audience_estimates(products: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     sketches = materialize(
         lookup(reviews.select("asin", "reviewer_id"), memberships, "asin", "inner")
-        .transform(for_sketching)
-        .groupBy("category")
+        .groupBy("category", F.spark_partition_id() % SKETCH_GROUPS)
         .agg(
             F.count("*").alias("n_reviews"),
             F.count_if("is_main").alias("n_main"),
             _sketch("reviewer_id").alias("authors"),
             _sketch("asin").alias("products"),
         )
+        .groupBy("category")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_reviews", "n_main")),
+            *(F.hll_union_agg(name).alias(name) for name in ("authors", "products")),
+        )
     ).rows
     overall = sketches.agg(
         F.lit(None).cast("string").alias("category"),

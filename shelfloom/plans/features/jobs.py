@@ -7,6 +7,7 @@ from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.ml.examples import is_held_out
 from shelfloom.operators import features, imputation, links, ratings
 from shelfloom.sources.outputs import OutputFolder
+from shelfloom.sources.scratch import materialize
 from shelfloom.sources.tables import read_table, read_tables
 
 
@@ -63,13 +64,14 @@ def product_feature_table(
 ) -> DataFrame:
     """Store the rating, flattened, neighbour and filled features as one table.
 
-    Fails unless the table has exactly as many rows as the catalog.
+    Fails, and leaves the last good table in place, unless the new one has a row per catalog row.
     """
     products, reviews = read_tables(spark, data_dir, "products", "reviews")
-    table = features.all_features(products, reviews)
-    stored = OutputFolder(spark, out_dir).save_table("product_features", table)
-    if stored.n_rows != (n_products := products.count()):
-        raise RuntimeError(f"The feature table has {stored.n_rows} rows for {n_products} products")
+    draft = materialize(features.all_features(products, reviews))
+    if draft.n_rows != (n_products := products.count()):
+        raise RuntimeError(f"The feature table has {draft.n_rows} rows for {n_products} products")
+    stored = OutputFolder(spark, out_dir).save_table("product_features", draft.rows)
+    draft.discard()
     return stored.rows
 
 

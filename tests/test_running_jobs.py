@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfloom import cli
+from shelfloom.operators import features
 from shelfloom.plans.features.jobs import processed_products_build, product_feature_table
 from shelfloom.plans.models.jobs import rating_tree_fit
 from shelfloom.plans.tasks import suite
@@ -49,6 +50,17 @@ def test_a_rerun_replaces_its_table_and_nothing_else(spark, awkward_dir, empty_d
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_feature_table_that_fails_its_check_replaces_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    product_feature_table(spark, awkward_dir, str(tmp_path))
+    before = file_states(tmp_path)
+    monkeypatch.setattr(features, "all_features", lambda products, reviews: products.limit(1))
+    with pytest.raises(RuntimeError, match="1 rows for 14 products"):
+        product_feature_table(spark, awkward_dir, str(tmp_path))
+    assert file_states(tmp_path) == before
+
+
 def test_a_folder_with_other_files_is_never_written_over(spark, awkward_dir, tmp_path):
     outputs = {product_feature_table: "product_features.parquet", rating_tree_fit: "rating_tree"}
     for job, name in outputs.items():
