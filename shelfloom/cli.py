@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ from shelfloom.streaming import (
     review_quality,
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     *(ingest, audit, report, profiles, features, network, titles, encodings),
     *(models, catalog_model, review_model, tasks, suite, catalog, ratings, neighbors),
@@ -48,12 +51,17 @@ def _is_job(function: Callable) -> bool:
     return is_public and takes_session and signature.return_annotation is DataFrame
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and _is_job(function)
-}
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The job functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -70,11 +78,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=int if kind in (int, int | None) else str, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="shelfloom", description="Run a catalog job on Spark.")
+    parser = argparse.ArgumentParser(prog="shelfloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -88,10 +96,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_as = JOBS[options.pop("job")], options.pop("save_as")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_as = jobs[options.pop("job")], options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfloom").setLevel(logging.INFO)
     result = job(build_session(), **options)

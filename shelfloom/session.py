@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs run the same plans again and again, and would otherwise recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Tree histograms and word vectors are shuffled as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Streaming state holds a row per product, which is more than a JVM heap should.
