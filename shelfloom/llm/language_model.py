@@ -4,7 +4,7 @@ Spark counts every word. The most frequent ones are the network's vocabulary. Fo
 the network predicts "unknown", and that probability is shared out by the smoothed counts, so the
 model covers every word, and its scores can be compared with those of the plain counts.
 
-Training reads every training document once. In each of a few rounds, every task trains its own
+Training reads every training document once. In each of a few phases, every task trains its own
 copy on a fresh share of its documents, and the copies are averaged by a grouping (McDonald, Hall
 and Mann, "Distributed training strategies for the structured perceptron", 2010).
 """
@@ -32,8 +32,8 @@ SMOOTHING = 0.1
 # The counts of at most this many words travel with the model. All others are joined.
 MAX_COMMON_WORDS = 1 << 19
 
-# Where each round's share of the documents ends. Early rounds are short, as copies drift most then.
-_ROUNDS = (0.0, 0.1, 0.4, 1.0)
+# Where each phase's share of the documents ends. Early phases are short, as copies drift most then.
+_PHASES = (0.0, 0.1, 0.4, 1.0)
 _END_WORD = ""
 _WORD_SLICE_BYTES, _STREAM_BYTES = 8 << 20, 32 << 20
 _PARAMETERS_PER_ROW = 256
@@ -121,8 +121,8 @@ def fit_language_model(
     network = Network(lexicon.masses, training.n_hidden, training.n_classes)
     parameters = network.initial_parameters()
     vocabulary = lexicon.words.take(np.arange(lexicon.n_modelled))
-    draw = uniform("round", "text")
-    for low, high in pairwise(_ROUNDS):
+    draw = uniform("phase", "text")
+    for low, high in pairwise(_PHASES):
         copies = texts.where((draw >= low) & (draw < high)).mapInArrow(
             partial(_train_copy, network, parameters, vocabulary, training),
             "place bigint, n_tokens bigint, weighted binary",

@@ -164,8 +164,9 @@ def with_copies(
 
 def resample(rated: DataFrame) -> DataFrame:
     """Each row `n_copies` times, numbered from 0 in `copy`."""
-    numbers = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-    return rated.where("n_copies > 0").withColumn("copy", numbers)
+    # A filter on `n_copies` would be pushed below the classifier, and run it all over again.
+    numbers = F.slice(F.sequence(F.lit(0), "n_copies"), 1, F.col("n_copies"))
+    return rated.withColumn("copy", F.explode(numbers))
 
 
 def _totals(members: DataFrame, mixture: Mixture, source: str) -> list[float]:
