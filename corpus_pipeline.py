@@ -37,10 +37,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts and bring `n_chars` up to date. Every document stays."""
-    redacted = F.col("redacted")
-    n_chars = F.length(redacted).cast("bigint")
-    return restored(with_secrets(carried(docs, "text")), text=redacted, n_chars=n_chars)
+    """Replace credentials, and recount `n_chars` where there were any. Every document stays."""
+    scanned, redacted = with_secrets(carried(docs, "text", "n_chars")), F.col("redacted")
+    n_chars = F.when(F.size("secrets") > 0, F.length(redacted)).otherwise(F.col("n_chars"))
+    return restored(scanned, text=redacted, n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
