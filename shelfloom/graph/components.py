@@ -95,7 +95,7 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFr
 def _propose_leaders(
     batches: Iterator[pa.RecordBatch], edges_per_chunk: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each source in a chunk of edges, the lowest-ranked node that the chunk connects it to."""
+    """For each node in a chunk of edges, the lowest-ranked node that the chunk connects it to."""
     for chunk in rechunk(batches, edges_per_chunk):
         ends = pa.concat_arrays([chunk["src"], chunk["dst"]]).dictionary_encode()
         codes = ends.indices.to_numpy()
@@ -103,11 +103,10 @@ def _propose_leaders(
         ranks[codes] = np.concatenate([chunk["src_rank"], chunk["dst_rank"]])
         by_rank = np.argsort(ranks)
         src, dst = np.split(np.argsort(by_rank)[codes], 2)
-        sources = np.unique(src)
-        leaders = by_rank[lowest_connected(src, dst, len(ranks))[sources]]
+        leaders = by_rank[lowest_connected(src, dst, len(ranks))]
         yield pa.record_batch(
             {
-                "id": ends.dictionary.take(by_rank[sources]),
+                "id": ends.dictionary.take(by_rank),
                 "leader": ends.dictionary.take(leaders),
                 "rank": ranks[leaders],
             }
