@@ -92,15 +92,16 @@ def find_duplicates(
     documents = materialize(with_fields(texts, profile).drop("text"))
     suspects = _suspects(texts, documents.rows, scheme)
     members = _neighbourhoods(suspects.rows, scheme, block_texts)
-    leaders = _verify(members.rows, suspects.rows, scheme)
-    classes = _classes(documents.rows, leaders.rows)
-    for spent in (suspects, members, leaders):
+    suspects.discard()
+    merges = _verify(members.rows, scheme)
+    classes = _classes(documents.rows, [merge.rows for merge in merges])
+    for spent in (members, *merges):
         spent.discard()
     return DuplicateClasses(key, text, documents, classes)
 
 
 def _suspects(texts: DataFrame, documents: DataFrame, scheme: Partitioning) -> ScratchTable:
-    """(node, digest, n_bytes, bands, text) for the distinct texts that may have a partner."""
+    """(node, digest, bands, text) for the distinct texts that may have a partner."""
     unshared = (
         texts.select(F.xxhash64("digest").alias("text_hash"), "text")
         .mapInArrow(scheme.filled_segments, "signature bigint, owner bigint")
@@ -122,14 +123,14 @@ def _suspects(texts: DataFrame, documents: DataFrame, scheme: Partitioning) -> S
     suspects = materialize(
         join_stored(texts.drop("id"), unsettled, "digest", "inner")
         .dropDuplicates(["digest"])
-        .withColumns({"node": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")})
+        .withColumn("node", F.monotonically_increasing_id())
     )
     unsettled.discard()
     return suspects
 
 
 def _neighbourhoods(suspects: DataFrame, scheme: Partitioning, block_texts: int) -> ScratchTable:
-    """(pivot, digest, weight) such that any two linked texts have a pivot in common.
+    """(pivot, digest, text, weight) such that any two linked texts have a pivot in common.
 
     A text's weight is the part of a block that it fills.
     """
@@ -144,34 +145,42 @@ def _neighbourhoods(suspects: DataFrame, scheme: Partitioning, block_texts: int)
         .where("n_whole > 0 AND n_postings > 1")
     )
     hot = heavy_keys(index.rows, "signature", "n_postings")
-    hits = materialize(lookup(postings, index.rows, "signature", "inner", hot=hot))
-    probes = materialize(_allocate(hits.rows))
-    probed = probes.rows.groupBy("signature").agg(F.collect_set("whole").alias("wanted"))
-    holders = lookup(hits.rows, probed, "signature", "inner", hot=hot)
-    found = holders.where("array_contains(wanted, whole)").select("pivot", "node")
-    lists = materialize(found.union(probes.rows.select("pivot", "node")).distinct())
-
-    # The lists of one group of copies overlap heavily. Each joins the first list of its own pivot.
-    merged = lists.rows.groupBy(F.col("node").alias("pivot")).agg(F.min("pivot").alias("first"))
-    weight = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts)), F.lit(0.5))
+    hits = materialize(_allocate(lookup(postings, index.rows, "signature", "inner", hot=hot)))
+    index.discard()
+
+    probed = (
+        hits.rows.where(F.isnotnull("seeks_whole"))
+        .groupBy("signature")
+        .agg(
+            F.min("pivot").alias("pivot"),
+            F.bool_or("seeks_whole").alias("whole_sought"),
+            F.bool_or(~F.col("seeks_whole")).alias("deletion_sought"),
+        )
+    )
+    weight = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / block_texts))
     members = materialize(
-        lookup(lists.rows, merged, "pivot")
-        .select(F.least("pivot", "first").alias("pivot"), "node")
-        .distinct()
-        .join(suspects.select("node", "digest", weight.alias("weight")), "node")
-        .drop("node")
+        lookup(hits.rows.drop("pivot"), probed, "signature", "inner", hot=hot)
+        .where("seeks_whole IS NOT NULL OR if(whole, whole_sought, deletion_sought)")
+        .groupBy("node")
+        .agg(F.collect_set("pivot").alias("pivots"))
+        .join(suspects, "node")
+        .select(F.explode("pivots").alias("pivot"), "digest", "text")
+        .withColumn("weight", F.least(weight, F.lit(0.5)))
     )
-    for spent in (index, hits, probes, lists):
-        spent.discard()
+    hits.discard()
     return members
 
 
 def _allocate(hits: DataFrame) -> DataFrame:
-    """(signature, whole, pivot, node): the index lists that each text has to look into.
+    """(signature, whole, node, pivot, seeks_whole): postings, and the lists that they look into.
 
     A segment's first probe looks for it among whole segments. Its second, which needs the first,
     looks for it among the deletions and for its deletions among whole segments. A probe costs as
     much as its lists are long, and a text skips as many of its dearest probes as it can spare.
+    `seeks_whole` is null for those.
+
+    The lists of one group of copies overlap heavily, so a text takes the first pivot of all that
+    it probes, which gathers them into one neighbourhood.
     """
     lookups = F.expr(
         """inline(if(whole,
@@ -182,42 +191,47 @@ def _allocate(hits: DataFrame) -> DataFrame:
     up_to_level = Window.partitionBy("node", "band", "segment").orderBy("level")
     by_price = F.desc("price"), F.desc("level"), "segment"
     dearest_first = Window.partitionBy("node", "band").orderBy(*by_price)
+    probes = F.expr("rank > spare AND cost > 0")
     return (
         hits.repartition("node")
-        .select("signature", "pivot", "node", "band", "spare", "segment", lookups)
+        .select("signature", "whole", "pivot", "node", "band", "spare", "segment", lookups)
         .withColumn("price", F.sum("cost").over(up_to_level))
         .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where("rank > spare AND cost > 0")
-        .select("signature", F.col("in_whole").alias("whole"), "pivot", "node")
+        .select(
+            "signature",
+            "whole",
+            "node",
+            F.min(F.when(probes, F.col("pivot"))).over(Window.partitionBy("node")).alias("pivot"),
+            F.when(probes, F.col("in_whole")).alias("seeks_whole"),
+        )
     )
 
 
-def _verify(members: DataFrame, suspects: DataFrame, scheme: Partitioning) -> ScratchTable:
-    """(id, leader) for the digests of all texts that have a link."""
+def _verify(members: DataFrame, scheme: Partitioning) -> list[ScratchTable]:
+    """(id, leader) tables that, followed in turn, take a digest to the leader of its class."""
 
-    def links(tiles: DataFrame) -> ScratchTable:
-        return materialize(
-            tiles.join(suspects.select("digest", "text"), "digest")
-            .select("pivot", F.explode("tiles").alias("tile"), "digest", "text")
+    def merged(tiled: DataFrame, name: str) -> ScratchTable:
+        links = materialize(
+            tiled.select("pivot", F.explode("tiles").alias("tile"), F.col(name).alias("id"), "text")
             .groupBy("pivot", "tile")
             .applyInArrow(lambda tile: scheme.spanning_links(tile), "src binary, dst binary")
+            .where("src != dst")
         )
+        leaders = component_leaders(links.rows)
+        links.discard()
+        return leaders
 
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("n_blocks"))
     large = materialize(sizes.where("n_blocks > 1"))
-    placed = join_stored(members, large, "pivot", "left").fillna(1, ["n_blocks"])
+    placed = join_stored(members, large, "pivot", "left")
     # Two independent splits overlap, which connects the blocks of a group of close copies.
-    tiles = F.array_distinct(F.array(*(_block(F.col("n_blocks"), seed) for seed in range(2))))
-    first = links(placed.withColumn("tiles", tiles))
-    leaders = component_leaders(first.rows)
-    spent = [large, first]
+    blocks = (_block(F.coalesce("n_blocks", F.lit(1)), seed) for seed in range(2))
+    merges = [merged(placed.withColumn("tiles", F.array_distinct(F.array(*blocks))), "digest")]
     if large.n_rows:
-        rest = links(_remaining_tiles(placed.where("n_blocks > 1"), leaders.rows))
-        spent += [rest, leaders]
-        leaders = component_leaders(rest.rows.union(leaders.rows))
-    for table in spent:
-        table.discard()
-    return leaders
+        remaining = _remaining_tiles(placed.where("n_blocks > 1"), merges[0].rows)
+        merges.append(merged(remaining, "leader"))
+    large.discard()
+    return merges
 
 
 def _remaining_tiles(members: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -247,13 +261,18 @@ def _block(n_blocks: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "digest"), n_blocks)
 
 
-def _classes(documents: DataFrame, leaders: DataFrame) -> ScratchTable:
+def _classes(documents: DataFrame, merges: list[DataFrame]) -> ScratchTable:
+    leaders = merges[0].toDF("digest", "leader")
+    for later in merges[1:]:
+        followed = lookup(leaders, later.toDF("leader", "next"), "leader")
+        leaders = followed.select("digest", F.coalesce("next", "leader")).union(later)
+        leaders = leaders.toDF("digest", "leader")
+    rows = documents.where("n_shingles > 0").select("digest", "id")
     texts = materialize(
-        documents.where("n_shingles > 0")
+        rows.unionByName(leaders, allowMissingColumns=True)
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
-        .join(leaders.toDF("digest", "leader"), "digest", "left")
-        .where("n_rows > 1 OR leader IS NOT NULL")
+        .agg(F.min("id").alias("id"), F.max("leader").alias("leader"), F.count("*").alias("n"))
+        .where("n > 1")
         .withColumn("leader", F.coalesce("leader", "digest"))
     )
     first = F.min(F.struct(F.isnull("id").alias("is_null"), "id", "digest")).dropFields("is_null")

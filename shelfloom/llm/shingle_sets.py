@@ -109,7 +109,7 @@ class Partitioning:
             )
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
-        """(src, dst) digests that connect what the links among a tile's (digest, text) rows do.
+        """(src, dst) ids that connect what the links among a tile's (id, text) rows do.
 
         Shingles are compared by their words here, not by hashes.
         """
@@ -128,8 +128,7 @@ class Partitioning:
         linked = 100 * common >= self.min_percent * (sizes[:, None] + sizes - common)
         roots = lowest_connected(*np.nonzero(np.triu(linked, 1)), len(tile))
         moved = np.flatnonzero(roots != np.arange(len(tile)))
-        digests = tile["digest"]
-        return pa.table({"src": digests.take(moved), "dst": digests.take(roots[moved])})
+        return pa.table({"src": tile["id"].take(moved), "dst": tile["id"].take(roots[moved])})
 
     def _windows(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The symbols with zeros after each text, and the text and start of every shingle."""
