@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.cells import MISSING_MARKS, is_missing, number, whole_number
 from shelfloom.functions.csv_lines import raw_fields, unquote
 from shelfloom.functions.literals import literal_value
-from shelfloom.sources.csv_files import read_csv_cells, write_csv
+from shelfloom.sources.csv_files import MISSHAPEN_RECORD, read_csv_cells, write_csv
 from shelfloom.sources.schemas import PRODUCTS
 from shelfloom.sources.tables import small_table
 from tests.support.tables import assert_same_rows, records
@@ -111,4 +111,5 @@ def test_csv_files_give_back_what_was_written(spark, tmp_path_factory, rows):
     table = small_table(spark, rows, "a string, b string")
     write_csv(table.coalesce(2), path)
     expected = [{name: row[name] or None for name in table.columns} for row in rows]
-    assert_same_rows(records(read_csv_cells(spark, path, table.schema)), expected)
+    cells = records(read_csv_cells(spark, path, table.schema))
+    assert_same_rows(cells, [{**row, MISSHAPEN_RECORD: None} for row in expected])
