@@ -132,7 +132,9 @@ def _suspects(texts: DataFrame, documents: DataFrame, scheme: Partitioning) -> S
 def _neighbourhoods(suspects: DataFrame, scheme: Partitioning, block_texts: int) -> ScratchTable:
     """(pivot, digest, text, weight) such that any two linked texts have a pivot in common.
 
-    A text's weight is the part of a block that it fills.
+    Both ends of a link find it, so it is left to the one whose probes cost less. That keeps the
+    texts that merely hold some boilerplate away from those that consist of it. A text's weight is
+    the part of a block that it fills.
     """
     postings = suspects.select("node", "bands", "text").mapInArrow(scheme.postings, _POSTING)
     index = materialize(
@@ -153,6 +155,7 @@ def _neighbourhoods(suspects: DataFrame, scheme: Partitioning, block_texts: int)
         .groupBy("signature")
         .agg(
             F.min("pivot").alias("pivot"),
+            F.min("outlay").alias("least_outlay"),
             F.bool_or("seeks_whole").alias("whole_sought"),
             F.bool_or(~F.col("seeks_whole")).alias("deletion_sought"),
         )
@@ -161,6 +164,7 @@ def _neighbourhoods(suspects: DataFrame, scheme: Partitioning, block_texts: int)
     members = materialize(
         lookup(hits.rows.drop("pivot"), probed, "signature", "inner", hot=hot)
         .where("seeks_whole IS NOT NULL OR if(whole, whole_sought, deletion_sought)")
+        .where("outlay >= least_outlay")
         .groupBy("node")
         .agg(F.collect_set("pivot").alias("pivots"))
         .join(suspects, "node")
@@ -172,12 +176,12 @@ def _neighbourhoods(suspects: DataFrame, scheme: Partitioning, block_texts: int)
 
 
 def _allocate(hits: DataFrame) -> DataFrame:
-    """(signature, whole, node, pivot, seeks_whole): postings, and the lists that they look into.
+    """(signature, whole, node, pivot, outlay, seeks_whole): postings and the lists they probe.
 
     A segment's first probe looks for it among whole segments. Its second, which needs the first,
     looks for it among the deletions and for its deletions among whole segments. A probe costs as
     much as its lists are long, and a text skips as many of its dearest probes as it can spare.
-    `seeks_whole` is null for those.
+    `seeks_whole` is null for those, and `outlay` is the cost of all the text's others.
 
     The lists of one group of copies overlap heavily, so a text takes the first pivot of all that
     it probes, which gathers them into one neighbourhood.
@@ -191,7 +195,7 @@ def _allocate(hits: DataFrame) -> DataFrame:
     up_to_level = Window.partitionBy("node", "band", "segment").orderBy("level")
     by_price = F.desc("price"), F.desc("level"), "segment"
     dearest_first = Window.partitionBy("node", "band").orderBy(*by_price)
-    probes = F.expr("rank > spare AND cost > 0")
+    probes, whole_node = F.expr("rank > spare AND cost > 0"), Window.partitionBy("node")
     return (
         hits.repartition("node")
         .select("signature", "whole", "pivot", "node", "band", "spare", "segment", lookups)
@@ -201,7 +205,8 @@ def _allocate(hits: DataFrame) -> DataFrame:
             "signature",
             "whole",
             "node",
-            F.min(F.when(probes, F.col("pivot"))).over(Window.partitionBy("node")).alias("pivot"),
+            F.min(F.when(probes, F.col("pivot"))).over(whole_node).alias("pivot"),
+            F.sum(F.when(probes, F.col("cost"))).over(whole_node).alias("outlay"),
             F.when(probes, F.col("in_whole")).alias("seeks_whole"),
         )
     )
