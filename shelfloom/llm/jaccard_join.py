@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 from shelfloom.graph.components import component_leaders
 from shelfloom.llm.frames import attach, join_stored, text_digest, whole_text, with_fields
 from shelfloom.llm.shingle_sets import Partitioning
-from shelfloom.llm.text_batches import per_text
+from shelfloom.llm.text_batches import per_text, small_batches
 from shelfloom.operators.joins import heavy_keys, lookup, unused_name
 from shelfloom.sources.scratch import ScratchTable, materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # A tile holds one or two blocks of about this size. It bounds memory and does not affect results.
-BLOCK_TEXTS = 750
-BLOCK_BYTES = 2 << 20
+BLOCK_TEXTS = 500
+BLOCK_BYTES = 1 << 20
 
 _PROFILE = "n_shingles bigint, bands array<struct<band: bigint, allowance: bigint>>"
 _POSTING = "signature bigint, whole boolean, node bigint, band bigint, spare bigint, segment bigint"
@@ -89,9 +89,10 @@ def find_duplicates(
     texts = docs.select(key, whole_text(text)).toDF("id", "text")
     texts = texts.withColumn("digest", text_digest("text"))
     profile = per_text(scheme.profile, _PROFILE, "text")
-    documents = materialize(with_fields(texts, profile).drop("text"))
-    suspects = _suspects(texts, documents.rows, scheme)
-    members = _neighbourhoods(suspects.rows, scheme, block_texts)
+    with small_batches(docs.sparkSession):
+        documents = materialize(with_fields(texts, profile).drop("text"))
+        suspects = _suspects(texts, documents.rows, scheme)
+        members = _neighbourhoods(suspects.rows, scheme, block_texts)
     suspects.discard()
     merges = _verify(members.rows, scheme)
     classes = _classes(documents.rows, [merge.rows for merge in merges])

@@ -1,13 +1,14 @@
 """Vectorised access to the words of an Arrow batch of texts, for code that runs inside tasks."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,7 @@ SLICE_BYTES = 1 << 20
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD_BYTES = 64
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -47,6 +49,21 @@ def per_text(
     return over_slices(whole_text(text))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For the jobs of a block, have Spark send texts to Python a few slices at a time.
+
+    A batch is copied several times outside the JVM's heap, which leaves a small executor little
+    room while a large aggregation fills the heap itself.
+    """
+    usual = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, usual)
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive stretches of non-null texts, of about `n_bytes` each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
