@@ -58,11 +58,17 @@ class DuplicateClasses:
         return classed.select(F.col("id").alias(self.key), "n_shingles", component)
 
     def representatives(self, docs: DataFrame) -> DataFrame:
-        """One row of the joined `docs` for each class: that with the smallest id, null ids last."""
+        """One row of the joined `docs` for each class: that with the smallest id, null ids last.
+
+        It takes one pass over the texts, and a second only if some rows have both id and text in
+        common, since no filter can tell those apart.
+        """
         holder, digest = unused_name("_class", docs), text_digest(whole_text(self.text))
         first = F.col(holder)
         classed = attach(docs, digest, self.texts, holder)
         is_first = first["id"].eqNullSafe(F.col(self.key)) & (first["digest"] == digest)
+        if self.documents.rows.groupBy("id", "digest").count().where("count > 1").isEmpty():
+            return classed.where(first.isNull() | is_first).drop(holder)
         leading = classed.where(is_first)
         return classed.where(first.isNull()).union(leading.dropDuplicates([holder])).drop(holder)
 

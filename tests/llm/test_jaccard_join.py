@@ -75,3 +75,14 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = find_duplicates(docs).representatives(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.drop("text").collect(), [(key, 1, 2) for key in (3, 3, None, 7, 7, 8)])
+
+
+def test_rows_that_differ_in_id_or_text_are_chosen_in_one_pass(spark, as_if_large, capsys):
+    rows = [(5, ARTICLE), (None, ARTICLE), (3, ARTICLE), (3, f"{ARTICLE} ka"), (3, "other")]
+    rows += [(None, "no id"), (None, "NO  id"), (7, None), (8, "")]
+    docs = frame(spark, "documents", rows)
+    kept = find_duplicates(docs).representatives(docs)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id").collect(), [(3,), (3,), (None,), (7,), (8,)])
+    kept.explain()
+    assert "Union" not in capsys.readouterr().out
