@@ -77,8 +77,14 @@ def join_stored(
     return lookup(rows, table.rows, key, how, like)
 
 
-def attach(rows: DataFrame, key: Column, table: StoredTable, name: str) -> DataFrame:
-    """Add as `name` the value that a stored (key, value) table has for each row, or null."""
+def attach(
+    rows: DataFrame, key: Column, table: StoredTable, name: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Add as `name` the value that a stored (key, value) table has for each row, or null.
+
+    Where the rows' keys are stored already, that column as `keys` spares a scan for the hot ones.
+    """
     key_name = unused_name("_key", rows)
     renamed = StoredTable(table.rows.toDF(key_name, name), table.n_rows, {})
-    return join_stored(rows.withColumn(key_name, key), renamed, key_name, "left").drop(key_name)
+    keyed, like = rows.withColumn(key_name, key), None if keys is None else keys.toDF(key_name)
+    return join_stored(keyed, renamed, key_name, "left", like).drop(key_name)

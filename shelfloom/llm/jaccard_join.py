@@ -65,7 +65,7 @@ class DuplicateClasses:
         """
         holder, digest = unused_name("_class", docs), text_digest(whole_text(self.text))
         first = F.col(holder)
-        classed = attach(docs, digest, self.texts, holder)
+        classed = attach(docs, digest, self.texts, holder, self.documents.rows.select("digest"))
         is_first = first["id"].eqNullSafe(F.col(self.key)) & (first["digest"] == digest)
         if self.documents.rows.groupBy("id", "digest").count().where("count > 1").isEmpty():
             return classed.where(first.isNull() | is_first).drop(holder)
@@ -128,7 +128,7 @@ def _suspects(texts: DataFrame, documents: DataFrame, scheme: Partitioning) -> S
         .agg(F.collect_list("band").alias("bands"))
     )
     suspects = materialize(
-        join_stored(texts.drop("id"), unsettled, "digest", "inner")
+        join_stored(texts.drop("id"), unsettled, "digest", "inner", like=documents)
         .dropDuplicates(["digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
