@@ -84,7 +84,9 @@ def with_sanitised_text(
     )
     risky.discard()
     seen = docs.select(text_digest(text).alias("digest"), sightings["terms"].alias("terms"))
-    confirmed = join_stored(seen.select("digest", F.inline("terms")), substitutes, "term", "inner")
+    # For a plain `inline`, Catalyst adds a filter on the list, which searches every text again.
+    sighted = seen.select("digest", F.inline_outer("terms"))
+    confirmed = join_stored(sighted.where("term IS NOT NULL"), substitutes, "term", "inner")
     span = F.struct("start", "end", F.lit(TERM_KIND).alias("kind"), "replacement")
     by_text = materialize(confirmed.groupBy("digest").agg(F.collect_set(span).alias("spans")))
     substitutes.discard()
