@@ -5,10 +5,12 @@ Manber, "A fast algorithm for multi-pattern searching", 1994). A shift table ove
 says how far the search may skip. Where it may not, the block's bucket names the patterns that end
 in it, and those that also begin alike are compared with the text word by word.
 
-The documents are searched where they lie and are never shuffled.
+The documents are searched where they lie. A large benchmark is cut into shards, and between their
+passes only the hits are stored, never the texts.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.frames import whole_text
+from shelfloom.llm.frames import attach, text_digest, whole_text
 from shelfloom.llm.text_batches import (
     NOT_ALPHANUMERIC,
     Words,
@@ -28,12 +30,13 @@ from shelfloom.llm.text_batches import (
     window_hashes,
 )
 from shelfloom.operators.joins import unused_name
-from shelfloom.sources.scratch import materialize
+from shelfloom.sources.scratch import ScratchTable, materialize
 
 WINDOW_WORDS = 13
 # How much benchmark text is compiled and sent to the tasks at a time.
 MAX_SHARD_BYTES = 8 << 20
 
+_HIT_LISTS = ("hit_words", "item_ids")
 _BLOCK_WORDS = 3
 # The text is searched by many cursors at once, each of which covers this many words.
 _WORDS_PER_CURSOR = 96
@@ -66,17 +69,15 @@ def with_contamination(
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"n_words bigint, hit_words array<int>, item_ids array<{id_type}>"
 
-    holder, stored = unused_name("_found", docs), None
-    found = F.col(holder)
-    for shard in range(n_shards):
+    def search(shard: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard).toArrow()
-        hits = per_text(partial(_search, _compile(part, window)), fields, text)
-        docs = docs.withColumn(holder, _merged(found, hits) if shard else hits)
-        if shard < n_shards - 1:
-            spent, stored = stored, materialize(docs)
-            docs = stored.rows
-            if spent:
-                spent.discard()
+        return per_text(partial(_search, _compile(part, window)), fields, text)
+
+    holder, hits = unused_name("_found", docs), search(0)
+    found = F.col(holder)
+    if others := _stored_hits(docs, text, map(search, range(1, n_shards))):
+        docs, hits = attach(docs, text_digest(text), others, holder), _merged(hits, found)
+    docs = docs.withColumn(holder, hits)
 
     n_hit = F.size(found["hit_words"]).cast("bigint")
     return docs.withColumns(
@@ -89,12 +90,32 @@ def with_contamination(
     ).drop(holder)
 
 
-def _merged(earlier: Column, later: Column) -> Column:
-    return F.struct(
-        later["n_words"].alias("n_words"),
-        F.array_union(earlier["hit_words"], later["hit_words"]).alias("hit_words"),
-        F.array_union(earlier["item_ids"], later["item_ids"]).alias("item_ids"),
+def _stored_hits(docs: DataFrame, text: str, searches: Iterable[Column]) -> ScratchTable | None:
+    """(digest, hits) for the distinct texts that any of the searches hits; None without a search.
+
+    Copies have equal hits, so a text gathers two lists at most: the stored one and the new one.
+    """
+    lists = [
+        F.array_distinct(F.flatten(F.collect_set(f"hits.{name}"))).alias(name)
+        for name in _HIT_LISTS
+    ]
+    stored = None
+    for found in searches:
+        hits = docs.select(text_digest(text), found.dropFields("n_words")).toDF("digest", "hits")
+        hits = hits.where("size(hits.hit_words) > 0")
+        by_text = (hits.union(stored.rows) if stored else hits).groupBy("digest")
+        spent, stored = stored, materialize(by_text.agg(F.struct(*lists).alias("hits")))
+        if spent:
+            spent.discard()
+    return stored
+
+
+def _merged(found: Column, stored: Column) -> Column:
+    lists = (
+        F.array_union(found[name], F.coalesce(stored[name], F.array())).alias(name)
+        for name in _HIT_LISTS
     )
+    return F.struct(found["n_words"].alias("n_words"), *lists)
 
 
 @dataclass(frozen=True)

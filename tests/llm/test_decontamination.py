@@ -7,6 +7,7 @@ import pytest
 
 from shelfloom.llm.decontamination import with_contamination
 from shelfloom.llm.queries import benchmark_contamination
+from shelfloom.sources.scratch import materialize
 from tests.llm.support import assert_matches_sql, by_id, documents, frame
 
 
@@ -40,6 +41,23 @@ def test_no_occurrence_is_skipped_in_repetitive_text(spark, max_shard_bytes):
         assert row.item_ids == sorted(ids - {None})
 
 
+def test_between_shards_only_the_hits_of_distinct_texts_are_stored(spark, as_if_large, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("shelfloom.llm.decontamination.materialize", recorded)
+    items = [(number, f"w{number} x") for number in range(9)]
+    texts = [None, "", "clean", *[" ".join(item for _, item in items)] * 50]
+    benchmark = frame(spark, "benchmark", items)
+    result = with_contamination(documents(spark, texts), benchmark, max_shard_bytes=60)
+    assert by_id(result, "item_ids") == [[]] * 3 + [list(range(9))] * 50
+    assert [table.rows.columns for table in stored] == [["digest", "hits"]] * 2
+    assert stored[-1].n_rows == 1
+
+
 def test_a_twentieth_of_the_words_contaminates_and_passages_never_span_documents(spark):
     texts = ["x y" + " z" * 38, "x y" + " z" * 39, "z x", "y z"]
     docs = documents(spark, texts).coalesce(1)
