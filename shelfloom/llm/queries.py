@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.llm.decontamination import with_contamination
 from shelfloom.llm.domains import DomainClassifier, fit_domain_classifier
+from shelfloom.llm.fingerprints import as_hex, with_fingerprints
 from shelfloom.llm.jaccard_join import find_duplicates
 from shelfloom.llm.language_id import fit_language_models, with_language
 from shelfloom.llm.language_model import fit_language_model, score_documents
@@ -74,6 +75,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document, equal for texts with the same paragraphs in any order."""
+    fingerprinted = with_fingerprints(read_documents(spark, data_dir))
+    return fingerprinted.select("doc_id", as_hex("fingerprint").alias("fingerprint"))
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to sample each document for a mix that evens out sources and languages."""
     classifier, members, mixture = fit_balanced_mix(read_documents(spark, data_dir))

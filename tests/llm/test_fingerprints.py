@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfloom.llm import fingerprints as fp
+from shelfloom.llm.queries import document_fingerprints
 from tests.llm.support import by_id, documents, prose
+from tests.support.tables import read_rows
 
 
 def evaluate(spark, *columns):
@@ -27,6 +29,17 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark)
     assert per_group[-1] == {"0" * 8 * fp.N_LANES}
 
 
+def test_the_job_groups_documents_as_their_sorted_paragraphs_do(spark, corpus):
+    paragraphs = {
+        row["doc_id"]: tuple(sorted(filter(None, (row["text"] or "").split("\n"))))
+        for row in read_rows(corpus, "documents")
+    }
+    found = dict(document_fingerprints(spark, corpus).collect())
+    assert found.keys() == paragraphs.keys()
+    pairs = {(found[key], own) for key, own in paragraphs.items()}
+    assert len(pairs) == len(set(found.values())) == len(set(paragraphs.values()))
+
+
 def test_paragraphs_are_inserted_and_deleted_without_the_rest_of_the_text(spark):
     edited = fp.delete_paragraphs(fp.insert_paragraphs(of("a\nb\nb"), F.lit("c\né")), F.lit("b"))
     incremental, direct = evaluate(spark, edited, of("é\nb\na\nc"))
