@@ -8,20 +8,22 @@ The solver is projected gradient descent with lazy projection (Zinkevich, "Onlin
 programming and generalized infinitesimal gradient ascent", 2003) and momentum. The gradient for a
 document is a combination of its memberships, so the sum of all steps is one coefficient per target,
 and a rate is that sum projected onto the allowed range. Each step is therefore one aggregation
-over a narrow table, and no rate is ever stored, shuffled or collected. It all runs in the JVM.
+over a narrow table, and no rate is ever stored, shuffled or collected. The sources' totals, targets
+and coefficients stay in a stored table, so there may be any number of them. It all runs in the JVM.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.domains import DomainClassifier, tokens
-from shelfloom.llm.frames import constant, let, uniform, with_fields
+from shelfloom.llm.frames import attach, constant, let, uniform, with_fields
+from shelfloom.operators.joins import unused_name
+from shelfloom.sources.scratch import ScratchTable, materialize
 
 MAX_RATE = 4.0
-MAX_SOURCES = 1_000
 MAX_STEPS = 60
 TOLERANCE = 1e-3
 
@@ -30,38 +32,46 @@ TOLERANCE = 1e-3
 class Targets:
     """Relative token weights per domain, in the classifier's order, and per source.
 
-    All sources that are not named, the null source too, share `other_sources`. Without any source
-    weight only the domains are mixed, and the other way round.
+    `sources` is a mapping or a frame of (source, weight). All sources that are not named, the null
+    source too, share `other_sources`. Without any source weight only the domains are mixed, and the
+    other way round.
     """
 
     domains: Sequence[float] = ()
-    sources: Mapping[str, float] | None = None
+    sources: Mapping[str, float] | DataFrame | None = None
     other_sources: float = 0.0
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. Each list has an entry per domain, per named source, and for other sources."""
+    """Fitted rates. Each list has an entry per domain, and a last one for the unnamed sources.
+
+    `sources` has each named `source` with its `coefficient`, `target_tokens` and `expected_tokens`.
+    """
 
     n_domains: int
-    sources: Sequence[str]
+    sources: ScratchTable
     base_rate: float
     max_rate: float
     coefficients: Sequence[float]
     target_tokens: Sequence[float | None] = ()
     expected_tokens: Sequence[float] = ()
 
-    def rate(self, source: str = "source") -> Column:
+    def with_source(self, members: DataFrame, source: str, name: str, *fields: str) -> DataFrame:
+        """Add as `name` a struct of these fields of a row's source, or null if it is not named."""
+        table = replace(self.sources, rows=self.sources.rows.select("source", F.struct(*fields)))
+        return attach(members, F.col(source).cast("string"), table, name)
+
+    def rate(self, source_coefficient: Column) -> Column:
         """The sampling rate of a row that has `posteriors`."""
         coefficients = constant(list(self.coefficients), "array<double>")
         pulls = (F.col("posteriors")[k] * coefficients[k] for k in range(self.n_domains))
-        rate = sum(pulls, self.base_rate + coefficients[self.n_domains + self.place_of(source)])
-        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(self.max_rate))
+        own = F.coalesce(source_coefficient, coefficients[self.n_domains])
+        return self.projected(sum(pulls, self.base_rate + own))
 
-    def place_of(self, source: str) -> Column:
-        """The place of a row's source among the named ones, or the place after them."""
-        places = constant({name: k for k, name in enumerate(self.sources)}, "map<string, int>")
-        return F.coalesce(places[F.col(source)], F.lit(len(self.sources)))
+    def projected(self, rate: Column) -> Column:
+        """The nearest allowed rate."""
+        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(self.max_rate))
 
 
 def with_memberships(
@@ -77,21 +87,21 @@ def with_memberships(
 
 
 def tempered_targets(
-    members: DataFrame,
-    n_domains: int,
-    exponent: float,
-    source: str = "source",
-    max_sources: int = MAX_SOURCES,
+    members: DataFrame, n_domains: int, exponent: float, source: str = "source"
 ) -> Targets:
     """The corpus's own token totals raised to a power: 1 keeps the mix, and less evens it out.
 
-    The `max_sources` largest sources get a weight each, and all others are mixed as one.
+    Every source gets a weight of its own, and the rows without a source count as one more.
     """
-    by_source = members.where(F.isnotnull(source)).groupBy(source).agg(F.sum("n_tokens").alias("n"))
-    largest = [row[0] for row in by_source.orderBy(F.desc("n"), source).take(max_sources)]
-    as_it_is = Mixture(n_domains, largest, 1.0, 1.0, [0.0] * (n_domains + len(largest) + 1))
-    weights = [total**exponent if total else 0.0 for total in _totals(members, as_it_is, source)]
-    return Targets(weights[:n_domains], dict(zip(largest, weights[n_domains:])), weights[-1])
+
+    def weight(n_tokens: Column) -> Column:
+        return F.when(F.sum(n_tokens) > 0, F.sum(n_tokens) ** exponent).otherwise(0.0)
+
+    n_tokens = F.col("n_tokens")
+    by_domain = (weight(n_tokens * F.col("posteriors")[k]) for k in range(n_domains))
+    *domains, unnamed = members.agg(*by_domain, weight(F.when(F.isnull(source), n_tokens))).first()
+    by_source = members.where(F.isnotnull(source)).groupBy(source)
+    return Targets(domains, by_source.agg(weight(n_tokens)).toDF("source", "weight"), unnamed)
 
 
 def fit_mixture(
@@ -111,44 +121,58 @@ def fit_mixture(
     draw on. Targets that cannot be met, such as a weight for an absent source, give the closest mix
     found in `max_steps`; compare `expected_tokens` with `target_tokens`.
     """
-    n_domains, sources = len(targets.domains), dict(targets.sources or {})
-    mixture = Mixture(n_domains, list(sources), 1.0, 1.0, [0.0] * (n_domains + len(sources) + 1))
-    supplies = _totals(members, mixture, source)
-    budget = token_share * sum(supplies[n_domains:])
-    families = targets.domains, [*sources.values(), targets.other_sources]
-    wanted = [
-        budget * weight / sum(family) if any(family) else None
-        for family in families
-        for weight in family
-    ]
-    step_size = 1 / max(sum(map(any, families)), 1)
-
-    rate = min(token_share, max_rate)
+    members = members.select(F.col(source).cast("string").alias("source"), "n_tokens", "posteriors")
+    n_domains, weights = len(targets.domains), _source_weights(members.sparkSession, targets)
+    as_it_is = Mixture(n_domains, weights, 1.0, 1.0, [0.0] * (n_domains + 1))
+    mixture = _measured(members, as_it_is, n_tokens=F.sum("expected_tokens"))
+    weights.discard()
+
+    supplies, budget = mixture.expected_tokens, token_share * _metric(mixture.sources, "n_tokens")
+    families = sum(targets.domains), _metric(weights, "weight") + targets.other_sources
+    per_domain, per_source = (budget / family if family else None for family in families)
+    shares = zip([*targets.domains, targets.other_sources], [per_domain] * n_domains + [per_source])
+    wanted = [None if unit is None else weight * unit for weight, unit in shares]
+    step_size = 1 / max(sum(map(bool, families)), 1)
+
     mixture = replace(
-        mixture,
-        base_rate=rate,
-        max_rate=max_rate,
-        target_tokens=wanted,
-        expected_tokens=[rate * supply for supply in supplies],
+        mixture, base_rate=min(token_share, max_rate), max_rate=max_rate, target_tokens=wanted
     )
+    changes = {
+        "supply": F.col("expected_tokens"),
+        "target_tokens": F.col("weight") * F.lit(per_source).cast("double"),
+        "reached": F.col("coefficient"),
+    }
+    shortfall = F.col("target_tokens") - F.col("expected_tokens")
+    source_gap = F.coalesce(F.try_divide(shortfall, "supply"), F.lit(0.0))
+    errors = {"loss": F.sum(F.col("supply") * source_gap**2), "gap": F.max(F.abs(source_gap))}
     tried, reached, n_coasting = [], mixture.coefficients, 0
+    tables = [mixture.sources]
     while True:
+        mixture = _measured(members, _with_source_columns(mixture, changes), **errors)
+        tables.append(mixture.sources)
         gaps = [
             (target - total) / supply if supply and target is not None else 0.0
             for target, total, supply in zip(wanted, mixture.expected_tokens, supplies)
         ]
         loss = sum(supply * gap**2 for supply, gap in zip(supplies, gaps))
+        loss += _metric(mixture.sources, "loss")
+        widest_gap = max(_metric(mixture.sources, "gap"), *map(abs, gaps))
         n_coasting = n_coasting + 1 if tried and loss < tried[-1][0] else 0
         tried.append((loss, mixture))
-        if len(tried) > max_steps or max(map(abs, gaps)) <= tolerance:
-            return min(tried, key=lambda attempt: attempt[0])[1]
+        if len(tried) > max_steps or widest_gap <= tolerance:
+            best = min(tried, key=lambda attempt: attempt[0])[1]
+            for table in tables:
+                if table is not best.sources:
+                    table.discard()
+            return best
 
         momentum = n_coasting / (n_coasting + 3)
         before = reached
         reached = [now + step_size * gap for now, gap in zip(mixture.coefficients, gaps)]
         ahead = [now + momentum * (now - then) for now, then in zip(reached, before)]
         mixture = replace(mixture, coefficients=ahead)
-        mixture = replace(mixture, expected_tokens=_totals(members, mixture, source))
+        moved = F.col("coefficient") + step_size * source_gap
+        changes = {"reached": moved, "coefficient": moved + momentum * (moved - F.col("reached"))}
 
 
 def with_copies(
@@ -159,7 +183,10 @@ def with_copies(
     The draw depends on the key and the number of tokens alone, so reruns and repeated rows agree.
     """
     n_copies = F.floor(F.col("rate") + uniform("copies", key, "n_tokens")).cast("int")
-    return members.withColumn("rate", mixture.rate(source)).withColumn("n_copies", n_copies)
+    own = unused_name("_source", members)
+    joined = mixture.with_source(members, source, own, "coefficient")
+    rated = joined.withColumn("rate", mixture.rate(F.col(own)["coefficient"])).drop(own)
+    return rated.withColumn("n_copies", n_copies)
 
 
 def resample(rated: DataFrame) -> DataFrame:
@@ -169,18 +196,48 @@ def resample(rated: DataFrame) -> DataFrame:
     return rated.withColumn("copy", F.explode(numbers))
 
 
-def _totals(members: DataFrame, mixture: Mixture, source: str) -> list[float]:
-    """The expected tokens of each domain and source at a mixture's rates."""
-    drawn = members.select(
-        mixture.place_of(source).alias("place"),
-        (mixture.rate(source) * F.col("n_tokens")).alias("n_drawn"),
-        "posteriors",
+def _source_weights(spark: SparkSession, targets: Targets) -> ScratchTable:
+    """Each named source with its weight, and a coefficient of zero."""
+    weights = targets.sources
+    if not isinstance(weights, DataFrame):
+        listed = constant(dict(weights or {}), "map<string, double>")
+        weights = spark.range(1, numPartitions=1).select(F.explode(listed))
+    named = weights.toDF("source", "weight").where("source IS NOT NULL")
+    summed = named.groupBy(F.col("source").cast("string").alias("source")).agg(
+        F.sum("weight").cast("double").alias("weight"), F.lit(0.0).alias("coefficient")
     )
-    by_domain = (F.sum(F.col("n_drawn") * F.col("posteriors")[k]) for k in range(mixture.n_domains))
-    totals = [0.0] * len(mixture.coefficients)
-    by_source = drawn.groupBy("place").agg(F.sum("n_drawn"), *by_domain)
-    for place, n_drawn, *parts in by_source.collect():
-        totals[mixture.n_domains + place] = n_drawn
-        for domain, part in enumerate(parts):
-            totals[domain] += part
-    return totals
+    return materialize(summed, weight=F.sum("weight"))
+
+
+def _with_source_columns(mixture: Mixture, columns: dict[str, Column]) -> Mixture:
+    rows = mixture.sources.rows.withColumns(columns)
+    return replace(mixture, sources=replace(mixture.sources, rows=rows))
+
+
+def _measured(members: DataFrame, mixture: Mixture, **metrics: Column) -> Mixture:
+    """The mixture with the tokens expected at its rates, and its sources in a new stored table."""
+    n_drawn = mixture.rate(F.col("own.coefficient")) * F.col("n_tokens")
+    parts = {f"domain_{k}": n_drawn * F.col("posteriors")[k] for k in range(mixture.n_domains)}
+    parts["unnamed"] = F.when(F.isnull("own"), n_drawn)
+    summands = {"expected_tokens": n_drawn, **parts}
+    drawn = mixture.with_source(members, "source", "own", "coefficient").select(
+        F.when(F.isnotnull("own"), F.col("source")).alias("source"),
+        *(summand.alias(name) for name, summand in summands.items()),
+    )
+    kept = mixture.sources.rows.drop("expected_tokens")
+    by_source = drawn.unionByName(kept, allowMissingColumns=True).groupBy("source")
+    totals = by_source.agg(
+        *(F.max(name).alias(name) for name in kept.columns if name != "source"),
+        *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in summands),
+    )
+    stored = materialize(totals, **{name: F.sum(name) for name in parts}, **metrics)
+    named = replace(stored, rows=stored.rows.where("source IS NOT NULL").drop(*parts))
+    return replace(
+        mixture,
+        sources=replace(named, n_rows=mixture.sources.n_rows),
+        expected_tokens=[_metric(stored, name) for name in parts],
+    )
+
+
+def _metric(table: ScratchTable, name: str) -> float:
+    return table.metrics[name] or 0.0

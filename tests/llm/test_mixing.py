@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import mix_sources
 from shelfloom.llm.domains import fit_domain_classifier
 from shelfloom.llm.mixing import Targets, fit_mixture, resample, with_copies, with_memberships
 from shelfloom.llm.queries import mixing_rates
 from shelfloom.sources.scratch import materialize
-from tests.llm.support import ODD_TABLES, by_id, documents, frame, prose
+from tests.llm.support import ODD_TABLES, by_id, documents, frame, prose, write_corpus
 from tests.support.tables import read_rows
 
 
@@ -72,6 +73,19 @@ def test_the_balanced_mix_evens_out_true_languages_and_sources(spark, sample_dir
         assert list(shares) == pytest.approx(list(weights / weights.sum()), abs=0.015)
 
 
+def test_thousands_of_equal_sources_keep_every_document_once(spark):
+    rows = [(key, "ka ro ti", "north", f"site{key}") for key in range(2000)]
+    mixed = mix_sources(spark, frame(spark, "documents", rows), "").toPandas()
+    assert sorted(mixed.doc_id) == list(range(2000)) and np.allclose(mixed.rate, 1)
+
+
+def test_each_of_many_sources_gets_the_root_of_its_own_size(spark, tmp_path, as_if_large):
+    sizes, sources = 1 + np.arange(1500) % 9, [None, *(f"site{key}" for key in range(1499))]
+    rows = [(key, "ka " * sizes[key], None, source) for key, source in enumerate(sources)]
+    rates = by_id(mixing_rates(spark, write_corpus(tmp_path, documents=rows)), "rate")
+    assert rates == pytest.approx(sizes**-0.5 * sizes.sum() / (sizes**0.5).sum(), abs=1e-3)
+
+
 def test_every_odd_document_gets_a_rate(spark, odd_corpus, empty_corpus):
     rates = by_id(mixing_rates(spark, odd_corpus), "rate")
     assert len(rates) == len(ODD_TABLES["documents"]) and all(0 <= rate <= 4 for rate in rates)
