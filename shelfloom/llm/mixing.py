@@ -2,7 +2,7 @@
 
 A document of n tokens that is sampled at rate r adds r * n tokens to its source, and r * n times
 its posterior to each domain. The rates are fitted by least squares, so that all these expected
-totals meet their targets, under the constraint that they lie between 0 and a greatest rate.
+totals meet their targets, under the constraint that none is negative. A ceiling is optional.
 
 The solver is projected gradient descent with lazy projection (Zinkevich, "Online convex
 programming and generalized infinitesimal gradient ascent", 2003) and momentum. The gradient for a
@@ -12,6 +12,8 @@ over a narrow table, and no rate is ever stored, shuffled or collected. The sour
 and coefficients stay in a stored table, so there may be any number of them. It all runs in the JVM.
 """
 
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,10 +25,11 @@ from shelfloom.llm.frames import attach, constant, let, uniform, with_fields
 from shelfloom.operators.joins import unused_name
 from shelfloom.sources.scratch import ScratchTable, materialize
 
-MAX_RATE = 4.0
-MAX_STEPS = 60
 TOLERANCE = 1e-3
 
+# Momentum makes the loss swing, so progress is judged over this many steps.
+_PROGRESS_STEPS = 5
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -110,16 +113,16 @@ def fit_mixture(
     source: str = "source",
     *,
     token_share: float = 1.0,
-    max_rate: float = MAX_RATE,
-    max_steps: int = MAX_STEPS,
+    max_rate: float = math.inf,
     tolerance: float = TOLERANCE,
 ) -> Mixture:
     """Rates at which `members`, a stored result of `with_memberships`, meets the targets.
 
     The mix is to hold `token_share` of the corpus's tokens. The descent starts from equal rates
     and ends when every total is within `tolerance` of its target, relative to the tokens it has to
-    draw on. Targets that cannot be met, such as a weight for an absent source, give the closest mix
-    found in `max_steps`; compare `expected_tokens` with `target_tokens`.
+    draw on. Targets that cannot be met, such as a weight for an absent source, give a warning and
+    the least-squares mix, where the loss has stopped falling and its projected gradient vanishes.
+    Compare `expected_tokens` with `target_tokens` to see which were missed.
     """
     members = members.select(F.col(source).cast("string").alias("source"), "n_tokens", "posteriors")
     n_domains, weights = len(targets.domains), _source_weights(members.sparkSession, targets)
@@ -144,27 +147,33 @@ def fit_mixture(
     }
     shortfall = F.col("target_tokens") - F.col("expected_tokens")
     source_gap = F.coalesce(F.try_divide(shortfall, "supply"), F.lit(0.0))
-    errors = {"loss": F.sum(F.col("supply") * source_gap**2), "gap": F.max(F.abs(source_gap))}
-    tried, reached, n_coasting = [], mixture.coefficients, 0
-    tables = [mixture.sources]
+    errors = {
+        "loss": F.sum(F.col("supply") * source_gap**2),
+        "gap": F.max(F.abs(source_gap)),
+        "n_missed": F.count_if(F.abs(shortfall) > tolerance * F.col("supply")),
+    }
+    losses, reached, n_coasting = [], mixture.coefficients, 0
     while True:
+        spent = mixture.sources
         mixture = _measured(members, _with_source_columns(mixture, changes), **errors)
-        tables.append(mixture.sources)
+        spent.discard()
         gaps = [
             (target - total) / supply if supply and target is not None else 0.0
             for target, total, supply in zip(wanted, mixture.expected_tokens, supplies)
         ]
         loss = sum(supply * gap**2 for supply, gap in zip(supplies, gaps))
         loss += _metric(mixture.sources, "loss")
-        widest_gap = max(_metric(mixture.sources, "gap"), *map(abs, gaps))
-        n_coasting = n_coasting + 1 if tried and loss < tried[-1][0] else 0
-        tried.append((loss, mixture))
-        if len(tried) > max_steps or widest_gap <= tolerance:
-            best = min(tried, key=lambda attempt: attempt[0])[1]
-            for table in tables:
-                if table is not best.sources:
-                    table.discard()
-            return best
+        if max(_metric(mixture.sources, "gap"), *map(abs, gaps)) <= tolerance:
+            break
+        if not math.isfinite(loss):
+            raise ValueError("Weights, token counts and posteriors must be finite")
+        n_coasting = n_coasting + 1 if losses and loss <= losses[-1] else 0
+        losses.append(loss)
+        earlier = min(losses[:-_PROGRESS_STEPS], default=math.inf)
+        if loss >= (1 - tolerance) * earlier:
+            with_gaps = _with_source_columns(mixture, {"gap": source_gap})
+            if _is_closest_miss(members, with_gaps, gaps, loss, budget, tolerance):
+                break
 
         momentum = n_coasting / (n_coasting + 3)
         before = reached
@@ -174,6 +183,14 @@ def fit_mixture(
         moved = F.col("coefficient") + step_size * source_gap
         changes = {"reached": moved, "coefficient": moved + momentum * (moved - F.col("reached"))}
 
+    n_missed = int(_metric(mixture.sources, "n_missed")) + sum(
+        target is not None and abs(target - total) > tolerance * supply
+        for target, total, supply in zip(wanted, mixture.expected_tokens, supplies)
+    )
+    if n_missed:
+        warnings.warn(f"The closest mix misses {n_missed} of its targets", stacklevel=2)
+    return mixture
+
 
 def with_copies(
     members: DataFrame, mixture: Mixture, key: str = "doc_id", source: str = "source"
@@ -239,5 +256,34 @@ def _measured(members: DataFrame, mixture: Mixture, **metrics: Column) -> Mixtur
     )
 
 
+def _is_closest_miss(
+    members: DataFrame,
+    mixture: Mixture,
+    gaps: Sequence[float],
+    loss: float,
+    budget: float,
+    tolerance: float,
+) -> bool:
+    """Whether no rates can meet the targets, and a gradient step would hardly move any source.
+
+    A slow descent has small steps too. But rates that met the targets would raise the summed pull
+    on the drawn tokens by `loss`, so there are none if even the most pulled `budget` falls short.
+    """
+    rate, n_tokens = mixture.rate(F.col("own.coefficient")), F.col("n_tokens")
+    pulls = (F.col("posteriors")[k] * gaps[k] for k in range(mixture.n_domains))
+    pull = sum(pulls, F.coalesce("own.gap", F.lit(gaps[-1])))
+    joined = mixture.with_source(members.where(n_tokens > 0), "source", "own", "coefficient", "gap")
+    n_moved = F.abs(mixture.projected(rate + pull) - rate) * n_tokens
+    by_source = joined.groupBy("source").agg(
+        (F.sum(n_moved) / F.sum(n_tokens)).alias("moved"),
+        F.max(pull).alias("strongest"),
+        F.sum(pull * rate * n_tokens).alias("drawn"),
+        F.sum(F.when(pull > 0, pull * mixture.max_rate * n_tokens).otherwise(0.0)).alias("allowed"),
+    )
+    utmost = F.least(budget * F.max("strongest"), F.sum("allowed"))
+    out_of_reach = utmost < F.sum("drawn") + loss
+    return by_source.agg(out_of_reach & (F.max("moved") <= tolerance)).first()[0]
+
+
 def _metric(table: ScratchTable, name: str) -> float:
     return table.metrics[name] or 0.0

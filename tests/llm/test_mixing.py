@@ -86,7 +86,34 @@ def test_each_of_many_sources_gets_the_root_of_its_own_size(spark, tmp_path, as_
     assert rates == pytest.approx(sizes**-0.5 * sizes.sum() / (sizes**0.5).sum(), abs=1e-3)
 
 
+def test_a_tiny_source_gets_as_high_a_rate_as_its_target_needs(spark, tmp_path):
+    sizes = np.array([1] + [100] * 20)
+    rows = [(key, "ka " * size, None, f"site{key}") for key, size in enumerate(sizes)]
+    rates = by_id(mixing_rates(spark, write_corpus(tmp_path, documents=rows)), "rate")
+    assert rates[0] == pytest.approx(sizes.sum() / (sizes**0.5).sum(), abs=1e-3)
+
+
+def test_a_slow_descent_goes_on_until_the_targets_are_met(spark):
+    rows = [(0, "a", 100, [0.51, 0.49]), (1, "a", 100, [0.49, 0.51])]
+    alike = spark.createDataFrame(rows, ["doc_id", "source", "n_tokens", "posteriors"])
+    alike = materialize(alike.coalesce(1)).rows
+    mixture = fit_mixture(alike, Targets([0.508, 0.492]), tolerance=0.011)
+    assert mixture.expected_tokens[:2] == pytest.approx([101.6, 98.4], abs=1.1)
+
+
+def test_targets_that_cannot_be_met_are_reported(members):
+    with pytest.warns(UserWarning, match="misses 1 of its targets"):
+        mixture = fit_mixture(members, Targets(sources={"big": 1, "absent": 1}))
+    missed = mixture.sources.rows.where("expected_tokens < 0.99 * target_tokens")
+    assert [row.source for row in missed.collect()] == ["absent"]
+
+
 def test_every_odd_document_gets_a_rate(spark, odd_corpus, empty_corpus):
-    rates = by_id(mixing_rates(spark, odd_corpus), "rate")
-    assert len(rates) == len(ODD_TABLES["documents"]) and all(0 <= rate <= 4 for rate in rates)
+    rated = mixing_rates(spark, odd_corpus).toPandas()
+    assert len(rated) == len(ODD_TABLES["documents"])
+    assert np.isfinite(rated.rate).all() and rated.rate.min() >= 0
+    sizes = rated.n_tokens.groupby(rated.source, dropna=False).sum()
+    drawn = (rated.rate * rated.n_tokens).groupby(rated.source, dropna=False).sum()
+    wanted = sizes.sum() * sizes**0.5 / (sizes**0.5).sum()
+    assert list(drawn / sizes) == pytest.approx(list(wanted / sizes), abs=1e-3)
     assert mixing_rates(spark, empty_corpus).collect() == []
