@@ -26,7 +26,6 @@ from shelfloom.sources.scratch import materialize
 UNDETERMINED = "und"
 ORDER = 4
 DOCS_PER_LANGUAGE = 5_000
-MAX_NGRAMS = 1_000_000
 MAX_LANGUAGES = 1_000
 FALSE_REJECTION_RATE = 0.005
 
@@ -119,13 +118,12 @@ def fit_language_models(
     *,
     order: int = ORDER,
     docs_per_language: int = DOCS_PER_LANGUAGE,
-    max_ngrams: int = MAX_NGRAMS,
 ) -> LanguageModels:
     """Learn from a sample of about `docs_per_language` documents of each label.
 
     Rows with a null label or without a letter teach nothing, and copies count once. The models
-    keep the `max_ngrams` most frequent n-grams, which bounds their size. More than `MAX_LANGUAGES`
-    labels are an error.
+    keep every n-gram of the sample, because the rarest set the discounts and continuation counts,
+    so their size grows with it. More than `MAX_LANGUAGES` labels are an error.
 
     Each half of the sample is first scored by models of the other half. That exposes mislabelled
     documents, which are then left out, and calibrates rejection on the rest. A language with too
@@ -141,12 +139,12 @@ def fit_language_models(
     halved = sampled.withColumn("in_first", uniform("half", "text") < 0.5)
     sample = materialize(halved.sortWithinPartitions("lang"))
 
-    counts = _counts(sample.rows, order, max_ngrams)
+    counts = _counts(sample.rows, order)
     halves = counts["n_first"], pc.subtract(counts["n"], counts["n_first"])
     judged = materialize(_cross_scored(sample.rows, [_estimate(counts, n, order) for n in halves]))
     typical = judged.rows.where(_is_typical(judged.rows))
     if typical.count() < judged.n_rows:
-        counts = _counts(typical, order, max_ngrams)
+        counts = _counts(typical, order)
     models = _estimate(counts, counts["n"], order)
     for language, mean_bits, variance in _moments(typical):
         if model := models.by_language.get(language):
@@ -258,15 +256,13 @@ def _steadiness() -> Column:
     return F.col("length") / (F.col("length") + _STEADY_CHARS)
 
 
-def _counts(sample: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+def _counts(sample: DataFrame, order: int) -> pa.Table:
     columns = "lang string, ngram binary, n bigint, n_first bigint"
     return (
         sample.select("lang", "in_first", "text")
         .mapInArrow(partial(_count_ngrams, order=order), columns)
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"), F.sum("n_first").alias("n_first"))
-        .orderBy(F.desc("n"), "lang", "ngram")
-        .limit(max_ngrams)
         .toArrow()
     )
 

@@ -27,7 +27,8 @@ def kneser_ney(counts, ngram, floor):
 
 
 def trigrams(text):
-    return [f"  {text} "[start : start + 3] for start in range(len(text) + 1)]
+    padded = f"  {text} "
+    return [padded[start : start + 3] for start in range(len(text) + 1)]
 
 
 def test_cross_entropy_follows_the_interpolated_formula(spark):
@@ -42,6 +43,20 @@ def test_cross_entropy_follows_the_interpolated_formula(spark):
     assert models.probabilities(endings).sum() == pytest.approx(1)
 
 
+def test_a_small_language_keeps_its_rare_ngrams_beside_a_million_others(spark):
+    draw = random.Random(9)
+    text, asked = prose(draw, 80), "karo xyz sen"
+    # Random ideographs, made up for the test, stand for a language with a large alphabet.
+    large = "".join(map(chr, draw.choices(range(0x4E00, 0x4F00), k=1_100_000)))
+    docs = frame(spark, "documents", [(1, large, "large"), (2, text, "north")])
+    models = fit_language_models(docs, order=3)
+    assert len(models.by_language["large"].levels[-1].ngrams) == len(set(trigrams(large))) > 10**6
+
+    counts, floor = Counter(trigrams(text)), 1 / (len(set(text + large)) + 1)
+    expected = -np.mean(np.log2([kneser_ney(counts, gram, floor) for gram in trigrams(asked)]))
+    assert models.cross_entropies(pa.array([asked]))[0][0, 1] == pytest.approx(expected)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     rows = document_languages(spark, sample_dir).where("held_out").collect()
