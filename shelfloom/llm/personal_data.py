@@ -115,16 +115,27 @@ def disclosing_terms(
     Probabilities are shares of all documents. A term co-occurs with an identifier where it stands
     within `context_words` of it. With `strictness` 1, only terms that never occur elsewhere
     disclose; a higher one asks for less. Copies of a passage are one piece of evidence, and it
-    takes `min_contexts` different passages, because any rare word is beside something once.
+    takes `min_contexts` different passages, because any rare word is beside something once. They
+    may lie in one document or in several.
     """
     texts = docs.select(whole_text(text).alias("text"))
     contexts = texts.mapInArrow(
         partial(_contexts, context_words=context_words),
-        "entity string, term string, term_hash bigint, context bigint",
+        "entity string, term string, term_hash bigint, contexts array<bigint>",
+    )
+    pair = "entity", "term", "term_hash"
+    # A document is counted with the first of its passages alone, which its copies share.
+    passages = (
+        contexts.withColumn("entity", text_digest("entity"))
+        .select(*pair, F.posexplode(F.sort_array("contexts")).alias("place", "context"))
+        .groupBy(*pair, "context")
+        .agg(F.count_if(F.col("place") == 0).alias("n_docs"))
     )
     evidence = materialize(
-        contexts.groupBy(text_digest("entity").alias("entity"), "term", "term_hash").agg(
-            F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts")
+        passages.groupBy(*pair).agg(
+            F.sum("n_docs").alias("n_both"),
+            F.count_if(F.col("n_docs") > 0).alias("n_originals"),
+            F.count("*").alias("n_contexts"),
         )
     )
     entities = evidence.rows.where("term IS NULL").selectExpr("entity", "n_both AS n_entity")
@@ -135,9 +146,9 @@ def disclosing_terms(
         .agg(F.sum("n").alias("n_term"))
     )
 
-    n_copies = F.col("n_both") - F.col("n_contexts")
+    n_copies = F.col("n_both") - F.col("n_originals")
     information = F.log2((texts.count() - n_copies) / (F.col("n_entity") - n_copies))
-    revealed = information + F.log2(F.col("n_contexts") / (F.col("n_term") - n_copies))
+    revealed = information + F.log2(F.col("n_originals") / (F.col("n_term") - n_copies))
     counted = lookup(lookup(pairs, entities, "entity"), terms, "term", like=pairs)
     risky = materialize(
         counted.where(revealed >= information / strictness)
@@ -253,7 +264,10 @@ class _Terms:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], context_words: int) -> Iterator[pa.RecordBatch]:
-    """Once per document: each identifier with each term near it, and once with a null term."""
+    """Once per document: each identifier with each term near it, and once with a null term.
+
+    `contexts` holds the hashes of all the different passages in which the document has that pair.
+    """
     for batch in sliced(batches):
         texts = batch["text"]
         terms = _Terms(texts.filter(pc.match_substring_regex(texts, "|".join(_TRACES.values()))))
@@ -270,8 +284,8 @@ def _contexts(batches: Iterator[pa.RecordBatch], context_words: int) -> Iterator
         yield from (
             pa.concat_tables([paired, alone], promote_options="default")
             .group_by(["row", "entity", "term", "term_hash"], use_threads=False)
-            .aggregate([("context", "min")])
-            .rename_columns({"context_min": "context"})
+            .aggregate([("context", "distinct")])
+            .rename_columns({"context_distinct": "contexts"})
             .drop_columns("row")
             .to_batches()
         )

@@ -81,6 +81,15 @@ def test_terms_that_give_an_identifier_away_go_from_every_text(spark, as_if_larg
     assert sanitised[19:] == texts[19:]
 
 
+def test_different_passages_of_one_document_are_evidence_but_repeated_ones_are_not(spark):
+    draw = random.Random(5)
+    varied = " ".join(f"{prose(draw, 15)} Quill zq@mail.example {prose(draw, 15)}" for _ in "abc")
+    repeated = f"{prose(draw, 15)} Xerxes x@mail.example {prose(draw, 15)} " * 9
+    texts = [varied, repeated, *(prose(draw, 200) for _ in range(50))]
+    (found,) = disclosing_terms(documents(spark, texts)).rows.collect()
+    assert found.term == "quill" and 2**found.bits == pytest.approx(len(texts))
+
+
 def test_at_the_least_strictness_only_terms_that_never_stand_alone_disclose(spark):
     texts = corpus_about_one_person()
     (found,) = disclosing_terms(documents(spark, texts), strictness=1).rows.collect()
