@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numeric import DEFAULT_SEED
 from shelfloom.functions.vectors import dot, is_nonzero
-from shelfloom.operators.arrow_batches import pack, rechunk, to_lists, to_matrix, unpack, whole_runs
+from shelfloom.ml.regions import spread_over_regions
+from shelfloom.operators.arrow_batches import to_unit_rows, unpack
 from shelfloom.operators.joins import lookup
 from shelfloom.operators.ordering import top_per_group
 from shelfloom.sources.scratch import materialize
@@ -31,7 +32,11 @@ MAX_VECTORS_IN_PLAN = 200
 # Approximate search: the length of the stretches of a sorted order that are searched in full.
 STRETCH_LENGTH = 4096
 _SIGNATURE_BITS = 128
-_ROWS_PER_TASK = 1_000_000
+
+# A task answers for about this many vectors. A small input is still shared by a few tasks.
+REGION_SIZE = 50_000
+_FEW_REGIONS = 12
+_ANSWERS_AT_ONCE = 1024
 
 # The scores of this many queries are held at a time, which keeps them in the processor's cache.
 _QUERIES_AT_ONCE = 48
@@ -41,11 +46,6 @@ def _directed(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", F.col("vector").cast("array<double>")).where(is_nonzero("vector"))
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's `k` highest scores, ties to the left. Spoils `scores`.
 
@@ -158,7 +158,7 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     shape = queries.num_rows, min(k, candidates.num_rows)
     best, cosines = np.empty(shape, dtype=int), np.empty(shape)
     if best.size:
-        asked, offered = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
+        asked, offered = to_unit_rows(queries["vector"]), to_unit_rows(candidates["vector"])
         # Equal vectors share one product, so that they tie exactly and their ids decide.
         directions, direction_of = np.unique(offered, axis=0, return_inverse=True)
         for start in range(0, len(asked), _QUERIES_AT_ONCE):
@@ -180,117 +180,114 @@ def approximate_neighbors(
     n_orders: int | None = None,
     stretch_length: int = STRETCH_LENGTH,
     seed: int = DEFAULT_SEED,
+    region_size: int = REGION_SIZE,
 ) -> DataFrame:
     """For every vector, `k` others that are very likely among its closest, with true cosines.
 
-    Vectors are sorted by the sides of random planes on which they lie, which puts close ones near
-    each other (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). Each
-    stretch of the order is searched in full, and the finds of several independent orders are
-    merged. Unlike hash buckets, stretches all have the same length, so neither a dense region nor
-    a crowd of equal vectors makes any task larger. More orders find more of the true neighbours;
-    by default their number grows with the logarithm of the input.
+    One shuffle spreads the vectors over overlapping regions, each home to about `region_size` of
+    them. Every vector is copied the same few times, and gets all its neighbours from its home.
+
+    A region is sorted by the sides of random planes on which its vectors lie, which puts close ones
+    near each other (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
+    Each stretch of the order is searched in full, and the finds of several independent orders are
+    merged. Unlike hash buckets, stretches all have the same length, so neither a dense spot nor a
+    crowd of equal vectors adds any work. More orders find more of the true neighbours and shuffle
+    nothing more; by default their number grows with the logarithm of the region's size.
     """
     stored = materialize(vectors.select("id", "vector"), n=F.count_if(is_nonzero("vector")))
-    stretch_length = max(stretch_length, 8 * k)
-    n_stretches = max(1.0, stored.metrics["n"] / stretch_length)
-    n_orders = n_orders or 1 + math.ceil(math.log(n_stretches, 4))
-    n_tasks = max(
-        math.ceil(n_orders * stored.metrics["n"] / _ROWS_PER_TASK),
-        min(vectors.sparkSession.sparkContext.defaultParallelism, int(n_orders * n_stretches)),
+    n_vectors, stretch_length = stored.metrics["n"], max(stretch_length, 8 * k)
+    n_regions = max(
+        1, math.ceil(n_vectors / region_size), min(_FEW_REGIONS, n_vectors // stretch_length)
     )
+    placed = spread_over_regions(_directed(stored.rows), n_vectors, n_regions, 8 * k, seed)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search_region(k, n_orders, stretch_length, seed, batches)
 
     id_type = vectors.schema["id"].dataType.simpleString()
-    keyed = _directed(stored.rows).mapInArrow(
-        partial(_add_sort_keys, n_orders, seed), f"key binary, id {id_type}, unit binary"
-    )
-    finds = (
-        keyed.repartitionByRange(n_tasks, "key", "id")
-        .sortWithinPartitions("key", "id")
-        .drop("key")
-        .mapInArrow(
-            partial(_search_stretches, k, stretch_length),
-            f"id {id_type}, neighbors array<{id_type}>, similarities array<double>",
-        )
+    return placed.groupBy("region").applyInArrow(
+        search, f"id {id_type}, position int, neighbor {id_type}, similarity double"
     )
-    return (
-        finds.repartition("id")
-        .sortWithinPartitions("id")
-        .mapInArrow(
-            partial(_merge_finds, k),
-            f"id {id_type}, position int, neighbor {id_type}, similarity double",
+
+
+def _search_region(
+    k: int, n_orders: int | None, stretch_length: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `k` best distinct finds of each vector that is at home in a region."""
+    ids, at_home, unit = _read_region(batches)
+    asked, k = np.flatnonzero(at_home), min(k, len(ids) - 1)
+    if not (k and len(asked)):
+        return
+    # Single precision is enough to choose by. The chosen are then measured in full.
+    finds = _search_orders(unit.astype(np.float32), at_home, k, n_orders, stretch_length, seed)
+    for start in range(0, len(asked), _ANSWERS_AT_ONCE):
+        part = slice(start, start + _ANSWERS_AT_ONCE)
+        found = np.sort(finds[part], axis=1)
+        cosines = np.einsum("id,ikd->ik", unit[asked[part]], unit[found]).clip(-1.0, 1.0)
+        cosines[:, 1:][found[:, 1:] == found[:, :-1]] = -np.inf
+        columns, similarities = _take_best(cosines, k)
+        yield pa.record_batch(
+            {
+                "id": ids.take(asked[part].repeat(k)),
+                "position": np.tile(np.arange(1, k + 1, dtype=np.int32), len(found)),
+                "neighbor": ids.take(np.take_along_axis(found, columns, axis=1).ravel()),
+                "similarity": similarities.ravel(),
+            }
         )
+
+
+def _read_region(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The ids in order, whether each is at home, and their unit vectors."""
+    ids, at_home, unit = zip(
+        *((b["id"], b["at_home"].to_numpy(False), unpack(b["unit"], np.float64)) for b in batches)
     )
+    ids, unit = pa.concat_arrays(ids), np.concatenate(unit)
+    by_id = pc.sort_indices(ids).to_numpy()
+    return ids.take(by_id), np.concatenate(at_home)[by_id], unit[by_id]
 
 
-def _add_sort_keys(
-    n_orders: int, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each unit vector once per order, with a key of the order's number and its signature."""
-    for batch in filter(len, batches):
-        unit = _unit_rows(batch["vector"])
-        for order in range(n_orders):
-            sides = unit @ _random_planes(unit.shape[1], [seed, order]) > 0
-            # Read as a Gray code, signatures that are next to each other differ in one plane.
-            signature = np.packbits(np.logical_xor.accumulate(sides, axis=1), axis=1)
-            keys = np.insert(signature, 0, order, axis=1)
-            yield pa.record_batch({"key": pack(keys), "id": batch["id"], "unit": pack(unit)})
+def _search_orders(
+    unit: np.ndarray,
+    at_home: np.ndarray,
+    k: int,
+    n_orders: int | None,
+    stretch_length: int,
+    seed: int,
+) -> np.ndarray:
+    """For each row that is at home, the `k` closest other rows of its stretch in every order."""
+    n_stretches = max(1, round(len(unit) / stretch_length))
+    n_orders = n_orders or 1 + math.ceil(math.log2(n_stretches))
+    places = np.cumsum(at_home) - 1
+    finds = np.empty((at_home.sum(), n_orders, k), dtype=np.int32)
+    middle = unit[at_home].mean(axis=0)
+    for order in range(n_orders):
+        for stretch in np.array_split(_sorted_rows(unit, middle, [seed, order]), n_stretches):
+            asked = np.flatnonzero(at_home[stretch])
+            finds[places[stretch[asked]], order] = stretch[_closest_others(unit[stretch], asked, k)]
+    return finds.reshape(len(finds), -1)
+
+
+def _sorted_rows(unit: np.ndarray, middle: np.ndarray, seed: list[int]) -> np.ndarray:
+    """Row numbers, by the sides on which the rows lie of random planes through `middle`."""
+    planes, signatures = _random_planes(unit.shape[1], seed).astype(unit.dtype), []
+    for part in np.array_split(unit, math.ceil(len(unit) / STRETCH_LENGTH)):
+        sides = (part - middle) @ planes > 0
+        # Read as a Gray code, signatures that are next to each other differ in one plane.
+        signatures.append(np.packbits(np.logical_xor.accumulate(sides, axis=1), axis=1))
+    return np.lexsort(np.vstack(signatures).view(">u8").T[::-1])
 
 
 def _random_planes(size: int, seed: list[int]) -> np.ndarray:
-    """Normals of planes through the origin, as columns, in sets that are at right angles."""
+    """Normals of planes, as columns, in sets that are at right angles."""
     draws = np.random.default_rng(seed).normal(size=(math.ceil(_SIGNATURE_BITS / size), size, size))
     return np.hstack(np.linalg.qr(draws).Q)[:, :_SIGNATURE_BITS]
 
 
-def _search_stretches(
-    k: int, stretch_length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each row, the `k` closest other rows of its stretch."""
-    for stretch in rechunk(batches, stretch_length):
-        # Where one order ends and the next begins, an id may appear twice.
-        _, firsts = np.unique(stretch["id"].dictionary_encode().indices, return_index=True)
-        ids, unit = stretch["id"].take(firsts), unpack(stretch["unit"], np.float64)[firsts]
-        n_best = min(k, len(ids) - 1)
-        if not n_best:
-            continue
-        best = _closest_others(unit.astype(np.float32), n_best)
-        # Single precision is enough to choose by. The chosen are then measured in full.
-        cosines = np.einsum("id,ikd->ik", unit, unit[best]).clip(-1.0, 1.0)
-        yield pa.record_batch(
-            {
-                "id": ids,
-                "neighbors": to_lists(ids.take(best.ravel()), n_best),
-                "similarities": to_lists(cosines, n_best),
-            }
-        )
-
-
-def _closest_others(unit: np.ndarray, k: int) -> np.ndarray:
-    columns, parts = np.ascontiguousarray(unit.T), []
-    for start in range(0, len(unit), _QUERIES_AT_ONCE):
-        scores = unit[start : start + _QUERIES_AT_ONCE] @ columns
-        np.fill_diagonal(scores[:, start:], -np.inf)
-        parts.append(_take_best(scores, k)[0])
-    return np.vstack(parts)
-
-
-def _merge_finds(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `k` best distinct finds of each id, whose rows, one per order, come one after another."""
-    for batch in whole_runs(batches, "id"):
-        rows = pc.list_parent_indices(batch["neighbors"]).to_numpy()
-        owners = batch["id"].dictionary_encode().indices.to_numpy().astype(np.int64)[rows]
-        neighbors = pc.list_flatten(batch["neighbors"])
-        cosines = pc.list_flatten(batch["similarities"]).to_numpy()
-        pairs = owners << 32 | neighbors.dictionary_encode().indices.to_numpy()
-        _, distinct = np.unique(pairs, return_index=True)
-        ranked = distinct[np.lexsort((-cosines[distinct], owners[distinct]))]
-        positions = np.arange(1, len(ranked) + 1) - np.searchsorted(owners[ranked], owners[ranked])
-        best = ranked[positions <= k]
-        yield pa.record_batch(
-            {
-                "id": batch["id"].take(rows[best]),
-                "position": positions[positions <= k].astype(np.int32),
-                "neighbor": neighbors.take(best),
-                "similarity": cosines[best],
-            }
-        )
+def _closest_others(unit: np.ndarray, asked: np.ndarray, k: int) -> np.ndarray:
+    columns, best = np.ascontiguousarray(unit.T), np.empty((len(asked), k), dtype=int)
+    for start in range(0, len(asked), _QUERIES_AT_ONCE):
+        rows = asked[start : start + _QUERIES_AT_ONCE]
+        scores = unit[rows] @ columns
+        scores[np.arange(len(rows)), rows] = -np.inf
+        best[start : start + len(rows)] = _take_best(scores, k)[0]
+    return best

@@ -13,6 +13,12 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
+def to_unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """`to_matrix` of non-zero vectors, with every row scaled to length 1."""
+    matrix = to_matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def to_lists(values: pa.Array | np.ndarray, width: int) -> pa.ListArray:
     """Flat values, or a matrix, as lists of `width` elements each."""
     flat = pa.array(values.ravel()) if isinstance(values, np.ndarray) else values
@@ -45,15 +51,3 @@ def rechunk(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             waiting, n_waiting = [rows], rows.num_rows
     if n_waiting:
         yield pa.concat_batches(waiting)
-
-
-def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, which are sorted by a non-null `key`, in batches that never split a key."""
-    held_back = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*held_back, batch])
-        last_run = pc.index(rows[key], rows[key][-1]).as_py()
-        held_back = [rows.slice(last_run)]
-        if last_run:
-            yield rows.slice(0, last_run)
-    yield from held_back

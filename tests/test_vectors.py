@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import Word2VecModel
 
 from shelfloom.ml import word_vectors
+from shelfloom.ml.regions import REGIONS_PER_VECTOR, spread_over_regions
 from shelfloom.ml.similarity import (
     approximate_neighbors,
     exact_neighbors,
@@ -19,7 +20,7 @@ from shelfloom.plans.tasks.jobs import QUERY_WORDS, title_embeddings
 from shelfloom.plans.titles.jobs import approx_similar_products, word_vectors_fit
 from shelfloom.sources.tables import read_table, read_tables, small_table
 from tests.support.brute_force import cosines, tokens, word_likeness
-from tests.support.tables import assert_same_rows, read_rows, records, write_tables
+from tests.support.tables import assert_same_rows, read_rows, records, settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -185,6 +186,52 @@ def test_a_crowd_of_equal_vectors_does_not_hurt_the_approximate_search(spark):
     assert hit_rate(found.collect(), vectors) > 0.85
 
 
+def random_vectors(n):
+    return {f"p{i}": row for i, row in enumerate(np.random.default_rng(2).normal(size=(n, 16)))}
+
+
+def shuffled_bytes(plan):
+    written, inputs = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(inputs.apply(i)) for i in range(inputs.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_larger_input_shuffles_no_more_bytes_per_vector(spark):
+    def bytes_per_vector(n):
+        table = vector_table(spark, random_vectors(n))
+        found = approximate_neighbors(table, 10, stretch_length=128)
+        assert found.toArrow().num_rows == 10 * n
+        return shuffled_bytes(found._jdf.queryExecution().executedPlan()) / n
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        small, large = bytes_per_vector(2000), bytes_per_vector(16_000)
+    assert 0 < large < 1.05 * small
+    assert large < 6 * 16 * 8
+
+
+def test_neighbors_are_found_across_the_borders_of_many_regions(spark):
+    vectors = random_vectors(3000)
+    found = approximate_neighbors(vector_table(spark, vectors), 10, region_size=300)
+    assert hit_rate(found.collect(), vectors) > 0.85
+
+
+def test_a_crowd_of_equal_vectors_is_shared_by_several_regions(spark):
+    vectors = random_vectors(6000)
+    vectors |= dict.fromkeys(list(vectors)[::2], vectors["p0"])
+    placed = spread_over_regions(vector_table(spark, vectors), len(vectors), 40, 80, 0).collect()
+    assert sorted(row.id for row in placed if row.at_home) == sorted(vectors)
+    assert len({row[:2] for row in placed}) == len(placed) == REGIONS_PER_VECTOR * len(vectors)
+    sizes = Counter(row.region for row in placed).values()
+    assert 80 <= min(sizes) and max(sizes) <= 2 * len(placed) / 40
+
+
+@pytest.mark.parametrize("n", [2, 7, 2000])
+def test_vectors_that_are_all_equal_get_full_lists(spark, n):
+    vectors = {f"p{i}": [3.0, 4.0] for i in range(n)}
+    found = approximate_neighbors(vector_table(spark, vectors), 10, region_size=100)
+    assert hit_rate(found.collect(), vectors) == 1
+
+
 @pytest.mark.parametrize("vectors", [{}, {"only": [1.0, 0.0], "zero": [0.0, 0.0]}])
 def test_without_another_vector_there_are_no_neighbors(spark, vectors):
     table = vector_table(spark, vectors)
