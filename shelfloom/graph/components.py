@@ -21,8 +21,10 @@ from shelfloom.operators.arrow_batches import rechunk
 from shelfloom.operators.joins import hot_keys, lookup
 from shelfloom.sources.scratch import ScratchTable, materialize
 
-# How many edges a task holds at a time. It bounds memory and has no effect on the result.
+# How many edges a task holds at a time, and how many bytes of them, since ids can be of any length.
+# Merging takes some ten times a chunk's size in memory. Neither has any effect on the result.
 EDGES_PER_CHUNK = 1_000_000
+BYTES_PER_CHUNK = 8 << 20
 
 
 def connected_components(graph: Graph, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -79,12 +81,14 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """(id, leader) for every node with an edge."""
     both_ways = edges.union(edges.select("dst", "src"))
-    # Rebalancing brings a node's edges together, but splits a node that has too many.
-    grouped = both_ways.hint("rebalance", "src").select(
+    # Rebalancing brings a node's edges into one task, but splits a node that has too many.
+    # Sorting brings them into one chunk, so that a small chunk still merges whole neighbourhoods.
+    grouped = both_ways.hint("rebalance", "src").sortWithinPartitions("src")
+    ranked = grouped.select(
         "src", "dst", F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
     )
     id_type = edges.schema["src"].dataType.simpleString()
-    proposals = grouped.toDF("src", "dst", "src_rank", "dst_rank").mapInArrow(
+    proposals = ranked.toDF("src", "dst", "src_rank", "dst_rank").mapInArrow(
         partial(_propose_leaders, edges_per_chunk=edges_per_chunk),
         f"id {id_type}, leader {id_type}, rank bigint",
     )
@@ -96,7 +100,7 @@ def _propose_leaders(
     batches: Iterator[pa.RecordBatch], edges_per_chunk: int
 ) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the lowest-ranked node that the chunk connects it to."""
-    for chunk in rechunk(batches, edges_per_chunk):
+    for chunk in rechunk(batches, edges_per_chunk, BYTES_PER_CHUNK):
         ends = pa.concat_arrays([chunk["src"], chunk["dst"]]).dictionary_encode()
         codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), dtype=np.int64)

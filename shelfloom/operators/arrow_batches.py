@@ -1,5 +1,6 @@
 """Helpers for code that works on Arrow batches inside tasks."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,17 +38,21 @@ def unpack(rows: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows.to_numpy(False)), dtype).reshape(len(rows), -1)
 
 
-def rechunk(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in chunks of `size`. A remainder of under half that joins the last chunk."""
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_waiting += batch.num_rows
-        if n_waiting >= 1.5 * size:
-            rows = pa.concat_batches(waiting)
-            while rows.num_rows >= 1.5 * size:
-                yield rows.slice(0, size)
-                rows = rows.slice(size)
-            waiting, n_waiting = [rows], rows.num_rows
-    if n_waiting:
+def rechunk(
+    batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in chunks, which end at `max_rows` or at about `max_bytes`."""
+    waiting, n_rows, n_bytes = [], 0, 0
+    for batch in filter(len, batches):
+        row_bytes = batch.nbytes / batch.num_rows
+        while batch.num_rows:
+            room = min(max_rows - n_rows, math.ceil((max_bytes - n_bytes) / row_bytes))
+            part = batch.slice(0, room)
+            waiting.append(part)
+            batch = batch.slice(part.num_rows)
+            n_rows, n_bytes = n_rows + part.num_rows, n_bytes + part.nbytes
+            if n_rows >= max_rows or n_bytes >= max_bytes:
+                chunk, waiting, n_rows, n_bytes = pa.concat_batches(waiting), [], 0, 0
+                yield chunk
+    if waiting:
         yield pa.concat_batches(waiting)

@@ -4,13 +4,15 @@ import random
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfloom.graph.catalog_graph import Graph
-from shelfloom.graph.components import connected_components
+from shelfloom.graph.components import EDGES_PER_CHUNK, _propose_leaders, connected_components
 from shelfloom.graph.pagerank import pagerank
 from shelfloom.graph.propagation import propagate_values
 from shelfloom.graph.reach import find_hubs, listed_paths, two_step_reach
+from shelfloom.operators.arrow_batches import rechunk
 from shelfloom.sources.tables import small_table
 from tests.support.tables import assert_same_rows, settings
 
@@ -96,6 +98,31 @@ def test_components_are_found_when_no_task_sees_much_of_them(spark):
     assert_same_rows(result.collect(), [(n, min(f), len(f)) for f in families for n in f])
 
 
+@pytest.mark.parametrize(("n_edges", "id_length"), [(1_000_000, 10), (50_000, 1000)])
+def test_merging_takes_little_memory_however_many_or_long_the_ids(n_edges, id_length):
+    def separate_pairs():
+        for ranks in np.split(np.arange(2 * n_edges), 100):
+            ids = pa.array([str(rank).zfill(id_length) for rank in ranks.tolist()])
+            yield pa.record_batch(
+                {"src": ids[::2], "dst": ids[1::2], "src_rank": ranks[::2], "dst_rank": ranks[1::2]}
+            )
+
+    before, leaders = pa.total_allocated_bytes(), []
+    for proposals in _propose_leaders(separate_pairs(), EDGES_PER_CHUNK):
+        assert pa.total_allocated_bytes() - before < 80 << 20
+        leaders += proposals["rank"].to_numpy().tolist()
+    assert np.array_equal(leaders, np.arange(0, 2 * n_edges, 2).repeat(2))
+
+
+@pytest.mark.parametrize(
+    ("max_rows", "max_bytes", "sizes"), [(4, 999, [4, 4, 2]), (99, 40, [5, 5]), (99, 1, [1] * 10)]
+)
+def test_chunks_end_at_either_bound_and_lose_no_row(max_rows, max_bytes, sizes):
+    rows = pa.record_batch({"n": np.arange(10)})
+    chunks = list(rechunk(iter([rows[:3], rows[:0], rows[3:]]), max_rows, max_bytes))
+    assert list(map(len, chunks)) == sizes and pa.concat_batches(chunks) == rows
+
+
 def test_values_spread_wave_by_wave_and_never_change(spark):
     values = {"a": 2.0, "b": 6.0, **dict.fromkeys("cdefgxyz")}
     edges = ["ab", "ca", "cb", "da", "dc", "ec", "ed", "ef", "fe", "gf", "gx", "xy", "yx", "az"]
