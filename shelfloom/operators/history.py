rating_examples_build: stop re-reading intermediate tables

Symptom: Building 1,461,000 examples from 0.06 GB of input read 28.8 million rows.
Evidence: The totals per key and moment were stored three times and read five times so that every group could be sliced, however short, and each of three joins scanned the rated reviews for its own hot keys.
Fix: preceding stores and slices only the groups that a sample shows to be longer than a slice, the others flow straight into the join, and one scan finds the hot keys of all three joins.
Effect: at 1 GB of input CPU 1317 -> 896 s, shuffle 5.97 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.63 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 210 MB; at 6 GB of input CPU 5620 -> 4010 s, shuffle 35.35 -> 31.32 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 16.16 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1217 -> 1087 s, shuffle 5.69 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.catalog import first_sales_rank
 from shelfloom.functions.numeric import finite
 from shelfloom.operators import changes
-from shelfloom.operators.joins import lookup
+from shelfloom.operators.joins import hot_keys, lookup
 from shelfloom.operators.ordering import preceding
 from shelfloom.operators.ratings import rating
 from shelfloom.operators.reshaping import stack
@@ -28,35 +28,30 @@ def known_before_arrival(reviews: DataFrame, products: DataFrame, updates: DataF
     """(review_id, received_at, overall, *KNOWN_BEFORE) for each review with a finite rating.
 
     Only reviews and catalog updates that arrived strictly earlier count. Everything that happens
-    to a product or author at one moment is added up first, and the moments are accumulated in
+    to a product or author at one moment is added up first, and a long past is accumulated in
     slices, so no task holds the whole past of a popular product.
     """
     columns = "review_id", "received_at", "overall", *_SUBJECTS.values()
     rated = materialize(reviews.where(rating().isNotNull()).select(*columns).distinct()).rows
-    moments = materialize(
-        _events(rated, updates)
-        .groupBy("subject", "key", "received_at")
-        .agg(
+    hot = _hot_by_join(rated)
+
+    known = lookup(rated, _starting_catalog(products), "asin", hot=hot["catalog"])
+    for subject, key in _SUBJECTS.items():
+        events = _events(rated, updates).where(F.col("subject") == subject)
+        moments = events.groupBy("key", "received_at").agg(
             F.count("overall").alias("n"),
             F.sum("overall").alias("total"),
             F.max("update").alias("update"),
         )
-    )
-    past = materialize(
-        preceding(moments, ["received_at"], ["subject", "key"], ["n", "total"], ["update"])
-    ).rows
-    moments.discard()
-
-    known = lookup(rated, _starting_catalog(products), "asin")
-    for subject, key in _SUBJECTS.items():
-        figures = past.where(F.col("subject") == subject).select(
+        past = preceding(moments, ["received_at"], ["key"], ["n", "total"], ["update"], like=events)
+        figures = past.select(
             _moment("key"),
             F.try_divide("total", "n").alias(f"{subject}_rating"),
             F.col("n").alias(f"n_{subject}"),
             F.col("update").alias(f"{subject}_update"),
         )
-        like = rated.select(_moment(key))
-        known = lookup(known.select("*", _moment(key)), figures, "moment", like=like).drop("moment")
+        timed = known.select("*", _moment(key))
+        known = lookup(timed, figures, "moment", hot=hot[subject]).drop("moment")
     update = F.col("product_update")
     listing = F.when(update.isNull(), F.col("listing")).otherwise(update["listing"])
     return (
@@ -66,6 +61,17 @@ def known_before_arrival(reviews: DataFrame, products: DataFrame, updates: DataF
     )
 
 
+def _hot_by_join(rated: DataFrame) -> dict[str, list[str | None]]:
+    """From one scan, the hot keys of the joins to the catalog and to each subject's moments."""
+    keys = {"catalog": F.col("asin")} | {name: _moment(key) for name, key in _SUBJECTS.items()}
+    labelled = (
+        F.struct(F.lit(name).alias("join"), key.alias("key")).alias(name)
+        for name, key in keys.items()
+    )
+    found = hot_keys(rated.select(*labelled), *keys)
+    return {name: [key for join, key in found if join == name] for name in keys}
+
+
 def _events(rated: DataFrame, updates: DataFrame) -> DataFrame:
     """(subject, key, received_at) with a rating or an update. A delete has a null listing."""
     ratings = {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfloom.sources.scratch import materialize
-from shelfloom.sources.tables import StoredTable
+from shelfloom.sources.tables import StoredTable, small_table
 
 # The most rows that one task is meant to put in order.
 ROWS_PER_SLICE = 500_000
@@ -15,6 +15,9 @@ ROWS_PER_SLICE = 500_000
 # Beyond this many slices they grow longer instead, as a shuffle cannot have any number of parts.
 MAX_SLICES = 50_000
 
+# Long groups are looked for in a sample that holds this many rows of a full slice.
+_SAMPLE_ROWS_PER_SLICE = 1000
+
 
 def running_totals(
     table: StoredTable,
@@ -53,16 +56,20 @@ def running_totals(
 
 
 def preceding(
-    table: StoredTable,
+    table: StoredTable | DataFrame,
     order: Sequence[str],
     group: Sequence[str],
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
     rows_per_slice: int = ROWS_PER_SLICE,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Replace columns by their sum or maximum over the earlier rows of the group; null if none.
 
-    `order` must not tie within a group. Like `running_totals`, it works in ordered slices.
+    `order` must not tie within a group. Only groups of more than about `rows_per_slice` rows are
+    stored and cut into ordered slices, as in `running_totals`. Finding them costs a scan of the
+    group columns, so where `table` is dear to compute, name a cheaper frame `like` it whose groups
+    are at least as long.
     """
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
 
@@ -70,10 +77,15 @@ def preceding(
         earlier = _up_to_current(within, by).rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
 
-    if table.n_rows <= rows_per_slice:
-        return table.rows.withColumns(over_earlier(group, order))
+    rows = table.rows if isinstance(table, StoredTable) else table
+    short, long = _short_and_long(rows, rows if like is None else like, group, rows_per_slice)
+    unsliced = short.withColumns(over_earlier(group, order))
+    if long is None:
+        return unsliced
 
-    sliced = _sliced(table, [*group, *order], rows_per_slice)
+    stored = materialize(long)
+    sliced = _sliced(stored, [*group, *order], rows_per_slice)
+    stored.discard()
     subtotals = sliced.groupBy(*group, "_slice").agg(
         *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
     )
@@ -83,10 +95,29 @@ def preceding(
         heads.unionByName(sliced.withColumn("_is_row", F.lit(True)), allowMissingColumns=True)
         .withColumns(over_earlier([*group, "_slice"], ["_is_row", *order]))
         .where("_is_row")
-        .select(*table.rows.columns)
+        .select(*rows.columns)
+        .unionByName(unsliced)
     )
 
 
+def _short_and_long(
+    rows: DataFrame, like: DataFrame, group: Sequence[str], rows_per_slice: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that by a sample of `like` fit in a slice, and the rest, if any."""
+    fraction = min(1.0, _SAMPLE_ROWS_PER_SLICE / rows_per_slice)
+    sample = like.select(*group).sample(fraction, seed=0)
+    sizes = sample.groupBy(*group).agg(F.count("*").alias("_n"))
+    longest = sizes.where(F.col("_n") > fraction * rows_per_slice).orderBy(F.desc("_n"))
+    # Any further group is shorter than a slice of a table that is cut into `MAX_SLICES`.
+    found = [row.asDict() for row in longest.take(MAX_SLICES)]
+    if not found:
+        return rows, None
+    keys = F.broadcast(small_table(rows.sparkSession, found, sizes.schema))
+    # A struct key lets null groups match themselves.
+    same = F.struct(*(rows[name] for name in group)) == F.struct(*(keys[name] for name in group))
+    return rows.join(keys, same, "left_anti"), rows.join(keys, same, "left_semi")
+
+
 def _sliced(table: StoredTable, order: Sequence[Column | str], rows_per_slice: int) -> DataFrame:
     """The rows with the number of their `_slice`, which rises with the order."""
     n_slices = min(math.ceil(table.n_rows / rows_per_slice), MAX_SLICES)
