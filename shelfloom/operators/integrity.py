@@ -70,30 +70,31 @@ def link_integrity(products: DataFrame) -> DataFrame:
     """Per relation, its links and how many distinct ones dangle, loop or are returned.
 
     A link and its reverse are counted under the same key, which finds mutual links without a
-    self-join. Sources are always listed, so only the target of a one-way link can dangle.
+    self-join. Sources are always listed, so only the target of a one-way link can dangle. Only
+    those links are shuffled by target; the others leave each task as one row per relation.
     """
-    src, dst = F.col("src"), F.col("dst")
+    src, dst, low, high, n, n_rising = map(F.col, ("src", "dst", "low", "high", "n", "n_rising"))
     pairs = (
         all_links(products)
         .groupBy("relation", F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high"))
-        .agg(
-            F.count("*").alias("n"),
-            F.bool_or(src < dst).alias("rises"),
-            F.bool_or(src > dst).alias("falls"),
-        )
+        .agg(F.count("*").alias("n"), F.count_if(src < dst).alias("n_rising"))
     )
-    mutual = F.col("rises") & F.col("falls")
-    target = F.when(F.col("rises"), F.col("high")).otherwise(F.col("low"))
-    per_target = pairs.groupBy("relation", target.alias("dst")).agg(
-        F.sum("n").alias("n_links"),
-        (F.count("*") + F.count_if(mutual)).alias("n_distinct"),
-        F.count_if(F.col("low") == F.col("high")).alias("n_self"),
-        (2 * F.count_if(mutual)).alias("n_mutual"),
+    is_mutual = (n_rising > 0) & (n_rising < n)
+    n_directions = F.when(is_mutual, 2).otherwise(1)
+    one_way_target = F.when(n_rising == n, high).when((n_rising == 0) & (low != high), low)
+    # Unlike the number of links, that of repeats is mostly zero, which a shuffle compresses away.
+    per_target = pairs.groupBy("relation", one_way_target.alias("dst")).agg(
+        F.sum(n - n_directions).alias("n_repeats"),
+        F.count_if(low == high).alias("n_self"),
+        (2 * F.count_if(is_mutual)).alias("n_mutual"),
+        F.sum(n_directions).alias("n_distinct"),
     )
+    dangles = dst.isNotNull() & ~F.col("listed")
     counts = ("n_links", "n_distinct", "n_dangling", "n_self", "n_mutual")
     return (
         mark_listed(per_target, products, "dst")
-        .withColumn("n_dangling", F.when(F.col("listed"), 0).otherwise(F.col("n_distinct")))
+        .withColumn("n_links", F.col("n_distinct") + F.col("n_repeats"))
+        .withColumn("n_dangling", F.when(dangles, F.col("n_distinct")).otherwise(0))
         .groupBy("relation")
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
