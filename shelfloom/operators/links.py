@@ -12,6 +12,7 @@ from shelfloom.functions.catalog import ALSO_VIEWED, related_count, related_ids,
 from shelfloom.functions.numeric import finite
 from shelfloom.operators.joins import hot_keys, lookup
 from shelfloom.operators.ratings import product_ratings
+from shelfloom.sources.scratch import materialize
 
 
 def listed_ids(products: DataFrame, name: str = "asin") -> DataFrame:
@@ -93,21 +94,48 @@ def neighbor_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and relation, the mean rating of the linked products beside its own.
 
     Every list element counts once. An id outside the catalog has no rating, even if reviewed.
+    A link goes to its target's rating and back under the number of its list, so the source and
+    the relation are shuffled only with the list and not with each of its links.
     """
-    ratings = mark_listed(product_ratings(reviews), products).where("listed")
-    ratings = ratings.select("asin", "meanRating")
+    ratings = product_ratings(reviews).select("asin", "meanRating")
+    targets = mark_listed(ratings, products).where("listed")
+    targets = targets.select(F.col("asin").alias("dst"), "meanRating")
+    lists = _numbered_lists(products)
+    rated = (
+        lookup(all_links(lists, "list_id").select("list_id", "dst"), targets, "dst", "inner")
+        .groupBy("list_id")
+        .agg(F.count("meanRating").alias("n_rated"), F.sum("meanRating").alias("total"))
+    )
+    per_list = lists.join(rated, "list_id", "left").select(
+        "n_links", "n_rated", "total", "relation", "asin"
+    )
+    # One shuffle serves the pooling and the join, unless a hot asin's lists must be combined first.
+    if not hot_keys(lists, "asin"):
+        per_list = per_list.repartition("asin")
     return (
-        lookup(all_links(products), ratings.withColumnRenamed("asin", "dst"), "dst")
-        .groupBy(F.col("src").alias("asin"), "relation")
+        per_list.groupBy("asin", "relation")
         .agg(
-            F.count("*").alias("n_links"),
-            F.count("meanRating").alias("n_rated"),
-            F.avg("meanRating").alias("meanNeighborRating"),
+            F.sum("n_links").alias("n_links"),
+            F.coalesce(F.sum("n_rated"), F.lit(0)).alias("n_rated"),
+            F.try_divide(F.sum("total"), F.sum("n_rated")).alias("meanNeighborRating"),
         )
         .join(ratings, "asin", "left")
     )
 
 
+def _numbered_lists(products: DataFrame) -> DataFrame:
+    """The catalog with a row per list that has links, and its list_id, relation and n_links."""
+    lists = (
+        products.where(F.isnotnull("asin"))
+        .select("asin", F.explode("related").alias("relation", "ids"))
+        .withColumn("n_links", F.array_size(F.array_compact("ids")))
+        .withColumn("list_id", F.monotonically_increasing_id())
+    )
+    # The numbers depend on how the input is split, so they are stored before they are used twice.
+    stored = materialize(lists).rows.where(F.col("n_links") > 0)
+    return stored.withColumn("related", F.create_map("relation", "ids")).drop("ids")
+
+
 def inbound_features(products: DataFrame) -> DataFrame:
     """For each listed product, how many other products, and categories of them, link to it.
 

@@ -1,9 +1,13 @@
 """Jobs that follow links shuffle only what they must, and count odd links as they should."""
 
+import re
 from unittest.mock import patch
 
+import pytest
+
 from shelfloom.operators import integrity
 from shelfloom.operators.links import mark_listed
+from shelfloom.plans.features.jobs import neighbor_rating_features
 from shelfloom.plans.profiles.jobs import relation_integrity
 from tests.support.tables import assert_same_rows, settings, write_tables
 
@@ -40,3 +44,27 @@ def test_integrity_of_odd_links(spark, tmp_path):
     with settings(spark, NO_BROADCASTS):
         report = relation_integrity(spark, write_tables(tmp_path, products=ODD_PRODUCTS)).collect()
     assert_same_rows(report, [("viewed", 11, 6, 2, 1, 2), ("bought", 4, 2, 1, 0, 0)])
+
+
+def test_links_reach_their_targets_without_source_and_relation(spark, sample_dir, capsys):
+    with settings(spark, NO_BROADCASTS):
+        neighbor_rating_features(spark, sample_dir).explain("formatted")
+    by_target = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(dst#"
+    shuffled = " ".join(re.findall(by_target, capsys.readouterr().out))
+    assert "dst#" in shuffled and not re.search("src#|asin#|relation#", shuffled)
+
+
+@pytest.mark.parametrize("values", [{}, NO_BROADCASTS])
+def test_neighbor_ratings_of_odd_links(spark, tmp_path, values):
+    ratings = [("A", 5.0), ("A", 5.0), ("A", 2.0), ("B", 1.0), ("X", 3.0), ("", None), (None, 2.0)]
+    reviews = [{"asin": asin, "overall": overall} for asin, overall in ratings]
+    data_dir = write_tables(tmp_path, products=ODD_PRODUCTS, reviews=reviews)
+    with settings(spark, values):
+        features = neighbor_rating_features(spark, data_dir).collect()
+    expected = [
+        ("A", "viewed", 10, 6, 2.0, 4.0),
+        ("A", "bought", 2, 2, 1.0, 4.0),
+        ("B", "viewed", 1, 1, 4.0, 1.0),
+        ("", "bought", 2, 0, None, None),
+    ]
+    assert_same_rows(features, expected)
